@@ -1,13 +1,5 @@
-"""The domain's scalar rules.
+"""The domain's scalar rules, as native Spark columns.
 
-Each function takes and returns Spark SQL expression text, so the same rule serves ``selectExpr``, ``where``,
-``spark.sql`` and the lambdas of higher-order functions, and a wide projection reaches the JVM in one call.
+Every column operation is a call into the JVM, so builders of large expressions are cached: a column is
+immutable and belongs to no session.
 """
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def exprs(*expressions: str) -> list[Column]:
-    """SQL expressions as columns, for ``agg`` and ``groupBy``."""
-    return [F.expr(expression) for expression in expressions]

@@ -1,6 +1,12 @@
 """What a game's id and matchup text say about it."""
 
-from boxmart.functions.text import literals, stripped
+from functools import cache
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from boxmart.functions.text import stripped
 
 # The game type that each three-digit prefix of a game id stands for.
 GAME_TYPES = {
@@ -14,50 +20,57 @@ GAME_TYPES = {
 # Exhibitions bring guest clubs and invented teams, so they stay out of the warehouse.
 IN_SCOPE = ("002", "004", "005", "006")
 
-VENUE = "if(is_home, 'Home', 'Away')"
+# The separators of the two forms of a matchup: 'HOME vs. AWAY' and 'AWAY @ HOME'.
+VERSUS = " vs. "
+AT = " @ "
 
 
-def _named_prefix(game_id: str, prefixes: tuple[str, ...], otherwise: str) -> str:
-    branches = " ".join(f"WHEN '{prefix}' THEN '{GAME_TYPES[prefix]}'" for prefix in prefixes)
-    return f"CASE left({game_id}, 3) {branches} ELSE {otherwise} END"
+def _prefix(game_id: Column | str) -> Column:
+    return F.substring(game_id, 1, 3)
 
 
-def in_scope(game_id: str) -> str:
+def in_scope(game_id: Column | str) -> Column:
     """Whether the game is of a type that the warehouse covers."""
-    return f"left({game_id}, 3) IN ({literals(IN_SCOPE)})"
+    return _prefix(game_id).isin(*IN_SCOPE)
 
 
-def game_type(game_id: str) -> str:
+def game_type(game_id: Column | str) -> Column:
     """The type of any delivered game. An unknown prefix stays visible, as in 'unknown_099'."""
-    return _named_prefix(game_id, tuple(GAME_TYPES), f"concat('unknown_', left({game_id}, 3))")
+    prefix = _prefix(game_id)
+    names = F.create_map(*map(F.lit, chain.from_iterable(GAME_TYPES.items())))
+    return F.coalesce(F.try_element_at(names, prefix), F.concat(F.lit("unknown_"), prefix))
 
 
-def season_type(game_id: str) -> str:
+def season_type(game_id: Column | str) -> Column:
     """The type under which the warehouse files a game; 'unknown' if it is out of scope."""
-    return _named_prefix(game_id, IN_SCOPE, "'unknown'")
+    return F.when(in_scope(game_id), game_type(game_id)).otherwise("unknown")
 
 
-def home_comes_first(matchup: str) -> str:
-    """Whether the matchup has the form 'HOME vs. AWAY' rather than 'AWAY @ HOME'."""
-    return f"contains({matchup}, ' vs. ')"
+def home_comes_first(matchup: Column | str) -> Column:
+    """Whether the matchup has the form 'HOME vs. AWAY'."""
+    return F.contains(matchup, F.lit(VERSUS))
 
 
-def home_abbreviation(matchup: str) -> str:
+def home_abbreviation(matchup: Column | str) -> Column:
     """The home team as the matchup spells it; null if the text has neither form.
 
     Both rows of a game may carry the same text, so its form says nothing about the row's own team.
     """
-    return f"""CASE WHEN {home_comes_first(matchup)} THEN substring_index({matchup}, ' vs. ', 1)
-                    ELSE get(split({matchup}, ' @ '), 1) END"""
+    at = F.instr(matchup, AT)
+    after_at = F.when(at > 0, F.substring_index(F.substr(matchup, at + len(AT)), AT, 1))
+    return F.when(home_comes_first(matchup), F.substring_index(matchup, VERSUS, 1)).otherwise(after_at)
 
 
-def matchup_side(matchup: str, home: bool) -> str:
-    """The stripped home or away piece of a matchup; null unless it splits into exactly two pieces."""
+def home_and_away(matchup: Column | str) -> tuple[Column, Column]:
+    """The stripped home and away pieces of a matchup; null unless it splits into exactly two."""
+    away_first = F.split(matchup, rf"\Q{AT}\E")
+    home_first = F.split(matchup, rf"\Q{VERSUS}\E")
+    pieces = F.when(home_comes_first(matchup), home_first).otherwise(F.reverse(away_first))
+    pair = F.when(F.size(pieces) == 2, pieces)
+    return stripped(pair[0]), stripped(pair[1])
 
-    def piece(separator: str, index: int) -> str:
-        pieces = f"split({matchup}, '{separator}')"
-        return f"CASE WHEN size({pieces}) = 2 THEN get({pieces}, {index}) END"
 
-    return stripped(
-        f"if({home_comes_first(matchup)}, {piece(' vs[.] ', int(not home))}, {piece(' @ ', int(home))})"
-    )
+@cache
+def venue() -> Column:
+    """'Home' or 'Away', from the column is_home."""
+    return F.when(F.col("is_home"), "Home").otherwise("Away").alias("venue")

@@ -4,10 +4,15 @@ Stored metrics are ratios of whole numbers. They are rounded in integer arithmet
 tell an exact half from its neighbours. An efficiency without attempts is null, never zero.
 """
 
+from functools import cache
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Of a hundred free throws, this many end a possession.
 FREE_THROW_WEIGHT = 44
-# Five players on court for 48 minutes.
-REGULATION_TEAM_MINUTES = 240
+PLAYERS_ON_COURT = 5
+REGULATION_MINUTES = 48
 
 # Decimals kept in each derived column of the fact tables.
 DECIMALS = {
@@ -22,73 +27,77 @@ DECIMALS = {
 }
 
 
-def ratio(numerator: str, denominator: str, decimals: int | None = None) -> str:
-    """A quotient of whole numbers, null unless the denominator is positive.
+def ratio(top: Column, bottom: Column, decimals: int | None = None) -> Column:
+    """A quotient, null unless the denominator is positive.
 
-    With ``decimals`` the exact value is rounded half away from zero.
+    With ``decimals`` both must be bigints, and the exact value is rounded half away from zero.
     """
-    top, bottom = f"({numerator})", f"({denominator})"
     if decimals is None:
-        return f"CASE WHEN {bottom} > 0 THEN {top} / {bottom} END"
+        return F.when(bottom > 0, top / bottom)
     unit = 10**decimals
-    halves = f"{2 * unit}L * {top} + if({top} < 0, -1, 1) * {bottom}"
-    return f"CASE WHEN {bottom} > 0 THEN (({halves}) div (2L * {bottom})) / {unit}D END"
-
+    half_away = F.when(top < 0, -bottom).otherwise(bottom)
+    return F.when(bottom > 0, F.call_function("div", 2 * unit * top + half_away, 2 * bottom) / unit)
 
-def sortable_fraction(numerator: str, denominator: str) -> str:
-    """A quotient with enough digits that two of them tie only if the fractions are equal."""
-    return f"cast({numerator} AS decimal(19, 0)) / cast({denominator} AS decimal(18, 0))"
 
+def sortable_fraction(top: Column, bottom: Column) -> Column:
+    """A quotient of counts with enough digits that two of them tie only if the fractions are equal."""
+    return top.cast("decimal(19, 0)") / bottom.cast("decimal(18, 0)")
 
-def clock_seconds(clock: str) -> str:
-    """The seconds in 'M:S' or 'M'; null for other text. '26:41' is 26 minutes and 41 seconds."""
-    minutes = f"try_cast(substring_index({clock}, ':', 1) AS bigint)"
-    seconds = f"if(contains({clock}, ':'), try_cast(substring_index({clock}, ':', -1) AS bigint), 0)"
-    return rf"CASE WHEN {clock} RLIKE r'^-?\d{{1,9}}(:\d{{1,9}})?\z' THEN 60 * {minutes} + {seconds} END"
 
+def decimal_minutes(clock: Column) -> Column:
+    """The minutes in 'M:S' or 'M' with three decimals, so '26:41' gives 26.683; null for other text."""
+    minutes = F.substring_index(clock, ":", 1).try_cast("bigint")
+    seconds = F.when(clock.contains(":"), F.substring_index(clock, ":", -1).try_cast("bigint")).otherwise(0)
+    # In thousandths a sixtieth never ends on a half, so rint has no tie to break.
+    thousandths = 1000 * minutes + F.rint(1000 * seconds / 60)
+    return F.when(clock.rlike(r"^-?\d{1,9}(:\d{1,9})?\z"), thousandths / 1000)
 
-def decimal_minutes(clock: str) -> str:
-    """The clock text as minutes with three decimals. Sixtieths never end on a half, so rint is exact."""
-    return f"rint({clock_seconds(clock)} * 1000 / 60) / 1000"
 
-
-def true_shooting(decimals: int | None = None) -> str:
+@cache
+def true_shooting(decimals: int | None = None) -> Column:
     """Points per two shooting possessions, from the columns pts, fga and fta."""
-    return ratio("50L * pts", f"100L * fga + {FREE_THROW_WEIGHT}L * fta", decimals)
+    return ratio(F.expr("50L * pts"), F.expr(f"100L * fga + {FREE_THROW_WEIGHT}L * fta"), decimals)
 
 
-def effective_field_goal(decimals: int | None = None) -> str:
+@cache
+def effective_field_goal(decimals: int | None = None) -> Column:
     """Field goal percentage with a three worth one and a half makes, from fgm, fg3m and fga."""
-    return ratio("2L * fgm + fg3m", "2L * fga", decimals)
+    return ratio(F.expr("2L * fgm + fg3m"), F.expr("2L * fga"), decimals)
 
 
-def possession_hundredths() -> str:
+def possession_hundredths() -> Column:
     """One side's estimated possessions in hundredths, from the columns fga, fta, oreb and tov."""
-    return f"100L * fga + {FREE_THROW_WEIGHT}L * fta - 100L * oreb + 100L * tov"
+    return F.expr(f"100L * fga + {FREE_THROW_WEIGHT}L * fta - 100L * oreb + 100L * tov")
+
+
+def to_units(column: str) -> Column:
+    """A fact column as a whole number of its last decimal place, which adds up the same in any order."""
+    return F.rint(F.col(column) * 10 ** DECIMALS[column]) if column in DECIMALS else F.col(column)
 
 
-def in_units(column: str) -> str:
-    """A derived fact column as a whole number of its last decimal place."""
-    return f"rint({column} * {10 ** DECIMALS[column]})"
+def from_units(value: Column, column: str) -> Column:
+    """The inverse of ``to_units``."""
+    return value / 10 ** DECIMALS[column] if column in DECIMALS else value
 
 
-def _exactly(aggregate: str, column: str) -> str:
-    if column not in DECIMALS:
-        return f"{aggregate}({column})"
-    return f"{aggregate}({in_units(column)}) / {10 ** DECIMALS[column]}"
+@cache
+def mean(column: str) -> Column:
+    """The mean of a fact column. Partitioning and retries cannot change a digit of it."""
+    return from_units(F.avg(to_units(column)), column)
 
 
-def mean(column: str) -> str:
-    """The mean of a fact column. Whole units are added, so the order of rows cannot change a digit."""
-    return _exactly("avg", column)
+@cache
+def total(column: str) -> Column:
+    """The sum of a fact column, as reproducible as ``mean``."""
+    return from_units(F.sum(to_units(column)), column)
 
 
-def total(column: str) -> str:
-    """The sum of a fact column, independent of the order of rows like ``mean``."""
-    return _exactly("sum", column)
+def means(*same_name: str, **renamed: str) -> list[Column]:
+    """Named means of fact columns: ``means("pace", ppg="pts")``."""
+    columns = {column: column for column in same_name} | renamed
+    return [mean(column).alias(name) for name, column in columns.items()]
 
 
-def means(*same_name: str, **renamed: str) -> list[str]:
-    """Aliased means of fact columns: ``means("pace", ppg="pts")``."""
-    columns = {**renamed, **{column: column for column in same_name}}
-    return [f"{mean(column)} AS {alias}" for alias, column in columns.items()]
+def per_36(*counts: str) -> list[Column]:
+    """Each count's sum per 36 minutes played, as ``<count>_36``. The group's minutes must be positive."""
+    return [(36 * total(count) / total("min")).alias(f"{count}_36") for count in counts]

@@ -1,25 +1,29 @@
-"""Season labels such as '2025-26', and instants that do not depend on the session's time zone."""
+"""Season labels such as '2025-26', and days and hours that do not depend on the session's time zone."""
 
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 FIRST_MONTH = 10
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def season_label(first_year: str) -> str:
+def season_label(first_year: Column) -> Column:
     """The first year, a hyphen and the last two digits of the next year: 2099 gives '2099-00'."""
-    return f"concat(string({first_year}), '-', lpad(string(({first_year} + 1) % 100), 2, '0'))"
+    next_year = ((first_year + 1) % 100).cast("string")
+    return F.concat(first_year.cast("string"), F.lit("-"), F.lpad(next_year, 2, "0"))
 
 
-def season_id_year(season_id: str) -> str:
+def season_id_year(season_id: Column) -> Column:
     """The year in a season id, which is a type digit and four digits; null for any other text."""
-    return rf"CASE WHEN {season_id} RLIKE r'^\d{{5}}\z' THEN try_cast(substr({season_id}, 2) AS int) END"
+    return F.when(season_id.rlike(r"^\d{5}\z"), season_id.substr(2, 4).try_cast("int"))
 
 
-def season_year_of(day: str) -> str:
-    """The first year of the season that contains the day."""
-    return f"(year({day}) - int(month({day}) < {FIRST_MONTH}))"
+def season_of(day: Column | str) -> Column:
+    """The label of the season that contains the day."""
+    return season_label(F.year(day) - (F.month(day) < FIRST_MONTH).cast("int"))
 
 
 def season_containing(day: date) -> str:
@@ -28,11 +32,22 @@ def season_containing(day: date) -> str:
     return f"{first_year}-{(first_year + 1) % 100:02d}"
 
 
-def utc_hour(instant: str) -> str:
+def utc_hour(instant: Column | str) -> Column:
     """The first instant of the UTC hour."""
-    return f"timestamp_micros(unix_micros({instant}) - pmod(unix_micros({instant}), {_MICROS_PER_HOUR}))"
+    micros = F.unix_micros(instant)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def end_of(day: date) -> datetime:
+    """The last instant of the UTC day."""
+    return datetime.combine(day, time.max, UTC)
+
+
+def today() -> date:
+    """The current UTC day."""
+    return datetime.now(UTC).date()
 
 
-def by_end_of(instant: str, day: date) -> str:
-    """Whether the instant lies on or before the UTC day."""
-    return f"{instant} <= TIMESTAMP '{day} 23:59:59.999999Z'"
+def yesterday() -> date:
+    """The latest UTC day whose games are over."""
+    return today() - timedelta(days=1)

@@ -1,6 +1,11 @@
 """Cleaning and typing of the text that sources deliver."""
 
-from collections.abc import Iterable
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from boxmart.functions.columns import through
 
 # The characters with the Unicode White_Space property. Spark's trim() removes U+0020 only.
 WHITE_SPACE = (
@@ -12,48 +17,46 @@ _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,3})?\z"
 _DATE = r"^\d{4}-\d{2}-\d{2}\z"
 
 
-def literal(value: str) -> str:
-    """A Python string as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
-def literals(values: Iterable[str]) -> str:
-    """Python strings as a comma-separated list, for ``IN (...)`` or ``array(...)``."""
-    return ", ".join(map(literal, values))
-
-
-def stripped(text: str) -> str:
+def stripped(text: Column | str) -> Column:
     """The text without surrounding Unicode white space."""
-    return f"btrim({text}, '{WHITE_SPACE}')"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def cleaned(text: str) -> str:
+def cleaned(text: Column | str) -> Column:
     """The stripped text, or null if nothing is left."""
-    return f"nullif({stripped(text)}, '')"
+    return _unless_empty(stripped(text))
 
 
-def has_content(text: str) -> str:
+def has_content(text: Column | str) -> Column:
     """Whether the text holds anything but white space; false for null."""
-    return f"coalesce({stripped(text)} <> '', false)"
+    return F.coalesce(stripped(text) != "", F.lit(False))
 
 
-def typed(text: str, sql_type: str) -> str:
-    """The text as a value of the type, or null if it is blank or does not fit.
+def typed(text: Column, sql_type: str) -> Column:
+    """The stripped text as a value of the type, or null if it is blank or does not fit.
 
     Stricter than a cast: 'NaN' and '1d' are no numbers, and '2026' is no date. '12.0' is a whole number and
     '12.5' is not.
     """
-    value = stripped(text)
-    if sql_type == "string":
-        return cleaned(text)
-    if sql_type == "date":
-        return f"CASE WHEN {value} RLIKE r'{_DATE}' THEN try_cast({value} AS date) END"
-    if sql_type == "double":
-        number = f"try_cast({value} AS double)"
-        return f"CASE WHEN {value} RLIKE r'{_NUMBER}' AND abs({number}) < double('inf') THEN {number} END"
     if sql_type in ("int", "bigint"):
-        number = f"try_cast({value} AS decimal(38, 18))"
-        unusual = f"CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS {sql_type}) END"
-        return f"coalesce(try_cast({text} AS {sql_type}), {unusual})"
-    raise ValueError(f"no rule to read text as {sql_type}")
+        unusual = through(stripped(text), _whole_number).try_cast(sql_type)
+        return F.coalesce(text.try_cast(sql_type), unusual)
+    return through(stripped(text), {"string": _unless_empty, "double": _finite, "date": _day}[sql_type])
+
+
+def _unless_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+def _whole_number(text: Column) -> Column:
+    number = text.try_cast("decimal(38, 18)")
+    return F.when(text.rlike(_NUMBER) & (number % 1 == 0), number)
+
+
+def _finite(text: Column) -> Column:
+    number = text.try_cast("double")
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < math.inf), number)
+
+
+def _day(text: Column) -> Column:
+    return F.when(text.rlike(_DATE), text.try_cast("date"))

@@ -1,118 +1,145 @@
 """What the landed responses hold, and what loading them would do. Nothing here changes a table."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from boxmart.functions import exprs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from boxmart.functions.columns import names_where, record, through
 from boxmart.functions.games import game_type, in_scope
-from boxmart.functions.seasons import season_label, season_year_of
-from boxmart.functions.text import literals, typed
+from boxmart.functions.seasons import season_of
+from boxmart.functions.text import typed
 from boxmart.ingest.feeds import BOX_SCORES, FEEDS, GAME_LISTS, Feed
-from boxmart.ingest.layouts import SIDES, layout_of
-from boxmart.ingest.responses import Responses, judge, landed
+from boxmart.ingest.layouts import SIDES, BoxScore, layout_of
+from boxmart.ingest.responses import ACCEPTED, Responses, judge, landed
+from boxmart.operators.changes import differing
 from boxmart.operators.joins import stack
 from boxmart.schemas import STG_GAMES, STG_PLAYER_BOX
 from boxmart.sources.folder import Tables
 
+# How the source wants a date in a request.
+REQUEST_DATE_FORMAT = "MM/dd/yyyy"
 
-def schema_drift(landing: Tables) -> DataFrame:
-    """Per source, the mapped fields that readable responses lack and the unmapped ones that they bring."""
 
-    def findings(feed: Feed) -> DataFrame:
-        layout = layout_of(feed)
-        kinds = {
-            "missing": "missing",
-            "extra": f"array_except({layout.field_names()}, array({literals(feed.fields)}))",
-        }
-        found = ", ".join(
-            f"transform({names}, name -> struct(name AS field, '{kind}' AS kind))"
-            for kind, names in kinds.items()
-        )
-        return layout.decode(landed(landing, feed)).selectExpr(
-            f"'{feed.name}' AS source", "fetch_id", "fetched_at", f"inline(if(readable, concat({found}), NULL))"
-        )
+@cache
+def _drifted_fields(feed: Feed) -> Column:
+    layout, body = layout_of(feed), F.col("body")
+    extra = F.array_except(layout.field_names(body), F.lit(list(feed.fields)))
 
-    return (
-        stack(map(findings, FEEDS))
-        .groupBy("source", "field", "kind")
-        .agg(
-            *exprs(
-                "count(DISTINCT fetch_id) AS responses",
-                "min(fetched_at) AS first_seen",
-                "max(fetched_at) AS last_seen",
-            )
+    def of_kind(kind: str, fields: Column) -> Column:
+        return F.transform(fields, lambda field: record(field=field, kind=F.lit(kind)))
+
+    def both_kinds(decoded: Column) -> Column:
+        return F.when(decoded.isNotNull(), F.concat(of_kind("missing", decoded.missing), of_kind("extra", extra)))
+
+    return through(layout.decode(body), both_kinds)
+
+
+def schema_drift(landing: Tables) -> DataFrame:
+    """Per source, the mapped fields that readable responses lack and the unmapped ones that they bring."""
+    findings = stack(
+        landed(landing, feed).select(
+            F.lit(feed.name).alias("source"), "fetch_id", "fetched_at", F.inline(_drifted_fields(feed))
         )
+        for feed in FEEDS
+    )
+    return findings.groupBy("source", "field", "kind").agg(
+        F.count_distinct("fetch_id").alias("responses"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"),
     )
 
 
 def game_scope(landing: Tables) -> DataFrame:
     """All records of accepted game lists by game type, before the scope rule and repeated keys drop any."""
+    place = list(GAME_LISTS.fields).index("GAME_ID")
+    texts = layout_of(GAME_LISTS).decode(F.col("body")).texts
+    game_ids = F.transform(texts, lambda values: typed(values[place], "string"))
     return (
-        judge(landed(landing, GAME_LISTS), GAME_LISTS, "records.game_id AS game_ids")
-        .where("status = 'accepted'")
-        .selectExpr("fetch_id", "game_ids")
-        .distinct()
-        .selectExpr("fetch_id", "explode(game_ids) AS game_id")
+        judge(landed(landing, GAME_LISTS), GAME_LISTS)
+        .where(ACCEPTED)
+        .select("fetch_id", F.posexplode(game_ids).alias("place", "game_id"))
         .where("game_id IS NOT NULL")
-        .groupBy(*exprs(f"{game_type('game_id')} AS game_type", f"{in_scope('game_id')} AS in_scope"))
+        .groupBy(game_type("game_id").alias("game_type"), in_scope("game_id").alias("in_scope"))
         .agg(
-            *exprs(
-                "count(*) AS records",
-                "count(DISTINCT game_id) AS games",
-                "count(DISTINCT fetch_id) AS responses",
-            )
+            F.count_distinct("fetch_id", "place").alias("records"),
+            F.count_distinct("game_id").alias("games"),
+            F.count_distinct("fetch_id").alias("responses"),
         )
     )
 
 
 def reported_totals(landing: Tables) -> DataFrame:
-    """For both sides of each accepted box score, the players' points as delivered against the team's total."""
+    """For both sides of each accepted box score, the players' points as delivered against the team total."""
+
+    def points(holder: Column) -> Column:
+        return typed(holder.statistics.points, "bigint")
 
-    def side_of(side: str, team: str) -> str:
-        points = f"coalesce({typed('player.statistics.points', 'bigint')}, 0)"
-        reported = f"from_json(game.{team}.statistics, 'points string').points"
-        return f"""struct(
-            '{side}' AS side,
-            aggregate(game.{team}.players, 0L, (so_far, player) -> try_add(so_far, {points})) AS sum_of_players,
-            {reported} AS reported)"""
+    def totals(team: Column, side: Column) -> Column:
+        scored = F.array_compact(F.transform(team.players, points))
+        added = F.aggregate(scored, F.lit(0).cast("bigint"), F.try_add)
+        return record(side=side, sum_of_players=added, team_total=points(team))
 
-    sides = ", ".join(side_of(side, team) for side, team in SIDES.items())
+    scorer = "statistics: struct<points: string>"
+    teams = BoxScore().teams(F.col("body"), f"struct<{scorer}, players: array<struct<{scorer}>>>")
     return (
-        judge(landed(landing, BOX_SCORES), BOX_SCORES, f"array({sides}) AS sides")
-        .where("status = 'accepted'")
-        .selectExpr("fetch_id", "game_id", "inline(sides)")
+        judge(landed(landing, BOX_SCORES), BOX_SCORES)
+        .where(ACCEPTED)
+        .select("fetch_id", "game_id", F.inline(F.zip_with(teams, F.lit(list(SIDES)), totals)))
+        .select("fetch_id", "side", "game_id", "sum_of_players", "team_total")
         .distinct()
-        .selectExpr("fetch_id", "side", "game_id", "sum_of_players", f"{typed('reported', 'bigint')} AS team_total")
-        .selectExpr("*", "sum_of_players = team_total AS matches")
+        .withColumn("matches", F.col("sum_of_players") == F.col("team_total"))
     )
 
 
 def corrections(landing: Tables, staging: Tables) -> DataFrame:
     """The staged player lines that loading the landed box scores would change, and in which columns."""
-    key = list(STG_PLAYER_BOX.key)
     compared = sorted(set(STG_PLAYER_BOX.values) - {"ingested_at"})
-    values = f"struct({', '.join(compared)})"
-    changed = ", ".join(f"if(old.{column} <=> new.{column}, NULL, '{column}')" for column in compared)
+    changed = names_where(**{name: F.expr(f"old.{name} IS DISTINCT FROM new.{name}") for name in compared})
     incoming = Responses.of(landed(landing, BOX_SCORES), BOX_SCORES).newest_records()
-    return (
-        staging.read(STG_PLAYER_BOX)
-        .selectExpr(*key, f"{values} AS old")
-        .join(incoming.selectExpr(*key, f"{values} AS new"), key)
-        .where("old <> new")
-        .selectExpr(
-            *key,
-            f"concat_ws(',', {changed}) AS changed",
-            "old.minutes AS old_minutes",
-            "new.minutes AS new_minutes",
-            "bigint(new.pts) - old.pts AS pts_change",
-        )
+    return differing(staging.read(STG_PLAYER_BOX), incoming, STG_PLAYER_BOX.only(*compared), "inner").select(
+        *STG_PLAYER_BOX.key,
+        F.array_join(changed, ",").alias("changed"),
+        F.col("old.minutes").alias("old_minutes"),
+        F.col("new.minutes").alias("new_minutes"),
+        F.expr("bigint(new.pts) - old.pts").alias("pts_change"),
     )
 
 
 def games_without_lines(staging: Tables) -> DataFrame:
     """The staged in-scope games that have no player line yet: what a catch-up still has to collect."""
-    listed = staging.read(STG_GAMES).where(in_scope("game_id")).groupBy("game_id")
     return (
-        listed.agg(*exprs("max(game_date) AS game_date", "count(*) AS team_rows"))
-        .join(staging.read(STG_PLAYER_BOX).selectExpr("game_id").distinct(), "game_id", "left_anti")
-        .selectExpr("game_id", "game_date", f"{season_label(season_year_of('game_date'))} AS season", "team_rows")
+        staging.read(STG_GAMES)
+        .where(in_scope("game_id"))
+        .groupBy("game_id")
+        .agg(F.max("game_date").alias("game_date"), F.count("*").alias("team_rows"))
+        .join(staging.read(STG_PLAYER_BOX).select("game_id").distinct(), "game_id", "left_anti")
+        .select("game_id", "game_date", season_of("game_date").alias("season"), "team_rows")
+    )
+
+
+def unanswered_requests(landing: Tables) -> DataFrame:
+    """The requests whose every response was rejected: what the fetcher should ask for again."""
+
+    def parameter(name: str, kind: str) -> Column:
+        value = F.date_format(name, REQUEST_DATE_FORMAT) if kind == "date" else F.col(name).cast("string")
+        return F.concat(F.lit(f"{name}="), value)
+
+    def attempts(feed: Feed) -> DataFrame:
+        request = F.concat_ws("&", *(parameter(name, feed.landing.types[name]) for name in feed.request))
+        return judge(landed(landing, feed), feed).select(
+            F.lit(feed.name).alias("source"), request.alias("request"), "fetch_id", "fetched_at", "status"
+        )
+
+    return (
+        stack(map(attempts, FEEDS))
+        .groupBy("source", "request")
+        .agg(
+            F.bool_or(F.expr(ACCEPTED)).alias("answered"),
+            F.count_distinct("fetch_id").alias("attempts"),
+            F.max("fetched_at").alias("last_tried"),
+            F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+        )
+        .where("NOT answered")
+        .drop("answered")
     )

@@ -31,8 +31,8 @@ class Feed:
 
     @property
     def stored(self) -> Table:
-        """The target as loads store it: each row names the response that it came from, if any."""
-        return self.target.plus("fetch_id bigint")
+        """The target as loads store it."""
+        return self.target.plus(schemas.PROVENANCE)
 
 
 # The field names of a box score, by the object that holds them.

@@ -1,23 +1,23 @@
 """The ingestion jobs: by date, by season, the nightly catch-up, and standings with rosters.
 
 Each loads a listing, then the responses for what it lists, and publishes both in one commit. A game or team
-whose responses are all rejected is reported as failed and stops no other.
+without an accepted response is reported as failed and stops no other.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.functions import exprs
-from boxmart.functions.seasons import by_end_of, season_containing
+from boxmart.functions.seasons import end_of, season_containing, today, yesterday
 from boxmart.ingest import loads
 from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS, ROSTERS, STANDINGS
-from boxmart.ingest.responses import Responses, landed
+from boxmart.ingest.responses import ACCEPTED, Responses, landed
 from boxmart.schemas import STG_GAMES, STG_PLAYER_BOX, STG_PLAYERS, STG_TEAMS
+from boxmart.session import concurrently
 from boxmart.sources.folder import Tables
 from boxmart.sources.scratch import materialise
 from boxmart.sources.store import Store
@@ -42,28 +42,18 @@ class Ingested:
 
     @property
     def failures(self) -> DataFrame:
-        """The ids of the games or teams that failed."""
+        """The ids of the games or teams that failed. The job has failed if there are any."""
         return self.outcomes.where("outcome = 'failed'").drop("outcome", "rows_written")
 
 
-def today() -> date:
-    """The current UTC day."""
-    return datetime.now(UTC).date()
-
-
-def yesterday() -> date:
-    """The latest UTC day whose games are over."""
-    return today() - timedelta(days=1)
-
-
 def load_dates(landing: Tables, staging: Store, dates: Sequence[date] | None = None) -> Ingested:
     """Load the games of the dates, by default yesterday's, refreshing box scores that are already staged."""
-    dates = [yesterday()] if dates is None else list(dates)
-    return load_game_lists(landing, staging, F.col("game_date").isin(dates), skip_staged=False)
+    wanted = F.col("game_date").isin([yesterday()] if dates is None else list(dates))
+    return load_game_lists(landing, staging, wanted, skip_staged=False)
 
 
 def backfill(landing: Tables, staging: Store, seasons: Sequence[str]) -> Ingested:
-    """Load whole seasons, skipping games that have player lines, so that a later run does only what is left."""
+    """Load whole seasons. Games that have player lines are skipped, so a later run does only what is left."""
     return load_game_lists(landing, staging, F.col("season").isin(list(seasons)), skip_staged=True)
 
 
@@ -85,78 +75,76 @@ def load_game_lists(
 
     Responses fetched after the UTC day ``fetched_by`` are left for a later run.
     """
-    seen = by_end_of("fetched_at", fetched_by) if fetched_by else "true"
-    lists = Responses.of(landed(landing, GAME_LISTS).where(wanted).where(seen), GAME_LISTS).saved()
-    listed = lists.records().selectExpr("game_id").distinct()
+    seen = F.col("fetched_at") <= end_of(fetched_by) if fetched_by else F.lit(True)
+    lists = Responses.of(landed(landing, GAME_LISTS).where(wanted & seen), GAME_LISTS).saved()
+    listed = lists.records().select("game_id").distinct()
     if skip_staged:
-        staged = staging.read(STG_PLAYER_BOX).selectExpr("game_id").distinct().selectExpr("*", "1 AS found")
-        marked = listed.join(staged, "game_id", "left").selectExpr("game_id", "found IS NOT NULL AS skipped")
+        boxed = staging.read(STG_PLAYER_BOX).groupBy("game_id").count()
+        marked = listed.join(boxed, "game_id", "left").select("game_id", F.isnotnull("count").alias("skipped"))
         work = materialise(marked, "listed-games")
     else:
-        work = listed.selectExpr("game_id", "false AS skipped")
+        work = listed.withColumn("skipped", F.lit(False))
 
     pending = work.where("NOT skipped").drop("skipped")
     boxes = loads.responses_to(pending, landed(landing, BOX_SCORES).where(seen), BOX_SCORES)
-    loads.upsert(staging, [lists, boxes])
-    return _report(work, lists, boxes)
+    return _commit(staging, work, lists, boxes)
 
 
 def load_standings_and_rosters(
     landing: Tables, staging: Store, seasons: Sequence[str] | None = DEFAULT_SEASONS
 ) -> Ingested:
     """Load the seasons' standings and then the roster of each team in them; None means every season."""
-    rows = landed(landing, STANDINGS)
-    if seasons is not None:
-        rows = rows.where(F.col("season").isin(list(seasons)))
-    standings = Responses.of(rows, STANDINGS).saved()
+    wanted = F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
+    standings = Responses.of(landed(landing, STANDINGS).where(wanted), STANDINGS).saved()
     teams = loads.listed_teams(standings)
     rosters = loads.responses_to(teams, landed(landing, ROSTERS), ROSTERS)
-    loads.upsert(staging, [standings, rosters])
-    return _report(teams.selectExpr("*", "false AS skipped"), standings, rosters)
+    return _commit(staging, teams.withColumn("skipped", F.lit(False)), standings, rosters)
 
 
-def _report(work: DataFrame, listings: Responses, answers: Responses) -> Ingested:
+def _commit(staging: Store, work: DataFrame, listings: Responses, answers: Responses) -> Ingested:
     """``work`` holds the requests that the listings call for, each marked as ``skipped`` or not."""
-    request = [column for column in work.columns if column != "skipped"]
-    key = answers.feed.record_key
+    once_each = listings.rows.where(ACCEPTED).select("fetch_id", "out_of_scope").distinct()
+    tally = once_each.selectExpr("count(*)", "coalesce(sum(out_of_scope), 0)")
+    _, (accepted, out_of_scope) = concurrently(
+        staging.spark, [lambda: loads.upsert(staging, [listings, answers]), tally.first]
+    )
+    log.info("%s: %d accepted, %d out-of-scope records skipped", listings.feed.name, accepted, out_of_scope)
+    return Ingested(_outcomes(work, answers), accepted, out_of_scope)
+
+
+def _outcomes(work: DataFrame, answers: Responses) -> DataFrame:
+    request = work.drop("skipped").columns
+    keys = F.arrays_zip(*(f"records.{column}" for column in answers.feed.record_key))
     written = (
-        answers.rows.where("status = 'accepted'")
-        .selectExpr(*request, f"explode_outer(arrays_zip({', '.join(f'records.{part}' for part in key)})) AS id")
+        answers.rows.where(ACCEPTED)
+        .select(*request, F.explode_outer(keys).alias("key"))
         .groupBy(*request)
-        .agg(*exprs(f"count(DISTINCT {', '.join(f'id.{part}' for part in key)}) AS written"))
+        .agg(F.count_distinct("key").alias("written"))
     )
-    outcomes = work.join(written, request, "left").selectExpr(
+    return work.join(written, request, "left").selectExpr(
         *request,
         "CASE WHEN skipped THEN 'skipped' WHEN written IS NULL THEN 'failed' ELSE 'loaded' END AS outcome",
         "coalesce(written, 0) AS rows_written",
     )
-    once_each = listings.rows.where("status = 'accepted'").selectExpr("fetch_id", "out_of_scope").distinct()
-    accepted, out_of_scope = once_each.selectExpr("count(*)", "coalesce(sum(out_of_scope), 0)").first()
-    log.info("%s: %d accepted, %d out-of-scope records skipped", listings.feed.name, accepted, out_of_scope)
-    return Ingested(outcomes, accepted, out_of_scope)
 
 
 def game_report(ingested: Ingested, staging: Tables) -> DataFrame:
     """Each listed game's outcome, with the rows and points that staging holds for it afterwards."""
     report = ingested.outcomes
     for name, table in (("team", STG_GAMES), ("player", STG_PLAYER_BOX)):
-        totals = exprs(f"count(*) AS {name}_rows", f"sum(pts) AS {name}_pts")
+        totals = F.count("*").alias(f"{name}_rows"), F.sum("pts").alias(f"{name}_pts")
         report = report.join(staging.read(table).groupBy("game_id").agg(*totals), "game_id", "left")
-    return report.selectExpr(
-        *ingested.outcomes.columns,
-        "coalesce(team_rows, 0) AS team_rows",
-        "coalesce(player_rows, 0) AS player_rows",
-        "team_pts",
-        "player_pts",
-    )
+    counts = ["team_rows", "player_rows"]
+    return report.select(*ingested.outcomes.columns, *counts, "team_pts", "player_pts").fillna(0, counts)
 
 
 def team_report(ingested: Ingested, staging: Tables) -> DataFrame:
     """Each listed team's outcome, with its alignment and the size of its staged roster afterwards."""
     key = ["season", "team_id"]
-    squads = staging.read(STG_PLAYERS).groupBy(*key).count()
+    squads = staging.read(STG_PLAYERS).groupBy(*key).agg(F.count("*").alias("roster_rows"))
     return (
         ingested.outcomes.join(staging.read(STG_TEAMS), key, "left")
         .join(squads, key, "left")
-        .selectExpr(*key, "conference", "division", "outcome", "rows_written", "coalesce(count, 0) AS roster_rows")
+        .select(*key, "conference", "division", "outcome", "rows_written", "roster_rows")
+        .fillna(0, ["roster_rows"])
     )

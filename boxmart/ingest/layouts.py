@@ -1,158 +1,164 @@
 """The two JSON layouts of a response body, read with declared schemas.
 
-Values are read as text and typed later, so that a bad value can be told from a bad shape. A layout's
-``decode`` adds three columns to the landed rows:
-
-* ``readable``: the body is one JSON document of the layout's shape;
-* ``missing``: the mapped fields that the response lacks, sorted;
-* ``delivered``: its records in order, from which ``value`` takes a field's text.
+Values are read as text and typed later, so that a bad value can be told from a bad shape.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from boxmart.functions.text import literals
+from boxmart.functions.columns import record, through
 from boxmart.ingest.feeds import BOX_SCORES, GAME_FIELDS, PLAYER_FIELDS, STATISTICS_FIELDS, TEAM_FIELDS, Feed
 
-_STRICT_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
-)
-
 SIDES = {"home": "homeTeam", "away": "awayTeam"}
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_ANY_OBJECT = "map<string, string>"
 
-def _with_document(landed: DataFrame, schema: str) -> DataFrame:
-    """Add ``document``: the parsed body, or null unless all of it is one JSON value that fits the schema.
+
+def _document(body: Column, schema: str) -> Column:
+    """The parsed body; null unless all of it is one JSON value that fits the schema.
 
     from_json ignores text after the first value. Inside an envelope such text is a syntax error, or keeps the
     parser from reaching the closing field.
     """
-    envelope = f"struct<documents: array<{schema}>, closed: boolean, corrupt: string>"
-    enveloped = """concat('{"documents": [', body, '], "closed": true}')"""
-    return landed.selectExpr("*", f"from_json({enveloped}, '{envelope}', {_STRICT_JSON}) AS parsed").selectExpr(
-        "* EXCEPT (parsed)",
-        """CASE WHEN parsed.closed AND parsed.corrupt IS NULL AND size(parsed.documents) = 1
-                THEN get(parsed.documents, 0) END AS document""",
+    enveloped = F.concat(F.lit('{"documents": ['), body, F.lit('], "closed": true}'))
+    envelope = f"documents array<{schema}>, closed boolean, corrupt string"
+    sound = F.filter(
+        F.array(F.from_json(enveloped, envelope, _STRICT_JSON)),
+        lambda parsed: parsed.closed & parsed.corrupt.isNull() & (F.size(parsed.documents) == 1),
     )
+    return F.get(sound, 0).documents[0]
 
 
+@dataclass(frozen=True)
 class Tabular:
     """``resultSets``, of which the first holds ``headers`` and a ``rowSet`` with one value per header."""
 
-    def __init__(self, fields: Iterable[str]):
-        self._fields = sorted(fields)
+    fields: list[str]
 
-    def decode(self, landed: DataFrame) -> DataFrame:
-        # Later result sets may have any shape, so they stay text.
-        table = "struct<headers: array<string>, rowSet: array<array<string>>, corrupt: string>"
-        mapped = f"array({literals(self._fields)})"
-        return (
-            _with_document(landed, "struct<resultSets: array<string>>")
-            .selectExpr("*", f"from_json(get(document.resultSets, 0), '{table}', {_STRICT_JSON}) AS result")
-            .selectExpr(
-                *landed.columns,
-                """coalesce(
-                    result.corrupt IS NULL AND result.headers IS NOT NULL
-                        AND forall(result.rowSet, entry -> array_size(entry) = size(result.headers)),
-                    false) AS readable""",
-                f"array_except({mapped}, result.headers) AS missing",
-                "result.rowSet AS delivered",
-                "result.headers",
-                f"transform({mapped}, name -> int(array_position(result.headers, name)) - 1) AS places",
-            )
-        )
-
-    def value(self, record: str, field: str) -> str:
-        return f"get({record}, get(places, {self._fields.index(field)}))"
-
-    def field_names(self) -> str:
-        """The names of all fields that a decoded response has, mapped or not."""
-        return "filter(headers, name -> name IS NOT NULL)"
+    def decode(self, body: Column) -> Column:
+        """Null for another shape. Else the ``missing`` fields, and as ``texts`` each record's field values."""
+        mapped = F.lit(self.fields)
 
+        def by_header(table: Column) -> Column:
+            places = F.transform(mapped, lambda name: F.array_position(table.headers, name).cast("int") - 1)
+            texts = through(places, lambda at: F.transform(table.rowSet, lambda row: _pick(row, at)))
+            return F.when(table.isNotNull(), record(missing=F.array_except(mapped, table.headers), texts=texts))
 
-class BoxScore:
-    """A game with a home and an away team, each with ``players`` who each have ``statistics``."""
+        return through(self._first_result_set(body), by_header)
 
-    def decode(self, landed: DataFrame) -> DataFrame:
-        player = _texts(PLAYER_FIELDS, f"statistics: {_texts(STATISTICS_FIELDS)}")
-        team = _texts([*TEAM_FIELDS, "statistics"], f"players: array<{player}>")
-        game = _texts(GAME_FIELDS, *(f"{side}: {team}" for side in SIDES.values()))
-
-        def records_of(side: str) -> str:
-            shared = [*(f"game.{name}" for name in GAME_FIELDS), *(f"game.{side}.{name}" for name in TEAM_FIELDS)]
-            return f"transform(game.{side}.players, player -> struct({', '.join(shared)}, player AS player))"
-
-        # A struct cannot tell an absent field from a null one, which takes another look at the body. That is
-        # rarely needed: nothing is missing if the first record has a value for every field.
-        first_is_full = " AND ".join(
-            f"{self.value('get(delivered, 0)', field)} IS NOT NULL" for field in BOX_SCORES.fields
-        )
-        return (
-            _with_document(landed, f"struct<boxScoreTraditional: {game}>")
-            .selectExpr(*landed.columns, "document.boxScoreTraditional AS game")
-            .selectExpr("*", f"concat({', '.join(map(records_of, SIDES.values()))}) AS delivered")
-            .selectExpr(
-                "*",
-                "coalesce(forall(delivered, entry -> entry.player IS NOT NULL), false) AS readable",
-                f"""CASE WHEN size(delivered) > 0 AND NOT ({first_is_full}) THEN {_absent_fields()}
-                         ELSE array() END AS missing""",
-            )
-        )
-
-    def value(self, record: str, field: str) -> str:
-        if field in STATISTICS_FIELDS:
-            return f"{record}.player.statistics.{field}"
-        return f"{record}.player.{field}" if field in PLAYER_FIELDS else f"{record}.{field}"
-
-    def field_names(self) -> str:
-        """The names of all fields that any player or player's statistics has, mapped or not."""
-        return f"array_union(array_remove({_player_keys()}, 'statistics'), {_statistics_keys()})"
+    def field_names(self, body: Column) -> Column:
+        """The names of all fields that a readable body has, mapped or not."""
+        return F.array_compact(self._first_result_set(body).headers)
 
+    @staticmethod
+    def _first_result_set(body: Column) -> Column:
+        def if_sound(table: Column) -> Column:
+            rectangular = F.forall(table.rowSet, lambda row: F.array_size(row) == F.size(table.headers))
+            return F.when(table.corrupt.isNull() & table.headers.isNotNull() & rectangular, table)
 
-def layout_of(feed: Feed) -> Tabular | BoxScore:
-    return BoxScore() if feed is BOX_SCORES else Tabular(feed.fields)
+        # Later result sets may have any shape, so they stay text.
+        first = F.get(_document(body, "struct<resultSets: array<string>>").resultSets, 0)
+        schema = "headers array<string>, rowSet array<array<string>>, corrupt string"
+        return through(F.from_json(first, schema, _STRICT_JSON), if_sound)
 
 
-def _texts(fields: Iterable[str], *others: str) -> str:
-    return f"struct<{', '.join([*(f'{field}: string' for field in fields), *others])}>"
+class BoxScore:
+    """A game with a home and an away team, each with ``players`` who each have ``statistics``."""
 
+    def decode(self, body: Column) -> Column:
+        """Null for another shape. Else the ``missing`` fields, and as ``texts`` each record's field values."""
+        player = _texts(PLAYER_FIELDS, statistics=_texts(STATISTICS_FIELDS))
+        team = _texts(TEAM_FIELDS, players=f"array<{player}>")
+        game = _texts(GAME_FIELDS, **dict.fromkeys(SIDES.values(), team))
 
-def _game_as(schema: str) -> str:
-    return f"from_json(body, 'struct<boxScoreTraditional: {schema}>', {_STRICT_JSON}).boxScoreTraditional"
+        def with_missing(texts: Column) -> Column:
+            # A struct cannot tell an absent field from a null one, which takes another look at the body. That
+            # is rarely needed: nothing is missing if the first record has a value for every field.
+            in_doubt = F.exists(F.get(texts, 0), F.isnull)
+            missing = F.when(in_doubt, self._absent_fields(body)).otherwise(F.array())
+            return F.when(F.forall(texts, F.isnotnull), record(missing=missing, texts=texts))
 
+        parsed = _document(body, _texts((), boxScoreTraditional=game)).boxScoreTraditional
+        return through(parsed, self._flattened, with_missing)
 
-def _teams_as(schema: str) -> str:
-    game = _game_as(f"struct<homeTeam: {schema}, awayTeam: {schema}>")
-    return f"flatten(transform(array({game}), both -> array(both.homeTeam, both.awayTeam)))"
+    def field_names(self, body: Column) -> Column:
+        """The names of all fields that any player or player's statistics has, mapped or not."""
+        own = F.array_remove(self._player_keys(body), "statistics")
+        return F.array_union(own, self._statistics_keys(body))
+
+    def teams(self, body: Column, schema: str) -> Column:
+        """The home and the away team of a readable body, each read with the schema."""
+        game = self._game(body, _texts((), **dict.fromkeys(SIDES.values(), schema)))
+        return through(game, _both_teams)
+
+    @staticmethod
+    def _flattened(game: Column) -> Column:
+        def texts(team: Column, player: Column) -> Column:
+            holders = [
+                (game, GAME_FIELDS),
+                (team, TEAM_FIELDS),
+                (player, PLAYER_FIELDS),
+                (player.statistics, STATISTICS_FIELDS),
+            ]
+            values = {field: holder[field] for holder, fields in holders for field in fields}
+            return F.when(player.isNotNull(), F.array(*(values[field] for field in BOX_SCORES.fields)))
+
+        def squad(team: Column) -> Column:
+            return F.transform(team.players, lambda player: texts(team, player))
+
+        return F.flatten(F.transform(_both_teams(game), squad))
+
+    @staticmethod
+    def _game(body: Column, schema: str) -> Column:
+        return F.from_json(body, f"boxScoreTraditional {schema}", _STRICT_JSON).boxScoreTraditional
+
+    def _players(self, body: Column, schema: str) -> Column:
+        return F.flatten(self.teams(body, f"struct<players: array<{schema}>>").players)
+
+    def _player_keys(self, body: Column) -> Column:
+        return _keys_of(self._players(body, _ANY_OBJECT))
+
+    def _statistics_keys(self, body: Column) -> Column:
+        return _keys_of(self._players(body, f"struct<statistics: {_ANY_OBJECT}>").statistics)
+
+    def _absent_fields(self, body: Column) -> Column:
+        """The mapped fields that no record has. A team without players is part of no record."""
+        fielded = F.filter(self.teams(body, _ANY_OBJECT), lambda team: F.json_array_length(team.players) > 0)
+        present = [
+            (GAME_FIELDS, F.map_keys(self._game(body, _ANY_OBJECT))),
+            (TEAM_FIELDS, _keys_of(fielded)),
+            (PLAYER_FIELDS, self._player_keys(body)),
+            (STATISTICS_FIELDS, self._statistics_keys(body)),
+        ]
+        return F.concat(*(F.array_except(F.lit(list(fields)), keys) for fields, keys in present))
 
 
-def _players_as(schema: str) -> str:
-    return f"flatten({_teams_as(f'struct<players: array<{schema}>>')}.players)"
+def layout_of(feed: Feed) -> Tabular | BoxScore:
+    """The layout of a feed's bodies."""
+    return BoxScore() if feed is BOX_SCORES else Tabular(list(feed.fields))
 
 
-def _keys_of(objects: str) -> str:
-    return f"array_distinct(flatten(transform({objects}, entry -> coalesce(map_keys(entry), array()))))"
+def _texts(fields: Iterable[str], **nested: str) -> str:
+    """The schema of an object whose ``fields`` are read as text."""
+    members = dict.fromkeys(fields, "string") | nested
+    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in members.items())}>"
 
 
-def _player_keys() -> str:
-    return _keys_of(_players_as("map<string, string>"))
+def _pick(values: Column, places: Column) -> Column:
+    return F.transform(places, lambda place: F.get(values, place))
 
 
-def _statistics_keys() -> str:
-    return _keys_of(f"{_players_as('struct<statistics: map<string, string>>')}.statistics")
+def _both_teams(game: Column) -> Column:
+    return F.array(*(game[team] for team in SIDES.values()))
 
 
-def _absent_fields() -> str:
-    """The mapped fields that no record of a box score has. A team without players is part of no record."""
-    squads = ", ".join(f"size(game.{side}.players)" for side in SIDES.values())
-    teams = f"filter({_teams_as('map<string, string>')}, (team, side) -> get(array({squads}), side) > 0)"
-    present = [
-        (GAME_FIELDS, f"map_keys({_game_as('map<string, string>')})"),
-        (TEAM_FIELDS, _keys_of(teams)),
-        (PLAYER_FIELDS, _player_keys()),
-        (STATISTICS_FIELDS, _statistics_keys()),
-    ]
-    absent = [f"array_except(array({literals(fields)}), {keys})" for fields, keys in present]
-    return f"sort_array(concat({', '.join(absent)}))"
+def _keys_of(objects: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(F.array_compact(objects), F.map_keys)))

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxmart.ingest.feeds import FEEDS, ROSTERS, STANDINGS, Feed
-from boxmart.ingest.responses import Responses, landed
-from boxmart.operators.joins import lookup, stack
+from boxmart.ingest.responses import ACCEPTED, Responses, landed
+from boxmart.operators.joins import matching, stack
 from boxmart.schemas import QUARANTINE
 from boxmart.session import concurrently
 from boxmart.sources.folder import Tables
@@ -17,8 +18,13 @@ from boxmart.sources.store import Merge, Store
 
 def quarantine(verdicts: DataFrame) -> Merge:
     """The change that keeps each rejected response once, with its reason."""
-    rejected = verdicts.where("status <> 'accepted'").selectExpr(*QUARANTINE.columns)
-    return Merge(QUARANTINE, rejected.distinct(), rejected.selectExpr(*QUARANTINE.key).distinct())
+    rejected = verdicts.where(f"NOT {ACCEPTED}").select(*QUARANTINE.columns)
+    return Merge(QUARANTINE, rejected.distinct(), rejected.select(*QUARANTINE.key).distinct())
+
+
+def staged(staging: Store, feed: Feed, rows: DataFrame, keys: DataFrame) -> Merge:
+    """The change that upserts rows of a feed with the store's next commit."""
+    return Merge(feed.stored, rows.withColumn("loaded_in", F.lit(staging.version + 1)), keys)
 
 
 def upsert(staging: Store, batches: Sequence[Responses]) -> None:
@@ -27,25 +33,18 @@ def upsert(staging: Store, batches: Sequence[Responses]) -> None:
     A key's newest record replaces the staged row whole, nulls included. Nothing is deleted, so loading the
     same responses again gives the same tables.
     """
-    merges = [
-        Merge(
-            batch.feed.stored,
-            batch.newest_records(),
-            stale=batch.records().selectExpr(*batch.feed.target.key).distinct(),
-        )
-        for batch in batches
-    ]
+    merges = [staged(staging, batch.feed, batch.newest_records(), batch.keys()) for batch in batches]
     staging.commit(*merges, quarantine(stack(batch.verdicts() for batch in batches)))
 
 
 def listed_teams(standings: Responses) -> DataFrame:
     """The teams and seasons that accepted standings name."""
-    return standings.records().selectExpr("season", "team_id").distinct()
+    return standings.keys().select("season", "team_id")
 
 
 def responses_to(requests: DataFrame, rows: DataFrame, feed: Feed) -> Responses:
-    """The landed rows that answer one of the requests. The others are not even parsed."""
-    return Responses.of(lookup(rows, requests, requests.columns, "left_semi"), feed).saved()
+    """The landed rows that answer one of the requests, saved. The others are not even parsed."""
+    return Responses.of(matching(rows, requests), feed).saved()
 
 
 def _loadable(landing: Tables, feed: Feed) -> Responses:
@@ -60,9 +59,13 @@ def load(landing: Tables, staging: Store, feeds: Sequence[Feed] = FEEDS) -> None
     upsert(staging, concurrently(staging.spark, [partial(_loadable, landing, feed) for feed in feeds]))
 
 
+def verdicts(landing: Tables) -> DataFrame:
+    """The verdict on every landed row of every feed."""
+    return stack(Responses.of(landed(landing, feed), feed).verdicts() for feed in FEEDS)
+
+
 def validate(landing: Tables, staging: Store) -> DataFrame:
     """Judge every landed response and quarantine the rejected ones, without loading any."""
-    judged = stack(Responses.of(landed(landing, feed), feed).verdicts() for feed in FEEDS)
-    verdicts = materialise(judged, "verdicts")
-    staging.commit(quarantine(verdicts))
-    return verdicts.selectExpr("source", "fetch_id", "status", "missing", "kept_rows").distinct()
+    judged = materialise(verdicts(landing), "verdicts")
+    staging.commit(quarantine(judged))
+    return judged.select("source", "fetch_id", "status", "missing", "kept_rows").distinct()

@@ -12,6 +12,7 @@ from boxmart.functions.seasons import season_containing
 from boxmart.ingest import audits, jobs, loads
 from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS, ROSTERS, STANDINGS, Feed
 from boxmart.ingest.responses import Responses, landed
+from boxmart.schemas import QUARANTINE
 from boxmart.sources.folder import Folder
 from boxmart.sources.store import Store
 
@@ -68,6 +69,18 @@ def missing_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.games_without_lines(Folder(spark, data_dir))
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that got rejected responses only, and should be sent again."""
+    return audits.unanswered_requests(Folder(spark, data_dir))
+
+
+def quarantined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine after validation: each rejected response with its request, reason and body."""
+    landing, staging = landing_and_staging(spark, data_dir)
+    staging.commit(loads.quarantine(loads.verdicts(landing)))
+    return staging.read(QUARANTINE)
+
+
 def parse_game_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, cleaned, in-scope team rows of each accepted game list."""
     return _parsed(spark, data_dir, GAME_LISTS)
@@ -78,6 +91,16 @@ def parse_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parsed(spark, data_dir, BOX_SCORES)
 
 
+def parse_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed, cleaned teams of each accepted standings response, stamped with its season."""
+    return _parsed(spark, data_dir, STANDINGS)
+
+
+def parse_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed, cleaned players of each accepted roster, stamped with its season."""
+    return _parsed(spark, data_dir, ROSTERS)
+
+
 def load_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged games after upserting all landed game lists."""
     return _loaded(spark, data_dir, GAME_LISTS)
@@ -112,7 +135,7 @@ def ingest_catch_up(spark: SparkSession, data_dir: str, run_date: date = date(20
     """Load what staging lacks of the run date's season, and report each game's outcome."""
     landing, staging = landing_and_staging(spark, data_dir)
     report = jobs.game_report(jobs.catch_up(landing, staging, run_date), staging)
-    return report.selectExpr("game_id", f"'{season_containing(run_date)}' AS season", "* EXCEPT (game_id)")
+    return report.select("game_id", F.lit(season_containing(run_date)).alias("season"), *report.columns[1:])
 
 
 def ingest_standings_and_rosters(spark: SparkSession, data_dir: str) -> DataFrame:

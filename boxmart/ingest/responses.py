@@ -6,80 +6,95 @@ A response is judged within its own row, so validation needs no shuffle and runs
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from boxmart.functions.columns import record, through
 from boxmart.functions.games import in_scope
 from boxmart.functions.text import has_content, typed
 from boxmart.ingest.feeds import GAME_LISTS, Feed
 from boxmart.ingest.layouts import layout_of
-from boxmart.operators.joins import latest
+from boxmart.operators.ranks import latest
 from boxmart.sources.folder import Tables, spread
 from boxmart.sources.scratch import materialise
 
+ACCEPTED = "status = 'accepted'"
+# Of two records with one key, the one that is greater in these columns wins.
+RECENCY = ("ingested_at", "fetch_id")
+
 
 def landed(landing: Tables, feed: Feed) -> DataFrame:
     """A feed's landed responses, ready to be parsed on all cores."""
     return spread(landing.read(feed.landing))
 
 
-def _misfit(feed: Feed, place: str) -> str:
-    """The first field of a record that is required but null, or has a value that is not of its type."""
-    branches = []
-    for field, column in feed.fields.items():
-        is_bad = f"get(records, {place}).{column} IS NULL"
-        if column not in feed.target.never_null:
-            is_bad += f" AND {has_content(layout_of(feed).value(f'get(delivered, {place})', field))}"
-        branches.append(f"WHEN {is_bad} THEN '{field}'")
-    return f"CASE {' '.join(branches)} END"
+def _entry(texts: Column, place: Column, feed: Feed) -> Column:
+    """A record as a typed ``row``, with its first ``misfit`` field. Entries sort by key, then by place."""
+    types = feed.target.types
+    raw = {column: texts[index] for index, column in enumerate(feed.fields.values())}
 
+    def is_bad(row: Column, column: str) -> Column:
+        is_null = F.isnull(row[column])
+        return is_null if column in feed.target.never_null else is_null & has_content(raw[column])
 
-def judge(rows: DataFrame, feed: Feed, *extra: str) -> DataFrame:
-    """Give each landed row a ``status``, with its grounds and the records that are kept.
+    def checked(row: Column) -> Column:
+        key = record(**{column: row[column] for column in feed.record_key})
+        misfit = F.coalesce(*(F.when(is_bad(row, column), field) for field, column in feed.fields.items()))
+        return record(key=key, place=place, row=row, misfit=misfit)
 
-    The status is the first that applies of 'unreadable', 'missing_fields', 'bad_values' and 'accepted'.
-    Game lists keep in-scope records only, and of several records with one key the last is kept; records that
-    are not kept cannot get a response rejected. ``records`` is null for a rejected response, and ``body`` for
-    an accepted one. ``extra`` are further aliased expressions over the layout's decoded columns.
-    """
-    layout = layout_of(feed)
-    values = ", ".join(
-        f"{typed(layout.value('entry', field), feed.target.types[column])} AS {column}"
-        for field, column in feed.fields.items()
-    )
-    key = ", ".join(f"entry.{column}" for column in feed.record_key)
-    wanted = f"transform(records, (entry, place) -> struct(struct({key}) AS id, place AS place))"
-    if feed is GAME_LISTS:
-        wanted = f"filter({wanted}, entry -> {in_scope('entry.id.game_id')})"
-    verdict = [
-        "status",
-        "if(status = 'missing_fields', array_join(missing, ','), NULL) AS missing",
-        "if(status = 'bad_values', array_join(sort_array(array_distinct(misfits)), ','), NULL) AS misfits",
-        "if(status = 'accepted', size(kept), NULL) AS kept_rows",
-        "if(status = 'accepted', size(records) - size(wanted), NULL) AS out_of_scope",
-        "if(status = 'accepted', transform(kept, place -> get(records, place)), NULL) AS records",
-        "if(status = 'accepted', NULL, body) AS body",
-        *extra,
-    ]
-    return (
-        layout.decode(rows)
-        .selectExpr("*", f"transform(delivered, entry -> struct({values})) AS records")
-        .selectExpr("*", f"sort_array({wanted}) AS wanted")
-        .selectExpr("*", "filter(wanted, (entry, i) -> NOT entry.id <=> get(wanted, i + 1).id).place AS kept")
-        .selectExpr(
-            "*",
-            f"filter(transform(kept, place -> {_misfit(feed, 'place')}), name -> name IS NOT NULL) AS misfits",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN NOT readable THEN 'unreadable'
-                    WHEN size(missing) > 0 THEN 'missing_fields'
-                    WHEN size(misfits) > 0 THEN 'bad_values'
-                    ELSE 'accepted' END AS status""",
+    return through(record(**{column: typed(text, types[column]) for column, text in raw.items()}), checked)
+
+
+def _last_of_each_key(ordered: Column) -> Column:
+    return F.filter(ordered, lambda entry, index: ~entry.key.eqNullSafe(F.get(ordered, index + 1).key))
+
+
+def _listed(fields: Column) -> Column:
+    names = F.array_join(F.sort_array(F.array_distinct(fields)), ",")
+    return F.when(names != "", names)
+
+
+@cache
+def _findings(feed: Feed) -> Column:
+    """What the column ``body`` holds; null if it is unreadable."""
+
+    def sift(decoded: Column) -> Column:
+        def findings(wanted: Column, kept: Column) -> Column:
+            return record(
+                missing=_listed(decoded.missing),
+                misfits=_listed(kept.misfit),
+                out_of_scope=F.size(decoded.texts) - F.size(wanted),
+                records=kept.row,
+            )
+
+        entries = F.transform(decoded.texts, lambda texts, place: _entry(texts, place, feed))
+        if feed is GAME_LISTS:
+            entries = F.filter(entries, lambda entry: in_scope(entry.key.game_id))
+        sifted = through(
+            F.sort_array(entries),
+            lambda wanted: through(_last_of_each_key(wanted), lambda kept: findings(wanted, kept)),
         )
-        # Filters cannot be pushed through a generator. Pushed further down, they would parse each body anew.
-        .selectExpr("fetch_id", "fetched_at", *feed.request, f"inline(array(struct({', '.join(verdict)})))")
+        return F.when(decoded.isNotNull(), sifted)
+
+    return through(layout_of(feed).decode(F.col("body")), sift)
+
+
+def judge(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Give each landed row a ``status``, with its grounds and the ``records`` that are kept.
+
+    Game lists keep in-scope records only, and of several records with one key the last is kept. Records that
+    are not kept cannot get a response rejected.
+    """
+    status = F.expr(
+        """CASE WHEN records IS NULL THEN 'unreadable'
+                WHEN missing IS NOT NULL THEN 'missing_fields'
+                WHEN misfits IS NOT NULL THEN 'bad_values'
+                ELSE 'accepted' END"""
     )
+    # Filters cannot be pushed through a generator. Pushed further down, they would parse each body anew.
+    return rows.select("*", F.inline(F.array(_findings(feed)))).withColumn("status", status)
 
 
 @dataclass(frozen=True)
@@ -91,7 +106,10 @@ class Responses:
 
     @classmethod
     def of(cls, rows: DataFrame, feed: Feed) -> Responses:
-        return cls(feed, judge(rows, feed))
+        """Judge landed rows. An accepted response keeps its records, and a rejected one its body."""
+        accepted = F.expr(ACCEPTED)
+        either = {"records": F.when(accepted, F.col("records")), "body": F.when(~accepted, F.col("body"))}
+        return cls(feed, judge(rows, feed).withColumns(either))
 
     def saved(self) -> Responses:
         """The same responses, parsed once for several readers."""
@@ -101,14 +119,17 @@ class Responses:
         """The kept records of accepted responses, after the response's fetch_id and fetched_at."""
         mapped = self.feed.fields.values()
         columns = [column for column in self.feed.target.columns if column != "ingested_at"]
-        return self.rows.selectExpr("*", "explode(records) AS entry").selectExpr(
-            "fetch_id", "fetched_at", *(f"entry.{column}" if column in mapped else column for column in columns)
+        return self.rows.withColumn("kept", F.explode("records")).selectExpr(
+            "fetch_id", "fetched_at", *(f"kept.{column}" if column in mapped else column for column in columns)
         )
 
+    def keys(self) -> DataFrame:
+        """The staging keys that the records have."""
+        return self.records().select(*self.feed.target.key).distinct()
+
     def newest_records(self) -> DataFrame:
-        """Per staging key, the record that was fetched last, as a row of ``feed.stored``."""
-        stamped = self.records().withColumnRenamed("fetched_at", "ingested_at")
-        return latest(stamped, self.feed.target.key, order=["ingested_at", "fetch_id"])
+        """Per staging key, the record that was fetched last, as a staged row with its ``fetch_id``."""
+        return latest(self.records().withColumnRenamed("fetched_at", "ingested_at"), self.feed.target.key, RECENCY)
 
     def verdicts(self) -> DataFrame:
         """Each response's status and, if it is rejected, the reason and the body."""
@@ -119,7 +140,7 @@ class Responses:
             f"to_json(struct({', '.join(self.feed.request)})) AS request",
             "status",
             "missing",
-            "bigint(kept_rows) AS kept_rows",
+            "bigint(array_size(records)) AS kept_rows",
             """CASE status WHEN 'unreadable' THEN 'not a JSON document of the expected shape'
                            WHEN 'missing_fields' THEN concat('lacks ', missing)
                            WHEN 'bad_values' THEN concat('null or ill-typed value in ', misfits)

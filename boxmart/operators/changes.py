@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxmart.schemas import Table
 
@@ -12,19 +13,19 @@ def upserted(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     return new.unionByName(old.join(new, list(key), "left_anti"))
 
 
+def differing(old: DataFrame, new: DataFrame, table: Table, how: str) -> DataFrame:
+    """The keys whose values differ, with these in the structs ``old`` and ``new``. Null equals null."""
+    values = F.struct(*table.values)
+    before = old.select(*table.key, values.alias("old"))
+    after = new.select(*table.key, values.alias("new"))
+    return before.join(after, list(table.key), how).where("old IS DISTINCT FROM new")
+
+
 def differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """The keys on which two versions differ, with the new values and a ``row_state``.
 
     A key is 'inserted' if only ``new`` has it, 'retained' (with null values) if only ``old`` has it, and
-    'updated' if any column differs; null equals null.
+    otherwise 'updated'.
     """
-    values = f"struct({', '.join(table.values)})"
-    paired = old.selectExpr(*table.key, f"{values} AS old").join(
-        new.selectExpr(*table.key, f"{values} AS new"), list(table.key), "full"
-    )
-    return paired.where("NOT old <=> new").selectExpr(
-        *table.key,
-        "new.*",
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'retained' ELSE 'updated' END"
-        " AS row_state",
-    )
+    state = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "retained").otherwise("updated")
+    return differing(old, new, table, "full").select(*table.key, "new.*", state.alias("row_state"))

@@ -1,16 +1,16 @@
-"""Joins, unions and picks of one row per key."""
+"""Joins and unions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 
-from boxmart.functions import exprs
-
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column, how: str = "left"
+) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
     Every dimension grows with the data, so nothing is hinted: Spark broadcasts the table while its size
@@ -22,26 +22,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str] | Column,
     return rows.join(table.coalesce(_ANY_NUMBER_OF_PARTITIONS), condition, how)
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in all of its columns."""
+    return lookup(rows, keys, keys.columns, "left_semi")
 
-def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The whole row with the greatest ``order`` for each ``key``.
 
-    Each task passes on one candidate per key, so a hot key costs no more than any other. The remaining
-    columns break ties, which keeps the pick the same when a task is retried.
-    """
-    ranked = [*order, *(column for column in rows.columns if column not in (*key, *order))]
-    winners = rows.groupBy(*key).agg(*exprs(f"max(struct({', '.join(ranked)})) AS winner"))
-    return winners.selectExpr(*(column if column in key else f"winner.{column}" for column in rows.columns))
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``matching`` leaves out."""
+    return lookup(rows, keys, keys.columns, "left_anti")
 
 
-def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows of each ``key`` by the sort terms in ``order``, numbered in ``place``.
-
-    Spark applies the limit before the shuffle as well, so each task sends at most ``count`` rows per key.
-    """
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {count}")
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -1,40 +1,39 @@
 """Rolling and running aggregates over ordered logs, exact even when one log is too long for a task.
 
-A window puts each key's rows into one task, and one club can hold a third of all games. When a log exceeds
-``slice_rows``, the table is cut into ranges of (key, order) and windows run per key and range instead:
+A window puts each key's rows into one task, and one club can hold a third of all games. When a log has more
+than ``spark.boxmart.sliceRows`` rows, the table is cut into ranges of (key, order), and windows run per key
+and slice instead:
 
-* a rolling aggregate borrows the last rows of the ranges before, and drops them afterwards;
-* a running aggregate starts from the totals of the ranges before.
+* a rolling aggregate borrows the last rows before its slice, and drops them afterwards;
+* a running aggregate starts from the totals of the slices before.
 
-The cuts come from a hash sample, so a retried task assigns its rows to the same ranges. Either way the rows
-are shuffled once.
+The slices are written to the shared checkpoint folder, so every reader and every retry sees the same cuts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boxmart.functions import exprs
-from boxmart.functions.text import literal
-from boxmart.operators.joins import first_rows
+from boxmart.operators.ranks import first_rows
+from boxmart.sources.scratch import materialise
 
 SLICE_ROWS_SETTING = "spark.boxmart.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 250_000
 
-_SAMPLES_PER_SLICE = 8
-_SLICES_PER_SHUFFLE_PARTITION = 4
+# Beyond this many slices they grow instead, which bounds all that crosses the cuts.
+_MOST_SLICES = 100_000
 
 
 @dataclass(frozen=True)
 class Last:
     """An ``aggregate`` over a log's last ``rows`` rows, which end ``skip`` rows before the current one."""
 
-    aggregate: str
+    aggregate: Column
     rows: int
     skip: int = 0
 
@@ -44,12 +43,16 @@ class Last:
 
     @property
     def reach(self) -> int:
+        """How many rows it looks back."""
         return self.rows + self.skip - 1
 
 
 @dataclass(frozen=True)
 class Logs:
-    """Rows that form one log per ``key``. The ``order`` columns are never null and unique within a log."""
+    """Rows that form one log per ``key``. No key or order column is null, and the order has no ties.
+
+    Each method adds columns. Called in the order in which they stand here, they share one shuffle.
+    """
 
     frame: DataFrame
     key: tuple[str, ...]
@@ -60,110 +63,111 @@ class Logs:
     def of(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None
     ) -> Logs:
-        """Measure the logs and cut them if one is too long.
+        """Measure the logs, and cut them if one is too long.
 
         ``census`` may stand in for the rows when measuring: a cheaper table in which a log's rows, or a few
         more, are equal to each other.
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        census = rows.selectExpr(*key) if census is None else census
-        if census.groupBy(*census.columns).count().where(f"count > {slice_rows}").isEmpty():
+        census = rows.select(*key) if census is None else census
+        lengths = census.groupBy(*census.columns).count()
+        longest, total = lengths.agg(F.max("count"), F.sum("count")).first()
+        if not total or longest <= slice_rows:
             return cls(rows, tuple(key), tuple(order), sliced=False)
-        cuts = _cuts(rows.selectExpr(*key, *order), census.count(), slice_rows)
-        return cls(_with_slices(rows, key, order, cuts), tuple(key), tuple(order), sliced=True)
+        ranges = rows.repartitionByRange(min(math.ceil(total / slice_rows), _MOST_SLICES), *key, *order)
+        slices = materialise(ranges.withColumn("_slice", F.spark_partition_id()), "log-slices")
+        return cls(slices, tuple(key), tuple(order), sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop("_slice", "_continues") if self.sliced else self.frame
+        return self.frame.drop("_slice") if self.sliced else self.frame
 
     def rolling(self, **windows: Last) -> Logs:
         """Add one column per keyword, aggregated over the log's most recent rows."""
-        columns = [
-            f"{window.aggregate} {self._over(f'{window.reach} PRECEDING', f'{window.skip} PRECEDING')} AS {name}"
-            for name, window in windows.items()
-        ]
-        reach = max(window.reach for window in windows.values())
+        log = self._window()
+        columns = {
+            name: last.aggregate.over(log.rowsBetween(-last.reach, -last.skip))
+            for name, last in windows.items()
+        }
+        reach = max(last.reach for last in windows.values())
         if not (self.sliced and reach):
-            return replace(self, frame=self.frame.selectExpr("*", *columns))
-
-        # Every inner slice holds at least its samples, which bounds how many slices a window can span.
-        span = math.ceil(reach / _SAMPLES_PER_SLICE)
-        newest_first = [f"{column} DESC" for column in self.order]
-        borrowed = (
-            first_rows(self.frame.where("_continues"), self._group, newest_first, reach)
-            .drop("place")
-            .withColumn("_slice", F.expr(f"explode(sequence(_slice + 1, _slice + {span}))"))
-            .selectExpr("*", "true AS _borrowed")
+            return replace(self, frame=self.frame.withColumns(columns))
+
+        padded = self.frame.withColumn("_borrowed", F.lit(False)).unionByName(
+            self._lead_ins(reach).withColumn("_borrowed", F.lit(True))
         )
-        padded = self.frame.selectExpr("*", "false AS _borrowed").unionByName(borrowed)
-        return replace(self, frame=padded.selectExpr("*", *columns).where("NOT _borrowed").drop("_borrowed"))
+        return replace(self, frame=padded.withColumns(columns).where("NOT _borrowed").drop("_borrowed"))
 
-    def running_sums(self, **terms: str) -> Logs:
+    def running_sums(self, **terms: Column) -> Logs:
         """Add one column per keyword: the term's sum over the log so far. A term of 1 numbers the rows."""
-        never_null = {name: f"coalesce({term}, 0)" for name, term in terms.items()}
-        return self._running("sum", "{0} + coalesce({1}, 0)", never_null)
+        never_null = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
+        return self._running(F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)), never_null)
 
-    def running_maxima(self, **terms: str) -> Logs:
+    def running_maxima(self, **terms: Column) -> Logs:
         """Add one column per keyword: the term's greatest value in the log so far."""
-        return self._running("max", "greatest({0}, {1})", terms)
+        return self._running(F.max, F.greatest, terms)
+
+    def mark_last(self, name: str) -> Logs:
+        """Add whether a row is the last of its log."""
+        marked = self.frame.withColumn(name, F.lead(F.lit(1)).over(self._window()).isNull())
+        if not self.sliced:
+            return replace(self, frame=marked)
+
+        ends_log = F.col(name) & F.isnull("_last_slice")
+        marked = marked.join(F.broadcast(self._continued()), self._group, "left").withColumn(name, ends_log)
+        return replace(self, frame=marked.select(*self.frame.columns, name))
+
+    def with_columns(self, **columns: Column) -> Logs:
+        """Add or replace columns that depend on their own row only."""
+        return replace(self, frame=self.frame.withColumns(columns))
 
     @property
     def _group(self) -> list[str]:
         return [*self.key, "_slice"] if self.sliced else list(self.key)
 
-    def _over(self, first: str, last: str) -> str:
-        return f"OVER ({_partition(self._group)} ORDER BY {', '.join(self.order)} ROWS BETWEEN {first} AND {last})"
-
-    def _running(self, aggregate: str, combine: str, terms: Mapping[str, str]) -> Logs:
-        so_far = self._over("UNBOUNDED PRECEDING", "CURRENT ROW")
-        local = self.frame.selectExpr(
-            "*", *(f"{aggregate}({term}) {so_far} AS {name}" for name, term in terms.items())
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._group).orderBy(*self.order)
+
+    def _continued(self) -> DataFrame:
+        """The parts of logs that go on in a later slice, with the log's last slice: one row per cut."""
+        parts = self.frame.select(*self._group).distinct()
+        last_slice = F.max("_slice").over(Window.partitionBy(*self.key))
+        return parts.withColumn("_last_slice", last_slice).where("_slice < _last_slice")
+
+    def _lead_ins(self, reach: int) -> DataFrame:
+        """For each slice that starts within a log, the ``reach`` rows of that log before it."""
+        unfinished = self.frame.join(F.broadcast(self._continued()), self._group)
+        tails = first_rows(unfinished, self._group, [F.desc(column) for column in self.order], reach)
+        # A slice may be shorter than the reach, so one row can be needed by several later slices.
+        out_of_reach = F.lead("_slice", reach).over(Window.partitionBy(*self.key).orderBy(*self.order))
+        return (
+            tails.withColumn("_last_slice", F.coalesce(out_of_reach, "_last_slice"))
+            .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_last_slice")))
+            .drop("place", "_last_slice")
         )
+
+    def _running(
+        self,
+        aggregate: Callable[[Column], Column],
+        combine: Callable[[Column, Column], Column],
+        terms: Mapping[str, Column],
+    ) -> Logs:
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        within = self.frame.withColumns({name: aggregate(term).over(so_far) for name, term in terms.items()})
         if not self.sliced:
-            return replace(self, frame=local)
+            return replace(self, frame=within)
 
-        earlier_slices = f"OVER ({_partition(self.key)} ORDER BY _slice)"
+        earlier = Window.partitionBy(*self.key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        totals = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in terms))
+        # One row per cut, since a cut divides at most one log.
         carried = (
-            self.frame.where("_continues")
-            .groupBy(*self._group)
-            .agg(*exprs(*(f"{aggregate}({term}) AS {name}" for name, term in terms.items())))
-            .selectExpr(
-                *self.key,
-                "_slice + 1 AS _slice",
-                *(f"{aggregate}({name}) {earlier_slices} AS _carried_{name}" for name in terms),
-            )
+            self.frame.groupBy(*self._group)
+            .agg(*(aggregate(term).alias(name) for name, term in terms.items()))
+            .select(*self._group, F.when(F.count("*").over(earlier) > 0, totals).alias("_carried"))
+            .where("_carried IS NOT NULL")
+        )
+        whole = within.join(F.broadcast(carried), self._group, "left").withColumns(
+            {name: combine(F.col(name), F.col("_carried")[name]) for name in terms}
         )
-        # One row per cut, and the number of cuts is bounded by the number of shuffle partitions.
-        joined = local.join(F.broadcast(carried), self._group, "left")
-        totals = [f"{combine.format(name, f'_carried_{name}')} AS {name}" for name in terms]
-        return replace(self, frame=joined.selectExpr(*self.frame.columns, *totals))
-
-
-def _partition(columns: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(columns)}" if columns else ""
-
-
-def _cuts(positions: DataFrame, row_count: int, slice_rows: int) -> list[str]:
-    """The positions at which slices start, ascending, as JSON. The sample does not grow with the data."""
-    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(math.ceil(row_count / slice_rows), _SLICES_PER_SHUFFLE_PARTITION * partitions)
-    stride = math.ceil(row_count / (slices * _SAMPLES_PER_SLICE))
-    sample = positions.where(f"pmod(xxhash64(*), {stride}) = 0")
-    ordered = sample.repartition(1).sortWithinPartitions(*sample.columns).selectExpr("to_json(struct(*))")
-    return [row[0] for row in ordered.collect()][_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
-
-
-def _with_slices(rows: DataFrame, key: Sequence[str], order: Sequence[str], cuts: list[str]) -> DataFrame:
-    """Add each row's ``_slice``, found by binary search, and whether its log ``_continues`` in the next."""
-    position = rows.selectExpr(*key, *order).schema
-    starts = f"from_json({literal('[' + ','.join(cuts) + ']')}, 'array<{position.simpleString()}>')"
-    steps = ", ".join(str(1 << power) for power in range(len(cuts).bit_length(), -1, -1))
-    search = f"""aggregate(array({steps}), 0, (passed, step) ->
-        if(get({starts}, passed + step - 1) <= struct({", ".join(position.names)}), passed + step, passed))"""
-    continues = " AND ".join(["_next IS NOT NULL", *(f"_next.{column} <=> {column}" for column in key)])
-    return (
-        rows.selectExpr("*", f"{search} AS _slice")
-        .selectExpr("*", f"get({starts}, _slice) AS _next")
-        .selectExpr("* EXCEPT (_next)", f"{continues} AS _continues")
-    )
+        return replace(self, frame=whole.select(*within.columns))

@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns and constraints.
 
-    ``key`` identifies a row for upserts. ``required`` lists the other columns that must not be null, and
-    ``foreign_keys`` maps a column to the dimension whose key it holds.
+    ``key`` identifies a row for upserts, and ``grain`` is the part of it that already does so in sound data.
+    ``required`` lists the other columns that must not be null, and ``foreign_keys`` maps a column to the
+    dimension whose key it holds.
     """
 
     name: str
@@ -23,6 +26,7 @@ class Table:
     key: tuple[str, ...]
     required: tuple[str, ...] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
+    grain: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -37,6 +41,10 @@ class Table:
         """The columns outside the key."""
         return [column for column in self.types if column not in self.key]
 
+    @property
+    def primary_key(self) -> tuple[str, ...]:
+        return self.grain or self.key
+
     @property
     def never_null(self) -> tuple[str, ...]:
         return self.key + self.required
@@ -45,6 +53,15 @@ class Table:
         """The same table with further columns."""
         return replace(self, ddl=f"{self.ddl}, {ddl}")
 
+    def only(self, *values: str) -> Table:
+        """The same table with its key and some of its other columns."""
+        types = self.types
+        return replace(self, ddl=", ".join(f"{column} {types[column]}" for column in (*self.key, *values)))
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The rows with exactly the declared columns and types."""
+        return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
+
 
 def _ints(*columns: str) -> str:
     return ", ".join(f"{column} int" for column in columns)
@@ -112,6 +129,9 @@ STG_PLAYERS = Table(
 )
 STAGING_TABLES = (STG_GAMES, STG_PLAYER_BOX, STG_TEAMS, STG_PLAYERS)
 
+# What a load adds to each staged row that it writes: the row's response, and the store version it came with.
+PROVENANCE = "fetch_id bigint, loaded_in bigint"
+
 QUARANTINE = Table(
     "quarantine",
     "source string, fetch_id bigint, fetched_at timestamp, request string, status string, reason string, "
@@ -160,5 +180,6 @@ TEAM_FACTS = Table(
     key=("game_id", "team_id", "opponent_id"),
     required=("pts", "opp_pts", "won", "is_home", "game_date", "season_type"),
     foreign_keys={"game_id": DIM_GAMES, "team_id": DIM_TEAMS, "opponent_id": DIM_TEAMS},
+    grain=("game_id", "team_id"),
 )
 STAR_TABLES = (DIM_TEAMS, DIM_GAMES, DIM_PLAYERS, PLAYER_FACTS, TEAM_FACTS)

@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its one full spelling, with scheme and without relative parts."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if it does not exist."""
     system, location = _locate(spark, folder)

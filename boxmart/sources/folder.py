@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from boxmart.schemas import Table
 from boxmart.sources import files
 
-_ROW_GROUP_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 192 << 10
 
 
@@ -21,41 +20,41 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, one file or a folder of files.
+
+    ``files_per_batch`` limits how many files of a table a stream takes at a time.
+    """
 
     spark: SparkSession
     path: str
+    files_per_batch: int | None = None
+
+    def location(self, table: Table) -> str:
+        return f"{self.path}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(f"{self.path}/{table.name}.parquet")
+        return self.spark.read.schema(table.ddl).parquet(self.location(table))
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table) -> DataFrame:
         """The table's files, present and future, as a stream."""
-        reader = self.spark.readStream.schema(table.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        # By default the file source ignores a file that is a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        # It refuses the path of a single file, but takes a pattern that matches one.
         return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
 
 
-def files_of(scan: DataFrame) -> list[str]:
-    """The paths of the files that a scan reads."""
-    return sorted(unquote(uri) for uri in scan.inputFiles())
-
-
 def spread(scan: DataFrame, *columns: str) -> DataFrame:
     """Deal a scan's rows out to idle cores before costly work, such as parsing or writing them.
 
-    A Parquet row group is read by one task, however much it expands to. An input with enough files or row
-    groups to occupy the cluster is returned as it is, so large tables are never shuffled for this.
+    Spark sizes scan tasks by compressed bytes, however much these expand to. A scan that occupies the cluster
+    is returned as it is, so large tables are never shuffled for this.
     """
     spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = files_of(scan)
-    if len(paths) >= cores:
+    cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if 2 * splits > cores:
         return scan
-    size = sum(files.size_of(spark, path) for path in paths)
+    size = sum(files.size_of(spark, unquote(uri)) for uri in scan.inputFiles())
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    if tasks <= max(len(paths), size // _ROW_GROUP_BYTES):
-        return scan
-    return scan.repartition(tasks, *columns)
+    return scan.repartition(tasks, *columns) if tasks > splits else scan

@@ -1,9 +1,13 @@
-"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+"""Intermediate results that several readers share."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from boxmart.functions.columns import named
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -18,17 +22,37 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path. All of an application's paths share one folder, which can expire once it ends."""
+    """An unused path in the cluster's shared checkpoint folder.
+
+    All of an application's paths lie in one folder, which can expire once the application has ended.
+    """
     application = spark.sparkContext.applicationId
     return f"{_shared_folder(spark).rstrip('/')}/boxmart-{application}/{label}-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and return them as a written table.
+    """Compute the rows once and return them as a table written to the shared checkpoint folder.
 
-    Unlike a cache this cuts lineage, survives the loss of executors and tells the planner the real size.
+    Unlike a cache this cuts lineage, outlives any executor and tells the planner the real size.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialise_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialise``, with aggregates over all rows taken in the same pass."""
+    observation = Observation()
+    return materialise(rows.observe(observation, *named(**aggregates)), label), observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once for the length of a block. For streams, which must leave nothing behind."""
+    rows.persist()
+    try:
+        rows.write.format("noop").mode("append").save()
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,38 +1,39 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has neither MERGE nor transactions. A store adds the little that the jobs need: data goes to new
-folders only, and a commit then publishes one small manifest that names each table's files. A job that stops
-before that leaves every table as it was. Nothing is overwritten or deleted, so readers are never disturbed.
-A store takes one writer at a time.
+Plain Parquet has neither MERGE nor transactions. So jobs write to new folders only, and then publish one
+small manifest that names the paths each table consists of. A job that stops before that leaves every table
+as it was. Nothing is overwritten or deleted, so readers are never disturbed. A store takes one writer at a
+time; the commit of a second one fails.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename, dirname
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxmart.operators.joins import lookup
+from boxmart.operators.joins import matching, without
 from boxmart.schemas import STAGING_TABLES, Table
 from boxmart.session import concurrently
 from boxmart.sources import files
-from boxmart.sources.folder import Folder, files_of, spread
+from boxmart.sources.folder import Folder, spread
 from boxmart.sources.scratch import scratch_path
 
-_SEEDED = {table.name for table in STAGING_TABLES}
-
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the table's whole content."""
+    """Make ``rows`` the table's whole content. A table written with ``partition_by`` can only be replaced."""
 
     table: Table
     rows: DataFrame
+    partition_by: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -45,15 +46,14 @@ class Append:
 
 @dataclass(frozen=True)
 class Merge:
-    """Add ``rows`` in place of the stored rows that match ``stale`` on all of its columns.
+    """Add ``rows`` in place of the stored rows that match a row of ``stale`` in all of its columns.
 
-    By default ``stale`` is the keys of ``rows``, which makes this an upsert. Only files that hold a stale row
-    are rewritten. ``stale`` is evaluated twice, so it should be cheap.
+    Only files that hold a stale row are rewritten. ``stale`` is evaluated twice, so it should be cheap.
     """
 
     table: Table
     rows: DataFrame
-    stale: DataFrame | None = None
+    stale: DataFrame
 
 
 Change = Replace | Append | Merge
@@ -62,21 +62,23 @@ Change = Replace | Append | Merge
 class Store:
     """The tables under ``root``, as of its latest commit or an earlier ``version``.
 
-    Tables start empty. With a ``seed``, the four staging tables start as the unpartitioned tables in that
-    folder instead; their files are used in place and never changed.
+    Tables start empty. With a ``seed``, the four staging tables of a new store start as the unpartitioned
+    tables in that folder instead; their files are used in place and never changed. ``marks`` are small notes
+    that are committed with the data, such as the last batch that a stream has applied.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed: Folder | None = None, version: int | None = None):
         self.spark = spark
-        self.root = root
-        self._seed = seed
-        if version is None:
-            names = files.names_in(spark, f"{root}/_commits")
-            version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self.version = version
-        self._files: dict[str, list[str]] = (
-            json.loads(files.read_text(spark, self._manifest(version))) if version else {}
-        )
+        self.root = files.qualified(spark, root)
+        self.version = self._latest_version() if version is None else version
+        self.marks: dict[str, Any] = {}
+        self._paths: dict[str, list[str]] = {}
+        if self.version:
+            manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
+            self._paths, self.marks = manifest["tables"], manifest["marks"]
+        elif seed:
+            seed = Folder(spark, files.qualified(spark, seed.path))
+            self._paths = {table.name: [seed.location(table)] for table in STAGING_TABLES}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, seed: Folder | None = None) -> Store:
@@ -84,60 +86,62 @@ class Store:
         return cls(spark, scratch_path(spark, label), seed, version=0)
 
     def holds(self, table: Table) -> bool:
-        """Whether a commit has written the table."""
-        return table.name in self._files
+        """Whether the table has been seeded or written."""
+        return table.name in self._paths
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later commits do not show in the result."""
-        if self._seed and table.name in _SEEDED and not self.holds(table):
-            return self._seed.read(table)
-        return self._scan(table, self._files.get(table.name, []))
+        return self._scan(table, self._paths.get(table.name, []))
 
-    def commit(self, *changes: Change) -> None:
+    def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes, at most one per table, and publish them together."""
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, not {names}")
         written = concurrently(self.spark, [partial(self._apply, change) for change in changes])
-        manifest = {**self._files, **dict(zip(names, written))}
+        manifest = {"tables": self._paths | dict(zip(names, written)), "marks": self.marks | dict(marks or {})}
         files.publish_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest, indent=1))
-        self._files = manifest
+        self._paths, self.marks = manifest["tables"], manifest["marks"]
         self.version += 1
 
+    def _latest_version(self) -> int:
+        names = files.names_in(self.spark, f"{self.root}/_commits")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        scan = self.spark.read.schema(table.ddl).parquet(*paths)
+        # Told that a table is empty, the optimiser drops the joins and unions with it.
+        return scan if paths else scan.where("false")
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
         folder = f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex}"
-        rows.write.parquet(folder)
-        return files_of(self._scan(table, [folder]))
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        return folder
 
     def _apply(self, change: Change) -> list[str]:
-        """Write one change and return the table's files after it."""
-        table = change.table
-        declared = [f"cast({column} AS {kind}) AS {column}" for column, kind in table.types.items()]
-        rows = change.rows.selectExpr(*declared)
+        """Write one change and return the table's paths after it."""
+        table, paths = change.table, self._paths.get(change.table.name, [])
+        rows = table.conform(change.rows)
         if isinstance(change, Replace):
-            return self._write(table, rows)
-
-        stored = self.read(table)
-        kept = files_of(stored)
-        if isinstance(change, Merge) and kept:
-            stale = rows.selectExpr(*table.key) if change.stale is None else change.stale
-            names = _names_of_files_with(stored, stale)
-            touched = [path for path in kept if posixpath.basename(path) in names]
+            return [self._write(table, rows, change.partition_by)]
+        if isinstance(change, Merge) and paths:
+            touched, paths = self._split(table, change.stale)
             if touched:
-                neighbours = spread(self._scan(table, touched), table.key[0])
-                rows = rows.unionByName(lookup(neighbours, stale, stale.columns, "left_anti"))
-                kept = sorted(set(kept) - set(touched))
-        return kept + self._write(table, rows)
-
-
-def _names_of_files_with(stored: DataFrame, keys: DataFrame) -> set[str]:
-    """Reads the key columns only, and collects one name per file."""
-    located = stored.selectExpr(*keys.columns, "_metadata.file_name")
-    names = lookup(located, keys, keys.columns, "left_semi").select("file_name").distinct()
-    return {unquote(row.file_name) for row in names.collect()}
+                neighbours = spread(self._scan(table, touched), *table.key)
+                rows = rows.unionByName(without(neighbours, change.stale))
+        return [*paths, self._write(table, rows)]
+
+    def _split(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The table's files that hold one of the keys, and paths for the rest. Reads key columns only."""
+        located = self.read(table).select(*keys.columns, "_metadata.file_path")
+        hits = matching(located, keys).select("file_path").distinct().collect()
+        touched = {unquote(hit.file_path) for hit in hits}
+        opened = set(map(dirname, touched))
+        paths = []
+        for path in self._paths[table.name]:
+            inner = [f"{path}/{name}" for name in files.names_in(self.spark, path)] if path in opened else [path]
+            paths += [entry for entry in inner if entry not in touched and basename(entry)[0] not in "._"]
+        return sorted(touched), paths

@@ -3,28 +3,27 @@
 ``sides`` are staged team rows, two for a sound game; ``lines`` are staged player rows.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from boxmart.functions import exprs
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from boxmart.functions.columns import named
 from boxmart.functions.games import home_abbreviation, season_type
 from boxmart.functions.seasons import season_id_year, season_label
-from boxmart.operators.joins import latest, lookup
-
-# Null where the matchup names no home team.
-_AT_HOME = f"team_abbreviation = {home_abbreviation('matchup')} AS at_home"
+from boxmart.operators.joins import lookup
+from boxmart.operators.ranks import latest
+from boxmart.schemas import DIM_GAMES
 
 
 def teams(sides: DataFrame, standings: DataFrame) -> DataFrame:
     """Every team that has played, named as in its latest game and placed as in its latest standings."""
-    named = latest(
-        sides.selectExpr(
-            "team_id", "game_date", "game_id", "team_name AS full_name", "team_abbreviation AS abbreviation"
-        ),
-        key=["team_id"],
-        order=["game_date", "game_id"],
+    names = sides.selectExpr(
+        "team_id", "game_date", "game_id", "team_name AS full_name", "team_abbreviation AS abbreviation"
     )
+    current = latest(names, key=["team_id"], order=["game_date", "game_id"])
     placed = latest(standings.drop("ingested_at"), key=["team_id"], order=["season"])
-    return named.join(placed, "team_id", "left").selectExpr(
+    return current.join(placed, "team_id", "left").selectExpr(
         "team_id",
         "coalesce(team_name, full_name) AS team_name",
         "team_city",
@@ -35,57 +34,66 @@ def teams(sides: DataFrame, standings: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _at_home() -> Column:
+    """Whether a side is the home team that its matchup names; null if that names none."""
+    return F.col("team_abbreviation") == home_abbreviation("matchup")
+
+
+@cache
+def _folds() -> dict[str, Column]:
+    """How a game's sides fold into one row. Where they disagree, the greatest value counts."""
+    return {
+        "game_date": F.max("game_date"),
+        "first_year": F.max(season_id_year(F.col("season_id"))),
+        "home_team_id": F.max(F.when(_at_home(), F.col("team_id"))),
+        "away_team_id": F.max(F.when(~_at_home(), F.col("team_id"))),
+    }
+
+
+@cache
+def _labels() -> dict[str, Column]:
+    return {"season": season_label(F.col("first_year")), "season_type": season_type("game_id")}
+
+
+def _identified(folded: DataFrame) -> DataFrame:
+    return folded.where("home_team_id IS NOT NULL AND away_team_id IS NOT NULL").withColumns(_labels())
+
+
 def games(sides: DataFrame) -> DataFrame:
     """One row per game whose matchups identify both a home and an away side."""
-    return (
-        sides.selectExpr("*", _AT_HOME)
-        .groupBy("game_id")
-        .agg(
-            *exprs(
-                "max(game_date) AS game_date",
-                f"max({season_id_year('season_id')}) AS first_year",
-                "max(if(at_home, team_id, NULL)) AS home_team_id",
-                "max(if(NOT at_home, team_id, NULL)) AS away_team_id",
-            )
-        )
-        .where("home_team_id IS NOT NULL AND away_team_id IS NOT NULL")
-        .selectExpr(
-            "game_id",
-            "game_date",
-            f"{season_label('first_year')} AS season",
-            f"{season_type('game_id')} AS season_type",
-            "home_team_id",
-            "away_team_id",
-        )
-    )
+    return _identified(sides.groupBy("game_id").agg(*named(**_folds()))).selectExpr(*DIM_GAMES.columns)
+
+
+def sides_in_games(sides: DataFrame) -> DataFrame:
+    """The sides joined to ``games(sides)``, in one scan and one shuffle."""
+    game = Window.partitionBy("game_id")
+    return _identified(sides.withColumns({name: fold.over(game) for name, fold in _folds().items()}))
 
 
 def rejected_games(sides: DataFrame) -> DataFrame:
     """The staged games that ``games`` drops, and why."""
+    reason = F.expr(
+        """CASE WHEN home_rows + away_rows + unparsed_rows = 1 THEN 'one_row'
+                WHEN unparsed_rows > 0 THEN 'unparsed_matchup'
+                WHEN home_rows = 0 THEN 'no_home'
+                ELSE 'no_away' END"""
+    )
     return (
-        sides.selectExpr("game_id", _AT_HOME)
-        .groupBy("game_id")
+        sides.groupBy("game_id")
         .agg(
-            *exprs(
-                "count_if(at_home) AS home_rows",
-                "count_if(NOT at_home) AS away_rows",
-                "count_if(at_home IS NULL) AS unparsed_rows",
-            )
+            F.count_if(_at_home()).alias("home_rows"),
+            F.count_if(~_at_home()).alias("away_rows"),
+            F.count_if(_at_home().isNull()).alias("unparsed_rows"),
         )
         .where("home_rows = 0 OR away_rows = 0")
-        .selectExpr(
-            "*",
-            """CASE WHEN home_rows + away_rows + unparsed_rows = 1 THEN 'one_row'
-                    WHEN unparsed_rows > 0 THEN 'unparsed_matchup'
-                    WHEN home_rows = 0 THEN 'no_home'
-                    ELSE 'no_away' END AS reason""",
-        )
+        .withColumn("reason", reason)
     )
 
 
 def appearances(lines: DataFrame, sides: DataFrame) -> DataFrame:
     """The lines, played or not, whose team has a staged row in that game, with that row's date."""
-    return lookup(lines, sides.selectExpr("game_id", "team_id", "game_date"), ["game_id", "team_id"], "inner")
+    return lookup(lines, sides.select("game_id", "team_id", "game_date"), ["game_id", "team_id"], "inner")
 
 
 def players(lines: DataFrame, sides: DataFrame, rosters: DataFrame) -> DataFrame:
@@ -93,18 +101,10 @@ def players(lines: DataFrame, sides: DataFrame, rosters: DataFrame) -> DataFrame
 
     The position comes from the latest roster; a box score has one for that night's starters only.
     """
-    current = latest(
-        appearances(lines, sides).selectExpr(
-            "player_id", "game_date", "game_id", "team_id", "first_name", "family_name"
-        ),
-        key=["player_id"],
-        order=["game_date", "game_id"],
-    )
-    positions = latest(
-        rosters.selectExpr("player_id", "season", "~team_id AS least_team_last", "position"),
-        key=["player_id"],
-        order=["season", "least_team_last"],
-    )
+    seen = appearances(lines.select("game_id", "player_id", "team_id", "first_name", "family_name"), sides)
+    current = latest(seen, key=["player_id"], order=["game_date", "game_id"])
+    listings = rosters.selectExpr("player_id", "season", "~team_id AS least_team_last", "position")
+    positions = latest(listings, key=["player_id"], order=["season", "least_team_last"])
     return current.join(positions, "player_id", "left").selectExpr(
         "player_id", "trim(concat_ws(' ', first_name, family_name)) AS player_name", "position", "team_id"
     )

@@ -1,63 +1,84 @@
 """The player and team facts.
 
-Both take ``games``: the game dimension, or some of its rows, possibly with further columns. All of its
-columns come along, which saves readers that want the season or the teams' names a second join of the facts.
+All columns of the staged rows and of their games come along. Spark prunes those that go unused, and a reader
+that wants the season is saved a second join of the facts.
 """
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from boxmart.functions import metrics
-from boxmart.functions.metrics import DECIMALS, REGULATION_TEAM_MINUTES, ratio
+from boxmart.functions.columns import record
+from boxmart.functions.metrics import DECIMALS, PLAYERS_ON_COURT, REGULATION_MINUTES
 from boxmart.operators.joins import lookup
+from boxmart.warehouse import dimensions
+
+
+def _is_home() -> Column:
+    return F.col("team_id") == F.col("home_team_id")
+
 
-_IS_HOME = "team_id = home_team_id AS is_home"
-_TRUE_SHOOTING = f"{metrics.true_shooting(DECIMALS['true_shooting_pct'])} AS true_shooting_pct"
+@cache
+def _player_metrics() -> dict[str, Column]:
+    return {
+        "min": metrics.decimal_minutes(F.col("minutes")),
+        "true_shooting_pct": metrics.true_shooting(DECIMALS["true_shooting_pct"]),
+        "efg_pct": metrics.effective_field_goal(DECIMALS["efg_pct"]),
+        "is_home": _is_home(),
+    }
 
 
 def player_games(lines: DataFrame, games: DataFrame) -> DataFrame:
-    """The lines that were played, with decimal minutes and shooting efficiency.
+    """The lines that were played in ``games``, with decimal minutes and shooting efficiency.
 
     Lines without minutes stay in staging: they would drag every average towards zero.
     """
-    return lookup(lines.where("minutes IS NOT NULL"), games, "game_id", "inner").selectExpr(
-        "*",
-        f"{metrics.decimal_minutes('minutes')} AS min",
-        _TRUE_SHOOTING,
-        f"{metrics.effective_field_goal(DECIMALS['efg_pct'])} AS efg_pct",
-        _IS_HOME,
-    )
+    return lookup(lines.where("minutes IS NOT NULL"), games, "game_id", "inner").withColumns(_player_metrics())
 
 
-def team_games(sides: DataFrame, games: DataFrame) -> DataFrame:
-    """Each side against its opponent, with possessions, pace and points per hundred possessions.
+@cache
+def _opponents() -> Column:
+    side = record(opponent_id=F.col("team_id"), opp_pts=F.col("pts"), opp_estimate=F.col("estimate"))
+    return F.collect_list(side).over(Window.partitionBy("game_id"))
 
-    Both teams have about the same number of possessions, so the mean of their two estimates is used. Pace is
-    scaled to regulation time. A game staged with a third side gives a row per opponent, which the quality
-    checks report.
-    """
-    estimated = sides.selectExpr("*", f"{metrics.possession_hundredths()} AS estimate")
-    opponents = estimated.selectExpr(
-        "game_id", "team_id AS opponent_id", "pts AS opp_pts", "estimate AS opp_estimate"
-    )
-    # Two estimates in hundredths: their sum is 200 times the game's possessions.
-    both = "(estimate + opp_estimate)"
+
+@cache
+def _team_metrics() -> dict[str, Column]:
+    # Two estimates in hundredths, so possessions are this sum over 200.
+    possessions, scale = F.col("estimate") + F.col("opp_estimate"), F.lit(200).cast("bigint")
+    scored, allowed = 100 * scale * F.col("pts"), 100 * scale * F.col("opp_pts")
     fractions = {
-        "possessions": (both, "200"),
-        "pace": (f"{REGULATION_TEAM_MINUTES} * {both}", "200L * min"),
-        "off_rating": ("20000L * pts", both),
-        "def_rating": ("20000L * opp_pts", both),
-        "net_rating": ("20000L * pts - 20000L * opp_pts", both),
+        "possessions": (possessions, scale),
+        "pace": (REGULATION_MINUTES * PLAYERS_ON_COURT * possessions, scale * F.col("min")),
+        "off_rating": (scored, possessions),
+        "def_rating": (allowed, possessions),
+        "net_rating": (scored - allowed, possessions),
     }
-    return (
-        lookup(estimated, games, "game_id", "inner")
-        .join(opponents, "game_id")
-        .where("team_id <> opponent_id")
-        .selectExpr(
-            "* EXCEPT (estimate, opp_estimate)",
-            "tov AS turnovers",
-            "wl = 'W' AS won",
-            _IS_HOME,
-            _TRUE_SHOOTING,
-            *(f"{ratio(*fraction, DECIMALS[name])} AS {name}" for name, fraction in fractions.items()),
-        )
-    )
+    return {
+        "turnovers": F.col("tov"),
+        "won": F.col("wl") == "W",
+        "is_home": _is_home(),
+        "true_shooting_pct": metrics.true_shooting(DECIMALS["true_shooting_pct"]),
+        **{name: metrics.ratio(*fraction, DECIMALS[name]) for name, fraction in fractions.items()},
+    }
+
+
+def team_games(sides: DataFrame, games: DataFrame | None = None) -> DataFrame:
+    """Each side against its opponent, with possessions, pace and points per hundred possessions.
+
+    ``games`` are by default the games of these sides. Both teams have about the same number of possessions,
+    so the mean of their two estimates is used, and pace is scaled to regulation time. A game staged with a
+    third side gives a row per opponent, which the quality checks report.
+
+    The work is partitioned by game, whose two or three sides do not multiply as the table grows. A club that
+    plays a large share of all games therefore skews nothing.
+    """
+    estimated = sides.withColumn("estimate", metrics.possession_hundredths())
+    if games is None:
+        placed = dimensions.sides_in_games(estimated)
+    else:
+        placed = estimated.drop("game_date").join(games, "game_id")
+    paired = placed.withColumn("opponents", _opponents()).select("*", F.inline("opponents"))
+    return paired.where("team_id <> opponent_id").withColumns(_team_metrics())

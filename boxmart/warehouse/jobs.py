@@ -1,6 +1,7 @@
 """Storing the star schema: a build from scratch, and a refresh that upserts and never deletes.
 
-Either publishes all its tables in one commit, so readers never see facts without their dimensions.
+Either publishes all its tables in one commit, so readers never see facts without their dimensions. The commit
+also notes which version of staging each table reflects, so that the next refresh can start from there.
 """
 
 from collections.abc import Sequence
@@ -8,30 +9,37 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from boxmart.functions import exprs
 from boxmart.operators.changes import differences, upserted
-from boxmart.operators.joins import stack
-from boxmart.schemas import DIM_GAMES, PLAYER_FACTS, STAR_TABLES, STG_PLAYER_BOX, TEAM_FACTS, Table
+from boxmart.operators.joins import matching, stack
+from boxmart.schemas import (
+    DIM_GAMES,
+    PLAYER_FACTS,
+    PROVENANCE,
+    STAR_TABLES,
+    STG_GAMES,
+    STG_PLAYER_BOX,
+    TEAM_FACTS,
+    Table,
+)
 from boxmart.session import concurrently
 from boxmart.sources.folder import Tables, spread
-from boxmart.sources.scratch import materialise
+from boxmart.sources.scratch import materialise, materialise_measured
 from boxmart.sources.store import Append, Change, Merge, Replace, Store
-from boxmart.warehouse import facts
+from boxmart.warehouse import dimensions, facts
 from boxmart.warehouse.star import DerivedStar
 
-_DISTINCT_COUNTS = {"games": "game_id", "teams": "team_id", "players": "player_id"}
-
 
 @dataclass(frozen=True)
 class Refreshed:
-    """How one table differed from staging: the rows of ``operators.changes.differences``, and their counts."""
+    """How one table differed from staging: the rows of ``changes.differences``, and their counts."""
 
     table: Table
     rows: DataFrame
-    inserted: int = 0
-    updated: int = 0
-    retained: int = 0
+    inserted: int
+    updated: int
+    retained: int
 
     def as_change(self) -> Change:
         fresh = self.rows.where("row_state <> 'retained'")
@@ -40,50 +48,81 @@ class Refreshed:
         return Merge(self.table, fresh, self.rows.where("row_state = 'updated'").select(*self.table.key))
 
 
-def _derive(staging: Tables, table: Table, games: DataFrame) -> DataFrame:
-    """A table's rows as staging gives them, with the facts taken against ``games``."""
+def build(staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> None:
+    """Replace the warehouse's tables with exactly what staging gives."""
     star = DerivedStar(staging)
-    if table is PLAYER_FACTS:
-        return facts.player_games(spread(staging.read(STG_PLAYER_BOX), "game_id"), games)
-    return star.team_games(games) if table is TEAM_FACTS else star.read(table)
 
+    def derived(table: Table) -> DataFrame:
+        if table is PLAYER_FACTS:
+            return facts.player_games(spread(staging.read(STG_PLAYER_BOX), "game_id"), star.read(DIM_GAMES))
+        return star.read(table)
 
-def build(staging: Tables, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> None:
-    """Replace the warehouse's tables with exactly what staging gives."""
-    games = DerivedStar(staging).read(DIM_GAMES)
-    warehouse.commit(*(Replace(table, _derive(staging, table, games)) for table in tables))
+    warehouse.commit(*(Replace(table, derived(table)) for table in tables), marks=_marks(staging, tables))
 
 
-def refresh(staging: Tables, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> list[Refreshed]:
+def refresh(
+    staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES, full: bool = False
+) -> list[Refreshed]:
     """Upsert what staging gives into the warehouse, writing only new and changed rows.
 
-    A row that staging no longer gives is retained: a game whose matchup became unreadable stays in the game
-    dimension and goes on receiving facts.
+    A game's rows depend on that game alone, so only the games loaded since the last build or refresh are
+    derived and compared, or all of them with ``full``. A row that staging no longer gives is retained: a game
+    whose matchup became unreadable stays in the game dimension and goes on receiving facts.
     """
-    games = upserted(warehouse.read(DIM_GAMES), DerivedStar(staging).read(DIM_GAMES), DIM_GAMES.key)
+    loaded = None if full else _games_loaded_since(staging, warehouse, tables)
+
+    def affected(store: Store, table: Table) -> DataFrame:
+        rows = store.read(table)
+        return rows if loaded is None or "game_id" not in table.key else matching(rows, loaded)
+
+    sides, lines = affected(staging, STG_GAMES), affected(staging, STG_PLAYER_BOX)
+    new_games = dimensions.games(sides)
+    games = upserted(affected(warehouse, DIM_GAMES), new_games, DIM_GAMES.key)
+    by_game = {
+        DIM_GAMES: new_games,
+        PLAYER_FACTS: facts.player_games(lines, games),
+        TEAM_FACTS: facts.team_games(sides, games),
+    }
+    counts = {state: F.count_if(F.col("row_state") == state) for state in ("inserted", "updated", "retained")}
 
     def compare(table: Table) -> Refreshed:
-        differing = differences(warehouse.read(table), _derive(staging, table, games), table)
-        rows = materialise(differing, f"{table.name}-changes")
-        return Refreshed(table, rows, **dict(rows.groupBy("row_state").count().collect()))
+        new = by_game[table] if table in by_game else DerivedStar(staging).read(table)
+        differing = differences(affected(warehouse, table), new, table)
+        rows, counted = materialise_measured(differing, f"{table.name}-changes", **counts)
+        return Refreshed(table, rows, **counted)
 
     compared = concurrently(warehouse.spark, [partial(compare, table) for table in tables])
     changes = [table.as_change() for table in compared if table.inserted or table.updated]
-    if changes:
-        warehouse.commit(*changes)
+    warehouse.commit(*changes, marks=_marks(staging, tables))
     return compared
 
 
+def _marks(staging: Store, tables: Sequence[Table]) -> dict[str, int]:
+    return {f"{table.name} from {staging.root}": staging.version for table in tables}
+
+
+def _games_loaded_since(staging: Store, warehouse: Store, tables: Sequence[Table]) -> DataFrame | None:
+    """The ids of the games that the tables may be behind on; None if they do not stem from this staging."""
+    versions = [warehouse.marks.get(mark) for mark in _marks(staging, tables)]
+    if None in versions or max(versions) > staging.version:
+        return None
+    written = stack(
+        staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > min(versions)).select("game_id")
+        for table in (STG_GAMES, STG_PLAYER_BOX)
+    )
+    return materialise(written.distinct(), "loaded-games")
+
+
 def refresh_counts(warehouse: Tables, refreshed: Sequence[Refreshed]) -> DataFrame:
     """Per table, how many keys a refresh inserted, updated, left unchanged and retained."""
     return stack(
-        warehouse.read(done.table).selectExpr(
-            f"'{done.table.name}' AS table_name",
-            f"{done.inserted}L AS inserted",
-            f"{done.updated}L AS updated",
-            f"count(*) - {done.inserted + done.updated + done.retained} AS unchanged",
-            f"{done.retained}L AS retained",
-            "count(*) AS row_count",
+        warehouse.read(done.table).select(
+            F.lit(done.table.name).alias("table_name"),
+            F.lit(done.inserted).cast("bigint").alias("inserted"),
+            F.lit(done.updated).cast("bigint").alias("updated"),
+            (F.count("*") - (done.inserted + done.updated + done.retained)).alias("unchanged"),
+            F.lit(done.retained).cast("bigint").alias("retained"),
+            F.count("*").alias("row_count"),
         )
         for done in refreshed
     )
@@ -91,25 +130,28 @@ def refresh_counts(warehouse: Tables, refreshed: Sequence[Refreshed]) -> DataFra
 
 def with_row_state(warehouse: Tables, refreshed: Refreshed) -> DataFrame:
     """A refreshed table with each row marked 'inserted', 'updated', 'unchanged' or 'retained'."""
-    table = refreshed.table
-    marked = warehouse.read(table).join(refreshed.rows.select(*table.key, "row_state"), list(table.key), "left")
-    return marked.selectExpr(*table.columns, "coalesce(row_state, 'unchanged') AS row_state")
-
-
-def describe(warehouse: Tables) -> DataFrame:
-    """Per stored table: its rows, distinct games, teams and players, and points, where it has them."""
-
-    def figures(table: Table) -> DataFrame:
-        def figure(name: str, aggregate: str, column: str) -> str:
-            return f"{aggregate if column in table.columns else 'bigint(NULL)'} AS {name}"
-
-        return warehouse.read(table).agg(
-            *exprs(
-                f"'{table.name}' AS table_name",
-                "count(*) AS row_count",
-                *(figure(name, f"count(DISTINCT {ids})", ids) for name, ids in _DISTINCT_COUNTS.items()),
-                figure("total_pts", "sum(pts)", "pts"),
-            )
+    key = list(refreshed.table.key)
+    marked = warehouse.read(refreshed.table).join(refreshed.rows.select(*key, "row_state"), key, "left")
+    return marked.fillna("unchanged", ["row_state"])
+
+
+def describe(source: Tables, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
+    """Per table: its rows, distinct games, teams and players, and points, where it has them."""
+    figures = {
+        "games": (F.count_distinct, "game_id"),
+        "teams": (F.count_distinct, "team_id"),
+        "players": (F.count_distinct, "player_id"),
+        "total_pts": (F.sum, "pts"),
+    }
+    absent = F.lit(None).cast("bigint")
+    return stack(
+        source.read(table).select(
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            *(
+                (aggregate(column) if column in table.columns else absent).alias(name)
+                for name, (aggregate, column) in figures.items()
+            ),
         )
-
-    return stack(map(figures, STAR_TABLES))
+        for table in tables
+    )

@@ -1,4 +1,4 @@
-"""One view of the star schema for all its readers, whether it is stored or derived from staging on the fly."""
+"""One view of the star schema for all its readers, be it stored or derived from staging on the fly."""
 
 from abc import ABC, abstractmethod
 from functools import cached_property
@@ -34,13 +34,17 @@ class Star(ABC):
         """The player facts of ``games``, by default the game dimension, with its columns."""
 
     @abstractmethod
-    def team_games(self, games: DataFrame | None = None) -> DataFrame:
-        """The team facts of ``games``, by default the game dimension, with its columns."""
+    def team_games(self) -> DataFrame:
+        """The team facts with the columns of the game dimension."""
 
     @abstractmethod
     def census(self, column: str) -> DataFrame:
         """'player_id' or 'team_id', about once per fact, from a plain scan: enough to spot a hot key."""
 
+    def home_games(self) -> DataFrame:
+        """One row of ``team_games`` per game: the home team against the away team."""
+        return self.team_games().where("team_id = home_team_id AND opponent_id = away_team_id")
+
 
 class StoredStar(Star):
     """The star schema as a build or refresh stored it."""
@@ -52,16 +56,15 @@ class StoredStar(Star):
         return self._warehouse.read(table)
 
     def player_games(self, games: DataFrame | None = None) -> DataFrame:
-        return self._with_games(PLAYER_FACTS, games)
+        return self._with_games(PLAYER_FACTS, self.read(DIM_GAMES) if games is None else games)
 
-    def team_games(self, games: DataFrame | None = None) -> DataFrame:
-        return self._with_games(TEAM_FACTS, games)
+    def team_games(self) -> DataFrame:
+        return self._with_games(TEAM_FACTS, self.read(DIM_GAMES))
 
     def census(self, column: str) -> DataFrame:
         return self.read(PLAYER_FACTS if column == "player_id" else TEAM_FACTS).select(column)
 
-    def _with_games(self, table: Table, games: DataFrame | None) -> DataFrame:
-        games = self.read(DIM_GAMES) if games is None else games
+    def _with_games(self, table: Table, games: DataFrame) -> DataFrame:
         return lookup(self.read(table), games.drop("game_date", "season_type"), "game_id", "inner")
 
 
@@ -84,8 +87,8 @@ class DerivedStar(Star):
     def player_games(self, games: DataFrame | None = None) -> DataFrame:
         return facts.player_games(self._lines, self._games if games is None else games)
 
-    def team_games(self, games: DataFrame | None = None) -> DataFrame:
-        return facts.team_games(self._sides, self._games if games is None else games)
+    def team_games(self) -> DataFrame:
+        return self._team_games
 
     def census(self, column: str) -> DataFrame:
         return (self._lines if column == "player_id" else self._sides).select(column)
@@ -102,6 +105,10 @@ class DerivedStar(Star):
     def _games(self) -> DataFrame:
         return dimensions.games(self._sides)
 
+    @cached_property
+    def _team_games(self) -> DataFrame:
+        return facts.team_games(self._sides)
+
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:
     """The star schema of the staging tables in a folder."""
