@@ -1,8 +1,9 @@
 """Lines that pass every quality check and still look misrecorded.
 
-A player's counts are taken to arrive at a steady rate per minute. The rate is learned from the player's other
-lines, so that a wild line cannot vouch for itself, and leans on the league's rate while those are few. How
-much more than pure chance each count varies, its dispersion, is learned from all players.
+A player's counts are taken to arrive at a steady rate per minute. The rate is learned from the player's
+lines, and leans on the league's rate while those are few. How much more than pure chance each count varies,
+its dispersion, is learned from all players. Both leave out the line that is judged, so that a wild line
+cannot vouch for itself.
 """
 
 from functools import reduce
@@ -26,8 +27,9 @@ _PRIOR_MINUTES = 48
 # A count's squared distance from the player's rate times the minutes, summed over the player's lines.
 _SCATTER = """sum(pow({0}, 2)) - 2 * sum({0}) / sum(min) * sum({0} * min)
               + pow(sum({0}) / sum(min), 2) * sum(min * min)"""
+_DISPERSION = "greatest(1, try_divide(league_scatter - (value - expected) * (value - expected), league_total))"
 # The root of a Poisson deviance is about normal even for small counts.
-_SCORE = "sqrt(abs(2 * (value * ln(greatest(value, 1) / expected) - value + expected)) / dispersion)"
+_SCORE = f"sqrt(abs(2 * (value * ln(greatest(value, 1) / expected) - value + expected)) / {_DISPERSION})"
 
 
 def _per_count(template: str) -> Column:
@@ -53,8 +55,9 @@ def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
             _per_count(_SCATTER).alias("scatter"),
         ),
         "player-habits",
-        rate=_per_count("round((1 + sum(total[{1}])) / sum(minutes), 12)"),
-        dispersion=_per_count("round(greatest(1, try_divide(sum(scatter[{1}]), sum(total[{1}]))), 3)"),
+        rate=_per_count("float((1 + sum(total[{1}])) / sum(minutes))"),
+        league_total=_per_count("sum(total[{1}])"),
+        league_scatter=_per_count("float(sum(scatter[{1}]))"),
     )
 
     # The rebound total follows the counts. It has no rate, as it is held against its two parts instead.

@@ -71,5 +71,6 @@ def roles(star: Star, count: int = ROLES, least_games: int = LEAST_GAMES, seed:
     ordered = players.repartition(tasks, "player_id").sortWithinPartitions("player_id")
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(ordered.withColumns(standardised))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    # The block solver fails when there are fewer distinct styles than roles.
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).select(*players.columns, "cluster")
