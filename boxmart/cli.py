@@ -21,7 +21,7 @@ from boxmart.quality.report import Verdict
 from boxmart.schemas import QUARANTINE, STG_TEAMS
 from boxmart.session import session_builder
 from boxmart.sources.folder import Folder
-from boxmart.sources.landing import land
+from boxmart.sources.landing import create, land
 from boxmart.sources.store import Store
 from boxmart.streaming import facts as fact_streams
 from boxmart.streaming import loads as load_streams
@@ -118,20 +118,13 @@ _STREAMS_INTO_STAGING = ("game-lists", "box-scores", "player-totals")
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
 
-def _status(ingested: ingest_jobs.Ingested) -> int:
-    """Log every failed game or team, and give 1 if there is one."""
-    status = 0
-    for failure in ingested.failures.toLocalIterator():
-        log.error("failed: %s", " ".join(map(str, failure)))
-        status = 1
-    return status
-
-
-def _adopt(home: Home, args: argparse.Namespace) -> None:
-    """Start staging from a folder that holds the four staging tables."""
-    staging = home.store("staging", seed=Folder(home.spark, args.folder))
+def _init(home: Home, args: argparse.Namespace) -> None:
+    """Create the landing tables, and start staging empty or from a folder with the four staging tables."""
+    staging = home.store("staging", seed=args.seed and Folder(home.spark, args.seed))
     if staging.version:
         raise SystemExit(f"{staging.root} is already in use")
+    for feed in FEEDS:
+        create(home.landing, feed.landing)
     staging.commit()
 
 
@@ -147,22 +140,22 @@ def _load(home: Home, _: argparse.Namespace) -> None:
 
 def _dates(home: Home, args: argparse.Namespace) -> int:
     """Load the games of some dates, by default yesterday's, refreshing their box scores."""
-    return _status(ingest_jobs.load_dates(home.landing, home.staging, args.dates or None))
+    return ingest_jobs.load_dates(home.landing, home.staging, args.dates or None).exit_code()
 
 
 def _backfill(home: Home, args: argparse.Namespace) -> int:
     """Load whole seasons, skipping games that have a box score."""
-    return _status(ingest_jobs.backfill(home.landing, home.staging, args.seasons))
+    return ingest_jobs.backfill(home.landing, home.staging, args.seasons).exit_code()
 
 
 def _catch_up(home: Home, args: argparse.Namespace) -> int:
     """Load the games that staging lacks of the current season."""
-    return _status(ingest_jobs.catch_up(home.landing, home.staging, args.run_date))
+    return ingest_jobs.catch_up(home.landing, home.staging, args.run_date).exit_code()
 
 
 def _rosters(home: Home, args: argparse.Namespace) -> int:
     """Load standings and the rosters of the teams in them."""
-    return _status(ingest_jobs.load_standings_and_rosters(home.landing, home.staging, args.seasons))
+    return ingest_jobs.load_standings_and_rosters(home.landing, home.staging, args.seasons).exit_code()
 
 
 def _build(home: Home, _: argparse.Namespace) -> None:
@@ -189,7 +182,7 @@ def _nightly(home: Home, args: argparse.Namespace) -> int:
     night = run_night(home.landing, home.staging, home.warehouse, args.run_date)
     night_report(night, home.warehouse).show(vertical=True)
     print(night.verdict or "The warehouse was left as it is.")
-    return _status(night.ingested) or night.exit_code(args.strict)
+    return night.exit_code(args.strict)
 
 
 def _publish(home: Home, _: argparse.Namespace) -> None:
@@ -227,15 +220,32 @@ def _stream(home: Home, args: argparse.Namespace) -> None:
     STREAMS[args.name](source, store).start(args.interval).awaitTermination()
 
 
+def _show(home: Home, args: argparse.Namespace) -> None:
+    """Show a stored table, or list the tables of a store."""
+    store = home.store(args.store)
+    if args.table in store.tables:
+        store.read(store.tables[args.table]).show(args.rows, truncate=False)
+    elif args.table:
+        raise SystemExit(f"{store.root} has no table {args.table}")
+    else:
+        print(*store.tables, sep="\n")
+
+
+def _compact(home: Home, args: argparse.Namespace) -> None:
+    """Gather the files that many small loads have left in a store."""
+    home.store(args.store).compact()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="boxmart", description=__doc__)
     parser.add_argument("home", help="the folder that holds landing, staging and the warehouse")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    dated, strict, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    dated, strict, shown, stored = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dated.add_argument("--run-date", type=date.fromisoformat, default=today(), help="default: today in UTC")
     strict.add_argument("--strict", action="store_true", help="fail on warnings too")
     shown.add_argument("--rows", type=int, default=100, help="how many rows to show")
+    stored.add_argument("store", help="staging, warehouse, site, or the name of a stream")
 
     def command(run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
@@ -243,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command(_adopt).add_argument("folder")
+    command(_init).add_argument("--seed", help="its files are used in place and never changed")
     landing = command(_land)
     landing.add_argument("feed", choices=_FEEDS)
     landing.add_argument("folder", help="holds the files in folders named like game_id=0022500001")
@@ -271,6 +281,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", help="the folder in which the tables arrive; default: landing")
     stream.add_argument("--interval", help="how often to look for new files, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
+    show = command(_show, stored, shown)
+    show.add_argument("table", nargs="?")
+    command(_compact, stored)
     return parser
 
 

@@ -1,7 +1,6 @@
 """Helpers for composing columns."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +18,12 @@ def record(**fields: Column) -> Column:
 
 def through(value: Column, *steps: Callable[[Column], Column]) -> Column:
     """Feed a value through the steps. Each sees its input computed once, however often it uses it."""
-    return reduce(F.transform, steps, F.array(value))[0]
+    for step in steps:
+        # Folding no elements hands the start value straight to the finishing function.
+        value = F.aggregate(F.array(), value, lambda start, _: start, finish=step)
+    return value
 
 
 def names_where(**conditions: Column) -> Column:
-    """An array of the keywords whose condition is true."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    """An array with each keyword whose condition is true, and null for each other."""
+    return F.array(*(F.when(holds, name) for name, holds in conditions.items()))

@@ -39,11 +39,6 @@ def ratio(top: Column, bottom: Column, decimals: int | None = None) -> Column:
     return F.when(bottom > 0, F.call_function("div", 2 * unit * top + half_away, 2 * bottom) / unit)
 
 
-def sortable_fraction(top: Column, bottom: Column) -> Column:
-    """A quotient of counts with enough digits that two of them tie only if the fractions are equal."""
-    return top.cast("decimal(19, 0)") / bottom.cast("decimal(18, 0)")
-
-
 def decimal_minutes(clock: Column) -> Column:
     """The minutes in 'M:S' or 'M' with three decimals, so '26:41' gives 26.683; null for other text."""
     minutes = F.substring_index(clock, ":", 1).try_cast("bigint")

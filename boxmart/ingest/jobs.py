@@ -19,11 +19,13 @@ from boxmart.ingest.responses import ACCEPTED, Responses, landed
 from boxmart.schemas import STG_GAMES, STG_PLAYER_BOX, STG_PLAYERS, STG_TEAMS
 from boxmart.session import concurrently
 from boxmart.sources.folder import Tables
-from boxmart.sources.scratch import materialise
+from boxmart.sources.scratch import materialise, scratch_path
 from boxmart.sources.store import Store
 
 DEFAULT_SEASONS = ("2025-26",)
 
+_FAILURES_LOGGED = 100
+
 log = logging.getLogger(__name__)
 
 
@@ -42,9 +44,19 @@ class Ingested:
 
     @property
     def failures(self) -> DataFrame:
-        """The ids of the games or teams that failed. The job has failed if there are any."""
+        """The ids of the games or teams that failed."""
         return self.outcomes.where("outcome = 'failed'").drop("outcome", "rows_written")
 
+    def exit_code(self) -> int:
+        """1 if any game or team failed. The log then names the first ones, and a file that lists them all."""
+        path = scratch_path(self.outcomes.sparkSession, "failures")
+        self.failures.select(F.concat_ws(" ", *self.failures.columns)).write.text(path)
+        failed = self.outcomes.sparkSession.read.text(path)
+        first = [row.value for row in failed.orderBy("value").take(_FAILURES_LOGGED)]
+        if first:
+            log.error("%d failed: %s (all are listed in %s)", failed.count(), ", ".join(first), path)
+        return int(bool(first))
+
 
 def load_dates(landing: Tables, staging: Store, dates: Sequence[date] | None = None) -> Ingested:
     """Load the games of the dates, by default yesterday's, refreshing box scores that are already staged."""

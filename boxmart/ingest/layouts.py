@@ -97,7 +97,7 @@ class BoxScore:
     def teams(self, body: Column, schema: str) -> Column:
         """The home and the away team of a readable body, each read with the schema."""
         game = self._game(body, _texts((), **dict.fromkeys(SIDES.values(), schema)))
-        return through(game, _both_teams)
+        return through(game, lambda both: F.array(*(both[team] for team in SIDES.values())))
 
     @staticmethod
     def _flattened(game: Column) -> Column:
@@ -114,7 +114,7 @@ class BoxScore:
         def squad(team: Column) -> Column:
             return F.transform(team.players, lambda player: texts(team, player))
 
-        return F.flatten(F.transform(_both_teams(game), squad))
+        return F.concat(*(squad(game[team]) for team in SIDES.values()))
 
     @staticmethod
     def _game(body: Column, schema: str) -> Column:
@@ -156,9 +156,5 @@ def _pick(values: Column, places: Column) -> Column:
     return F.transform(places, lambda place: F.get(values, place))
 
 
-def _both_teams(game: Column) -> Column:
-    return F.array(*(game[team] for team in SIDES.values()))
-
-
 def _keys_of(objects: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(F.array_compact(objects), F.map_keys)))

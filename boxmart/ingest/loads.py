@@ -18,13 +18,12 @@ from boxmart.sources.store import Merge, Store
 
 def quarantine(verdicts: DataFrame) -> Merge:
     """The change that keeps each rejected response once, with its reason."""
-    rejected = verdicts.where(f"NOT {ACCEPTED}").select(*QUARANTINE.columns)
-    return Merge(QUARANTINE, rejected.distinct(), rejected.select(*QUARANTINE.key).distinct())
+    return Merge(QUARANTINE, verdicts.where(f"NOT {ACCEPTED}").select(*QUARANTINE.columns).distinct())
 
 
-def staged(staging: Store, feed: Feed, rows: DataFrame, keys: DataFrame) -> Merge:
+def staged(staging: Store, feed: Feed, rows: DataFrame) -> Merge:
     """The change that upserts rows of a feed with the store's next commit."""
-    return Merge(feed.stored, rows.withColumn("loaded_in", F.lit(staging.version + 1)), keys)
+    return Merge(feed.stored, rows.withColumn("loaded_in", F.lit(staging.version + 1)))
 
 
 def upsert(staging: Store, batches: Sequence[Responses]) -> None:
@@ -33,7 +32,7 @@ def upsert(staging: Store, batches: Sequence[Responses]) -> None:
     A key's newest record replaces the staged row whole, nulls included. Nothing is deleted, so loading the
     same responses again gives the same tables.
     """
-    merges = [staged(staging, batch.feed, batch.newest_records(), batch.keys()) for batch in batches]
+    merges = [staged(staging, batch.feed, batch.newest_records()) for batch in batches]
     staging.commit(*merges, quarantine(stack(batch.verdicts() for batch in batches)))
 
 

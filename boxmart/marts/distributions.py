@@ -75,7 +75,9 @@ def line_percentiles(star: Star) -> DataFrame:
     tally = lines.unpivot("season", list(placed.values()), "metric", "value").groupBy(*group, "value").count()
     histogram = materialise(tally.where("value IS NOT NULL"), "histogram")
     cumulative = Logs.of(histogram, group, ["value"]).running_sums(at_most=F.col("count")).rows
-    shares = lookup(cumulative, histogram.groupBy(*group).agg(F.sum("count").alias("n")), group)
+    sizes = histogram.groupBy(*group).agg(F.sum("count").alias("n"))
+    # Written, the shares are known to be small before any line is shuffled to meet them.
+    shares = materialise(lookup(cumulative, sizes, group), "percentiles")
 
     for name, metric in placed.items():
         scale = shares.where(F.col("metric") == metric).select(

@@ -10,7 +10,7 @@ from boxmart.functions.seasons import yesterday
 from boxmart.marts import players, teams
 from boxmart.marts.form import FORM_GAMES
 from boxmart.operators.joins import lookup
-from boxmart.schemas import DIM_GAMES, DIM_PLAYERS, TEAM_FACTS
+from boxmart.schemas import DIM_GAMES, DIM_PLAYERS, PLAYER_FACTS, TEAM_FACTS
 from boxmart.warehouse.star import Star
 
 # The rolling means that share a chart, and their labels.
@@ -95,4 +95,5 @@ def chart_series(star: Star, window: int = FORM_GAMES) -> DataFrame:
         return log.unpivot(point, [F.col(name).alias(label) for name, label in labels.items()], "series", "value")
 
     team_series = long("team", teams.game_log(star, window), TEAM_SERIES)
-    return team_series.unionByName(long("player", players.game_log(star, window), PLAYER_SERIES))
+    lines = star.read(PLAYER_FACTS).select(*players.LOG, *players.GAME_ORDER, *players.FORM.values())
+    return team_series.unionByName(long("player", players.form(star, lines, window), PLAYER_SERIES))

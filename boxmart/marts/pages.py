@@ -4,8 +4,8 @@ The tables are partitioned by a hash bucket of the id and sorted by the id, so t
 row groups of one bucket.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,60 +26,52 @@ class Page:
     site: Store
     entity: str
 
+    @property
+    def id_column(self) -> str:
+        return f"{self.entity}_id"
+
     @property
     def key(self) -> list[str]:
-        return [self._id, "season_type"]
+        return [self.id_column, "season_type"]
 
-    def publish(self, parts: Mapping[str, DataFrame]) -> None:
+    def publish(self, listing: DataFrame, **by_season_type: DataFrame) -> Self:
         """Replace all parts in one commit."""
         buckets = self.site.spark.sparkContext.defaultParallelism
-        schemas = {part: ", ".join(map(" ".join, rows.dtypes)) for part, rows in parts.items()}
 
-        def laid_out(rows: DataFrame) -> DataFrame:
-            if "season_type" in rows.columns:
-                rows = rows.where(F.col("season_type").isin(*SEASON_TYPES))
-            bucketed = rows.withColumn("bucket", _bucket(F.col(self._id), buckets))
+        def replacement(part: str, rows: DataFrame) -> Replace:
+            rows = rows.withColumn("bucket", _bucket(F.col(self.id_column), buckets))
+            table = Table(f"{self.entity}_{part}", ", ".join(map(" ".join, rows.dtypes)), (self.id_column,))
             # Unlike a repartition, a rebalance lets Spark split the bucket of a hot id.
-            return bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", self._id)
+            laid_out = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.id_column)
+            return Replace(table, laid_out, partition_by=("bucket",))
 
-        self.site.commit(
-            *(Replace(self._table(part, schemas), laid_out(rows), ("bucket",)) for part, rows in parts.items()),
-            marks={self._mark: {"buckets": buckets, "schemas": schemas}},
-        )
+        shown = F.col("season_type").isin(*SEASON_TYPES)
+        changes = [replacement(part, rows.where(shown)) for part, rows in by_season_type.items()]
+        self.site.commit(replacement("listing", listing), *changes, marks={f"{self.entity} buckets": buckets})
+        return self
 
     def read(self, part: str) -> DataFrame:
         """A published part, for everyone."""
-        return self.site.read(self._table(part, self._layout["schemas"]))
+        table = self.site.tables.get(f"{self.entity}_{part}")
+        if table is None:
+            raise LookupError(f"no {self.entity} page has been published in {self.site.root}")
+        return self.site.read(table)
 
     def serve(self, entity_id: int, season_type: str = SEASON_TYPES[0]) -> dict[str, DataFrame]:
         """The parts for one id and season type. Without such games, all but the listing are empty."""
-        wanted = F.lit(entity_id).cast("bigint")
-        own = (F.col("bucket") == _bucket(wanted, self._layout["buckets"])) & (F.col(self._id) == wanted)
-        parts = {part: self.read(part).where(own).drop("bucket") for part in self._layout["schemas"]}
-        of_type = F.col("season_type") == season_type
-        return {
-            "listing": parts["listing"],
-            "summary": parts["summary"].where(of_type),
-            "log": parts["log"].where(of_type).orderBy("game_no"),
-            "splits": parts["splits"].where(of_type).orderBy(F.desc("venue")),
-        }
+        wanted, of_type = F.lit(entity_id).cast("bigint"), F.col("season_type") == season_type
 
-    @property
-    def _id(self) -> str:
-        return f"{self.entity}_id"
+        def own(part: str) -> DataFrame:
+            rows = self.read(part).where(F.col(self.id_column) == wanted)
+            bucket = _bucket(wanted, self.site.marks[f"{self.entity} buckets"])
+            return rows.where(F.col("bucket") == bucket).drop("bucket")
 
-    @property
-    def _mark(self) -> str:
-        return f"{self.entity} page"
-
-    @property
-    def _layout(self) -> dict:
-        if self._mark not in self.site.marks:
-            raise LookupError(f"no {self._mark} has been published in {self.site.root}")
-        return self.site.marks[self._mark]
-
-    def _table(self, part: str, schemas: Mapping[str, str]) -> Table:
-        return Table(f"{self.entity}_{part}", f"{schemas[part]}, bucket int", key=(self._id,))
+        return {
+            "listing": own("listing"),
+            "summary": own("summary").where(of_type),
+            "log": own("log").where(of_type).orderBy("game_no"),
+            "splits": own("splits").where(of_type).orderBy(F.desc("venue")),
+        }
 
 
 def _bucket(entity_id: Column, buckets: int) -> Column:
@@ -88,32 +80,24 @@ def _bucket(entity_id: Column, buckets: int) -> Column:
 
 def publish_teams(star: Star, site: Store, window: int = FORM_GAMES) -> Page:
     """Publish the team page for all teams."""
-    page = Page(site, "team")
-    page.publish(
-        {
-            "listing": teams.listing(star),
-            "summary": teams.summary(star),
-            "log": teams.game_log(star, window).select("*", *teams.display_columns()),
-            "splits": teams.venue_splits(star),
-        }
+    return Page(site, "team").publish(
+        teams.listing(star),
+        summary=teams.summary(star),
+        log=teams.game_log(star, window).select("*", *teams.display_columns()),
+        splits=teams.venue_splits(star),
     )
-    return page
 
 
 def publish_players(
     star: Star, site: Store, window: int = FORM_GAMES, least_games: int = players.LEAST_GAMES
 ) -> Page:
     """Publish the player page. ``least_games`` decides who is listed, but anyone can be served by id."""
-    page = Page(site, "player")
-    page.publish(
-        {
-            "listing": players.listing(star, least_games),
-            "summary": players.summary(star),
-            "log": players.game_log(star, window).select("*", *players.display_columns()),
-            "splits": players.venue_splits(star).withColumn("ts_display", 100 * F.col("ts_pct")),
-        }
+    return Page(site, "player").publish(
+        players.listing(star, least_games),
+        summary=players.summary(star),
+        log=players.game_log(star, window).select("*", *players.display_columns()),
+        splits=players.venue_splits(star).withColumn("ts_display", 100 * F.col("ts_pct")),
     )
-    return page
 
 
 def _headlines(page: Page, form: list[str], split: list[str]) -> tuple[DataFrame, list[str]]:
@@ -124,7 +108,7 @@ def _headlines(page: Page, form: list[str], split: list[str]) -> tuple[DataFrame
         for name in split
         for venue in ("Home", "Away")
     }
-    rows = page.read("summary").join(page.read("listing").drop("games", "ppg"), page.key[0])
+    rows = page.read("summary").join(page.read("listing").drop("games", "ppg"), page.id_column)
     for part, figures in (("log", latest), ("splits", by_venue)):
         condensed = page.read(part).groupBy(*page.key).agg(*(f.alias(name) for name, f in figures.items()))
         rows = rows.join(condensed, page.key, "left")

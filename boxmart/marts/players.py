@@ -10,7 +10,7 @@ from boxmart.functions.metrics import means, total
 from boxmart.functions.text import has_content
 from boxmart.marts.form import FORM_GAMES, with_form
 from boxmart.marts.teams import abbreviations, regular_season
-from boxmart.operators.joins import lookup
+from boxmart.operators.joins import lookup, matching
 from boxmart.operators.logs import Last, Logs
 from boxmart.operators.ranks import first_rows
 from boxmart.schemas import DIM_GAMES, DIM_PLAYERS, PLAYER_FACTS, SHOT_COUNTS, STG_GAMES, STG_PLAYER_BOX
@@ -46,7 +46,8 @@ def named_games(star: Star) -> DataFrame:
 
 def _named_facts(star: Star) -> DataFrame:
     """Teams are named on the games, which spares the far more numerous facts a second join."""
-    return star.player_games(named_games(star)).withColumn("opponent", F.expr("if(is_home, away, home)"))
+    games = materialise(named_games(star), "named-games")
+    return star.player_games(games).withColumn("opponent", F.expr("if(is_home, away, home)"))
 
 
 def _games() -> Column:
@@ -94,12 +95,16 @@ def venue_splits(star: Star) -> DataFrame:
     return splits.agg(_games(), *means(ppg="pts", rpg="reb", apg="ast", ts_pct="true_shooting_pct"))
 
 
+def form(star: Star, facts: DataFrame, window: int = FORM_GAMES) -> DataFrame:
+    """The star's player ``facts`` with their number in the player's log, and the rolling means up to them."""
+    logs = Logs.of(facts, LOG, GAME_ORDER, star.census("player_id"))
+    return with_form(logs, window, FORM).rows.select(*facts.columns, "game_no", *FORM)
+
+
 def game_log(star: Star, window: int = FORM_GAMES) -> DataFrame:
     """Each player's games by season type, with the opponent and rolling production and true shooting."""
     line = ["min", *PRODUCTION, *SHOT_COUNTS, "turnovers", "plus_minus", "true_shooting_pct", "efg_pct"]
-    shown = [*_GAME, "is_home", *line]
-    logs = Logs.of(_named_facts(star).select(*shown), LOG, GAME_ORDER, star.census("player_id"))
-    return with_form(logs, window, FORM).rows.select(*shown, "game_no", *FORM)
+    return form(star, _named_facts(star).select(*_GAME, "is_home", *line), window)
 
 
 def display_columns() -> list[Column]:
@@ -146,11 +151,13 @@ def leaders(star: Star, places: int = LEADERS) -> DataFrame:
         lookup(seasons, busiest, "season", "inner")
         .where("2 * games >= most_games")
         .select("season", "player_id", "games", F.inline(categories))
-        .withColumn("average", metrics.sortable_fraction(F.col("amount"), F.col("games")))
+        .withColumn("per_game", F.expr("amount / games"))
     )
-    best = first_rows(entries, ["season", "category"], [F.desc("average"), F.asc("player_id")], places)
-    return best.join(star.read(DIM_PLAYERS), "player_id", "left").selectExpr(
-        "season", "category", "place", "player_id", "player_name", "games", "amount / games AS per_game"
+    order = [F.desc("per_game"), F.asc("player_id")]
+    best = materialise(first_rows(entries, ["season", "category"], order, places), "leaders")
+    names = matching(star.read(DIM_PLAYERS), best.select("player_id"))
+    return best.join(names, "player_id", "left").select(
+        "season", "category", "place", "player_id", "player_name", "games", "per_game"
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
 from boxmart.functions.games import venue
-from boxmart.functions.metrics import from_units, means, sortable_fraction, to_units
+from boxmart.functions.metrics import from_units, means, to_units
 from boxmart.marts.form import FORM_GAMES, with_form
 from boxmart.operators.joins import lookup
 from boxmart.operators.logs import Logs
@@ -163,9 +163,9 @@ def standings(star: Star, alignments: DataFrame) -> DataFrame:
     records = finished.groupBy(*key).agg(*_tally("wins", "losses", "win_pct"))
     known = alignments.selectExpr("team_id AS aligned_id", "season AS since", "conference", "division")
     candidates = records.join(known, F.expr("team_id = aligned_id AND since <= season"), "left")
-    win_share = sortable_fraction(F.col("wins"), F.expr("wins + losses"))
-    table = materialise(latest(candidates, key, order=["since"]).withColumn("share", win_share), "standings")
-    in_conference = with_rank(table, "conference_rank", ["season", "conference"], "share")
-    return with_rank(in_conference, "division_rank", ["season", "conference", "division"], "share").select(
+    table = materialise(latest(candidates, key, order=["since"]), "standings")
+    # win_pct is one division of whole numbers, so equal fractions tie exactly.
+    in_conference = with_rank(table, "conference_rank", ["season", "conference"], "win_pct")
+    return with_rank(in_conference, "division_rank", ["season", "conference", "division"], "win_pct").select(
         *key, "conference", "division", "wins", "losses", "win_pct", "conference_rank", "division_rank"
     )

@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxmart.functions.columns import named
 from boxmart.operators.joins import lookup
 from boxmart.quality.checks import line_rules
 from boxmart.schemas import PLAYER_FACTS
@@ -27,57 +28,78 @@ _PRIOR_MINUTES = 48
 # A count's squared distance from the player's rate times the minutes, summed over the player's lines.
 _SCATTER = """sum(pow({0}, 2)) - 2 * sum({0}) / sum(min) * sum({0} * min)
               + pow(sum({0}) / sum(min), 2) * sum(min * min)"""
-_DISPERSION = "greatest(1, try_divide(league_scatter - (value - expected) * (value - expected), league_total))"
+# The rest of the player's total, and the league's rate over the prior minutes, scaled to the line's minutes.
+_EXPECTED = f"min * (total[{{1}}] - {{0}} + {_PRIOR_MINUTES} * rate[{{1}}]) / (minutes - min + {_PRIOR_MINUTES})"
 # The root of a Poisson deviance is about normal even for small counts.
-_SCORE = f"sqrt(abs(2 * (value * ln(greatest(value, 1) / expected) - value + expected)) / {_DISPERSION})"
+_SCORE = """sqrt(abs(2 * (value * ln(greatest(value, 1) / expected) - value + expected))
+            / greatest(1, try_divide(league_scatter[place] - pow(value - expected, 2), league_total[place])))"""
 
 
 def _per_count(template: str) -> Column:
-    """An array with the SQL expression for each count, whose name fills {0} and whose index fills {1}."""
-    return F.expr(f"array({', '.join(template.format(count, index) for index, count in enumerate(COUNTS))})")
+    """An array with the SQL expression for each count, whose name fills {0} and whose place fills {1}."""
+    return F.expr(f"array({', '.join(template.format(count, place) for place, count in enumerate(COUNTS))})")
 
 
-def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
-    """A row per suspect ``stat`` of a line that passes the checks, with its ``value`` and the ``reason``.
+def _is_usable() -> Column:
+    return (F.col("min") > 0) & (F.least(*COUNTS) >= 0)
 
-    The reason is 'negative_count', 'rebounds_do_not_add_up', 'unusually_high' or 'unusually_low'. For the last
-    two, ``score`` is the distance from ``expected`` in standard deviations.
-    """
-    passes = ~F.coalesce(reduce(or_, line_rules().values()), F.lit(False))
-    lines = star.read(PLAYER_FACTS).where(passes)
-    is_usable = (F.col("min") > 0) & (F.least(*COUNTS) >= 0)
-    habits = lines.where(is_usable).groupBy("player_id")
+
+def _with_habits(lines: DataFrame) -> DataFrame:
+    """The lines with their player's totals, and with the league's as arrays in the order of the counts."""
+    habits = named(
+        lines=F.count("*"), minutes=F.sum("min"), total=_per_count("sum({0})"), scatter=_per_count(_SCATTER)
+    )
+    # Single precision keeps the order of summation out of the result.
     players, league = materialise_measured(
-        habits.agg(
-            F.count("*").alias("lines"),
-            F.sum("min").alias("minutes"),
-            _per_count("sum({0})").alias("total"),
-            _per_count(_SCATTER).alias("scatter"),
-        ),
+        lines.where(_is_usable()).groupBy("player_id").agg(*habits),
         "player-habits",
         rate=_per_count("float((1 + sum(total[{1}])) / sum(minutes))"),
         league_total=_per_count("sum(total[{1}])"),
         league_scatter=_per_count("float(sum(scatter[{1}]))"),
     )
+    constants = {name: F.lit(values).cast("array<double>") for name, values in league.items()}
+    return lookup(lines, players, "player_id").withColumns(constants)
+
+
+def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
+    """A row for each of the few counts that could be suspect, with the value that was ``expected``."""
+
+    def candidate(stat: str, expected: str, place: int | str, condition: str) -> Column:
+        fields = f"'{stat}' AS stat, {stat} AS value, {expected} AS expected, int({place}) AS place"
+        return F.expr(f"if({stat} < 0 OR {condition}, struct({fields}), NULL)")
+
+    # A deviance is at most twice the squared distance over the expected value.
+    far_out = [
+        candidate(count, usual, place, f"2 * pow({count} - {usual}, 2) >= {threshold**2}D * {usual}")
+        for place, count in enumerate(COUNTS)
+        for usual in [f"usual[{place}]"]
+    ]
+    unbalanced = candidate("reb", "double(oreb) + dreb", "NULL", "reb <> bigint(oreb) + dreb")
+    is_known = _is_usable() & (F.col("lines") > LEAST_OTHER_LINES)
+    return (
+        lines.withColumn("usual", F.when(is_known, _per_count(_EXPECTED)))
+        .withColumn("candidate", F.explode(F.array(*far_out, unbalanced)))
+        .where("candidate IS NOT NULL")
+        .select("*", "candidate.*")
+    )
 
-    # The rebound total follows the counts. It has no rate, as it is held against its two parts instead.
-    stats, index = [*COUNTS, "reb"], F.col("index")
-    learned = {name: F.get(F.lit(values).cast("array<double>"), index) for name, values in league.items()}
-    others = F.get("total", index) - F.col("value") + _PRIOR_MINUTES * F.col("rate")
-    usual = F.col("min") * others / (F.expr("minutes - min") + _PRIOR_MINUTES)
-    is_total, is_known = F.col("stat") == "reb", is_usable & (F.col("lines") > LEAST_OTHER_LINES)
+
+def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
+    """A row per suspect ``stat`` of a line that passes the checks, with its ``value`` and the ``reason``.
+
+    The reason is 'negative_count', 'rebounds_do_not_add_up', 'unusually_high' or 'unusually_low'. For the
+    last two, ``score`` is the distance from ``expected`` in standard deviations.
+    """
+    passes = ~F.coalesce(reduce(or_, line_rules().values()), F.lit(False))
     reason = (
         F.when(F.col("value") < 0, "negative_count")
-        .when(is_total & F.expr("value <> expected"), "rebounds_do_not_add_up")
+        .when(F.col("stat") == "reb", "rebounds_do_not_add_up")
         .when(F.col("score") >= threshold, F.expr("if(value > expected, 'unusually_high', 'unusually_low')"))
     )
+    shown = [*PLAYER_FACTS.key, "team_id", "game_date", "min", "stat", "value", "expected"]
     return (
-        lookup(lines, players, "player_id")
-        .select("*", F.posexplode(F.array(*stats)).alias("index", "value"))
-        .withColumns({"stat": F.lit(stats)[index], **learned})
-        .withColumn("expected", F.when(is_total, F.expr("double(oreb) + dreb")).when(is_known, usual))
-        .withColumn("score", F.when(~is_total, F.expr(_SCORE)))
+        _candidates(_with_habits(star.read(PLAYER_FACTS).where(passes)), threshold)
+        .select(*shown, F.when(F.isnotnull("place"), F.expr(_SCORE)).alias("score"))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
-        .select(*PLAYER_FACTS.key, "team_id", "game_date", "min", "stat", "value", "expected", "score", "reason")
     )

@@ -8,7 +8,7 @@ plain iteration does.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,34 +25,39 @@ log = logging.getLogger(__name__)
 
 
 def settle(
-    unknowns: DataFrame, advance: Callable[[DataFrame], DataFrame], error_bound: Column, tolerance: float
+    unknowns: DataFrame,
+    key: Sequence[str],
+    gather: Callable[[DataFrame], DataFrame],
+    step: Column,
+    error_bound: Column,
+    tolerance: float,
 ) -> DataFrame:
-    """Give each row of ``unknowns``, a table of keys, the ``value`` at which ``advance`` stands still.
+    """Give each row of ``unknowns`` the ``value`` at which its ``step`` is zero.
 
-    ``advance`` takes the keys with their current ``value``, at first zero. It returns them with the ``step``
-    to add, a positive ``weight`` that says how much a step there matters, and any further columns, which end
-    up in the result. ``error_bound`` is an aggregate over all these that bounds every value's error.
+    ``unknowns`` has a row per ``key``, with a positive ``weight`` that says how much a step there matters.
+    ``gather`` takes the keys with their current values, at first zero, and returns a row of sums per key.
+    ``step`` is what to add to a value, given all these columns. ``error_bound`` is an aggregate over them
+    that no value's error exceeds. The result has the sums at the final values.
     """
-    key = unknowns.columns
     state = unknowns.selectExpr("*", "0D AS value", "array() AS steps", "array() AS targets")
     remembered = {
-        "steps": F.expr(f"slice(concat(array(step), steps), 1, {_MEMORY})"),
-        "targets": F.expr(f"slice(concat(array(value + step), targets), 1, {_MEMORY})"),
+        "steps": F.slice(F.concat(F.array(step), "steps"), 1, _MEMORY),
+        "targets": F.slice(F.concat(F.array(F.col("value") + step), "targets"), 1, _MEMORY),
     }
-    overlaps = F.array(*(F.expr(f"sum(weight * step * get(steps, {age}))") for age in range(_MEMORY)))
-    mixed = F.expr("aggregate(zip_with(targets, shares, (t, s) -> t * s), 0D, (a, b) -> a + b) AS value")
+    overlaps = F.array(*(F.expr(f"sum(weight * steps[0] * get(steps, {age}))") for age in range(_MEMORY)))
     gram = np.empty((0, 0))
 
     for number in range(1, MOST_PASSES + 1):
-        advanced = advance(state.drop(*remembered)).drop("value").join(state, key).withColumns(remembered)
+        advanced = gather(state.select(*key, "value")).join(state, list(key)).withColumns(remembered)
         written, measured = materialise_measured(advanced, "ratings", error=error_bound, overlaps=overlaps)
         log.debug("pass %d: error at most %s", number, measured["error"])
         if measured["error"] is None or measured["error"] <= tolerance:
-            return written.drop(*remembered, "step", "weight")
+            return written.drop(*remembered)
 
         gram = np.pad(gram, (1, 0))[:_MEMORY, :_MEMORY]
         gram[0, :] = gram[:, 0] = measured["overlaps"][: len(gram)]
-        state = written.withColumn("shares", F.lit(_shares(gram))).select(*key, mixed, *remembered)
+        mix = " + ".join(f"{share!r}D * targets[{age}]" for age, share in enumerate(_shares(gram).tolist()))
+        state = written.selectExpr(*unknowns.columns, f"{mix} AS value", *remembered)
     raise ArithmeticError(f"the error is still up to {measured['error']} after {MOST_PASSES} passes")
 
 

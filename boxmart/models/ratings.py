@@ -1,7 +1,5 @@
 """Season ratings that allow for whom a team or player met, and the free-throw weight behind possessions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +23,13 @@ def _meetings(facts: DataFrame, **aggregates: Column) -> DataFrame:
     return facts.groupBy(*_TEAM, "opponent_id").agg(F.count("*").alias("games"), *named(**aggregates))
 
 
-def _over_opponents(meetings: DataFrame, values: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """Per team, aggregates over its meetings, which see its own ``value`` and the ``opponent_value``."""
-    opposed = lookup(meetings, values.toDF("season", "opponent_id", "opponent_value"), ["season", "opponent_id"])
-    return lookup(opposed, values, _TEAM).groupBy(*_TEAM, "value").agg(*aggregates)
+def _records(meetings: DataFrame, result: str) -> DataFrame:
+    counts = named(games=F.sum("games"), weight=F.sum("games") + PRIOR_GAMES)
+    return meetings.groupBy(*_TEAM).agg(*counts, F.sum(result).alias(result))
+
+
+def _with_opponent_value(meetings: DataFrame, values: DataFrame) -> DataFrame:
+    return lookup(meetings, values.toDF("season", "opponent_id", "opponent_value"), ["season", "opponent_id"])
 
 
 def adjusted_net_ratings(star: Star, tolerance: float = 0.009) -> DataFrame:
@@ -38,14 +39,15 @@ def adjusted_net_ratings(star: Star, tolerance: float = 0.009) -> DataFrame:
     rating is further from the solution than the largest imbalance over the prior games.
     """
     facts = regular_season(star.team_games()).where("net_rating IS NOT NULL")
-    sums = named(games=F.sum("games"), margin=F.sum("margin"), faced=F.expr("sum(games * opponent_value)"))
-    weight = F.col("games") + PRIOR_GAMES
-    balance = {"weight": weight, "step": F.expr("margin + faced") / weight - F.col("value")}
+    faced = F.expr("sum(games * opponent_value) AS faced")
+    imbalance = F.expr("margin + faced - weight * value")
     with cached(_meetings(facts, margin=total("net_rating"))) as meetings:
         solved = settle(
-            meetings.select(*_TEAM).distinct(),
-            lambda values: _over_opponents(meetings, values, sums).withColumns(balance),
-            error_bound=F.expr("max(abs(weight * step))") / PRIOR_GAMES,
+            _records(meetings, "margin"),
+            _TEAM,
+            gather=lambda values: _with_opponent_value(meetings, values).groupBy(*_TEAM).agg(faced),
+            step=imbalance / F.col("weight"),
+            error_bound=F.max(F.abs(imbalance)) / PRIOR_GAMES,
             tolerance=tolerance,
         )
     return solved.selectExpr(
@@ -64,19 +66,23 @@ def win_strengths(star: Star, tolerance: float = 0.008) -> DataFrame:
     "Efficient computation of rankings from pairwise comparisons", 2023). The tolerance is relative.
     """
     facts = regular_season(star.team_games()).where("pts <> opp_pts")
-    edge, own = F.expr("value - opponent_value"), F.col("value")
-    sums = named(
-        games=F.sum("games"),
-        wins=F.sum("wins"),
-        upsets=F.sum(F.col("wins") * _chance(-edge)) + PRIOR_GAMES / 2 * _chance(-own),
-        slips=F.sum(F.expr("games - wins") * _chance(edge)) + PRIOR_GAMES / 2 * _chance(own),
+    edge = F.expr("value - opponent_value")
+    surprises = named(
+        upsets=F.sum(F.col("wins") * _chance(-edge)), slips=F.sum(F.expr("games - wins") * _chance(edge))
     )
-    balance = {"weight": F.col("games") + PRIOR_GAMES, "step": F.expr("ln(upsets / slips)")}
+    above, below = _chance(F.col("value")), _chance(-F.col("value"))
+    upsets, slips = F.col("upsets") + PRIOR_GAMES / 2 * below, F.col("slips") + PRIOR_GAMES / 2 * above
     with cached(_meetings(facts, wins=F.expr("count_if(pts > opp_pts)"))) as meetings:
+
+        def gather(values: DataFrame) -> DataFrame:
+            return lookup(_with_opponent_value(meetings, values), values, _TEAM).groupBy(*_TEAM).agg(*surprises)
+
         solved = settle(
-            meetings.select(*_TEAM).distinct(),
-            lambda values: _over_opponents(meetings, values, sums).withColumns(balance),
-            error_bound=F.max(F.expr("abs(upsets - slips)") / (PRIOR_GAMES * _chance(own) * _chance(-own))),
+            _records(meetings, "wins"),
+            _TEAM,
+            gather,
+            step=F.ln(upsets / slips),
+            error_bound=F.max(F.abs(upsets - slips) / (PRIOR_GAMES * above * below)),
             tolerance=tolerance,
         )
     return solved.select(*_TEAM, "games", "wins", F.exp("value").alias("strength"))
@@ -111,30 +117,31 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     This is a ridge regression of each game's net rating, less the season's home advantage, on the players'
     shares of the court. No effect is further from the optimum than the gradient's length over the penalty.
     """
+    prediction = F.sum(F.expr("share * value")).over(Window.partitionBy("game_id"))
+    gradient = F.expr("observed - explained") - PRIOR_GAMES * F.col("value")
+    record = named(
+        games=F.count("*"),
+        minutes=total("min"),
+        observed=F.expr("sum(share * (net_rating - edge))"),
+        # About the steepest curvature for a player of one season's games, and growing beyond that.
+        weight=10 * PRIOR_GAMES + F.expr("sum(share * share)"),
+    )
     with cached(_lineups(star)) as lineups:
-        home_advantage = lineups.where("opens_game").groupBy("season").agg(F.avg("net_rating").alias("edge"))
-        records = materialise(
-            lookup(lineups, home_advantage, "season")
-            .groupBy(*_PLAYER)
-            .agg(
-                F.count("*").alias("games"),
-                total("min").alias("minutes"),
-                F.expr("sum(share * (net_rating - edge))").alias("observed"),
-                # About the steepest curvature for a player of one season's games, and growing beyond that.
-                (10 * PRIOR_GAMES + F.expr("sum(share * share)")).alias("weight"),
-            ),
-            "player-records",
-        )
-        prediction = F.sum(F.expr("share * value")).over(Window.partitionBy("game_id"))
-        explained = (F.expr("sum(share * prediction)") + PRIOR_GAMES * F.max("value")).alias("explained")
 
-        def advance(values: DataFrame) -> DataFrame:
+        def gather(values: DataFrame) -> DataFrame:
             predicted = lookup(lineups, values, _PLAYER).withColumn("prediction", prediction)
-            fitted = predicted.groupBy(*_PLAYER).agg(explained).join(records, _PLAYER)
-            return fitted.withColumn("step", F.expr("(observed - explained) / weight"))
+            return predicted.groupBy(*_PLAYER).agg(F.expr("sum(share * prediction) AS explained"))
 
-        bound = F.expr("sqrt(sum(pow(weight * step, 2)))") / PRIOR_GAMES
-        solved = settle(records.select(*_PLAYER), advance, bound, tolerance)
+        home_advantage = lineups.where("opens_game").groupBy("season").agg(F.avg("net_rating").alias("edge"))
+        records = lookup(lineups, home_advantage, "season").groupBy(*_PLAYER).agg(*record)
+        solved = settle(
+            materialise(records, "player-records"),
+            _PLAYER,
+            gather,
+            step=gradient / F.col("weight"),
+            error_bound=F.sqrt(F.sum(gradient * gradient)) / PRIOR_GAMES,
+            tolerance=tolerance,
+        )
     return solved.select(*_PLAYER, "games", "minutes", F.col("value").alias("effect"))
 
 

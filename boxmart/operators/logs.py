@@ -70,11 +70,10 @@ class Logs:
         """
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         census = rows.select(*key) if census is None else census
-        lengths = census.groupBy(*census.columns).count()
-        longest, total = lengths.agg(F.max("count"), F.sum("count")).first()
-        if not total or longest <= slice_rows:
+        if census.groupBy(*census.columns).count().where(F.col("count") > slice_rows).isEmpty():
             return cls(rows, tuple(key), tuple(order), sliced=False)
-        ranges = rows.repartitionByRange(min(math.ceil(total / slice_rows), _MOST_SLICES), *key, *order)
+        count = min(math.ceil(census.count() / slice_rows), _MOST_SLICES)
+        ranges = rows.repartitionByRange(count, *key, *order)
         slices = materialise(ranges.withColumn("_slice", F.spark_partition_id()), "log-slices")
         return cls(slices, tuple(key), tuple(order), sliced=True)
 

@@ -38,7 +38,9 @@ class Night:
     verdict: Verdict | None
 
     def exit_code(self, strict: bool = False) -> int:
-        """1 if the load failed, and otherwise what the checks say."""
+        """1 if the load failed, with the failed games in the log; otherwise what the checks say."""
+        if self.games["failed"]:
+            return self.ingested.exit_code()
         return self.verdict.exit_code(strict) if self.verdict else 1
 
 

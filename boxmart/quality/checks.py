@@ -130,7 +130,8 @@ def rosters(warehouse: Tables, *aggregates: Column) -> DataFrame:
 
 
 def _breaking(rows: DataFrame, rules: Mapping[str, Column], *columns: str) -> DataFrame:
-    return rows.select(F.explode(names_where(**rules)).alias("check_name"), *columns)
+    findings = rows.select(F.explode(names_where(**rules)).alias("check_name"), *columns)
+    return findings.where("check_name IS NOT NULL")
 
 
 def bad_lines(warehouse: Tables) -> DataFrame:

@@ -69,7 +69,7 @@ def missing_values(warehouse: Tables) -> DataFrame:
         )
 
     found = stack(holes(table) for table in STAR_TABLES if "game_id" in table.key)
-    return found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
+    return found.where("column_name IS NOT NULL").groupBy(*found.columns).agg(F.count("*").alias("row_count"))
 
 
 def games_against_oneself(warehouse: Tables) -> DataFrame:

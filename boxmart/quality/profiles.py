@@ -8,7 +8,7 @@ from boxmart.functions.games import home_and_away, home_comes_first
 from boxmart.functions.seasons import season_id_year, season_label, season_of
 from boxmart.functions.text import cleaned, has_content
 from boxmart.operators.joins import stack
-from boxmart.schemas import STAGING_TABLES, STG_GAMES, STG_PLAYER_BOX
+from boxmart.schemas import STAGING_TABLES, STG_GAMES, STG_PLAYER_BOX, Table
 from boxmart.sources.folder import Tables
 
 
@@ -100,18 +100,25 @@ def absences(staging: Tables) -> DataFrame:
 def nulls(staging: Tables) -> DataFrame:
     """The nulls in every staging column, and in the lines without a reason for not playing."""
 
-    def profile(name: str, rows: DataFrame) -> DataFrame:
-        filled = rows.selectExpr("count(*) AS row_count", *(f"count({c}) AS {c}" for c in rows.columns))
-        return filled.unpivot("row_count", None, "column_name", "filled").withColumn("table_name", F.lit(name))
-
-    tables = {table.name: staging.read(table) for table in STAGING_TABLES}
-    tables["played_lines"] = tables[STG_PLAYER_BOX.name].where(~has_content("comment"))
-    return stack(profile(name, rows) for name, rows in tables.items()).selectExpr(
-        "table_name",
-        "column_name",
-        "row_count",
-        "row_count - filled AS null_count",
-        "try_divide(row_count - filled, row_count) AS null_share",
+    def tally(table: Table) -> DataFrame:
+        """One scan counts the rows under every name that they belong to."""
+        names = every_name = F.array(F.lit(table.name))
+        if table is STG_PLAYER_BOX:
+            every_name = F.array_append(names, "played_lines")
+            names = F.when(has_content("comment"), names).otherwise(every_name)
+        rows = staging.read(table).withColumns({"names": names, "row_count": F.lit(1)})
+        # A row of nulls counts for nothing, but keeps a name without rows in the profile.
+        blank = rows.sparkSession.range(1, numPartitions=1).select(every_name.alias("names"))
+        counts = [F.expr(f"count({column}) AS {column}") for column in ("row_count", *table.columns)]
+        counted = stack([rows, blank]).groupBy("names").agg(*counts)
+        return counted.unpivot(["names", "row_count"], None, "column_name", "filled")
+
+    return (
+        stack(map(tally, STAGING_TABLES))
+        .withColumn("table_name", F.explode("names"))
+        .groupBy("table_name", "column_name")
+        .agg(F.sum("row_count").alias("row_count"), F.expr("sum(row_count - filled)").alias("null_count"))
+        .withColumn("null_share", F.try_divide("null_count", "row_count"))
     )
 
 

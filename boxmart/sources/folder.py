@@ -45,8 +45,8 @@ class Folder:
         return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
 
 
-def spread(scan: DataFrame, *columns: str) -> DataFrame:
-    """Deal a scan's rows out to idle cores before costly work, such as parsing or writing them.
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to idle cores before costly work, such as parsing them.
 
     Spark sizes scan tasks by compressed bytes, however much these expand to. A scan that occupies the cluster
     is returned as it is, so large tables are never shuffled for this.
@@ -57,4 +57,4 @@ def spread(scan: DataFrame, *columns: str) -> DataFrame:
         return scan
     size = sum(files.size_of(spark, unquote(uri)) for uri in scan.inputFiles())
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return scan.repartition(tasks, *columns) if tasks > splits else scan
+    return scan.repartition(tasks) if tasks > splits else scan

@@ -8,7 +8,7 @@ from boxmart.sources.folder import Folder
 
 
 def response_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """One landing row per file under the path, whatever it holds.
+    """One landing row per non-empty file under the path, whatever it holds.
 
     The request is read from folder names, as in ``team_id=7/season=2025-26/first-try.json``. A file's
     modification time is its fetched_at, and a hash of its path and that time is its fetch_id.
@@ -24,6 +24,12 @@ def response_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return table.conform(texts.withColumns(response | request))
 
 
+def create(landing: Folder, table: Table) -> None:
+    """Create a landing table without rows, unless it exists."""
+    blank = landing.spark.range(0).withColumns({column: F.lit(None) for column in table.columns})
+    table.conform(blank).write.mode("ignore").parquet(landing.location(table))
+
+
 def land(landing: Folder, table: Table, path: str) -> None:
     """Append response files to a landing table. A file that lands twice is a copy, which loads ignore."""
     response_files(landing.spark, path, table).write.mode("append").parquet(landing.location(table))

@@ -47,12 +47,20 @@ def materialise_measured(rows: DataFrame, label: str, **aggregates: Column) -> t
     return materialise(rows.observe(observation, *named(**aggregates)), label), observation.get
 
 
+def evaluate(rows: DataFrame) -> None:
+    """Compute all rows and discard them."""
+    rows.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, computed once for the length of a block. For streams, which must leave nothing behind."""
+    """The rows, computed once and held with their partitioning for the length of a block.
+
+    Lineage stays, so what a lost executor held is recomputed. Nothing is left behind, as a stream requires.
+    """
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        evaluate(rows)
         yield rows
     finally:
         rows.unpersist()

@@ -23,7 +23,7 @@ from boxmart.operators.joins import matching, without
 from boxmart.schemas import STAGING_TABLES, Table
 from boxmart.session import concurrently
 from boxmart.sources import files
-from boxmart.sources.folder import Folder, spread
+from boxmart.sources.folder import Folder
 from boxmart.sources.scratch import scratch_path
 
 
@@ -48,17 +48,22 @@ class Append:
 class Merge:
     """Add ``rows`` in place of the stored rows that match a row of ``stale`` in all of its columns.
 
-    Only files that hold a stale row are rewritten. ``stale`` is evaluated twice, so it should be cheap.
+    By default ``stale`` is the keys of ``rows``, which makes this an upsert; another is evaluated twice, so it
+    should be cheap. Only files that hold a stale row are rewritten.
     """
 
     table: Table
     rows: DataFrame
-    stale: DataFrame
+    stale: DataFrame | None = None
 
 
 Change = Replace | Append | Merge
 
 
+def _entry(table: Table, paths: list[str]) -> dict:
+    return {"ddl": table.ddl, "key": table.key, "paths": paths}
+
+
 class Store:
     """The tables under ``root``, as of its latest commit or an earlier ``version``.
 
@@ -72,38 +77,48 @@ class Store:
         self.root = files.qualified(spark, root)
         self.version = self._latest_version() if version is None else version
         self.marks: dict[str, Any] = {}
-        self._paths: dict[str, list[str]] = {}
+        self._entries: dict[str, dict] = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
-            self._paths, self.marks = manifest["tables"], manifest["marks"]
+            self._entries, self.marks = manifest["tables"], manifest["marks"]
         elif seed:
             seed = Folder(spark, files.qualified(spark, seed.path))
-            self._paths = {table.name: [seed.location(table)] for table in STAGING_TABLES}
+            self._entries = {table.name: _entry(table, [seed.location(table)]) for table in STAGING_TABLES}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, seed: Folder | None = None) -> Store:
         """A new store in the shared checkpoint folder."""
         return cls(spark, scratch_path(spark, label), seed, version=0)
 
-    def holds(self, table: Table) -> bool:
-        """Whether the table has been seeded or written."""
-        return table.name in self._paths
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables that have been seeded or written, by name, with the columns of their last write."""
+        return {name: Table(name, entry["ddl"], tuple(entry["key"])) for name, entry in self._entries.items()}
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later commits do not show in the result."""
-        return self._scan(table, self._paths.get(table.name, []))
+        return self._scan(table, self._paths(table))
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes, at most one per table, and publish them together."""
-        names = [change.table.name for change in changes]
-        if len(set(names)) < len(names):
-            raise ValueError(f"a commit takes one change per table, not {names}")
+        tables = {change.table.name: change.table for change in changes}
+        if len(tables) < len(changes):
+            raise ValueError("a commit takes one change per table")
         written = concurrently(self.spark, [partial(self._apply, change) for change in changes])
-        manifest = {"tables": self._paths | dict(zip(names, written)), "marks": self.marks | dict(marks or {})}
+        entries = {name: _entry(table, paths) for (name, table), paths in zip(tables.items(), written)}
+        manifest = {"tables": self._entries | entries, "marks": self.marks | dict(marks or {})}
         files.publish_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest, indent=1))
-        self._paths, self.marks = manifest["tables"], manifest["marks"]
+        self._entries, self.marks = manifest["tables"], manifest["marks"]
         self.version += 1
 
+    def compact(self) -> None:
+        """Rewrite each table that has come apart into one folder, in key order so that merges touch few files."""
+        scattered = [table for table in self.tables.values() if len(self._paths(table)) > 1]
+        self.commit(*(Replace(table, self.read(table).orderBy(*table.key)) for table in scattered))
+
+    def _paths(self, table: Table) -> list[str]:
+        return self._entries[table.name]["paths"] if table.name in self._entries else []
+
     def _latest_version(self) -> int:
         names = files.names_in(self.spark, f"{self.root}/_commits")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
@@ -123,25 +138,29 @@ class Store:
 
     def _apply(self, change: Change) -> list[str]:
         """Write one change and return the table's paths after it."""
-        table, paths = change.table, self._paths.get(change.table.name, [])
+        table, paths = change.table, self._paths(change.table)
         rows = table.conform(change.rows)
         if isinstance(change, Replace):
             return [self._write(table, rows, change.partition_by)]
+        added = self._write(table, rows)
         if isinstance(change, Merge) and paths:
-            touched, paths = self._split(table, change.stale)
+            stale = self._scan(table, [added]).select(*table.key) if change.stale is None else change.stale
+            touched, paths = self._split(table, stale)
             if touched:
-                neighbours = spread(self._scan(table, touched), *table.key)
-                rows = rows.unionByName(without(neighbours, change.stale))
-        return [*paths, self._write(table, rows)]
+                paths.append(self._write(table, without(self._scan(table, touched), stale)))
+        return [*paths, added]
 
     def _split(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
         """The table's files that hold one of the keys, and paths for the rest. Reads key columns only."""
-        located = self.read(table).select(*keys.columns, "_metadata.file_path")
-        hits = matching(located, keys).select("file_path").distinct().collect()
-        touched = {unquote(hit.file_path) for hit in hits}
-        opened = set(map(dirname, touched))
-        paths = []
-        for path in self._paths[table.name]:
-            inner = [f"{path}/{name}" for name in files.names_in(self.spark, path)] if path in opened else [path]
-            paths += [entry for entry in inner if entry not in touched and basename(entry)[0] not in "._"]
-        return sorted(touched), paths
+        stored, paths = self.read(table), self._paths(table)
+        if stored.rdd.getNumPartitions() <= 1:
+            # What one task reads is sooner rewritten than searched.
+            return paths, []
+        hits = matching(stored.select(*keys.columns, "_metadata.file_path"), keys).select("file_path")
+        touched = {unquote(hit.file_path) for hit in hits.distinct().collect()}
+        opened = set(map(dirname, touched)).intersection(paths)
+        siblings = [f"{folder}/{name}" for folder in opened for name in files.names_in(self.spark, folder)]
+        rest = set(paths).union(path for path in siblings if basename(path)[0] not in "._")
+        if not touched <= rest:
+            raise ValueError(f"{table.name} is partitioned into folders, so it cannot be merged into")
+        return sorted(touched), sorted(rest - opened - touched)

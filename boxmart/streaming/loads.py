@@ -39,16 +39,15 @@ def _winners(responses: Responses, staging: Store) -> DataFrame:
 
 
 def _load(responses: Responses, winners: DataFrame, staging: Store) -> list[Change]:
-    keys = winners.select(*responses.feed.target.key)
-    return [loads.staged(staging, responses.feed, winners, keys), loads.quarantine(responses.verdicts())]
+    return [loads.staged(staging, responses.feed, winners), loads.quarantine(responses.verdicts())]
 
 
 def staging_load(landing: Folder, staging: Store, feed: Feed) -> StreamJob:
     """Upsert a feed's responses as they land. An older response that lands late never undoes a newer one."""
 
     def step(batch: DataFrame, keep: Keep) -> list[Change]:
-        responses = Responses(feed, batch)
-        return _load(responses, keep(_winners(responses, staging)), staging)
+        responses = Responses(feed, keep(batch))
+        return _load(responses, _winners(responses, staging), staging)
 
     return StreamJob(f"{feed.name}_load", judged_stream(landing, feed).rows, staging, step)
 
@@ -71,11 +70,11 @@ def player_totals(landing: Folder, staging: Store) -> StreamJob:
     The totals are counted from the staged lines once. After that each batch adds its winning lines and takes
     back the lines that they replace, so nothing else may load box scores into this store.
     """
-    if not staging.holds(PLAYER_TOTALS):
+    if PLAYER_TOTALS.name not in staging.tables:
         staging.commit(Replace(PLAYER_TOTALS, _added_up(_contributions(staging.read(STG_PLAYER_BOX), 1))))
 
     def step(batch: DataFrame, keep: Keep) -> list[Change]:
-        responses = Responses(BOX_SCORES, batch)
+        responses = Responses(BOX_SCORES, keep(batch))
         winners = keep(_winners(responses, staging))
         replaced = matching(staging.read(STG_PLAYER_BOX), winners.select(*STG_PLAYER_BOX.key))
         players = winners.select("player_id").distinct()

@@ -51,11 +51,7 @@ def source_health(landing: Folder, store: Store) -> StreamJob:
             F.coalesce(F.sum("kept_rows"), F.lit(0)).alias("lines"),
         )
     )
-
-    def step(changed: DataFrame, _: Keep) -> list[Change]:
-        return [Merge(SOURCE_HEALTH, changed, changed.select("hour_start"))]
-
-    return StreamJob("source_health", hours, store, step)
+    return StreamJob("source_health", hours, store, lambda changed, _: [Merge(SOURCE_HEALTH, changed)])
 
 
 def overdue_box_scores(staging: Folder, store: Store, grace: timedelta = GRACE) -> StreamJob:
@@ -75,7 +71,8 @@ def overdue_box_scores(staging: Folder, store: Store, grace: timedelta = GRACE)
         )
     )
 
-    def step(changed: DataFrame, keep: Keep) -> list[Change]:
+    def step(batch: DataFrame, keep: Keep) -> list[Change]:
+        changed = keep(batch)
         clock = stack([store.read(LOAD_CLOCK), changed]).select(F.max("seen_at").alias("seen_at"))
         waited = F.unix_micros(F.coalesce("boxed_at", clock.scalar())) - F.unix_micros("listed_at")
         kind = F.when(F.isnull("boxed_at"), "missing").otherwise("late")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from boxmart.sources.scratch import cached
+from boxmart.sources.scratch import cached, evaluate
 from boxmart.sources.store import Change, Store
 
 # Computes rows once and holds them until the batch is committed.
@@ -45,12 +45,10 @@ class StreamJob:
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         mark = f"{self.name} batch"
+        if number <= self.store.marks.get(mark, -1):
+            # Spark saves the state behind a batch only if the batch is read to its end.
+            evaluate(batch)
+            return
         with ExitStack() as held:
-
-            def keep(rows: DataFrame) -> DataFrame:
-                return held.enter_context(cached(rows))
-
-            # Also a replayed batch is read to its end, or Spark would not save the state behind it.
-            batch = keep(batch)
-            if number > self.store.marks.get(mark, -1):
-                self.store.commit(*self.step(batch, keep), marks={mark: number})
+            changes = self.step(batch, lambda rows: held.enter_context(cached(rows)))
+            self.store.commit(*changes, marks={mark: number})

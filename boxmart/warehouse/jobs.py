@@ -15,6 +15,8 @@ from boxmart.operators.changes import differences, upserted
 from boxmart.operators.joins import matching, stack
 from boxmart.schemas import (
     DIM_GAMES,
+    DIM_PLAYERS,
+    DIM_TEAMS,
     PLAYER_FACTS,
     PROVENANCE,
     STAR_TABLES,
@@ -24,7 +26,7 @@ from boxmart.schemas import (
     Table,
 )
 from boxmart.session import concurrently
-from boxmart.sources.folder import Tables, spread
+from boxmart.sources.folder import Tables
 from boxmart.sources.scratch import materialise, materialise_measured
 from boxmart.sources.store import Append, Change, Merge, Replace, Store
 from boxmart.warehouse import dimensions, facts
@@ -41,76 +43,86 @@ class Refreshed:
     updated: int
     retained: int
 
+    @property
+    def fresh(self) -> DataFrame:
+        """The rows to write."""
+        return self.rows.where("row_state <> 'retained'").drop("row_state")
+
     def as_change(self) -> Change:
-        fresh = self.rows.where("row_state <> 'retained'")
         if not self.updated:
-            return Append(self.table, fresh)
-        return Merge(self.table, fresh, self.rows.where("row_state = 'updated'").select(*self.table.key))
+            return Append(self.table, self.fresh)
+        return Merge(self.table, self.fresh, self.rows.where("row_state = 'updated'").select(*self.table.key))
 
 
 def build(staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> None:
     """Replace the warehouse's tables with exactly what staging gives."""
     star = DerivedStar(staging)
-
-    def derived(table: Table) -> DataFrame:
-        if table is PLAYER_FACTS:
-            return facts.player_games(spread(staging.read(STG_PLAYER_BOX), "game_id"), star.read(DIM_GAMES))
-        return star.read(table)
-
-    warehouse.commit(*(Replace(table, derived(table)) for table in tables), marks=_marks(staging, tables))
+    warehouse.commit(*(Replace(table, star.read(table)) for table in tables), marks=_marks(staging, tables))
 
 
 def refresh(
     staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES, full: bool = False
 ) -> list[Refreshed]:
-    """Upsert what staging gives into the warehouse, writing only new and changed rows.
+    """Upsert what staging gives into the ``tables``, the game dimension among them, writing only what differs.
 
-    A game's rows depend on that game alone, so only the games loaded since the last build or refresh are
-    derived and compared, or all of them with ``full``. A row that staging no longer gives is retained: a game
-    whose matchup became unreadable stays in the game dimension and goes on receiving facts.
+    A game's rows depend on that game alone, so only games loaded since the last build or refresh are derived
+    and compared, or all with ``full``. A row that staging no longer gives is retained: a game whose matchup
+    became unreadable stays in the game dimension and goes on receiving facts.
     """
-    loaded = None if full else _games_loaded_since(staging, warehouse, tables)
-
-    def affected(store: Store, table: Table) -> DataFrame:
-        rows = store.read(table)
-        return rows if loaded is None or "game_id" not in table.key else matching(rows, loaded)
-
-    sides, lines = affected(staging, STG_GAMES), affected(staging, STG_PLAYER_BOX)
-    new_games = dimensions.games(sides)
-    games = upserted(affected(warehouse, DIM_GAMES), new_games, DIM_GAMES.key)
-    by_game = {
-        DIM_GAMES: new_games,
-        PLAYER_FACTS: facts.player_games(lines, games),
-        TEAM_FACTS: facts.team_games(sides, games),
-    }
-    counts = {state: F.count_if(F.col("row_state") == state) for state in ("inserted", "updated", "retained")}
+    since = None if full else _version_reflected(staging, warehouse, tables)
+
+    def within(rows: DataFrame, games: DataFrame | None) -> DataFrame:
+        return rows if since is None or games is None else matching(rows, games.select("game_id"))
+
+    def compare(*candidates: tuple[Table, DataFrame, DataFrame | None]) -> list[Refreshed]:
+        """Each candidate is a table, its new rows, and the games to which these are confined."""
+        jobs = [
+            partial(_compared, table, within(warehouse.read(table), games), new)
+            for table, new, games in candidates
+            if table in tables
+        ]
+        return concurrently(warehouse.spark, jobs)
+
+    star, relisted = DerivedStar(staging), _games_loaded(staging, STG_GAMES, since)
+    sides = within(staging.read(STG_GAMES), relisted)
+    changed_games, *other_dimensions = compare(
+        (DIM_GAMES, dimensions.games(sides), relisted),
+        *((table, star.read(table), None) for table in (DIM_TEAMS, DIM_PLAYERS) if table in tables),
+    )
 
-    def compare(table: Table) -> Refreshed:
-        new = by_game[table] if table in by_game else DerivedStar(staging).read(table)
-        differing = differences(affected(warehouse, table), new, table)
-        rows, counted = materialise_measured(differing, f"{table.name}-changes", **counts)
-        return Refreshed(table, rows, **counted)
+    games = upserted(warehouse.read(DIM_GAMES), changed_games.fresh, DIM_GAMES.key)
+    # A catch-up lists a whole season again, but player facts change only with their lines or their game's row.
+    restated = _games_loaded(staging, STG_PLAYER_BOX, since).union(changed_games.fresh.select("game_id"))
+    restated_games = materialise(within(games, restated), "restated-games")
+    changed_facts = compare(
+        (PLAYER_FACTS, facts.player_games(staging.read(STG_PLAYER_BOX), restated_games), restated_games),
+        (TEAM_FACTS, facts.team_games(sides, games), relisted),
+    )
 
-    compared = concurrently(warehouse.spark, [partial(compare, table) for table in tables])
-    changes = [table.as_change() for table in compared if table.inserted or table.updated]
+    refreshed = [changed_games, *other_dimensions, *changed_facts]
+    changes = [done.as_change() for done in refreshed if done.inserted or done.updated]
     warehouse.commit(*changes, marks=_marks(staging, tables))
-    return compared
+    return refreshed
+
+
+def _compared(table: Table, old: DataFrame, new: DataFrame) -> Refreshed:
+    counts = {state: F.count_if(F.col("row_state") == state) for state in ("inserted", "updated", "retained")}
+    rows, counted = materialise_measured(differences(old, new, table), f"{table.name}-changes", **counts)
+    return Refreshed(table, rows, **counted)
 
 
 def _marks(staging: Store, tables: Sequence[Table]) -> dict[str, int]:
     return {f"{table.name} from {staging.root}": staging.version for table in tables}
 
 
-def _games_loaded_since(staging: Store, warehouse: Store, tables: Sequence[Table]) -> DataFrame | None:
-    """The ids of the games that the tables may be behind on; None if they do not stem from this staging."""
-    versions = [warehouse.marks.get(mark) for mark in _marks(staging, tables)]
-    if None in versions or max(versions) > staging.version:
-        return None
-    written = stack(
-        staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > min(versions)).select("game_id")
-        for table in (STG_GAMES, STG_PLAYER_BOX)
-    )
-    return materialise(written.distinct(), "loaded-games")
+def _version_reflected(staging: Store, warehouse: Store, tables: Sequence[Table]) -> int | None:
+    """The version of staging that all the tables are up to date with, if there is one."""
+    version, *others = {warehouse.marks.get(mark) for mark in _marks(staging, tables)}
+    return None if others or version is None or version > staging.version else version
+
+
+def _games_loaded(staging: Store, table: Table, since: int | None) -> DataFrame:
+    return staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > since).select("game_id").distinct()
 
 
 def refresh_counts(warehouse: Tables, refreshed: Sequence[Refreshed]) -> DataFrame:

@@ -12,8 +12,14 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    builder = session_builder("boxmart-tests").master("local[*]").config("spark.sql.shuffle.partitions", "8")
-    session = builder.config("spark.driver.memory", "4g").config("spark.ui.showConsoleProgress", "false").getOrCreate()
+    local = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Tiny tables never repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = session_builder("boxmart-tests").master("local[*]").config(map=local).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -23,6 +29,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    """Sample tables that are large enough to learn from."""
+    return str(data_root / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def dirty_dir(data_root, tmp_path_factory) -> str:
     """The smallest sample tables, with hand-built odd rows added."""

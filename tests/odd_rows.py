@@ -25,6 +25,8 @@ from tests.builders import (
 )
 
 LARGEST_INT = 2**31 - 1
+# One player's long run of games, nine a day, in which later ids have earlier dates.
+TOUR = {f"00225{100 + number:05d}": DAY - timedelta(days=number // 9) for number in range(45)}
 
 
 def _sides() -> list[dict]:
@@ -54,6 +56,7 @@ def _sides() -> list[dict]:
         *sides("0022500015"),
         away_side("0022500015", **third, fga=70, ingested_at=MORNING + timedelta(days=30)),
         *blank_run,
+        *(side for game, day in TOUR.items() for side in sides(game, game_date=day)),
     ]
 
 
@@ -73,6 +76,7 @@ def _lines() -> list[dict]:
         *squads("0022500013", size=1, ingested_at=MORNING + timedelta(hours=72, microseconds=1)),
         *squads("0022599999", size=1),
         *(line(11, f"00425{day:05d}", team_id=AWAY if day in (4, 5) else HOME) for day in range(12)),
+        *(line(17, game, pts=n % 7, fga=n % 4, team_id=1 + n // 4 % 2) for n, game in enumerate(TOUR)),
     ]
 
 

@@ -46,13 +46,19 @@ def write_tables(folder: Path, base: Path | None = None, **rows: list[dict]) ->
     return str(folder)
 
 
+def database_of(folder: Path | str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with copies of the folder's tables."""
+    database = duckdb.connect()
+    database.execute("SET TimeZone = 'UTC'")
+    for table in INPUTS:
+        path = Path(folder) / f"{table.name}.parquet"
+        database.execute(f"CREATE TABLE {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    return database
+
+
 def stated(name: str, folder: Path | str) -> pa.Table:
     """The result of a SQL statement of the library on the folder's tables."""
-    with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
-        for table in INPUTS:
-            path = Path(folder) / f"{table.name}.parquet"
-            database.execute(f"CREATE VIEW {table.name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    with database_of(folder) as database:
         return database.sql(spec(name)).to_arrow_table()
 
 

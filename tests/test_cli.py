@@ -8,7 +8,7 @@ from boxmart.cli import main
 from boxmart.schemas import BOX_SCORE_PAYLOADS, GAME_LIST_PAYLOADS, PLAYER_FACTS, STG_GAMES, STG_PLAYER_BOX
 from boxmart.sources.store import Store
 from tests.builders import GAME, box_score, game_list, nested, response, sides, squads
-from tests.tables import add_file, write_tables
+from tests.tables import add_file
 
 LATE_GAME = "0022500002"
 
@@ -24,7 +24,8 @@ def count(spark, tmp_path):
 
 
 def test_nights(boxmart, count, tmp_path, capsys, caplog):
-    landing = write_tables(tmp_path / "landing")
+    landing = tmp_path / "landing"
+    assert boxmart("init") == 0
     assert boxmart("nightly", "--run-date", "2026-01-15") == 1
 
     add_file(landing, GAME_LIST_PAYLOADS, [game_list(1, [*sides(), *sides(LATE_GAME)])])
@@ -43,11 +44,11 @@ def test_nights(boxmart, count, tmp_path, capsys, caplog):
     assert "FAIL  warehouse_freshness" in capsys.readouterr().out
 
 
-def test_adopted_staging_is_built_and_reported_on(boxmart, folder_of, spark, tmp_path, caplog):
+def test_seeded_staging_is_built_and_reported_on(boxmart, folder_of, spark, tmp_path, caplog):
     exported = folder_of(stg_games=sides(wl=None), stg_player_box=squads())
-    assert boxmart("adopt", exported.path) == 0
+    assert boxmart("init", "--seed", exported.path) == 0
     with pytest.raises(SystemExit, match="already in use"):
-        boxmart("adopt", exported.path)
+        boxmart("init")
 
     assert boxmart("build") == 0
     assert "fact_team_game_stats: 2 rows break never_null on won" in caplog.text
@@ -55,7 +56,7 @@ def test_adopted_staging_is_built_and_reported_on(boxmart, folder_of, spark, tmp
     assert {row.ppg for row in spark.read.csv(str(tmp_path / "out"), header=True).collect()} == {"105.0", "110.0"}
 
 
-def test_saved_responses_are_landed_and_streamed_into_staging(boxmart, count, tmp_path):
+def test_saved_responses_are_landed_and_streamed_into_staging(boxmart, count, tmp_path, capsys):
     saved = tmp_path / "fetched" / f"game_id={GAME}"
     saved.mkdir(parents=True)
     (saved / "response.json").write_text(json.dumps(nested(squads()), indent=2))
@@ -63,4 +64,7 @@ def test_saved_responses_are_landed_and_streamed_into_staging(boxmart, count, tm
     for _ in range(2):
         assert boxmart("land", "box_score", saved.parent) == 0
     assert boxmart("stream", "box-scores") == 0
+    assert boxmart("compact", "staging") == 0
     assert (count("staging", STG_PLAYER_BOX), count("staging", STG_GAMES)) == (16, 0)
+    assert boxmart("show", "staging", "stg_player_box") == 0
+    assert "Number28" in capsys.readouterr().out

@@ -50,7 +50,10 @@ def test_a_date_refreshes_its_box_scores_and_isolates_a_failed_game(folder_of, n
     listed = [*sides(), *sides(OTHER_GAME), *sides("0012500001")]
     landing = folder_of(
         stg_player_box=[line(11, pts=1), line(12, pts=2), line(11, OTHER_GAME, pts=3)],
-        game_list_payloads=[game_list(1, listed, game_date=yesterday()), game_list(2, sides("0022500003"), game_date=DAY)],
+        game_list_payloads=[
+            game_list(1, listed, game_date=yesterday()),
+            game_list(2, sides("0022500003"), game_date=DAY),
+        ],
         box_score_payloads=[box_score(1, [line(11, pts=9)]), response(2, "<html>", game_id=OTHER_GAME)],
     )
     staging = new_store(landing)

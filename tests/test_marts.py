@@ -64,7 +64,9 @@ def test_the_scoreboard_of_a_day_is_by_default_that_of_yesterday(folder_of):
     assert (game.game_id, game.home_pts, game.away_pts, game.top_scorer_id) == (GAME, 110, 105, 11)
 
 
-@pytest.mark.parametrize(("entity", "publish", "wanted"), [("team", pages.publish_teams, HOME), ("player", pages.publish_players, 11)])
+@pytest.mark.parametrize(
+    ("entity", "publish", "wanted"), [("team", pages.publish_teams, HOME), ("player", pages.publish_players, 11)]
+)
 def test_a_page_is_served_from_what_was_published(spark, stored_star, dirty_dir, new_store, entity, publish, wanted):
     site = new_store()
     publish(stored_star, site)
@@ -84,10 +86,9 @@ def test_an_unpublished_page_says_so(new_store):
         pages.Page(new_store(), "team").serve(HOME)
 
 
-def test_estimated_activity_is_near_the_exact_counts(spark, data_root):
-    folder = str(data_root / "sf0.01")
-    estimates = by_key(queries.approx_active_players(spark, folder), "level", "period")
-    exact = by_key(stated("exact_active_players", folder), "level", "period")
+def test_estimated_activity_is_near_the_exact_counts(spark, sample_dir):
+    estimates = by_key(queries.approx_active_players(spark, sample_dir), "level", "period")
+    exact = by_key(stated("exact_active_players", sample_dir), "level", "period")
     assert estimates.keys() == exact.keys()
     for period, counts in exact.items():
         assert estimates[period]["lines"] == counts["lines"]
@@ -95,13 +96,12 @@ def test_estimated_activity_is_near_the_exact_counts(spark, data_root):
             assert estimates[period][name] == pytest.approx(counts[name], rel=0.05, abs=2)
 
 
-def test_estimated_quantiles_are_near_their_ranks(spark, data_root):
-    folder = str(data_root / "sf0.01")
+def test_estimated_quantiles_are_near_their_ranks(spark, sample_dir):
     groups = defaultdict(list)
-    for row in rows_of(stated("range_checked_values", folder).sort_by("value")):
+    for row in rows_of(stated("range_checked_values", sample_dir).sort_by("value")):
         groups[row["metric"], row["season_type"]].append(row["value"])
 
-    estimates = by_key(queries.approx_metric_quantiles(spark, folder), "metric", "season_type", "percentile")
+    estimates = by_key(queries.approx_metric_quantiles(spark, sample_dir), "metric", "season_type", "percentile")
     assert estimates.keys() == {(*group, percentile) for group in groups for percentile in PERCENTILES}
     for (*group, percentile), row in estimates.items():
         values, share = groups[tuple(group)], percentile / 100

@@ -15,11 +15,6 @@ GAMES = [f"00225{number:05d}" for number in range(25)]
 SCHEDULE = [side for day, game in enumerate(GAMES) for side in sides(game, game_date=DAY + timedelta(days=day))]
 
 
-@pytest.fixture
-def sample_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
-
-
 def _squared_error(rows: list[dict], truth: str, guess) -> float:
     return np.mean([(row[truth] - guess(row)) ** 2 for row in rows])
 
@@ -27,7 +22,8 @@ def _squared_error(rows: list[dict], truth: str, guess) -> float:
 def test_home_win_odds_beat_the_base_rate(spark, sample_dir):
     results = by_key(read_rows(sample_dir, STG_GAMES), "game_id", "team_id")
     games = rows_of(stated("dim_games", sample_dir))
-    past = [results[game["game_id"], game["home_team_id"]]["wl"] for game in games if game["game_date"] < queries.CUTOFF]
+    training = [game for game in games if game["game_date"] < queries.CUTOFF]
+    past = [results[game["game_id"], game["home_team_id"]]["wl"] for game in training]
     base_rate = np.mean([result == "W" for result in past if result is not None])
 
     forecasts = rows_of(queries.predict_home_win(spark, sample_dir))
@@ -106,19 +102,23 @@ def test_planted_recording_errors_are_found_and_nothing_else(spark, folder_of):
         for player, rates in habits.items():
             counts = {name: int(draw.poisson(rate)) for name, rate in rates.items()}
             lines[game, player] = line(player, game, reb=counts["dreb"], **counts)
+    lines |= {(game, 14): line(14, game, fga=int(draw.poisson(28))) for game in GAMES}
     lines[GAMES[0], 11].update(ast=0, blk=14)
+    lines[GAMES[1], 11].update(reb=4, dreb=0)
     lines[GAMES[1], 12].update(reb=40)
     lines[GAMES[2], 12].update(pf=-1)
     lines[GAMES[3], 12].update(ast=30, pts=1)
+    lines[GAMES[4], 14].update(fga=0)
     newcomer = line(13, GAMES[0], blk=9)
 
     folder = folder_of(stg_games=SCHEDULE, stg_player_box=[*lines.values(), newcomer])
     found = queries.stat_line_anomalies(spark, folder.path).select("game_id", "player_id", "stat", "reason")
     assert sorted(map(tuple, found.collect())) == [
-        (GAMES[0], 11, "ast", "unusually_low"),
         (GAMES[0], 11, "blk", "unusually_high"),
+        (GAMES[1], 11, "reb", "rebounds_do_not_add_up"),
         (GAMES[1], 12, "reb", "rebounds_do_not_add_up"),
         (GAMES[2], 12, "pf", "negative_count"),
+        (GAMES[4], 14, "fga", "unusually_low"),
     ]
 
 

@@ -16,7 +16,10 @@ OTHERS = Table("others", NOTES.ddl, NOTES.key)
 
 @pytest.fixture
 def notes(spark):
-    return lambda first, end, note: spark.range(first, end, numPartitions=1).selectExpr("id", f"{note} AS note")
+    def rows(first: int, end: int, note: str, files: int = 1):
+        return spark.range(first, end, numPartitions=files).selectExpr("id", f"{note} AS note")
+
+    return rows
 
 
 def _content(store: Store, table: Table = NOTES) -> list[tuple]:
@@ -25,7 +28,7 @@ def _content(store: Store, table: Table = NOTES) -> list[tuple]:
 
 def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, notes):
     store = Store(spark, str(tmp_path / "with space & 100%"))
-    store.commit(Replace(NOTES, notes(0, 2, "'a'").union(notes(2, 4, "'b'"))))
+    store.commit(Replace(NOTES, notes(0, 4, "if(id < 2, 'a', 'b')", files=2)))
     store.commit(Append(NOTES, notes(4, 5, "'c'")))
     before = set(store.read(NOTES).inputFiles())
     for first in (3, 3, 9):
@@ -33,7 +36,18 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, notes)
         store.commit(Merge(NOTES, changed, changed.select("id")))
 
     assert _content(store) == [(0, "a"), (1, "a"), (2, "b"), (3, None), (4, "c"), (9, None)]
-    assert len(before & set(store.read(NOTES).inputFiles())) == 2
+    assert (len(before), len(before & set(store.read(NOTES).inputFiles()))) == (3, 2)
+
+
+def test_compaction_keeps_the_rows_in_fewer_files(spark, new_store, notes):
+    store = new_store()
+    store.commit(Append(NOTES, notes(2, 4, "'b'", files=2)))
+    store.commit(Append(NOTES, notes(0, 1, "'a'")))
+    reopened = Store(spark, store.root)
+    reopened.compact()
+
+    assert _content(reopened) == _content(store)
+    assert len(reopened.read(NOTES).inputFiles()) == 1
 
 
 def test_a_failed_commit_changes_no_table(spark, new_store, notes):
@@ -44,7 +58,7 @@ def test_a_failed_commit_changes_no_table(spark, new_store, notes):
 
     for seen in (store, Store(spark, store.root)):
         assert _content(seen) == [(0, "kept")]
-        assert not seen.holds(OTHERS)
+        assert list(seen.tables) == ["notes"]
 
 
 def test_readers_and_earlier_versions_are_not_disturbed(spark, new_store, notes):

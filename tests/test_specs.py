@@ -3,11 +3,12 @@
 import inspect
 from importlib import import_module
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from boxmart.marts import queries as marts
-from boxmart.operators.logs import SLICE_ROWS_SETTING
+from boxmart.operators import logs
 from boxmart.quality.queries import quality_report
 from tests.tables import assert_same_rows, stated
 
@@ -48,7 +49,8 @@ def test_quality_report_equals_its_sql_but_for_the_wording(spark, dirty_dir):
     ],
 )
 def test_slicing_long_logs_changes_no_result(spark, dirty_dir, settings, query, slice_rows):
-    settings(SLICE_ROWS_SETTING, slice_rows)
-    result = query(spark, dirty_dir)
-    assert any("log-slices" in path for path in result.inputFiles())
+    settings(logs.SLICE_ROWS_SETTING, slice_rows)
+    with mock.patch.object(logs, "materialise", wraps=logs.materialise) as write_slices:
+        result = query(spark, dirty_dir)
+    write_slices.assert_called_once()
     assert_same_rows(result, stated(query.__name__, dirty_dir))

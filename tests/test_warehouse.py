@@ -43,7 +43,6 @@ def test_an_empty_staging_gives_empty_tables_of_the_declared_types(new_store):
     jobs.build(new_store(), warehouse)
     assert [row.row_count for row in jobs.describe(warehouse).collect()] == [0] * 5
     for table in STAR_TABLES:
-        assert warehouse.holds(table)
         assert dict(warehouse.spark.read.parquet(*warehouse.read(table).inputFiles()).dtypes) == table.types
 
 
