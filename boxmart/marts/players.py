@@ -97,7 +97,7 @@ def venue_splits(star: Star) -> DataFrame:
 
 def form(star: Star, facts: DataFrame, window: int = FORM_GAMES) -> DataFrame:
     """The star's player ``facts`` with their number in the player's log, and the rolling means up to them."""
-    logs = Logs.of(facts, LOG, GAME_ORDER, star.census("player_id"))
+    logs = Logs.of(facts, LOG, GAME_ORDER, star.census(PLAYER_FACTS, "player_id"))
     return with_form(logs, window, FORM).rows.select(*facts.columns, "game_no", *FORM)
 
 

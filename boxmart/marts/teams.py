@@ -76,7 +76,7 @@ def venue_splits(star: Star) -> DataFrame:
 def game_log(star: Star, window: int = FORM_GAMES) -> DataFrame:
     """Each team's games by season type, with rolling ratings and pace and a running win percentage."""
     shown = [*_GAME, "is_home", "won", "pts", "opp_pts", *RATINGS, "pace", "true_shooting_pct"]
-    logs = Logs.of(_named_facts(star).select(*shown), LOG, GAME_ORDER, star.census("team_id"))
+    logs = Logs.of(_named_facts(star).select(*shown), LOG, GAME_ORDER, star.census(TEAM_FACTS, "team_id"))
     return with_form(logs, window, FORM, wins=F.col("won").cast("int")).rows.select(
         *shown, "game_no", *FORM, F.expr("100 * wins / game_no").alias("win_pct")
     )
@@ -98,7 +98,8 @@ def season_to_date(star: Star, window: int = FORM_GAMES) -> DataFrame:
     """Each team's record, streak and form after every finished game, starting afresh each season."""
     run = ["team_id", "season", "season_type"]
     finished = star.team_games().where("won IS NOT NULL AND season IS NOT NULL")
-    runs = Logs.of(finished.select(*run, *GAME_ORDER, "won", "net_rating"), run, GAME_ORDER, star.census("team_id"))
+    results = finished.select(*run, *GAME_ORDER, "won", "net_rating")
+    runs = Logs.of(results, run, GAME_ORDER, star.census(TEAM_FACTS, "team_id"))
     won, game_no = F.col("won"), F.col("game_no")
     so_far = with_form(
         runs,

@@ -6,13 +6,14 @@ its dispersion, is learned from all players. Both leave out the line that is jud
 cannot vouch for itself.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.functions.columns import named
+from boxmart.functions.columns import named, record
 from boxmart.operators.joins import lookup
 from boxmart.quality.checks import line_rules
 from boxmart.schemas import PLAYER_FACTS
@@ -25,65 +26,81 @@ THRESHOLD = 4.5
 LEAST_OTHER_LINES = 10
 
 _PRIOR_MINUTES = 48
-# A count's squared distance from the player's rate times the minutes, summed over the player's lines.
-_SCATTER = """sum(pow({0}, 2)) - 2 * sum({0}) / sum(min) * sum({0} * min)
-              + pow(sum({0}) / sum(min), 2) * sum(min * min)"""
-# The rest of the player's total, and the league's rate over the prior minutes, scaled to the line's minutes.
-_EXPECTED = f"min * (total[{{1}}] - {{0}} + {_PRIOR_MINUTES} * rate[{{1}}]) / (minutes - min + {_PRIOR_MINUTES})"
-# The root of a Poisson deviance is about normal even for small counts.
-_SCORE = """sqrt(abs(2 * (value * ln(greatest(value, 1) / expected) - value + expected))
-            / greatest(1, try_divide(league_scatter[place] - pow(value - expected, 2), league_total[place])))"""
 
 
-def _per_count(template: str) -> Column:
-    """An array with the SQL expression for each count, whose name fills {0} and whose place fills {1}."""
-    return F.expr(f"array({', '.join(template.format(count, place) for place, count in enumerate(COUNTS))})")
+def _per_count(column: Callable[[Column, int], Column]) -> Column:
+    """An array with a column made from each count and its place in COUNTS."""
+    return F.array(*(column(F.col(count), place) for place, count in enumerate(COUNTS)))
 
 
 def _is_usable() -> Column:
     return (F.col("min") > 0) & (F.least(*COUNTS) >= 0)
 
 
+def _scatter(count: Column, _: int) -> Column:
+    """The squared distances of a player's counts from the player's rate times the minutes, summed."""
+    minutes = F.col("min")
+    rate = F.sum(count) / F.sum(minutes)
+    return F.sum(count**2) - 2 * rate * F.sum(count * minutes) + rate**2 * F.sum(minutes**2)
+
+
 def _with_habits(lines: DataFrame) -> DataFrame:
-    """The lines with their player's totals, and with the league's as arrays in the order of the counts."""
+    """The lines with their player's totals and the league's figures, each an array over the counts."""
+    total, scatter = F.col("total"), F.col("scatter")
     habits = named(
-        lines=F.count("*"), minutes=F.sum("min"), total=_per_count("sum({0})"), scatter=_per_count(_SCATTER)
+        lines=F.count("*"),
+        minutes=F.sum("min"),
+        total=F.array(*map(F.sum, COUNTS)),
+        scatter=_per_count(_scatter),
     )
-    # Single precision keeps the order of summation out of the result.
     players, league = materialise_measured(
         lines.where(_is_usable()).groupBy("player_id").agg(*habits),
         "player-habits",
-        rate=_per_count("float((1 + sum(total[{1}])) / sum(minutes))"),
-        league_total=_per_count("sum(total[{1}])"),
-        league_scatter=_per_count("float(sum(scatter[{1}]))"),
+        league_rate=_per_count(lambda _, place: (1 + F.sum(total[place])) / F.sum("minutes")),
+        league_total=_per_count(lambda _, place: F.sum(total[place])),
+        league_scatter=_per_count(lambda _, place: F.sum(scatter[place])),
     )
-    constants = {name: F.lit(values).cast("array<double>") for name, values in league.items()}
+    # Single precision keeps the order of summation out of the result.
+    constants = {name: F.lit(values).cast("array<float>") for name, values in league.items()}
     return lookup(lines, players, "player_id").withColumns(constants)
 
 
+def _expected(count: Column, place: int) -> Column:
+    elsewhere = F.col("total")[place] - count + _PRIOR_MINUTES * F.col("league_rate")[place]
+    return elsewhere * F.expr(f"min / (minutes - min + {_PRIOR_MINUTES})")
+
+
 def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
     """A row for each of the few counts that could be suspect, with the value that was ``expected``."""
 
-    def candidate(stat: str, expected: str, place: int | str, condition: str) -> Column:
-        fields = f"'{stat}' AS stat, {stat} AS value, {expected} AS expected, int({place}) AS place"
-        return F.expr(f"if({stat} < 0 OR {condition}, struct({fields}), NULL)")
-
-    # A deviance is at most twice the squared distance over the expected value.
-    far_out = [
-        candidate(count, usual, place, f"2 * pow({count} - {usual}, 2) >= {threshold**2}D * {usual}")
-        for place, count in enumerate(COUNTS)
-        for usual in [f"usual[{place}]"]
-    ]
-    unbalanced = candidate("reb", "double(oreb) + dreb", "NULL", "reb <> bigint(oreb) + dreb")
+    def candidate(stat: str, expected: Column, place: int | None, is_odd: Column) -> Column:
+        value = F.col(stat)
+        found = record(stat=F.lit(stat), value=value, expected=expected, place=F.lit(place))
+        return F.when(is_odd | (value < 0), found)
+
+    def far_out(count: Column, place: int) -> Column:
+        usual = F.col("usual")[place]
+        # A deviance is at most twice the squared distance over the expected value.
+        return candidate(COUNTS[place], usual, place, 2 * (count - usual) ** 2 >= threshold**2 * usual)
+
+    rebounds = F.expr("double(oreb) + dreb")
+    unbalanced = candidate("reb", rebounds, None, F.col("reb") != rebounds)
     is_known = _is_usable() & (F.col("lines") > LEAST_OTHER_LINES)
     return (
-        lines.withColumn("usual", F.when(is_known, _per_count(_EXPECTED)))
-        .withColumn("candidate", F.explode(F.array(*far_out, unbalanced)))
+        lines.withColumn("usual", F.when(is_known, _per_count(_expected)))
+        .withColumn("candidate", F.explode(F.concat(_per_count(far_out), F.array(unbalanced))))
         .where("candidate IS NOT NULL")
         .select("*", "candidate.*")
     )
 
 
+def _score() -> Column:
+    """The root of the Poisson deviance over the dispersion, which is about normal even for small counts."""
+    deviance = F.expr("2 * (value * ln(greatest(value, 1) / expected) - value + expected)")
+    dispersion = F.expr("try_divide(league_scatter[place] - pow(value - expected, 2), league_total[place])")
+    return F.when(F.isnotnull("place"), F.sqrt(F.abs(deviance) / F.greatest(dispersion, F.lit(1))))
+
+
 def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
     """A row per suspect ``stat`` of a line that passes the checks, with its ``value`` and the ``reason``.
 
@@ -99,7 +116,7 @@ def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
     shown = [*PLAYER_FACTS.key, "team_id", "game_date", "min", "stat", "value", "expected"]
     return (
         _candidates(_with_habits(star.read(PLAYER_FACTS).where(passes)), threshold)
-        .select(*shown, F.when(F.isnotnull("place"), F.expr(_SCORE)).alias("score"))
+        .select(*shown, _score().alias("score"))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
     )

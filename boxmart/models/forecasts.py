@@ -87,7 +87,7 @@ def player_points(star: Star, cutoff: date, window: int = FORM_GAMES) -> DataFra
         "recent_min": _clipped("min", RANGES["min"]),
     }
     careers = (
-        Logs.of(lines, ["player_id"], GAME_ORDER, star.census("player_id"))
+        Logs.of(lines, ["player_id"], GAME_ORDER, star.census(PLAYER_FACTS, "player_id"))
         .rolling(**{name: Last(F.avg(value), window, skip=1) for name, value in recent.items()})
         .running_sums(game_no=F.lit(1), scored=points)
     )

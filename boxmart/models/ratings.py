@@ -1,13 +1,15 @@
 """Season ratings that allow for whom a team or player met, and the free-throw weight behind possessions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
 from boxmart.functions.metrics import FREE_THROW_WEIGHT, PLAYERS_ON_COURT, to_units, total
 from boxmart.marts.teams import regular_season
 from boxmart.models.fixed_point import settle
+from boxmart.operators.groups import has_hot_key, with_totals
 from boxmart.operators.joins import lookup
+from boxmart.schemas import PLAYER_FACTS
 from boxmart.sources.scratch import cached, materialise
 from boxmart.warehouse.star import Star
 
@@ -20,7 +22,8 @@ _PLAYER = ["season", "player_id"]
 
 def _meetings(facts: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per season, team and opponent, so that a pass reads pairings rather than games."""
-    return facts.groupBy(*_TEAM, "opponent_id").agg(F.count("*").alias("games"), *named(**aggregates))
+    pairings = facts.groupBy(*_TEAM, "opponent_id").agg(*named(games=F.count("*"), **aggregates))
+    return materialise(pairings, "meetings")
 
 
 def _records(meetings: DataFrame, result: str) -> DataFrame:
@@ -41,15 +44,15 @@ def adjusted_net_ratings(star: Star, tolerance: float = 0.009) -> DataFrame:
     facts = regular_season(star.team_games()).where("net_rating IS NOT NULL")
     faced = F.expr("sum(games * opponent_value) AS faced")
     imbalance = F.expr("margin + faced - weight * value")
-    with cached(_meetings(facts, margin=total("net_rating"))) as meetings:
-        solved = settle(
-            _records(meetings, "margin"),
-            _TEAM,
-            gather=lambda values: _with_opponent_value(meetings, values).groupBy(*_TEAM).agg(faced),
-            step=imbalance / F.col("weight"),
-            error_bound=F.max(F.abs(imbalance)) / PRIOR_GAMES,
-            tolerance=tolerance,
-        )
+    meetings = _meetings(facts, margin=total("net_rating"))
+    solved = settle(
+        _records(meetings, "margin"),
+        _TEAM,
+        gather=lambda values: _with_opponent_value(meetings, values).groupBy(*_TEAM).agg(faced),
+        step=imbalance / F.col("weight"),
+        error_bound=F.max(F.abs(imbalance)) / PRIOR_GAMES,
+        tolerance=tolerance,
+    )
     return solved.selectExpr(
         *_TEAM,
         "games",
@@ -72,19 +75,19 @@ def win_strengths(star: Star, tolerance: float = 0.008) -> DataFrame:
     )
     above, below = _chance(F.col("value")), _chance(-F.col("value"))
     upsets, slips = F.col("upsets") + PRIOR_GAMES / 2 * below, F.col("slips") + PRIOR_GAMES / 2 * above
-    with cached(_meetings(facts, wins=F.expr("count_if(pts > opp_pts)"))) as meetings:
-
-        def gather(values: DataFrame) -> DataFrame:
-            return lookup(_with_opponent_value(meetings, values), values, _TEAM).groupBy(*_TEAM).agg(*surprises)
-
-        solved = settle(
-            _records(meetings, "wins"),
-            _TEAM,
-            gather,
-            step=F.ln(upsets / slips),
-            error_bound=F.max(F.abs(upsets - slips) / (PRIOR_GAMES * above * below)),
-            tolerance=tolerance,
-        )
+    meetings = _meetings(facts, wins=F.expr("count_if(pts > opp_pts)"))
+
+    def gather(values: DataFrame) -> DataFrame:
+        return lookup(_with_opponent_value(meetings, values), values, _TEAM).groupBy(*_TEAM).agg(*surprises)
+
+    solved = settle(
+        _records(meetings, "wins"),
+        _TEAM,
+        gather,
+        step=F.ln(upsets / slips),
+        error_bound=F.max(F.abs(upsets - slips) / (PRIOR_GAMES * above * below)),
+        tolerance=tolerance,
+    )
     return solved.select(*_TEAM, "games", "wins", F.exp("value").alias("strength"))
 
 
@@ -92,23 +95,24 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _lineups(star: Star) -> DataFrame:
+def _lineups(star: Star, hot: bool, tasks: int) -> DataFrame:
     """The lines of games with a net rating and players on both sides, with their signed ``share`` of court."""
     games = regular_season(star.home_games()).where("net_rating IS NOT NULL")
-    lines = star.player_games(games.select("game_id", "season", "home_team_id", "away_team_id", "net_rating"))
-    game, minutes, at_home = Window.partitionBy("game_id"), to_units("min"), F.col("is_home")
-    of_game = {
-        "home_minutes": F.sum(F.when(at_home, minutes)).over(game),
-        "away_minutes": F.sum(F.when(~at_home, minutes)).over(game),
-        "opens_game": F.col("player_id") == F.min("player_id").over(game),
-    }
-    share = PLAYERS_ON_COURT * minutes / F.expr("if(is_home, home_minutes, -away_minutes)")
-    return (
-        lines.where("min > 0 AND team_id IN (home_team_id, away_team_id)")
-        .withColumns(of_game)
-        .where("home_minutes IS NOT NULL AND away_minutes IS NOT NULL")
-        .select(*_PLAYER, "game_id", "opens_game", "net_rating", "min", share.alias("share"))
+    played = star.player_games(games.select("game_id", "season", "home_team_id", "away_team_id", "net_rating"))
+    lines = played.where("min > 0 AND team_id IN (home_team_id, away_team_id)")
+    minutes, at_home = to_units("min"), F.col("is_home")
+    totalled = with_totals(
+        lines if hot else lines.repartition(tasks, "game_id"),
+        ["game_id"],
+        hot,
+        home_minutes=F.sum(F.when(at_home, minutes)),
+        away_minutes=F.sum(F.when(~at_home, minutes)),
+        first_player_id=F.min("player_id"),
     )
+    share = PLAYERS_ON_COURT * minutes / F.expr("if(is_home, home_minutes, -away_minutes)")
+    marks = named(share=share, opens_game=F.expr("player_id = first_player_id"))
+    two_sided = totalled.where("home_minutes IS NOT NULL AND away_minutes IS NOT NULL")
+    return two_sided.select(*_PLAYER, "game_id", "net_rating", "min", *marks)
 
 
 def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
@@ -117,7 +121,8 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     This is a ridge regression of each game's net rating, less the season's home advantage, on the players'
     shares of the court. No effect is further from the optimum than the gradient's length over the penalty.
     """
-    prediction = F.sum(F.expr("share * value")).over(Window.partitionBy("game_id"))
+    census = star.census(PLAYER_FACTS, "game_id")
+    hot, prediction = has_hot_key(census), F.expr("sum(share * value)")
     gradient = F.expr("observed - explained") - PRIOR_GAMES * F.col("value")
     record = named(
         games=F.count("*"),
@@ -126,10 +131,10 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
         # About the steepest curvature for a player of one season's games, and growing beyond that.
         weight=10 * PRIOR_GAMES + F.expr("sum(share * share)"),
     )
-    with cached(_lineups(star)) as lineups:
+    with cached(_lineups(star, hot, tasks=max(1, census.rdd.getNumPartitions()))) as lineups:
 
         def gather(values: DataFrame) -> DataFrame:
-            predicted = lookup(lineups, values, _PLAYER).withColumn("prediction", prediction)
+            predicted = with_totals(lookup(lineups, values, _PLAYER), ["game_id"], hot, prediction=prediction)
             return predicted.groupBy(*_PLAYER).agg(F.expr("sum(share * prediction) AS explained"))
 
         home_advantage = lineups.where("opens_game").groupBy("season").agg(F.avg("net_rating").alias("edge"))

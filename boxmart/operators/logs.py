@@ -1,7 +1,7 @@
 """Rolling and running aggregates over ordered logs, exact even when one log is too long for a task.
 
 A window puts each key's rows into one task, and one club can hold a third of all games. When a log has more
-than ``spark.boxmart.sliceRows`` rows, the table is cut into ranges of (key, order), and windows run per key
+than ``spark.boxmart.groupRows`` rows, the table is cut into ranges of (key, order), and windows run per key
 and slice instead:
 
 * a rolling aggregate borrows the last rows before its slice, and drops them afterwards;
@@ -19,12 +19,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from boxmart.operators.groups import group_limit, has_hot_key
 from boxmart.operators.ranks import first_rows
 from boxmart.sources.scratch import materialise
 
-SLICE_ROWS_SETTING = "spark.boxmart.sliceRows"
-DEFAULT_SLICE_ROWS = 250_000
-
 # Beyond this many slices they grow instead, which bounds all that crosses the cuts.
 _MOST_SLICES = 100_000
 
@@ -68,11 +66,10 @@ class Logs:
         ``census`` may stand in for the rows when measuring: a cheaper table in which a log's rows, or a few
         more, are equal to each other.
         """
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         census = rows.select(*key) if census is None else census
-        if census.groupBy(*census.columns).count().where(F.col("count") > slice_rows).isEmpty():
+        if not has_hot_key(census):
             return cls(rows, tuple(key), tuple(order), sliced=False)
-        count = min(math.ceil(census.count() / slice_rows), _MOST_SLICES)
+        count = min(math.ceil(census.count() / group_limit(rows.sparkSession)), _MOST_SLICES)
         ranges = rows.repartitionByRange(count, *key, *order)
         slices = materialise(ranges.withColumn("_slice", F.spark_partition_id()), "log-slices")
         return cls(slices, tuple(key), tuple(order), sliced=True)

@@ -99,6 +99,11 @@ class Store:
         """The table as it is now; later commits do not show in the result."""
         return self._scan(table, self._paths(table))
 
+    def find(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows that match one of a few ``keys``. Of files without any, only the key columns are read."""
+        touched, _ = self._split(table, keys)
+        return matching(self._scan(table, touched), keys)
+
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes, at most one per table, and publish them together."""
         tables = {change.table.name: change.table for change in changes}
@@ -154,7 +159,7 @@ class Store:
         """The table's files that hold one of the keys, and paths for the rest. Reads key columns only."""
         stored, paths = self.read(table), self._paths(table)
         if stored.rdd.getNumPartitions() <= 1:
-            # What one task reads is sooner rewritten than searched.
+            # What one task reads is sooner taken whole than searched.
             return paths, []
         hits = matching(stored.select(*keys.columns, "_metadata.file_path"), keys).select("file_path")
         touched = {unquote(hit.file_path) for hit in hits.distinct().collect()}

@@ -5,8 +5,6 @@ games that it touches anew, by the same rules as a build. A row that comes again
 corrects the earlier one.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +21,9 @@ from boxmart.warehouse import dimensions, facts
 
 _LINES = STG_PLAYER_BOX.only("team_id", "minutes", *LINE_COUNTS, "plus_minus", "ingested_at")
 
-# The rows as they came, repeats included, each with the store version that it came with.
-ARRIVED_SIDES = Table("arrived_sides", f"{STG_GAMES.ddl}, loaded_in bigint", STG_GAMES.key)
-ARRIVED_LINES = Table("arrived_lines", f"{_LINES.ddl}, loaded_in bigint", _LINES.key)
+# The rows as they came, repeats included.
+ARRIVED_SIDES = Table("arrived_sides", STG_GAMES.ddl, STG_GAMES.key)
+ARRIVED_LINES = Table("arrived_lines", _LINES.ddl, _LINES.key)
 RECENT_GAMES = Table(
     "recent_games", TEAM_FACTS.only("season_type", "game_date", *FORM.values()).ddl, TEAM_FACTS.key
 )
@@ -37,25 +35,18 @@ TEAM_FORM = Table(
 )
 
 
-def _admit(store: Store, keep: Keep, arrivals: Mapping[Table, DataFrame]) -> DataFrame:
-    """Store a batch's rows and return the ids of their games. A replay stores repeats, which do no harm."""
-    version = F.lit(store.version + 1)
-    store.commit(*(Append(table, rows.withColumn("loaded_in", version)) for table, rows in arrivals.items()))
-    new = [store.read(table).where(F.col("loaded_in") == version).select("game_id") for table in arrivals]
-    return keep(stack(new).distinct())
-
-
-def _current(store: Store, table: Table, games: DataFrame) -> DataFrame:
-    """The valid rows of the games, whenever they came."""
-    return latest(matching(store.read(table), games), table.key, ["ingested_at"])
+def _current(store: Store, table: Table, arrived: DataFrame, games: DataFrame) -> DataFrame:
+    """The valid rows of the games, from the batch or from before."""
+    return latest(arrived.unionByName(store.find(table, games)), table.key, ["ingested_at"])
 
 
 def team_facts(staging: Folder, store: Store) -> StreamJob:
     """Keep the team facts current. A side gives no fact until its opponent has come."""
 
-    def step(sides: DataFrame, keep: Keep) -> list[Change]:
-        games = _admit(store, keep, {ARRIVED_SIDES: sides})
-        return [Merge(TEAM_FACTS, facts.team_games(_current(store, ARRIVED_SIDES, games)), games)]
+    def step(sides: DataFrame, _: Keep) -> list[Change]:
+        games = sides.select("game_id").distinct()
+        derived = facts.team_games(_current(store, ARRIVED_SIDES, sides, games))
+        return [Append(ARRIVED_SIDES, sides), Merge(TEAM_FACTS, derived, games)]
 
     return StreamJob("team_facts", staging.stream(STG_GAMES), store, step)
 
@@ -64,11 +55,12 @@ def player_facts(staging: Folder, store: Store) -> StreamJob:
     """Keep the player facts current, whether a game's lines or its sides come first."""
 
     def step(batch: DataFrame, keep: Keep) -> list[Change]:
-        sides, lines = batch.where("player_id IS NULL"), batch.where("player_id IS NOT NULL")
-        games = _admit(store, keep, {ARRIVED_SIDES: sides, ARRIVED_LINES: lines})
-        identified = dimensions.games(_current(store, ARRIVED_SIDES, games))
-        derived = facts.player_games(_current(store, ARRIVED_LINES, games), identified)
-        return [Merge(PLAYER_FACTS, derived, games)]
+        sides = ARRIVED_SIDES.conform(batch.where("player_id IS NULL"))
+        lines = ARRIVED_LINES.conform(batch.where("player_id IS NOT NULL"))
+        games = keep(batch.select("game_id").distinct())
+        identified = dimensions.games(_current(store, ARRIVED_SIDES, sides, games))
+        derived = facts.player_games(_current(store, ARRIVED_LINES, lines, games), identified)
+        return [Append(ARRIVED_SIDES, sides), Append(ARRIVED_LINES, lines), Merge(PLAYER_FACTS, derived, games)]
 
     return StreamJob("player_facts", stack([staging.stream(STG_GAMES), staging.stream(_LINES)]), store, step)
 
@@ -77,9 +69,10 @@ def team_form(staging: Folder, store: Store, window: int = FORM_GAMES) -> Stream
     """``team_facts`` that also keeps each team's record and its form over the last ``window`` games."""
 
     def step(sides: DataFrame, keep: Keep) -> list[Change]:
-        games = _admit(store, keep, {ARRIVED_SIDES: sides})
-        derived = keep(TEAM_FACTS.conform(facts.team_games(_current(store, ARRIVED_SIDES, games))))
-        return [Merge(TEAM_FACTS, derived, games), *_form_changes(store, derived, games, window, keep)]
+        games = sides.select("game_id").distinct()
+        derived = keep(TEAM_FACTS.conform(facts.team_games(_current(store, ARRIVED_SIDES, sides, games))))
+        form = _form_changes(store, derived, games, window, keep)
+        return [Append(ARRIVED_SIDES, sides), Merge(TEAM_FACTS, derived, games), *form]
 
     return StreamJob("team_form", staging.stream(STG_GAMES), store, step)
 

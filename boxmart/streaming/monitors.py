@@ -51,7 +51,7 @@ def source_health(landing: Folder, store: Store) -> StreamJob:
             F.coalesce(F.sum("kept_rows"), F.lit(0)).alias("lines"),
         )
     )
-    return StreamJob("source_health", hours, store, lambda changed, _: [Merge(SOURCE_HEALTH, changed)])
+    return StreamJob("source_health", hours, store, lambda changed, keep: [Merge(SOURCE_HEALTH, keep(changed))])
 
 
 def overdue_box_scores(staging: Folder, store: Store, grace: timedelta = GRACE) -> StreamJob:

@@ -49,6 +49,8 @@ class StreamJob:
             # Spark saves the state behind a batch only if the batch is read to its end.
             evaluate(batch)
             return
+        # A batch is small beside the tables that the number of shuffle partitions is chosen for.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
         with ExitStack() as held:
-            changes = self.step(batch, lambda rows: held.enter_context(cached(rows)))
+            changes = self.step(batch, lambda rows: held.enter_context(cached(rows.coalesce(cores))))
             self.store.commit(*changes, marks={mark: number})

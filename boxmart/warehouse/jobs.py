@@ -4,7 +4,7 @@ Either publishes all its tables in one commit, so readers never see facts withou
 also notes which version of staging each table reflects, so that the next refresh can start from there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -69,42 +69,56 @@ def refresh(
     and compared, or all with ``full``. A row that staging no longer gives is retained: a game whose matchup
     became unreadable stays in the game dimension and goes on receiving facts.
     """
-    since = None if full else _version_reflected(staging, warehouse, tables)
-
-    def within(rows: DataFrame, games: DataFrame | None) -> DataFrame:
-        return rows if since is None or games is None else matching(rows, games.select("game_id"))
-
-    def compare(*candidates: tuple[Table, DataFrame, DataFrame | None]) -> list[Refreshed]:
-        """Each candidate is a table, its new rows, and the games to which these are confined."""
-        jobs = [
-            partial(_compared, table, within(warehouse.read(table), games), new)
-            for table, new, games in candidates
-            if table in tables
-        ]
-        return concurrently(warehouse.spark, jobs)
-
-    star, relisted = DerivedStar(staging), _games_loaded(staging, STG_GAMES, since)
-    sides = within(staging.read(STG_GAMES), relisted)
-    changed_games, *other_dimensions = compare(
-        (DIM_GAMES, dimensions.games(sides), relisted),
-        *((table, star.read(table), None) for table in (DIM_TEAMS, DIM_PLAYERS) if table in tables),
-    )
+    backlog = _Backlog(staging, warehouse, since=None if full else _version_reflected(staging, warehouse, tables))
 
-    games = upserted(warehouse.read(DIM_GAMES), changed_games.fresh, DIM_GAMES.key)
-    # A catch-up lists a whole season again, but player facts change only with their lines or their game's row.
-    restated = _games_loaded(staging, STG_PLAYER_BOX, since).union(changed_games.fresh.select("game_id"))
-    restated_games = materialise(within(games, restated), "restated-games")
-    changed_facts = compare(
-        (PLAYER_FACTS, facts.player_games(staging.read(STG_PLAYER_BOX), restated_games), restated_games),
-        (TEAM_FACTS, facts.team_games(sides, games), relisted),
-    )
+    def each(compare: Callable[[Table], Refreshed], *candidates: Table) -> list[Refreshed]:
+        return concurrently(warehouse.spark, [partial(compare, table) for table in candidates if table in tables])
 
-    refreshed = [changed_games, *other_dimensions, *changed_facts]
+    games, *other_dimensions = each(backlog.of_dimension, DIM_GAMES, DIM_TEAMS, DIM_PLAYERS)
+    both_facts = each(partial(backlog.of_facts, changed_games=games.fresh), PLAYER_FACTS, TEAM_FACTS)
+    refreshed = [games, *other_dimensions, *both_facts]
     changes = [done.as_change() for done in refreshed if done.inserted or done.updated]
     warehouse.commit(*changes, marks=_marks(staging, tables))
     return refreshed
 
 
+@dataclass(frozen=True)
+class _Backlog:
+    """How the warehouse differs from staging in the games loaded ``since`` a version, or in all for None."""
+
+    staging: Store
+    warehouse: Store
+    since: int | None
+
+    def of_dimension(self, table: Table) -> Refreshed:
+        stored = self.warehouse.read(table)
+        if table is DIM_GAMES:
+            return _compared(table, self._relisted(stored), dimensions.games(self._sides()))
+        return _compared(table, stored, DerivedStar(self.staging).read(table))
+
+    def of_facts(self, table: Table, changed_games: DataFrame) -> Refreshed:
+        stored = self.warehouse.read(table)
+        games = upserted(self.warehouse.read(DIM_GAMES), changed_games, DIM_GAMES.key)
+        if table is TEAM_FACTS:
+            return _compared(table, self._relisted(stored), facts.team_games(self._sides(), games))
+        if self.since is not None:
+            # A catch-up lists a whole season again, but player facts change only with their lines or their game.
+            restated = self._loaded_games(STG_PLAYER_BOX).union(changed_games.select("game_id"))
+            games = materialise(matching(games, restated), "restated-games")
+            stored = matching(stored, games.select("game_id"))
+        return _compared(table, stored, facts.player_games(self.staging.read(STG_PLAYER_BOX), games))
+
+    def _sides(self) -> DataFrame:
+        return self._relisted(self.staging.read(STG_GAMES))
+
+    def _relisted(self, rows: DataFrame) -> DataFrame:
+        return rows if self.since is None else matching(rows, self._loaded_games(STG_GAMES))
+
+    def _loaded_games(self, table: Table) -> DataFrame:
+        loaded = self.staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > self.since)
+        return loaded.select("game_id").distinct()
+
+
 def _compared(table: Table, old: DataFrame, new: DataFrame) -> Refreshed:
     counts = {state: F.count_if(F.col("row_state") == state) for state in ("inserted", "updated", "retained")}
     rows, counted = materialise_measured(differences(old, new, table), f"{table.name}-changes", **counts)
@@ -121,10 +135,6 @@ def _version_reflected(staging: Store, warehouse: Store, tables: Sequence[Table]
     return None if others or version is None or version > staging.version else version
 
 
-def _games_loaded(staging: Store, table: Table, since: int | None) -> DataFrame:
-    return staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > since).select("game_id").distinct()
-
-
 def refresh_counts(warehouse: Tables, refreshed: Sequence[Refreshed]) -> DataFrame:
     """Per table, how many keys a refresh inserted, updated, left unchanged and retained."""
     return stack(

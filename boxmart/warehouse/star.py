@@ -38,8 +38,8 @@ class Star(ABC):
         """The team facts with the columns of the game dimension."""
 
     @abstractmethod
-    def census(self, column: str) -> DataFrame:
-        """'player_id' or 'team_id', about once per fact, from a plain scan: enough to spot a hot key."""
+    def census(self, table: Table, column: str) -> DataFrame:
+        """An id column of a fact table, or of its staged rows: a plain scan that is enough to spot a hot key."""
 
     def home_games(self) -> DataFrame:
         """One row of ``team_games`` per game: the home team against the away team."""
@@ -61,8 +61,8 @@ class StoredStar(Star):
     def team_games(self) -> DataFrame:
         return self._with_games(TEAM_FACTS, self.read(DIM_GAMES))
 
-    def census(self, column: str) -> DataFrame:
-        return self.read(PLAYER_FACTS if column == "player_id" else TEAM_FACTS).select(column)
+    def census(self, table: Table, column: str) -> DataFrame:
+        return self.read(table).select(column)
 
     def _with_games(self, table: Table, games: DataFrame) -> DataFrame:
         return lookup(self.read(table), games.drop("game_date", "season_type"), "game_id", "inner")
@@ -90,8 +90,8 @@ class DerivedStar(Star):
     def team_games(self) -> DataFrame:
         return self._team_games
 
-    def census(self, column: str) -> DataFrame:
-        return (self._lines if column == "player_id" else self._sides).select(column)
+    def census(self, table: Table, column: str) -> DataFrame:
+        return (self._lines if table is PLAYER_FACTS else self._sides).select(column)
 
     @cached_property
     def _sides(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Writing small tables, and comparing results with each other or with their SQL."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -62,6 +64,13 @@ def stated(name: str, folder: Path | str) -> pa.Table:
         return database.sql(spec(name)).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as adapted if the rows have been computed."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     if isinstance(result, list):
         return result

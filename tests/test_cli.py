@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from boxmart.cli import main
+from boxmart.cli import REPORTS, main
 from boxmart.schemas import BOX_SCORE_PAYLOADS, GAME_LIST_PAYLOADS, PLAYER_FACTS, STG_GAMES, STG_PLAYER_BOX
 from boxmart.sources.store import Store
 from tests.builders import GAME, box_score, game_list, nested, response, sides, squads
@@ -23,6 +23,13 @@ def count(spark, tmp_path):
     return lambda store, table: Store(spark, str(tmp_path / store)).read(table).count()
 
 
+@pytest.fixture(scope="module")
+def empty_home(spark, tmp_path_factory) -> str:
+    home = str(tmp_path_factory.mktemp("home"))
+    main([home, "init"])
+    return home
+
+
 def test_nights(boxmart, count, tmp_path, capsys, caplog):
     landing = tmp_path / "landing"
     assert boxmart("init") == 0
@@ -68,3 +75,8 @@ def test_saved_responses_are_landed_and_streamed_into_staging(boxmart, count, tm
     assert (count("staging", STG_PLAYER_BOX), count("staging", STG_GAMES)) == (16, 0)
     assert boxmart("show", "staging", "stg_player_box") == 0
     assert "Number28" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_runs_before_anything_is_loaded(empty_home, name):
+    assert main([empty_home, "report", name]) == 0

@@ -12,7 +12,7 @@ from boxmart.sources.store import Store
 from boxmart.warehouse import jobs
 from boxmart.warehouse.star import DerivedStar, StoredStar
 from tests.builders import DAY, GAME, HOME, line, sides
-from tests.tables import assert_same_rows, by_key, rows_of, stated
+from tests.tables import assert_same_rows, by_key, plan_of, rows_of, stated
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +23,6 @@ def stored_star(spark, dirty_dir, tmp_path_factory) -> StoredStar:
     return StoredStar(warehouse)
 
 
-def _plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     ("report", "name"),
     [
@@ -40,7 +36,7 @@ def test_reports_are_the_same_from_a_stored_warehouse(stored_star, dirty_dir, re
 
 
 def test_asking_for_one_team_filters_the_scan(stored_star):
-    assert "EqualTo(team_id,1)" in _plan(teams.game_log(stored_star).where("team_id = 1"))
+    assert "EqualTo(team_id,1)" in plan_of(teams.game_log(stored_star).where("team_id = 1"))
 
 
 def test_window_and_least_games_are_parameters(folder_of):
@@ -77,7 +73,7 @@ def test_a_page_is_served_from_what_was_published(spark, stored_star, dirty_dir,
     own = [row for row in rows_of(everyone) if (row[f"{entity}_id"], row["season_type"]) == (wanted, "playoffs")]
     assert_same_rows(served["log"].select(*everyone.column_names), own)
     assert served["summary"].first().games == len(own) == 12
-    assert "PartitionFilters: [isnotnull(bucket" in _plan(served["log"])
+    assert "PartitionFilters: [isnotnull(bucket" in plan_of(served["log"])
     assert all(page.serve(wanted, "playin")[part].isEmpty() for part in ("summary", "log", "splits"))
 
 

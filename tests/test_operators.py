@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxmart.operators.changes import differences
+from boxmart.operators.groups import GROUP_ROWS_SETTING
 from boxmart.operators.joins import lookup
-from boxmart.operators.logs import SLICE_ROWS_SETTING, Last, Logs
+from boxmart.operators.logs import Last, Logs
 from boxmart.operators.ranks import latest, with_rank
 from boxmart.schemas import Table
-from tests.tables import assert_same_rows, by_key
+from tests.tables import assert_same_rows, by_key, plan_of
 
 
 def _skewed_logs() -> dict[str, list[int | None]]:
@@ -37,7 +38,7 @@ def _by_brute_force(key: str, values: list[int | None], at: int) -> dict:
 
 @pytest.mark.parametrize("slice_rows", [3, 25, 1000])
 def test_logs_equal_brute_force_however_they_are_sliced(spark, settings, slice_rows):
-    settings(SLICE_ROWS_SETTING, slice_rows)
+    settings(GROUP_ROWS_SETTING, slice_rows)
     expected = [_by_brute_force(key, log, at) for key, log in _skewed_logs().items() for at in range(len(log))]
     rows = spark.createDataFrame(expected, "key string, at int, value int").coalesce(2).checkpoint()
     logs = (
@@ -52,7 +53,7 @@ def test_logs_equal_brute_force_however_they_are_sliced(spark, settings, slice_r
 
 
 def test_a_hot_log_is_spread_over_slices(spark, settings):
-    settings(SLICE_ROWS_SETTING, 1000)
+    settings(GROUP_ROWS_SETTING, 1000)
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
     sizes = Logs.of(rows, ["key"], ["id"]).frame.groupBy("key", "_slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 2000
@@ -71,7 +72,7 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(spark, settings)
     table = spark.range(2000).groupBy((F.col("id") % 1000).alias("key")).count()
     joined = lookup(rows, table, "key").agg(F.sum("count"), F.max("id"))
     assert joined.collect()[0][0] == 200_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_latest_takes_the_whole_row_with_its_nulls(spark):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from boxmart.models import queries
+from boxmart.operators.groups import GROUP_ROWS_SETTING
 from tests.builders import away_side, home_side, line
 from tests.tables import by_key, rows_of, stated, write_tables
 
@@ -95,7 +96,9 @@ def _covered_games(folder: str) -> list[tuple[dict, list[dict], list[dict]]]:
     return [game for game in candidates if all(game)]
 
 
-def test_adjusted_plus_minus(spark, league_dir):
+@pytest.mark.parametrize("group_rows", [1000, 5], ids=["ordinary games", "hot games"])
+def test_adjusted_plus_minus(spark, league_dir, settings, group_rows):
+    settings(GROUP_ROWS_SETTING, group_rows)
     games = _covered_games(league_dir)
     players = sorted({(fact["season"], row["player_id"]) for fact, home, away in games for row in home + away})
     places = {player: place for place, player in enumerate(players)}

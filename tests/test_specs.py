@@ -1,6 +1,7 @@
 """Every query that SQL can state returns what its SQL does."""
 
 import inspect
+import re
 from importlib import import_module
 from pathlib import Path
 from unittest import mock
@@ -8,9 +9,9 @@ from unittest import mock
 import pytest
 
 from boxmart.marts import queries as marts
-from boxmart.operators import logs
+from boxmart.operators import groups, logs
 from boxmart.quality.queries import quality_report
-from tests.tables import assert_same_rows, stated
+from tests.tables import assert_same_rows, plan_of, stated
 
 PACKAGES = ("warehouse", "marts", "quality", "ingest", "plans", "streaming", "models")
 
@@ -31,6 +32,7 @@ def test_query_equals_its_sql(spark, dirty_dir, query):
     assert expected.num_rows, "the tables must give every query something to find"
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 def test_quality_report_equals_its_sql_but_for_the_wording(spark, dirty_dir):
@@ -49,7 +51,7 @@ def test_quality_report_equals_its_sql_but_for_the_wording(spark, dirty_dir):
     ],
 )
 def test_slicing_long_logs_changes_no_result(spark, dirty_dir, settings, query, slice_rows):
-    settings(logs.SLICE_ROWS_SETTING, slice_rows)
+    settings(groups.GROUP_ROWS_SETTING, slice_rows)
     with mock.patch.object(logs, "materialise", wraps=logs.materialise) as write_slices:
         result = query(spark, dirty_dir)
     write_slices.assert_called_once()
