@@ -6,7 +6,6 @@ its dispersion, is learned from all players. Both leave out the line that is jud
 cannot vouch for itself.
 """
 
-from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -28,77 +27,56 @@ LEAST_OTHER_LINES = 10
 _PRIOR_MINUTES = 48
 
 
-def _per_count(column: Callable[[Column, int], Column]) -> Column:
-    """An array with a column made from each count and its place in COUNTS."""
-    return F.array(*(column(F.col(count), place) for place, count in enumerate(COUNTS)))
-
-
 def _is_usable() -> Column:
     return (F.col("min") > 0) & (F.least(*COUNTS) >= 0)
 
 
-def _scatter(count: Column, _: int) -> Column:
+def _scatter(name: str) -> Column:
     """The squared distances of a player's counts from the player's rate times the minutes, summed."""
-    minutes = F.col("min")
+    count, minutes = F.col(name).cast("double"), F.col("min")
     rate = F.sum(count) / F.sum(minutes)
-    return F.sum(count**2) - 2 * rate * F.sum(count * minutes) + rate**2 * F.sum(minutes**2)
+    return F.sum(count * count) - 2 * rate * F.sum(count * minutes) + rate * rate * F.sum(minutes * minutes)
 
 
-def _with_habits(lines: DataFrame) -> DataFrame:
-    """The lines with their player's totals and the league's figures, each an array over the counts."""
-    total, scatter = F.col("total"), F.col("scatter")
-    habits = named(
-        lines=F.count("*"),
-        minutes=F.sum("min"),
-        total=F.array(*map(F.sum, COUNTS)),
-        scatter=_per_count(_scatter),
-    )
+def _habits(lines: DataFrame) -> tuple[DataFrame, Column]:
+    """Each player's lines, minutes and ``level_<count>``, and a map from count to the league's total and scatter.
+
+    A level is the player's total, plus what the league's rate adds in the prior minutes.
+    """
+    sums = {"lines": F.count("*"), "minutes": F.sum("min")}
+    for count in COUNTS:
+        sums |= {f"total_{count}": F.sum(F.col(count).cast("double")), f"scatter_{count}": _scatter(count)}
+    # Single precision keeps the order of summation out of the result.
     players, league = materialise_measured(
-        lines.where(_is_usable()).groupBy("player_id").agg(*habits),
+        lines.where(_is_usable()).groupBy("player_id").agg(*named(**sums)),
         "player-habits",
-        league_rate=_per_count(lambda _, place: (1 + F.sum(total[place])) / F.sum("minutes")),
-        league_total=_per_count(lambda _, place: F.sum(total[place])),
-        league_scatter=_per_count(lambda _, place: F.sum(scatter[place])),
+        **{name: F.expr(f"float(coalesce(sum({name}), 0))") for name in sums},
     )
-    # Single precision keeps the order of summation out of the result.
-    constants = {name: F.lit(values).cast("array<float>") for name, values in league.items()}
-    return lookup(lines, players, "player_id").withColumns(constants)
 
+    levels, figures = {}, []
+    for count in COUNTS:
+        total, scatter = league[f"total_{count}"], league[f"scatter_{count}"]
+        levels[f"level_{count}"] = F.col(f"total_{count}") + _PRIOR_MINUTES * (total + 1) / (league["minutes"] + 1)
+        figures += [F.lit(count), record(total=F.lit(total), scatter=F.lit(scatter))]
+    return players.select("player_id", "lines", "minutes", *named(**levels)), F.create_map(*figures)
 
-def _expected(count: Column, place: int) -> Column:
-    elsewhere = F.col("total")[place] - count + _PRIOR_MINUTES * F.col("league_rate")[place]
-    return elsewhere * F.expr(f"min / (minutes - min + {_PRIOR_MINUTES})")
 
-
-def _candidates(lines: DataFrame, threshold: float) -> DataFrame:
-    """A row for each of the few counts that could be suspect, with the value that was ``expected``."""
-
-    def candidate(stat: str, expected: Column, place: int | None, is_odd: Column) -> Column:
-        value = F.col(stat)
-        found = record(stat=F.lit(stat), value=value, expected=expected, place=F.lit(place))
-        return F.when(is_odd | (value < 0), found)
-
-    def far_out(count: Column, place: int) -> Column:
-        usual = F.col("usual")[place]
-        # A deviance is at most twice the squared distance over the expected value.
-        return candidate(COUNTS[place], usual, place, 2 * (count - usual) ** 2 >= threshold**2 * usual)
-
-    rebounds = F.expr("double(oreb) + dreb")
-    unbalanced = candidate("reb", rebounds, None, F.col("reb") != rebounds)
+def _counts(lines: DataFrame) -> DataFrame:
+    """A row per line and ``stat``, with its ``value`` and what was ``expected``, if anything."""
     is_known = _is_usable() & (F.col("lines") > LEAST_OTHER_LINES)
-    return (
-        lines.withColumn("usual", F.when(is_known, _per_count(_expected)))
-        .withColumn("candidate", F.explode(F.concat(_per_count(far_out), F.array(unbalanced))))
-        .where("candidate IS NOT NULL")
-        .select("*", "candidate.*")
-    )
+    exposure = F.when(is_known, F.col("min") / (F.expr("minutes - min") + _PRIOR_MINUTES))
+    expected = {count: F.col("exposure") * (F.col(f"level_{count}") - F.col(count)) for count in COUNTS}
+    expected["reb"] = F.expr("double(oreb) + dreb")
+    cells = [cell for stat, usual in expected.items() for cell in (F.lit(stat), F.col(stat), usual)]
+    long = F.stack(F.lit(len(expected)), *cells).alias("stat", "value", "expected")
+    return lines.withColumn("exposure", exposure).select(*PLAYER_FACTS.key, "team_id", "game_date", "min", long)
 
 
-def _score() -> Column:
+def _score(league: Column) -> Column:
     """The root of the Poisson deviance over the dispersion, which is about normal even for small counts."""
     deviance = F.expr("2 * (value * ln(greatest(value, 1) / expected) - value + expected)")
-    dispersion = F.expr("try_divide(league_scatter[place] - pow(value - expected, 2), league_total[place])")
-    return F.when(F.isnotnull("place"), F.sqrt(F.abs(deviance) / F.greatest(dispersion, F.lit(1))))
+    dispersion = F.try_divide(league.scatter - F.expr("pow(value - expected, 2)"), league.total)
+    return F.when(league.isNotNull(), F.sqrt(F.abs(deviance) / F.greatest(dispersion, F.lit(1))))
 
 
 def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
@@ -107,16 +85,20 @@ def suspicious_counts(star: Star, threshold: float = THRESHOLD) -> DataFrame:
     The reason is 'negative_count', 'rebounds_do_not_add_up', 'unusually_high' or 'unusually_low'. For the
     last two, ``score`` is the distance from ``expected`` in standard deviations.
     """
-    passes = ~F.coalesce(reduce(or_, line_rules().values()), F.lit(False))
+    lines = star.read(PLAYER_FACTS).where(~F.coalesce(reduce(or_, line_rules().values()), F.lit(False)))
+    players, league = _habits(lines)
     reason = (
         F.when(F.col("value") < 0, "negative_count")
         .when(F.col("stat") == "reb", "rebounds_do_not_add_up")
         .when(F.col("score") >= threshold, F.expr("if(value > expected, 'unusually_high', 'unusually_low')"))
     )
-    shown = [*PLAYER_FACTS.key, "team_id", "game_date", "min", "stat", "value", "expected"]
+    # A deviance is at most twice the squared distance over the expected value, which spares most counts a score.
+    far_out = F.expr("2 * pow(value - expected, 2)") >= threshold**2 * F.col("expected")
+    may_be_odd = F.when(F.col("stat") == "reb", F.expr("value <> expected")).otherwise(far_out)
     return (
-        _candidates(_with_habits(star.read(PLAYER_FACTS).where(passes)), threshold)
-        .select(*shown, _score().alias("score"))
+        _counts(lookup(lines, players, "player_id"))
+        .where(may_be_odd | (F.col("value") < 0))
+        .withColumn("score", _score(F.try_element_at(league, "stat")))
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
     )

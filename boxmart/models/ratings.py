@@ -122,7 +122,10 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     shares of the court. No effect is further from the optimum than the gradient's length over the penalty.
     """
     census = star.census(PLAYER_FACTS, "game_id")
-    hot, prediction = has_hot_key(census), F.expr("sum(share * value)")
+    hot = has_hot_key(census)
+    # Every pass reuses the cached partitioning, which Spark does not adapt to the size of the data.
+    tasks = max(census.rdd.getNumPartitions(), census.sparkSession.sparkContext.defaultParallelism)
+    prediction = F.expr("sum(share * value)")
     gradient = F.expr("observed - explained") - PRIOR_GAMES * F.col("value")
     record = named(
         games=F.count("*"),
@@ -131,7 +134,7 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
         # About the steepest curvature for a player of one season's games, and growing beyond that.
         weight=10 * PRIOR_GAMES + F.expr("sum(share * share)"),
     )
-    with cached(_lineups(star, hot, tasks=max(1, census.rdd.getNumPartitions()))) as lineups:
+    with cached(_lineups(star, hot, tasks)) as lineups:
 
         def gather(values: DataFrame) -> DataFrame:
             predicted = with_totals(lookup(lineups, values, _PLAYER), ["game_id"], hot, prediction=prediction)

@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.functions.columns import names_where, record
+from boxmart.functions.columns import named, names_where, record
 from boxmart.operators.joins import stack
 from boxmart.schemas import DIM_GAMES, STAR_TABLES, Table
 from boxmart.sources.folder import Tables
 
 
+def _as_text(*key: str) -> Column:
+    return F.concat_ws("|", *(F.col(part).cast("string") for part in key))
+
+
 def repeated_keys(source: Tables, tables: Sequence[Table]) -> DataFrame:
     """The primary keys that more than one row of a table holds."""
     return stack(
@@ -20,41 +24,42 @@ def repeated_keys(source: Tables, tables: Sequence[Table]) -> DataFrame:
         .where("row_count > 1")
         .select(
             F.lit(table.name).alias("table_name"),
-            F.concat_ws("|", *(F.col(part).cast("string") for part in table.primary_key)).alias("key_value"),
+            _as_text(*table.primary_key).alias("key_value"),
             "row_count",
         )
         for table in tables
     )
 
 
-def dangling_keys(warehouse: Tables) -> DataFrame:
-    """The foreign key values that their dimension lacks. Each table is read once, however many keys it has."""
-
-    def pointers(table: Table) -> DataFrame:
-        keys = list(table.foreign_keys)
-        counted = warehouse.read(table).groupingSets([[key] for key in keys], *keys).count()
-        described = [
-            F.when(
-                F.isnotnull(key),
-                record(column_name=F.lit(key), target=F.lit(target.name), value=F.col(key).cast("string")),
-            )
-            for key, target in table.foreign_keys.items()
-        ]
-        return counted.select(F.lit(table.name).alias("table_name"), F.coalesce(*described).alias("to"), "count")
-
-    def members(dimension: Table) -> DataFrame:
-        (key,) = dimension.key
-        rows = warehouse.read(dimension)
-        return rows.select(F.lit(dimension.name).alias("target"), F.col(key).cast("string").alias("value"))
+def _foreign_values(rows: DataFrame, table: Table) -> DataFrame:
+    """How many rows hold each value of each foreign key, from one scan."""
+    keys = list(table.foreign_keys)
+    # A row of a grouping set has a value in its own key only.
+    choices = [
+        F.when(F.isnotnull(key), record(column_name=F.lit(key), target=F.lit(target.name), value=_as_text(key)))
+        for key, target in table.foreign_keys.items()
+    ]
+    return (
+        rows.groupingSets([[key] for key in keys], *keys)
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("held", F.coalesce(*choices))
+        .where("held IS NOT NULL")
+        .select(F.lit(table.name).alias("table_name"), "held.*", "row_count")
+    )
+
 
+def dangling_keys(warehouse: Tables) -> DataFrame:
+    """The foreign key values that their dimension lacks. Values are counted first, so a hot one joins once."""
     pointing = [table for table in STAR_TABLES if table.foreign_keys]
     targets = dict.fromkeys(target for table in pointing for target in table.foreign_keys.values())
+    members = stack(
+        warehouse.read(target).select(*named(target=F.lit(target.name), value=_as_text(*target.key)))
+        for target in targets
+    )
     return (
-        stack(map(pointers, pointing))
-        .select("table_name", "to.*", "count")
-        .where("value IS NOT NULL")
-        .join(stack(map(members, targets)), ["target", "value"], "left_anti")
-        .selectExpr("table_name", "column_name", "value AS missing_value", "count AS row_count")
+        stack(_foreign_values(warehouse.read(table), table) for table in pointing)
+        .join(members, ["target", "value"], "left_anti")
+        .selectExpr("table_name", "column_name", "value AS missing_value", "row_count")
     )
 
 
