@@ -18,7 +18,7 @@ from boxmart.plans.nightly import night_report, run_night
 from boxmart.plans.rebuild import build_and_audit
 from boxmart.quality import checks, constraints, profiles
 from boxmart.quality.report import Verdict
-from boxmart.schemas import QUARANTINE, STG_TEAMS
+from boxmart.schemas import QUARANTINE, STAGING_TABLES, STAR_TABLES, STG_TEAMS
 from boxmart.session import session_builder
 from boxmart.sources.folder import Folder
 from boxmart.sources.landing import create, land
@@ -76,6 +76,7 @@ REPORTS: dict[str, Callable[[Home, date], DataFrame]] = {
     "starters-and-bench": lambda home, _: players.starters_and_bench(home.staging),
     "seasons": lambda home, _: league.seasons(home.star),
     "league-trends": lambda home, _: league.trends(home.star),
+    "chart-series": lambda home, _: league.chart_series(home.star),
     "activity": lambda home, _: distributions.activity(home.star),
     "metric-quantiles": lambda home, _: distributions.metric_quantiles(home.star),
     "line-percentiles": lambda home, _: distributions.line_percentiles(home.star),
@@ -94,10 +95,21 @@ REPORTS: dict[str, Callable[[Home, date], DataFrame]] = {
     "uncovered-games": lambda home, _: checks.uncovered_games(home.warehouse, home.staging),
     "short-rosters": lambda home, day: checks.short_rosters(home.warehouse, day),
     "constraints": lambda home, _: constraints.summary(home.warehouse),
+    "repeated-keys": lambda home, _: constraints.repeated_keys(home.warehouse, STAR_TABLES),
+    "repeated-staging-keys": lambda home, _: constraints.repeated_keys(home.staging, STAGING_TABLES),
+    "dangling-keys": lambda home, _: constraints.dangling_keys(home.warehouse),
+    "missing-values": lambda home, _: constraints.missing_values(home.warehouse),
+    "rows-per-game": lambda home, _: profiles.rows_per_game(home.staging),
+    "disputed-matchups": lambda home, _: profiles.disputed_matchups(home.staging),
+    "absences": lambda home, _: profiles.absences(home.staging),
+    "starting-slots": lambda home, _: profiles.starting_slots(home.staging),
+    "season-labels": lambda home, _: profiles.season_labels(home.staging),
     "team-totals": lambda home, _: profiles.team_totals(home.staging),
     "nulls": lambda home, _: profiles.nulls(home.staging),
     "quarantine": lambda home, _: home.staging.read(QUARANTINE),
     "schema-drift": lambda home, _: audits.schema_drift(home.landing),
+    "game-scope": lambda home, _: audits.game_scope(home.landing),
+    "reported-totals": lambda home, _: audits.reported_totals(home.landing),
     "unanswered-requests": lambda home, _: audits.unanswered_requests(home.landing),
     "corrections": lambda home, _: audits.corrections(home.landing, home.staging),
     "missing-box-scores": lambda home, _: audits.games_without_lines(home.staging),
@@ -144,8 +156,8 @@ def _dates(home: Home, args: argparse.Namespace) -> int:
 
 
 def _backfill(home: Home, args: argparse.Namespace) -> int:
-    """Load whole seasons, skipping games that have a box score."""
-    return ingest_jobs.backfill(home.landing, home.staging, args.seasons).exit_code()
+    """Load whole seasons, skipping games that have a box score. A stop keeps the seasons that are done."""
+    return max(ingest_jobs.backfill(home.landing, home.staging, [season]).exit_code() for season in args.seasons)
 
 
 def _catch_up(home: Home, args: argparse.Namespace) -> int:

@@ -34,12 +34,13 @@ class Ingested:
     """What a job did.
 
     ``outcomes`` has a row per listed game or team, with its ``outcome`` ('loaded', 'skipped' or 'failed') and
-    ``rows_written``. ``listings`` counts the accepted game lists or standings, and ``out_of_scope`` the
-    records in them that the scope rule skipped.
+    ``rows_written``. ``listings`` counts the accepted game lists or standings, ``rejected_listings`` the
+    others, and ``out_of_scope`` the records that the scope rule skipped.
     """
 
     outcomes: DataFrame
     listings: int
+    rejected_listings: int
     out_of_scope: int
 
     @property
@@ -48,7 +49,13 @@ class Ingested:
         return self.outcomes.where("outcome = 'failed'").drop("outcome", "rows_written")
 
     def exit_code(self) -> int:
-        """1 if any game or team failed. The log then names the first ones, and a file that lists them all."""
+        """1 if every listing was rejected, or a game or team failed.
+
+        The log then names the first failures, and a folder that lists them all.
+        """
+        if self.rejected_listings and not self.listings:
+            log.error("all %d listings were rejected; the quarantine says why", self.rejected_listings)
+            return 1
         path = scratch_path(self.outcomes.sparkSession, "failures")
         self.failures.select(F.concat_ws(" ", *self.failures.columns)).write.text(path)
         failed = self.outcomes.sparkSession.read.text(path)
@@ -115,13 +122,13 @@ def load_standings_and_rosters(
 
 def _commit(staging: Store, work: DataFrame, listings: Responses, answers: Responses) -> Ingested:
     """``work`` holds the requests that the listings call for, each marked as ``skipped`` or not."""
-    once_each = listings.rows.where(ACCEPTED).select("fetch_id", "out_of_scope").distinct()
-    tally = once_each.selectExpr("count(*)", "coalesce(sum(out_of_scope), 0)")
-    _, (accepted, out_of_scope) = concurrently(
-        staging.spark, [lambda: loads.upsert(staging, [listings, answers]), tally.first]
-    )
-    log.info("%s: %d accepted, %d out-of-scope records skipped", listings.feed.name, accepted, out_of_scope)
-    return Ingested(_outcomes(work, answers), accepted, out_of_scope)
+    once_each = listings.rows.select("fetch_id", "status", "out_of_scope").distinct()
+    is_accepted = F.expr(ACCEPTED)
+    skipped = F.coalesce(F.sum(F.when(is_accepted, F.col("out_of_scope"))), F.lit(0))
+    tally = once_each.select(F.count_if(is_accepted), F.count_if(~is_accepted), skipped)
+    _, counts = concurrently(staging.spark, [lambda: loads.upsert(staging, [listings, answers]), tally.first])
+    log.info("%s: %d accepted, %d rejected, %d out-of-scope records skipped", listings.feed.name, *counts)
+    return Ingested(_outcomes(work, answers), *counts)
 
 
 def _outcomes(work: DataFrame, answers: Responses) -> DataFrame:

@@ -13,14 +13,17 @@ DEFAULT_GROUP_ROWS = 250_000
 
 
 def group_limit(spark: SparkSession) -> int:
-    """The most rows of one key that may be sent to one task."""
+    """How many rows of one key are no burden for a task."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
 def has_hot_key(keys: DataFrame) -> bool:
-    """Whether any row of ``keys`` occurs more often than the limit."""
-    sizes = keys.groupBy(*keys.columns).count()
-    return not sizes.where(F.col("count") > group_limit(keys.sparkSession)).isEmpty()
+    """Whether one row of ``keys`` occurs more often than the limit, and than a shuffle gives a task anyway."""
+    spark = keys.sparkSession
+    largest = keys.groupBy(*keys.columns).count().orderBy(F.desc("count")).first()
+    if largest is None or largest["count"] <= group_limit(spark):
+        return False
+    return largest["count"] > keys.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_totals(rows: DataFrame, key: Sequence[str], hot: bool, **aggregates: Column) -> DataFrame:

@@ -1,8 +1,8 @@
 """Rolling and running aggregates over ordered logs, exact even when one log is too long for a task.
 
-A window puts each key's rows into one task, and one club can hold a third of all games. When a log has more
-than ``spark.boxmart.groupRows`` rows, the table is cut into ranges of (key, order), and windows run per key
-and slice instead:
+A window puts each key's rows into one task, and one club can hold a third of all games. When a key is hot, the
+table is cut into ranges of (key, order) of about ``spark.boxmart.groupRows`` rows, and windows run per key and
+slice instead:
 
 * a rolling aggregate borrows the last rows before its slice, and drops them afterwards;
 * a running aggregate starts from the totals of the slices before.

@@ -55,7 +55,7 @@ DETAILS = {
     "staging_not_transformed": "staged in-scope games that never reached the team facts",
     "team_game_below_five_players": f"sides that fielded fewer than {PLAYERS_ON_COURT} players",
     THIN: f"sides of the last {RECENT_DAYS} days with at most {THIN_ROSTER} players, perhaps cut off",
-    FRESHNESS: f"the newest game is more than {STALE_AFTER_DAYS} days old",
+    FRESHNESS: f"1 if the newest game is more than {STALE_AFTER_DAYS} days old",
 }
 
 

@@ -51,6 +51,15 @@ def test_nights(boxmart, count, tmp_path, capsys, caplog):
     assert "FAIL  warehouse_freshness" in capsys.readouterr().out
 
 
+def test_a_failed_season_does_not_stop_the_backfill_of_the_next(boxmart, count, tmp_path):
+    lists = [game_list(1, sides("0022400001"), season="2024-25"), game_list(2, sides())]
+    add_file(tmp_path / "landing", GAME_LIST_PAYLOADS, lists)
+    add_file(tmp_path / "landing", BOX_SCORE_PAYLOADS, [box_score(1, squads())])
+
+    assert boxmart("backfill", "2024-25", "2025-26") == 1
+    assert (count("staging", STG_GAMES), count("staging", STG_PLAYER_BOX)) == (4, 16)
+
+
 def test_seeded_staging_is_built_and_reported_on(boxmart, folder_of, spark, tmp_path, caplog):
     exported = folder_of(stg_games=sides(wl=None), stg_player_box=squads())
     assert boxmart("init", "--seed", exported.path) == 0

@@ -67,10 +67,15 @@ def test_a_date_refreshes_its_box_scores_and_isolates_a_failed_game(folder_of, n
 
 def test_a_date_without_games_succeeds(folder_of, new_store):
     landing, staging = folder_of(game_list_payloads=[game_list(1, [], game_date=DAY)]), new_store()
-    assert jobs.load_dates(landing, staging, [DAY, date(2026, 7, 4)]).failures.isEmpty()
+    assert jobs.load_dates(landing, staging, [DAY, date(2026, 7, 4)]).exit_code() == 0
     assert staging.read(STG_GAMES).isEmpty()
 
 
+def test_an_unreadable_game_list_does_not_pass_for_a_date_without_games(folder_of, new_store):
+    landing = folder_of(game_list_payloads=[response(1, "<html>", game_date=DAY)])
+    assert jobs.load_dates(landing, new_store(), [DAY]).exit_code() == 1
+
+
 def test_later_runs_collect_what_is_missing_and_skip_the_rest(folder_of, new_store):
     landing = folder_of(
         game_list_payloads=[game_list(1, [*sides(), *sides(OTHER_GAME)])],

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxmart.operators.changes import differences
-from boxmart.operators.groups import GROUP_ROWS_SETTING
+from boxmart.operators.groups import GROUP_ROWS_SETTING, has_hot_key
 from boxmart.operators.joins import lookup
 from boxmart.operators.logs import Last, Logs
 from boxmart.operators.ranks import latest, with_rank
@@ -59,6 +59,16 @@ def test_a_hot_log_is_spread_over_slices(spark, settings):
     assert sizes.agg(F.max("count")).first()[0] < 2000
 
 
+def test_a_key_is_hot_only_beyond_the_limit_and_its_share_of_a_shuffle(spark, settings):
+    def one_in(share: int):
+        return spark.range(3000).selectExpr(f"if(id % {share} = 0, -1, id) AS key")
+
+    assert not has_hot_key(one_in(3))
+    settings(GROUP_ROWS_SETTING, 100)
+    assert has_hot_key(one_in(3))
+    assert not has_hot_key(one_in(10))
+
+
 def test_an_empty_rolling_window_is_refused(spark):
     with pytest.raises(ValueError, match="at least one row"):
         Last(F.sum("value"), rows=0)

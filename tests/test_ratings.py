@@ -14,7 +14,10 @@ from tests.tables import by_key, rows_of, stated, write_tables
 
 @pytest.fixture(scope="module")
 def league_dir(tmp_path_factory) -> str:
-    """Two seasons, with a club in a third of all games that wins them all, and two that meet no one else."""
+    """Two lopsided seasons.
+
+    One club plays a third of all games and wins them, two meet no one else, and one game has a third of all lines.
+    """
     draw = random.Random(11)
     pairings = [(1, draw.randint(2, 9)) for _ in range(70)] + [(20, 21)] * 60
     pairings += [tuple(draw.sample(range(2, 10), 2)) for _ in range(80)]
@@ -34,6 +37,7 @@ def league_dir(tmp_path_factory) -> str:
             for team in (home, away, 404)
             for slot in range(0 if number % 50 == 15 and team == away else 7)
         ]
+    lines += [line(10_000 + number, "0022500001", team_id=1, minutes="0:01") for number in range(len(lines) // 2)]
     return write_tables(tmp_path_factory.mktemp("league"), stg_games=sides, stg_player_box=lines)
 
 
@@ -96,7 +100,7 @@ def _covered_games(folder: str) -> list[tuple[dict, list[dict], list[dict]]]:
     return [game for game in candidates if all(game)]
 
 
-@pytest.mark.parametrize("group_rows", [1000, 5], ids=["ordinary games", "hot games"])
+@pytest.mark.parametrize("group_rows", [10_000, 100], ids=["by window", "hot game"])
 def test_adjusted_plus_minus(spark, league_dir, settings, group_rows):
     settings(GROUP_ROWS_SETTING, group_rows)
     games = _covered_games(league_dir)

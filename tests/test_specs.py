@@ -40,18 +40,19 @@ def test_quality_report_equals_its_sql_but_for_the_wording(spark, dirty_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "slice_rows"),
+    ("query", "slice_rows", "partitions"),
     [
-        (marts.teams_list, 2),
-        (marts.team_game_log, 8),
-        (marts.team_season_to_date, 12),
-        (marts.player_game_log, 30),
-        (marts.player_team_stints, 30),
-        (marts.approx_line_percentiles, 100),
+        (marts.teams_list, 2, 8),
+        (marts.team_game_log, 8, 8),
+        (marts.team_season_to_date, 12, 8),
+        (marts.player_game_log, 30, 256),
+        (marts.player_team_stints, 30, 256),
+        (marts.approx_line_percentiles, 100, 8),
     ],
 )
-def test_slicing_long_logs_changes_no_result(spark, dirty_dir, settings, query, slice_rows):
+def test_slicing_long_logs_changes_no_result(spark, dirty_dir, settings, query, slice_rows, partitions):
     settings(groups.GROUP_ROWS_SETTING, slice_rows)
+    settings("spark.sql.shuffle.partitions", partitions)
     with mock.patch.object(logs, "materialise", wraps=logs.materialise) as write_slices:
         result = query(spark, dirty_dir)
     write_slices.assert_called_once()
