@@ -14,12 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.sources.scratch import materialise_measured
+from boxmart.sources.scratch import materialise, materialise_measured
 
 MOST_PASSES = 300
 
 _MEMORY = 12
 _RIDGE = 1e-10
+_FEW_UNKNOWNS = 30_000
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +46,12 @@ def settle(
         "targets": F.slice(F.concat(F.array(F.col("value") + step), "targets"), 1, _MEMORY),
     }
     overlaps = F.array(*(F.expr(f"sum(weight * steps[0] * get(steps, {age}))") for age in range(_MEMORY)))
-    gram = np.empty((0, 0))
+    measures = {"error": error_bound, "overlaps": overlaps, "unknowns": F.count("*")}
+    values, gram = state.select(*key, "value"), np.empty((0, 0))
 
     for number in range(1, MOST_PASSES + 1):
-        advanced = gather(state.select(*key, "value")).join(state, list(key)).withColumns(remembered)
-        written, measured = materialise_measured(advanced, "ratings", error=error_bound, overlaps=overlaps)
+        advanced = gather(values).join(state, list(key)).withColumns(remembered)
+        written, measured = materialise_measured(advanced, "ratings", **measures)
         log.debug("pass %d: error at most %s", number, measured["error"])
         if measured["error"] is None or measured["error"] <= tolerance:
             return written.drop(*remembered)
@@ -58,6 +60,10 @@ def settle(
         gram[0, :] = gram[:, 0] = measured["overlaps"][: len(gram)]
         mix = " + ".join(f"{share!r}D * targets[{age}]" for age, share in enumerate(_shares(gram).tolist()))
         state = written.selectExpr(*unknowns.columns, f"{mix} AS value", *remembered)
+        values = state.select(*key, "value")
+        if measured["unknowns"] > _FEW_UNKNOWNS:
+            # Spark sizes a table by its files, and would shuffle the games to meet values that could be broadcast.
+            values = materialise(values, "rating-values")
     raise ArithmeticError(f"the error is still up to {measured['error']} after {MOST_PASSES} passes")
 
 

@@ -102,7 +102,8 @@ def _lineups(star: Star, hot: bool, tasks: int) -> DataFrame:
     lines = played.where("min > 0 AND team_id IN (home_team_id, away_team_id)")
     minutes, at_home = to_units("min"), F.col("is_home")
     totalled = with_totals(
-        lines if hot else lines.repartition(tasks, "game_id"),
+        # Neighbouring game ids tend to share their players, so ranges leave little to shuffle in a pass.
+        lines if hot else lines.repartitionByRange(tasks, "game_id"),
         ["game_id"],
         hot,
         home_minutes=F.sum(F.when(at_home, minutes)),
@@ -115,6 +116,22 @@ def _lineups(star: Star, hot: bool, tasks: int) -> DataFrame:
     return two_sided.select(*_PLAYER, "game_id", "net_rating", "min", *marks)
 
 
+def _player_records(lineups: DataFrame) -> DataFrame:
+    """Each player's games, minutes and share of the ``observed`` net ratings beyond the home advantage."""
+    sums = named(
+        games=F.count("*"),
+        minutes=total("min"),
+        shares=F.sum("share"),
+        observed=F.expr("sum(share * net_rating)"),
+        # About the steepest curvature for a player of one season's games, and growing beyond that.
+        weight=10 * PRIOR_GAMES + F.expr("sum(share * share)"),
+    )
+    home_advantage = lineups.where("opens_game").groupBy("season").agg(F.avg("net_rating").alias("edge"))
+    records = lookup(lineups.groupBy(*_PLAYER).agg(*sums), home_advantage, "season")
+    centred = records.withColumn("observed", F.expr("observed - edge * shares")).drop("edge", "shares")
+    return materialise(centred, "player-records")
+
+
 def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     """Each player's regular-season effect on net rating, allowing for teammates and opponents.
 
@@ -127,23 +144,14 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     tasks = max(census.rdd.getNumPartitions(), census.sparkSession.sparkContext.defaultParallelism)
     prediction = F.expr("sum(share * value)")
     gradient = F.expr("observed - explained") - PRIOR_GAMES * F.col("value")
-    record = named(
-        games=F.count("*"),
-        minutes=total("min"),
-        observed=F.expr("sum(share * (net_rating - edge))"),
-        # About the steepest curvature for a player of one season's games, and growing beyond that.
-        weight=10 * PRIOR_GAMES + F.expr("sum(share * share)"),
-    )
     with cached(_lineups(star, hot, tasks)) as lineups:
 
         def gather(values: DataFrame) -> DataFrame:
             predicted = with_totals(lookup(lineups, values, _PLAYER), ["game_id"], hot, prediction=prediction)
             return predicted.groupBy(*_PLAYER).agg(F.expr("sum(share * prediction) AS explained"))
 
-        home_advantage = lineups.where("opens_game").groupBy("season").agg(F.avg("net_rating").alias("edge"))
-        records = lookup(lineups, home_advantage, "season").groupBy(*_PLAYER).agg(*record)
         solved = settle(
-            materialise(records, "player-records"),
+            _player_records(lineups),
             _PLAYER,
             gather,
             step=gradient / F.col("weight"),

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from boxmart.models import queries
+from boxmart.models import fixed_point, queries
 from boxmart.operators.groups import GROUP_ROWS_SETTING
 from tests.builders import away_side, home_side, line
 from tests.tables import by_key, rows_of, stated, write_tables
@@ -120,3 +121,27 @@ def test_adjusted_plus_minus(spark, league_dir, settings, group_rows):
     assert _column(found, players, "games") == (minutes > 0).sum(axis=0).tolist()
     assert _column(found, players, "minutes") == pytest.approx(minutes.sum(axis=0))
     assert _column(found, players, "effect") == pytest.approx(effects, abs=0.05)
+
+
+def _settle_ring(spark, size: int):
+    """Each value is its id's parity plus half the value before it: 4/3 for odd ids and 2/3 for even ones."""
+    step = F.expr("id % 2 + before / 2 - value")
+    return fixed_point.settle(
+        spark.range(size).withColumn("weight", F.lit(1)),
+        ["id"],
+        gather=lambda values: values.selectExpr(f"(id + 1) % {size} AS id", "value AS before"),
+        step=step,
+        error_bound=2 * F.max(F.abs(step)),
+        tolerance=1e-6,
+    )
+
+
+def test_many_unknowns_settle(spark):
+    near = _settle_ring(spark, 40_000).where("abs(value - (2 + 2 * (id % 2)) / 3) <= 1e-6")
+    assert near.count() == 40_000
+
+
+def test_values_that_have_not_settled_are_never_returned(spark, monkeypatch):
+    monkeypatch.setattr(fixed_point, "MOST_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="after 1 passes"):
+        _settle_ring(spark, 4)
