@@ -51,3 +51,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run wrote, with everything in it."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -4,10 +4,14 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from boxmart.functions.columns import named
+from boxmart.sources import files
+
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,7 +42,9 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
 
 
 def materialise_measured(rows: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -47,6 +53,12 @@ def materialise_measured(rows: DataFrame, label: str, **aggregates: Column) -> t
     return materialise(rows.observe(observation, *named(**aggregates)), label), observation.get
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialise`` returned and that nothing will read again."""
+    for table in tables:
+        files.remove(table.sparkSession, _written.pop(table))
+
+
 def evaluate(rows: DataFrame) -> None:
     """Compute all rows and discard them."""
     rows.write.format("noop").mode("append").save()
