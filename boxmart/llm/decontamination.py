@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from boxmart.functions.columns import named
 from boxmart.llm.hashing import SparseKeys, Words, plain_words, run_hashes
 from boxmart.llm.rows import row_key, spare_name, whole_text
+from boxmart.llm.stretches import merged, substring_distance
 from boxmart.llm.tasks import Batches, chunks, map_batches
 from boxmart.sources.scratch import materialise
 
@@ -66,24 +67,6 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame
     return docs.join(leaking, row_key() == F.col(name), "left_anti")
 
 
-def substring_distance(pattern: list, text: list) -> int:
-    """The least edit distance between the pattern and any stretch of the text, one bit per element of the pattern."""
-    places = defaultdict(int)
-    for index, element in enumerate(pattern):
-        places[element] |= 1 << index
-    every, last = (1 << len(pattern)) - 1, 1 << len(pattern) >> 1
-    rises, falls = every, 0
-    distance = least = len(pattern)
-    for element in text:
-        equal = places.get(element, 0)
-        level = (((equal & rises) + rises) ^ rises) | equal | falls
-        gains, losses = falls | (every & ~(level | rises)), rises & level
-        distance += bool(gains & last) - bool(losses & last)
-        least = min(least, distance)
-        rises, falls = every & (losses << 1 | ~(level | gains << 1)), every & level & gains << 1
-    return least
-
-
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
     """All items, in at least one list. A list holds at most ``block_chars`` characters, or a single item."""
     block, size = [], 0
@@ -123,7 +106,7 @@ class _PieceIndex:
             pattern, budget = self.patterns[item].tolist(), self.budgets[item]
             if len(pattern) < self.min_words and len(words) > len(pattern):
                 continue
-            stretches = _merged([(max(0, start - budget), start + len(pattern) + budget) for start in sorted(starts)])
+            stretches = merged((max(0, start - budget), start + len(pattern) + budget) for start in starts)
             distance = min(substring_distance(pattern, words[first:end].tolist()) for first, end in stretches)
             if distance <= budget:
                 yield text, self.ids[item], distance
@@ -142,14 +125,6 @@ class _PieceIndex:
         return starts
 
 
-def _merged(stretches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Stretches whose starts and ends both ascend, with those that overlap joined."""
-    merged = stretches[:1]
-    for first, end in stretches[1:]:
-        merged.append((merged.pop()[0] if first <= merged[-1][1] else first, end))
-    return merged
-
-
 def _scan(index: Broadcast, batches: Batches) -> Iterator[dict]:
     for chunk in chunks(batches):
         if matches := list(index.value.matches(plain_words(chunk["text"].to_pylist()))):

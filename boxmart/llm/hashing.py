@@ -56,14 +56,26 @@ def plain_words(texts: Iterable[str | None]) -> Words:
     return _words(units * (kinds > 0), np.flatnonzero(starts), texts)
 
 
+class RunningHash:
+    """Polynomial hashes of any runs of a sequence, from its prefix sums."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _powers(_BASE, len(values)), out=self._sums[1:])
+        self._inverses = _powers(_INVERSE_BASE, len(values))
+
+    def runs(self, length: int) -> np.ndarray:
+        """The hash of every run of this length, by its start."""
+        count = max(len(self._sums) - length, 0)
+        return (self._sums[length:] - self._sums[:count]) * self._inverses[:count]
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverses[starts]
+
+
 def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` consecutive values, by its start."""
-    runs = len(values) - length + 1
-    if runs <= 0:
-        return np.empty(0, np.uint64)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    return (sums[length:] - sums[:runs]) * _powers(_INVERSE_BASE, runs)
+    return RunningHash(values).runs(length)
 
 
 def places_in(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,12 +1,21 @@
 """Each operator applied, with its production settings, to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
 from boxmart.llm.decontamination import report_contamination
+from boxmart.llm.language_model.scoring import score_documents
+from boxmart.llm.language_model.training import train_language_model
+from boxmart.llm.licenses import scan_licenses
 from boxmart.llm.mixing import Mixture, Weights, mix_sources
+from boxmart.llm.near_duplicates import near_duplicate_classes
+from boxmart.llm.pii.candidates import KINDS
+from boxmart.llm.pii.examples import invented_examples
+from boxmart.llm.pii.model import fit_span_model
+from boxmart.llm.pii.redaction import find_personal_data
 from boxmart.llm.quality import assess_quality
+from boxmart.llm.repeats import remove_repeats
 from boxmart.llm.urls import ALLOW, BLOCK, filter_urls, rule_table
 from boxmart.sources.folder import spread
 
@@ -64,3 +73,59 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's verdict under the URL rules."""
     return filter_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's confirmed licenses, and all its findings as JSON."""
+    return scan_licenses(_documents(spark, folder)).select(
+        "doc_id",
+        *named(
+            licenses=F.concat_ws(",", "licenses"),
+            n_findings=F.size("findings").cast("long"),
+            findings=F.to_json("findings"),
+        ),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the certain spans counted by kind and digested, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span.certain)
+    found = find_personal_data(_documents(spark, folder), fit_span_model(invented_examples(spark)))
+    return found.select(
+        "doc_id", *map(count, KINDS), *named(base_sha256=F.sha2(listed(certain), 256), spans=listed(F.col("spans")))
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a model of nine tenths of them. One without an id is scored but not learned."""
+    docs, held_out = _documents(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.value.tokens).cast("long")
+    scores = score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": train_tokens})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it lies in 400-byte strings that occur twice, and a digest of the rest."""
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+    return remove_repeats(_documents(spark, folder)).select(
+        "doc_id",
+        *named(
+            n_bytes=F.col("n_bytes").cast("long"),
+            n_removed=n_removed,
+            n_spans=F.size("removed").cast("long"),
+            kept_sha256=F.sha2("kept", 256),
+        ),
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates."""
+    return near_duplicate_classes(_documents(spark, folder))

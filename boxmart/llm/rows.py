@@ -1,6 +1,9 @@
 """What the operators share about document rows: words, identity, spare column names and joins on hot keys."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import record
@@ -8,6 +11,9 @@ from boxmart.functions.columns import record
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SALTS = 1024
+_MOST_HOT_KEYS = 1 << 16
+_LEAST_HOT_ROWS = 256
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def row_key() -> Column:
@@ -20,6 +26,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_digest() -> Column:
+    """128 bits that exact copies share."""
+    return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
@@ -43,3 +54,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
     asked = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(asked, [key, "salt"], how).drop("salt")
+
+
+def lookup_counted(rows: DataFrame, table: DataFrame, keys: list[str], total: int) -> DataFrame:
+    """``lookup`` with fewer shuffles, for a table whose ``count`` tells how many of ``total`` rows have each key.
+
+    The keys with more than a fixed share of the rows, which can only be few, are broadcast. Their rows stay in place.
+    """
+    hot = F.broadcast(table.where(F.col("count") > max(total // _MOST_HOT_KEYS, _LEAST_HOT_ROWS)))
+    return rows.join(hot, keys).union(rows.join(hot, keys, "left_anti").join(table, keys))
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends. For a series of steps that each write a table."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

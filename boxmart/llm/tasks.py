@@ -47,6 +47,19 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]],
     return map_batches(rows, in_batches, schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, keys: list[str], work: Callable[[list[dict], list[dict]], dict], schema: str
+) -> DataFrame:
+    """``work`` applied to the rows that two tables have for each key, giving columns. Groups must be bounded."""
+    _share_package(left.sparkSession)
+    arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
+
+    def converted(of_left: pa.Table, of_right: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(of_left.to_pylist(), of_right.to_pylist()), arrow_schema)
+
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(converted, schema)
+
+
 def on_matching_texts(spark: SparkSession, trigger: str, work: Callable[[str], object], result_type: str) -> Column:
     """``work`` applied to each ``text`` in which the RE2 pattern ``trigger`` occurs, and null for the others.
 
@@ -74,6 +87,11 @@ def chunks(batches: Batches, size: int = 1 << 19) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def text_bytes(texts: pa.Array) -> list[bytes]:
+    """The texts in UTF-8, with null read as empty."""
+    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+
+
 def _rows_of(batches: Batches) -> Iterator[dict]:
     """The rows of the batches as dictionaries, converted a few at a time."""
     for batch in batches:
