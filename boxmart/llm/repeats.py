@@ -112,7 +112,7 @@ def _repeated_cores(texts: DataFrame, parse: _Parse) -> DataFrame:
     ``lead`` bytes before it, and its core has ``length`` bytes.
     """
     offsets = [f"offset_{doubling}" for doubling in range(_DOUBLINGS)]
-    schema = ", ".join(["doc long, phrase long", *(f"{name} int" for name in ["at", "lead", "windows", "length", *offsets])])
+    schema = f"doc long, phrase long, at int, lead int, windows int, length int, {' int, '.join(offsets)} int"
     suffixes = _ranked(map_batches(texts.select("doc", "text"), partial(_anchors, parse), schema), ["phrase"])
     for offset in offsets:
         later = suffixes.select("doc", *named(later_at=F.col("at"), later_rank=F.col("rank")))
@@ -145,7 +145,7 @@ def _with_flanks(cores: DataFrame, texts: DataFrame, parse: _Parse) -> DataFrame
         return record(first=first, flanks=F.concat(before, after), **carried)
 
     anchors = F.sort_array(F.collect_list(F.struct("at", "lead", "windows", "length", "rank")))
-    joined = texts.join(cores.groupBy("doc").agg(anchors.alias("anchors")), "doc")
+    joined = texts.join(cores.where("windows > 0").groupBy("doc").agg(anchors.alias("anchors")), "doc")
     rows = through(
         F.col("text").cast("binary"), lambda content: F.transform("anchors", lambda anchor: flanked(content, anchor))
     )
@@ -199,42 +199,48 @@ def _runs(flanked: DataFrame, unique: DataFrame, parse: _Parse) -> DataFrame:
 
     starts = F.filter("covers", lambda each, index: apart(F.get("covers", index - 1), each))["start"]
     ends = F.filter("covers", lambda each, index: apart(each, F.get("covers", index + 1)))["end"]
-    return covers.select("doc", F.zip_with(starts, ends, lambda start, end: record(start=start, end=end)).alias("removed"))
+    runs = F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
+    return covers.select("doc", runs.alias("removed"))
 
 
 def _anchors(parse: _Parse, batches: Batches) -> Iterator[dict]:
-    """Every anchor with the hash of its first phrase, and the byte offset of its partner in each doubling."""
+    """Every anchor with the hash of its first phrase, and the byte offset of its partner in each doubling.
+
+    Anchors near the end of a text have no windows, and serve only as partners.
+    """
     for chunk in chunks(batches):
         texts = text_bytes(chunk["text"])
-        sizes = np.array([len(text) for text in texts])
-        starts = np.cumsum(sizes) - sizes
+        bounds = np.cumsum([0, *map(len, texts)])
         content = RunningHash(np.frombuffer(b"".join(texts), np.uint8) + np.uint16(1))
         chosen = _least_places(content.runs(parse.gram), parse.reach)
 
-        windows = np.concatenate([np.arange(start, start + size - parse.window + 1) for start, size in zip(starts, sizes)])
-        firsts = np.flatnonzero(np.diff(chosen[windows], prepend=-1))
-        anchors, each = chosen[windows[firsts]], np.arange(len(firsts))
-        owners = np.searchsorted(starts, anchors, side="right") - 1
+        firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
+        anchors, each = chosen[firsts], np.arange(len(firsts))
+        owners = np.searchsorted(bounds, anchors, side="right") - 1
+        text_starts, text_ends = bounds[owners], bounds[owners + 1]
+        beyond_last = np.minimum(np.append(firsts[1:], len(chosen)), text_ends - parse.window + 1)
+        firsts = np.maximum(firsts, text_starts)
 
         # A cut counts only if all the bytes that chose it lie within the core.
+        last_search = np.minimum(anchors + parse.core, text_ends) - (parse.reach + parse.gram - 1)
         cuts, phrases = [anchors], np.zeros_like(anchors)
         for _ in range(1 << _DOUBLINGS):
             search_from = cuts[-1] + parse.least_phrase
-            within = search_from + parse.reach + parse.gram - 1 <= anchors + parse.core
-            cuts.append(np.where(within, chosen.take(search_from, mode="clip"), cuts[-1]))
-            phrases += within
+            cuts.append(np.where(search_from <= last_search, chosen.take(search_from, mode="clip"), cuts[-1]))
+            phrases += search_from <= last_search
         cuts = np.stack(cuts)
         # The last doubling of a core overlaps the part already ranked, so as to end where the core does.
         steps = [np.clip(phrases - (1 << doubling), 0, 1 << doubling) for doubling in range(_DOUBLINGS)]
-        yield {
+        columns = {
             "doc": chunk["doc"].to_numpy()[owners],
             "phrase": content.between(anchors, cuts[1]).view(np.int64),
-            "at": anchors - starts[owners],
-            "lead": anchors - windows[firsts],
-            "windows": np.diff(firsts, append=len(windows)),
+            "at": anchors - text_starts,
+            "lead": anchors - firsts,
+            "windows": np.maximum(beyond_last - firsts, 0),
             "length": cuts[-1] - anchors,
             **{f"offset_{doubling}": cuts[step, each] - anchors for doubling, step in enumerate(steps)},
         }
+        yield {name: column[phrases > 0] for name, column in columns.items()}
 
 
 def _least_places(hashes: np.ndarray, reach: int) -> np.ndarray:

@@ -69,35 +69,38 @@ def fit_shingle_weights(docs: DataFrame, words: int, rare_share: float) -> Shing
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, samples: int, seed: int) -> np.ndarray:
     """Improved consistent weighted sampling (Ioffe, 2010) of a vector that is not empty.
 
-    Two vectors agree in a sample with the probability of their weighted Jaccard similarity. A shingle's random
-    variates are looked up by its hash: r and β by some of its bits, and c by others.
+    With r and c from Gamma(2, 1) and β uniform, a shingle of weight w has the level t = floor(ln w / r + β), and the
+    sample is the shingle and level with the least a = c exp(-r (t - β + 1)). Two vectors agree in a sample with the
+    probability of their weighted Jaccard similarity.
+
+    rβ and r (1 - β) are independent exponentials, so u = exp(-r (1 - β)) is uniform. It is hashed from the shingle,
+    while c and rβ are looked up by its hash. At the usual weight of 1, t is 0 and a is just c u.
     """
-    rates, offsets, log_scales, first_steps = _variates(samples, seed)
-    by_rate, by_scale = ((shingles >> shift).view(np.int64) % len(rates) for shift in (1, 1 + _VARIATE_BITS))
+    multipliers, scales, lower_parts = _variates(samples, seed)
+    seeds, rows = shingles.astype(np.uint32) | 1, (shingles >> 64 - _VARIATE_BITS).view(np.int64)
     log_weights, each = np.log(weights).astype(np.float32), np.arange(samples)
-    least, winners = np.full(samples, np.inf, np.float32), np.zeros(samples, np.int64)
+    least, drawn = np.full(samples, np.inf, np.float32), np.zeros(samples, np.int64)
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         some = slice(start, start + _SHINGLES_AT_ONCE)
-        # ln a = ln c - r (t - β + 1) with t = floor(ln w / r + β), which is 0 for the usual weight of 1.
-        log_a = log_scales.take(by_scale[some], axis=0)
-        log_a -= first_steps.take(by_rate[some], axis=0)
+        u = (seeds[some, None] * multipliers).astype(np.float32) * np.float32(2**-32)
+        a, levels = scales.take(rows[some], axis=0) * u, np.zeros(u.shape, np.int32)
         if len(unusual := np.flatnonzero(log_weights[some])):
-            rows = by_rate[start + unusual]
-            log_a[unusual] -= rates[rows] * np.floor(log_weights[start + unusual, None] / rates[rows] + offsets[rows])
-        best = log_a.argmin(axis=0)
-        winners = np.where(log_a[best, each] < least, start + best, winners)
-        least = np.minimum(least, log_a[best, each])
-    steps = np.floor(log_weights[winners] / rates[by_rate[winners], each] + offsets[by_rate[winners], each])
-    return shingles[winners] + steps.astype(np.int64).view(np.uint64)
+            r_beta = lower_parts[rows[start + unusual]]
+            r = r_beta - np.log(u[unusual])
+            levels[unusual] = t = np.floor((log_weights[start + unusual, None] + r_beta) / r)
+            a[unusual] *= np.exp(-r * t)
+        best = a.argmin(axis=0)
+        drawn = np.where(a[best, each] < least, shingles[start + best].view(np.int64) + levels[best, each], drawn)
+        least = np.minimum(least, a[best, each])
+    return drawn.view(np.uint64)
 
 
 @cache
 def _variates(samples: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Tables of r, β, ln c and r (1 - β), with r and c from Gamma(2, 1) and β uniform."""
+    """An odd multiplier per sample, and tables of c and rβ."""
     random, shape = np.random.default_rng(seed), (1 << _VARIATE_BITS, samples)
-    rates, scales = (random.standard_gamma(2, shape, np.float32) for _ in range(2))
-    offsets = random.random(shape, np.float32)
-    return rates, offsets, np.log(scales), rates * (1 - offsets)
+    multipliers = random.integers(1 << 32, size=samples, dtype=np.uint32) | 1
+    return multipliers, random.standard_gamma(2, shape, np.float32), random.standard_exponential(shape, np.float32)
 
 
 def _shingle_counts(texts: pa.Array, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
