@@ -1,13 +1,15 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from itertools import cycle
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
 from boxmart.llm.rows import lookup
-from boxmart.sources.scratch import discard, materialise_measured
+from boxmart.sources.scratch import discard, materialise, materialise_measured
+
+_LINKS_PER_FILE = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downward = edges.where(F.col("a") != F.col("b")).select(*named(node=F.greatest("a", "b"), root=F.least("a", "b")))
     links, seen = materialise_measured(downward.distinct(), "links", links=F.count("*"))
-    if not seen["links"]:
-        return links
-    steps, calm_steps = cycle([_small_star, _large_star]), 0
-    while calm_steps < 2:
-        previous = links
-        moved = next(steps)(links).groupBy("node", "root").agg(F.max("moved").alias("moved"))
-        links, seen = materialise_measured(moved, "links", moved=F.count_if("moved"))
+    step = _large_star
+    while seen["links"] and (useful := _useful_steps(links)):
+        previous, step = links, next((other for other in useful if other is not step), step)
+        links = materialise(step(links).distinct().coalesce(seen["links"] // _LINKS_PER_FILE + 1), "links")
         discard(previous)
-        calm_steps = 0 if seen["moved"] else calm_steps + 1
-    return links.select("node", "root")
+    return links
+
+
+def _useful_steps(links: DataFrame) -> list[Callable[[DataFrame], DataFrame]]:
+    """The steps that would change something. There are none once every component is a star."""
+    ends = links.selectExpr("node", "1 AS lower", "0 AS higher").union(links.selectExpr("root", "0", "1"))
+    neighbours = ends.groupBy("node").agg(*named(lower=F.sum("lower"), higher=F.sum("higher")))
+    forks, chains = neighbours.selectExpr("count_if(lower > 1)", "count_if(lower > 0 AND higher > 0)").first()
+    return [step for step, cases in ((_small_star, forks), (_large_star, chains)) if cases]
 
 
 def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
@@ -37,12 +43,11 @@ def _lowest_neighbours(links: DataFrame, key: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its lowest one."""
     joined = lookup(links, _lowest_neighbours(links, "root"), "root", spread_by="node", how="left")
-    return joined.select("node", *named(root=F.coalesce("lowest", "root"), moved=F.col("lowest").isNotNull()))
+    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours on to its lowest one."""
     joined = lookup(links, _lowest_neighbours(links, "node"), "node", spread_by="root")
-    moved = F.col("root") != F.col("lowest")
-    node = F.when(moved, F.col("root")).otherwise(F.col("node"))
-    return joined.select(*named(node=node, root=F.col("lowest"), moved=moved))
+    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    return joined.select(*named(node=node, root=F.col("lowest")))

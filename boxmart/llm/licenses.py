@@ -21,8 +21,8 @@ from boxmart.llm.stretches import closest_stretch, merged
 from boxmart.llm.tasks import on_matching_texts
 
 _CUES = (
-    r"licen[sc]|copyright|rights\s+reserved|permission|permitted|redistribut|warrant|disclaimer|public\s+domain"
-    r"|creative\s+commons|cc[\s-]by|cc0"
+    r"licen[sc]|copyright|rights\W+reserved|permission|permitted|redistribut|warrant|disclaimer|public\W+domain"
+    r"|creative\W+commons|cc\W+by|cc0"
 )
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "noderivs": "noderivatives"}
@@ -30,7 +30,10 @@ _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "nod
 _DECISIVE = frozenset(
     "not no non only later lesser affero commercial noncommercial noderivatives sharealike nc nd sa".split()
 )
-_FINDINGS = "array<struct<license: string, start: int, end: int, saving: double, differences: array<string>, confirmed: boolean>>"
+_FINDINGS = (
+    "array<struct<license: string, start: int, end: int, saving: double, differences: array<string>, "
+    "confirmed: boolean>>"
+)
 
 
 @dataclass(frozen=True)

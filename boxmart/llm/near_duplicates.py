@@ -131,8 +131,9 @@ def _linked(members: DataFrame, texts: DataFrame, weights: Broadcast, similarity
     roots = connected_components(links(cells))
     if seen["split"]:
         split = materialise(_with_roots(tiled.where("tiles > 1"), roots), "split")
-        strays = _tiled(_strays(split, texts, weights, similarity.threshold), similarity)
-        roots = connected_components(links(_crossed(strays, split)).union(roots))
+        strays = _strays(split, texts, weights, similarity.threshold)
+        if not strays.isEmpty():
+            roots = connected_components(links(_crossed(_tiled(strays, similarity), split)).union(roots))
     discard(texts)
     return roots
 
