@@ -59,7 +59,7 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class _Sweep:
-    """What a sweep is conditioned on. It draws the same tables whenever it is run, so a retried task changes nothing."""
+    """What a sweep is conditioned on. It draws the same tables each time, so a retried task changes nothing."""
 
     prior: Prior
     seed: tuple[int, int]
@@ -88,7 +88,8 @@ def train_language_model(
         shards = max(isqrt(tokens) // 32, tokens // MOST_SHARD_TOKENS, 1)
         schema = "shard long, keys binary, customers binary"
         blocks = map_batches(texts, partial(_count_keys, vocabulary, shards), schema)
-        counts = materialise(map_rows(blocks.repartition("shard").sortWithinPartitions("shard"), _add_up, schema), "pairs")
+        dealt = blocks.repartition("shard").sortWithinPartitions("shard")
+        counts = materialise(map_rows(dealt, _add_up, schema), "pairs")
         sweeps, seatings = zip(*_gibbs(counts, vocabulary.value, prior, burn_in, samples, seed))
         seated = materialise(map_rows(counts, partial(_with_tables, sweeps), f"{schema}, tables binary"), "seated")
     discard(counts)
@@ -97,12 +98,13 @@ def train_language_model(
 
 def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
     counted = map_batches(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ends = F.sum(F.when(F.col("word") == END, F.col("n")))
-    table, seen = materialise_measured(counted, "words", tokens=F.sum("n"), ends=ends, words=F.count_if(F.col("word") < 0))
+    is_word = F.col("word") != END
+    totals = {"tokens": F.sum("n"), "ends": F.sum(F.when(~is_word, F.col("n"))), "words": F.count_if(is_word)}
+    table, seen = materialise_measured(counted, "words", **totals)
     tokens, ends = seen["tokens"] or 0, seen["ends"] or 0
-    frequent = table.where((F.col("word") < 0) & (F.col("n") >= max(2, min_share * tokens))).toArrow()
+    frequent = table.where(is_word & (F.col("n") >= max(2, min_share * tokens))).toArrow()
     discard(table)
-    words, counts = (column.to_numpy() for column in frequent.sort_by([("n", "descending"), ("word", "ascending")]).columns)
+    words, counts = map(np.asarray, frequent.sort_by([("n", "descending"), ("word", "ascending")]).columns)
     return Vocabulary(
         words=np.concatenate([[END, RARE], words]),
         counts=np.concatenate([[ends, tokens - ends - counts.sum()], counts]),
@@ -126,7 +128,8 @@ def _gibbs(
         opened, served = np.zeros((2, size), np.int64)
         opened[tokens], served[tokens] = sums
 
-        root_tables = prior.draw_tables(served, np.full(size, prior.draw_pulls(root_tables.sum(), random) / size), random)
+        root_pulls = np.full(size, prior.draw_pulls(root_tables.sum(), random) / size)
+        root_tables = prior.draw_tables(served, root_pulls, random)
         parent = prior.root_probabilities(served, root_tables, random)
         if number > burn_in:
             yield sweep, (opened, prior.root_probabilities(served, root_tables))

@@ -107,7 +107,8 @@ class _Scanner:
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The words near cues, in blocks that overlap enough for every template to lie whole in one."""
         margin, stride = self.scan.margin, 2 * self.longest
-        for start, end in merged((max(0, cue.start() - margin), cue.end() + margin) for cue in self.cues.finditer(text)):
+        near_cues = ((max(0, cue.start() - margin), cue.end() + margin) for cue in self.cues.finditer(text))
+        for start, end in merged(near_cues):
             words = list(_WORD.finditer(text, start, end))
             for first in range(0, max(len(words) - stride, 1), stride):
                 yield words[first : first + 2 * stride]
@@ -122,8 +123,8 @@ class _Scanner:
                 continue
             differences, confirmed = _compare(template.words, words[first:end])
             if (merit := (len(template.words) - 2 * distance, confirmed)) > best_merit:
-                finding = Finding(template.name, block[first].start(), block[end - 1].end(), saving, differences, confirmed)
-                best, best_merit = (finding, first, end), merit
+                place = block[first].start(), block[end - 1].end()
+                best, best_merit = (Finding(template.name, *place, saving, differences, confirmed), first, end), merit
         if best:
             finding, first, end = best
             yield from (finding, *self._search(block[:first]), *self._search(block[end:]))

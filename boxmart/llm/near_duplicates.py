@@ -77,13 +77,15 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     docs = docs.select(*named(row_key=row_key(), text=F.col("text").cast("string")))
     key_type = docs.schema["row_key"].dataType.simpleString()
     with prompt_shuffle_cleanup(spark):
-        weights = spark.sparkContext.broadcast(fit_shingle_weights(docs, similarity.shingle_words, similarity.rare_share))
+        fitted = fit_shingle_weights(docs, similarity.shingle_words, similarity.rare_share)
+        weights = spark.sparkContext.broadcast(fitted)
         signed = map_batches(
             docs.withColumn("digest", text_digest()),
             partial(_sign, weights, similarity),
             f"row_key {key_type}, digest binary, size long, buckets array<long>",
         )
-        order = record(unnamed=F.isnull("row_key.doc_id"), row_key=F.col("row_key"), row=F.monotonically_increasing_id())
+        number = F.monotonically_increasing_id()
+        order = record(unnamed=F.isnull("row_key.doc_id"), row_key=F.col("row_key"), row=number)
         rows = materialise(signed.withColumn("order", order), "signatures")
         copies = rows.groupBy("digest").agg(
             *named(first=F.min("order"), copies=F.count("*"), size=F.first("size"), buckets=F.first("buckets"))

@@ -1,4 +1,4 @@
-"""Labelled texts to learn from. Every value in them is made up at random: personal data, and things that resemble it."""
+"""Labelled texts to learn from. Every value in them is made up at random: personal data, and look-alikes."""
 
 import re
 from collections.abc import Iterator

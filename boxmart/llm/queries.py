@@ -109,7 +109,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.value.tokens).cast("long")
     scores = score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": train_tokens})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxmart.functions.columns import named, record, through
+from boxmart.functions.columns import named, through
 from boxmart.llm.components import connected_components
 from boxmart.llm.rows import lookup
 from boxmart.sources.scratch import materialise
@@ -44,8 +44,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     no links, and html of any length is searched whole. Null ids and repeated rows pass through. A rule without a
     host fits nothing; one without a path fits every path. Other columns are ignored; no rows give no rows.
     """
-    tags = F.array_remove(F.regexp_extract_all("html", F.lit(_ALIAS_TAG)), "")
-    targets = F.transform(tags, lambda tag: F.replace(F.regexp_extract(tag, _TAG_TARGET, 1), F.lit("&amp;"), F.lit("&")))
+    targets = _alias_links(F.col("html"))
     located = materialise(pages.select("page_id", *named(node=_address(F.col("url")), targets=targets)), "pages")
 
     links = located.select("node", F.explode("targets").alias("target"))
@@ -67,6 +66,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     )
 
 
+def _alias_links(html: Column) -> Column:
+    tags = F.array_remove(F.regexp_extract_all(html, F.lit(_ALIAS_TAG)), "")
+    return F.transform(tags, lambda tag: F.regexp_replace(F.regexp_extract(tag, _TAG_TARGET, 1), "&amp;", "&"))
+
+
 def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -120,7 +124,7 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     tried = addresses.select("node", F.explode(F.array_distinct(domains)).alias("domain"))
     fitting = tried.join(known, "domain").where(_path(F.col("node")).startswith(F.col("prefix")))
-    ranked = record(length=F.length("rule"), allows=F.col("verdict") == ALLOW, rule=F.col("rule"), verdict=F.col("verdict"))
+    ranked = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
     return fitting.groupBy("node").agg(F.max(ranked).alias("best")).select("node", "best.rule", "best.verdict")
 
 

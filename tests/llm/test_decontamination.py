@@ -21,7 +21,8 @@ def test_bit_parallel_distance_equals_the_edit_table():
     for _ in range(300):
         pattern, text = (random.choices("abc", k=random.randrange(size)) for size in (90, 120))
         distance, start, end = closest_stretch(pattern, text)
-        assert distance == substring_distance(pattern, text) == by_table(pattern, text) == by_table(pattern, text[start:end])
+        assert distance == substring_distance(pattern, text) == by_table(pattern, text)
+        assert distance == by_table(pattern, text[start:end])
 
 
 def test_leaks_equal_brute_force_also_with_the_items_in_several_blocks(spark):
@@ -33,15 +34,18 @@ def test_leaks_equal_brute_force_also_with_the_items_in_several_blocks(spark):
         for _ in range(random.randrange(len(quoted) // 2)):
             at = random.randrange(len(quoted))
             quoted[at : at + random.randint(0, 1)] = random.choices(vocabulary, k=random.randint(0, 1))
-        docs.append(random.choices(vocabulary, k=random.randrange(9)) + quoted + random.choices(vocabulary, k=random.randrange(9)))
+        before, after = (random.choices(vocabulary, k=random.randrange(9)) for _ in range(2))
+        docs.append(before + quoted + after)
     expected = [
-        [(n, distance) for n, item in enumerate(items) if (distance := by_table(item, doc)) <= len(item) // 5] for doc in docs
+        [(n, distance) for n, item in enumerate(items) if (distance := by_table(item, doc)) <= len(item) // 5]
+        for doc in docs
     ]
     assert 20 < sum(map(bool, expected)) < 110
 
     tables = frame(spark, enumerate(map(" ".join, docs))), frame(spark, enumerate(map(" ".join, items)), ITEMS)
     found = sorted(report_contamination(*tables, block_chars=900).collect())
-    assert [(row.contaminated, list(map(tuple, row.leaks))) for row in found] == [(bool(leaks), leaks) for leaks in expected]
+    assert [list(map(tuple, row.leaks)) for row in found] == expected
+    assert [row.contaminated for row in found] == list(map(bool, expected))
 
 
 def test_odd_rows(spark):
@@ -54,11 +58,12 @@ def test_odd_rows(spark):
         (3, question),
         (3, question),
     ]
-    clean = [(3, "Yes it is a clean text."), (None, prose(3)), (4, None), (5, ""), (6, question[:45]), (7, question[45:])]
+    clean = [(3, "Yes it is clean."), (None, prose(3)), (4, None), (5, ""), (6, question[:45]), (7, question[45:])]
     docs, items = with_clashes(frame(spark, leaking + clean)), with_clashes(frame(spark, items, ITEMS))
 
     report = report_contamination(docs, items).collect()
-    assert in_order((row.doc_id, len(row.leaks)) for row in report) == in_order((row[0], int(row in leaking)) for row in leaking + clean)
+    expected = [(row[0], int(row in leaking)) for row in leaking + clean]
+    assert in_order((row.doc_id, len(row.leaks)) for row in report) == in_order(expected)
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and in_order(row[:2] for row in kept.collect()) == in_order(clean)
 

@@ -64,11 +64,11 @@ def test_counts_and_baseline_equal_brute_force_and_the_model_beats_it_on_held_ou
 
     counts = Counter(token for doc_id, text in rows if held_out(doc_id) is False for token in tokens(text))
     total, smoothed = counts.total(), counts.total() + 0.1 * (len(counts) + 1)
-    expected = [
-        (doc_id, held_out(doc_id), len(seen), sum(map(bool, seen)), total, sum(math.log10((n + 0.1) / smoothed) for n in seen))
-        for doc_id, text in rows
-        for seen in [[counts[token] for token in tokens(text)]]
-    ]
+    expected = []
+    for doc_id, text in rows:
+        seen = [counts[token] for token in tokens(text)]
+        baseline = sum(math.log10((n + 0.1) / smoothed) for n in seen)
+        expected.append((doc_id, held_out(doc_id), len(seen), sum(map(bool, seen)), total, baseline))
     result = language_model_scores(spark, str(tmp_path)).collect()
     assert len(result) == len(expected)
     for found, wanted in zip(in_order(row[:6] for row in result), in_order(expected)):
@@ -77,10 +77,12 @@ def test_counts_and_baseline_equal_brute_force_and_the_model_beats_it_on_held_ou
 
 
 def test_the_outcomes_after_a_word_have_probabilities_that_sum_to_one(spark):
-    model = train_language_model(frame(spark, enumerate(["a a b once", "a b b", "b a lone a", ""])), burn_in=1, samples=2)
+    corpus = frame(spark, enumerate(["a a b once", "a b b", "b a lone a", ""]))
+    model = train_language_model(corpus, burn_in=1, samples=2)
     outcomes = ["a", "b", "once", "lone", "unseen"]
     texts = ["", *outcomes, *(f"{first} {second}" for first in outcomes for second in outcomes)]
-    chance = {texts[row.doc_id]: 10**row.score for row in score_documents(frame(spark, enumerate(texts)), model).collect()}
+    scores = score_documents(frame(spark, enumerate(texts)), model).collect()
+    chance = {texts[row.doc_id]: 10**row.score for row in scores}
     # If the outcomes after each word x sum to one, then P(x) + Σ P(x y) / P(end | y) = P(x) / P(end | x).
     alone = np.array([chance[word] for word in outcomes])
     pairs = np.array([[chance[f"{first} {second}"] for second in outcomes] for first in outcomes])

@@ -6,7 +6,13 @@ from boxmart.llm.mixing import Mixture, Weights, leaf_budgets, mix_sources
 from tests.llm.texts import frame, in_order, runs_python, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, source string"
-TOKENS = {("en", "crawl"): 9000, ("en", "blogs"): 50, ("de", "crawl"): 5000, ("en", "novels"): 100, ("de", "novels"): 600}
+TOKENS = {
+    ("en", "crawl"): 9000,
+    ("en", "blogs"): 50,
+    ("de", "crawl"): 5000,
+    ("en", "novels"): 100,
+    ("de", "novels"): 600,
+}
 RECIPE = {"domains": {"novels": "books"}, "domain": Weights({"other": 3, "books": 1}), "max_epochs": 2}
 
 

@@ -36,7 +36,8 @@ def brute_force(text):
 def test_measures_equal_brute_force(spark):
     random, pieces = Random(0), ["a ", "b ", "c ", "é😀 ", "#|", "\n", "\n", "\r", "\x0b", "\xa0", "\u2028"]
     texts = ["".join(random.choices(pieces, k=random.randrange(200))) for _ in range(100)]
-    texts += [None, "", " \n \n ", "a a a a", prose(0, 49), prose(0, 50), "x\n" * 50_000, prose(3, 100_000), "y" * 10**6]
+    texts += [None, "", " \n \n ", "a a a a", prose(0, 49), prose(0, 50)]
+    texts += ["x\n" * 50_000, prose(3, 100_000), "y" * 10**6]
     rows = [*enumerate(texts), (None, BODY), (None, BODY)]
     result = assess_quality(with_clashes(frame(spark, rows)))
     assert not runs_python(result)
@@ -53,7 +54,7 @@ def test_failing_lines_are_removed_and_counted(spark):
 def test_a_document_goes_if_it_loses_too_much_and_otherwise_keeps_its_columns(spark):
     menu, refrain = " | ".join(prose(4, 200).split()), "So it goes."
     texts = [BODY, f"{BODY}\n{menu}", f"{refrain}\n{BODY}\n{refrain}", None, ""]
-    docs = with_clashes(frame(spark, [(n, text, None) for n, text in enumerate(texts)], "doc_id long, text string, n_chars long"))
+    docs = with_clashes(frame(spark, enumerate(texts), "doc_id long, text string, n_chars long"))
     kept = keep_good_documents(docs)
     assert kept.columns == docs.columns
     rows = in_order(kept.collect())

@@ -52,7 +52,8 @@ def test_blocks_spread_to_aliases_but_not_to_or_through_allowed_addresses(spark)
         "http://c.example/": f"<!-- {canonical('http://spam.net/')} --><a href='http://spam.net/'>",
     }
     pages = frame(spark, [(n, *page) for n, page in enumerate((blocked | allowed).items())], PAGES)
-    redirects = frame(spark, [("http://short.example/5", "http://b.example/4"), (None, None)], "url string, target string")
+    followed = [("http://short.example/5", "http://b.example/4"), (None, None)]
+    redirects = frame(spark, followed, "url string, target string")
     judged = sorted(filter_urls(pages, rule_table(spark, URL_RULES), redirects).collect())
     assert [row.verdict for row in judged] == [BLOCK] * len(blocked) + [ALLOW] * len(allowed)
     assert [row.blocked_alias for row in judged] == ["uncrawled.net/?a=1&b=2"] * 5 + [None] * 5
@@ -64,6 +65,7 @@ def test_no_pages_and_no_rules(spark):
 
 def test_components_of_a_chain_a_hub_and_odd_edges(spark):
     chain = Random(0).sample(range(40), 40)
-    edges = [*pairwise(chain), *((2000, spoke) for spoke in range(1000, 3000)), (50, 50), (None, 51), (53, 52), (52, 53)]
+    edges = [*pairwise(chain), *((2000, spoke) for spoke in range(1000, 3000))]
+    edges += [(50, 50), (None, 51), (53, 52), (52, 53)]
     expected = {**dict.fromkeys(range(1, 40), 0), **dict.fromkeys(range(1001, 3000), 1000), 53: 52}
     assert in_order(connected_components(frame(spark, edges, "a long, b long")).collect()) == in_order(expected.items())

@@ -33,7 +33,8 @@ def edited(text: str, *places: int) -> str:
 
 def frame(spark, rows, schema: str = "doc_id long, text string") -> DataFrame:
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    by_name = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(by_name, arrow_schema))
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
