@@ -22,7 +22,7 @@ from boxmart.schemas import QUARANTINE, STAGING_TABLES, STAR_TABLES, STG_TEAMS
 from boxmart.session import session_builder
 from boxmart.sources.folder import Folder
 from boxmart.sources.landing import create, land
-from boxmart.sources.store import Store
+from boxmart.sources.store import Additions, Store
 from boxmart.streaming import facts as fact_streams
 from boxmart.streaming import loads as load_streams
 from boxmart.streaming import monitors
@@ -115,7 +115,7 @@ REPORTS: dict[str, Callable[[Home, date], DataFrame]] = {
     "missing-box-scores": lambda home, _: audits.games_without_lines(home.staging),
 }
 
-# Each stream takes the folder that it follows and its store.
+# Each stream takes what it follows and its store.
 STREAMS = {
     "game-lists": lambda source, store: load_streams.staging_load(source, store, GAME_LISTS),
     "box-scores": lambda source, store: load_streams.staging_load(source, store, BOX_SCORES),
@@ -127,6 +127,7 @@ STREAMS = {
     "overdue-box-scores": monitors.overdue_box_scores,
 }
 _STREAMS_INTO_STAGING = ("game-lists", "box-scores", "player-totals")
+_STREAMS_FROM_STAGING = ("team-facts", "player-facts", "team-form", "overdue-box-scores")
 _FEEDS = {feed.name: feed for feed in FEEDS}
 
 
@@ -156,8 +157,9 @@ def _dates(home: Home, args: argparse.Namespace) -> int:
 
 
 def _backfill(home: Home, args: argparse.Namespace) -> int:
-    """Load whole seasons, skipping games that have a box score. A stop keeps the seasons that are done."""
-    return max(ingest_jobs.backfill(home.landing, home.staging, [season]).exit_code() for season in args.seasons)
+    """Load whole seasons, skipping games that have a box score. A stop keeps the commits that are done."""
+    seasons = (ingest_jobs.backfill(home.landing, home.staging, [season], args.commits) for season in args.seasons)
+    return max(ingested.exit_code() for ingested in seasons)
 
 
 def _catch_up(home: Home, args: argparse.Namespace) -> int:
@@ -227,7 +229,10 @@ def _report(home: Home, args: argparse.Namespace) -> None:
 
 def _stream(home: Home, args: argparse.Namespace) -> None:
     """Run a streaming job until it has caught up, or for good with an interval."""
-    source = Folder(home.spark, args.source or home.landing.path, args.files_per_batch)
+    path = args.source or (home.staging.root if args.name in _STREAMS_FROM_STAGING else home.landing.path)
+    followed, source = Store(home.spark, path), Folder(home.spark, path, args.files_per_batch)
+    if followed.version and args.name in _STREAMS_FROM_STAGING:
+        source = Additions(followed, args.files_per_batch)
     store = home.staging if args.name in _STREAMS_INTO_STAGING else home.store(args.name)
     STREAMS[args.name](source, store).start(args.interval).awaitTermination()
 
@@ -244,7 +249,7 @@ def _show(home: Home, args: argparse.Namespace) -> None:
 
 
 def _compact(home: Home, args: argparse.Namespace) -> None:
-    """Gather the files that many small loads have left in a store."""
+    """Fold the additions and corrections of many loads into the partitions of a store."""
     home.store(args.store).compact()
 
 
@@ -271,7 +276,9 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("folder", help="holds the files in folders named like game_id=0022500001")
     command(_load)
     command(_dates).add_argument("dates", nargs="*", type=date.fromisoformat)
-    command(_backfill).add_argument("seasons", nargs="+")
+    backfill = command(_backfill)
+    backfill.add_argument("seasons", nargs="+")
+    backfill.add_argument("--commits", type=int, default=4, help="in how many parts each season is stored")
     command(_catch_up, dated)
     command(_rosters).add_argument("seasons", nargs="*", default=ingest_jobs.DEFAULT_SEASONS)
     command(_build)
@@ -290,7 +297,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     stream = command(_stream)
     stream.add_argument("name", choices=STREAMS, metavar="name", help=", ".join(STREAMS))
-    stream.add_argument("--source", help="the folder in which the tables arrive; default: landing")
+    stream.add_argument("--source", help="the folder or store to follow; default: the home's landing or staging")
     stream.add_argument("--interval", help="how often to look for new files, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=int)
     show = command(_show, stored, shown)
@@ -304,4 +311,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("boxmart").setLevel(logging.INFO)
-    return args.run(Home(session_builder().getOrCreate(), args.home), args) or 0
+    spark = session_builder().getOrCreate()
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(f"{args.home}/scratch")
+    return args.run(Home(spark, args.home), args) or 0

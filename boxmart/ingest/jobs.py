@@ -1,7 +1,7 @@
 """The ingestion jobs: by date, by season, the nightly catch-up, and standings with rosters.
 
 Each loads a listing, then the responses for what it lists, and publishes both in one commit. A game or team
-without an accepted response is reported as failed and stops no other.
+without an accepted response stops no other, and is named in a table of failures until one is loaded.
 """
 
 import logging
@@ -16,11 +16,22 @@ from boxmart.functions.seasons import end_of, season_containing, today, yesterda
 from boxmart.ingest import loads
 from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS, ROSTERS, STANDINGS
 from boxmart.ingest.responses import ACCEPTED, Responses, landed
-from boxmart.schemas import STG_GAMES, STG_PLAYER_BOX, STG_PLAYERS, STG_TEAMS
+from boxmart.operators.joins import matching, stack, without
+from boxmart.schemas import (
+    FAILED_GAMES,
+    FAILED_ROSTERS,
+    LISTED_GAMES,
+    LOADED_LISTS,
+    STG_GAMES,
+    STG_PLAYER_BOX,
+    STG_PLAYERS,
+    STG_TEAMS,
+    Table,
+)
 from boxmart.session import concurrently
 from boxmart.sources.folder import Tables
-from boxmart.sources.scratch import materialise, scratch_path
-from boxmart.sources.store import Store
+from boxmart.sources.scratch import materialise
+from boxmart.sources.store import Append, Change, Merge, Store
 
 DEFAULT_SEASONS = ("2025-26",)
 
@@ -51,17 +62,16 @@ class Ingested:
     def exit_code(self) -> int:
         """1 if every listing was rejected, or a game or team failed.
 
-        The log then names the first failures, and a folder that lists them all.
+        The log then names the first failures, and staging's table of failures holds them all.
         """
         if self.rejected_listings and not self.listings:
             log.error("all %d listings were rejected; the quarantine says why", self.rejected_listings)
             return 1
-        path = scratch_path(self.outcomes.sparkSession, "failures")
-        self.failures.select(F.concat_ws(" ", *self.failures.columns)).write.text(path)
-        failed = self.outcomes.sparkSession.read.text(path)
-        first = [row.value for row in failed.orderBy("value").take(_FAILURES_LOGGED)]
+        failed = self.failures.select(F.concat_ws(" ", *self.failures.columns).alias("name"))
+        first = [row.name for row in failed.orderBy("name").take(_FAILURES_LOGGED)]
         if first:
-            log.error("%d failed: %s (all are listed in %s)", failed.count(), ", ".join(first), path)
+            table = FAILED_GAMES if "game_id" in self.failures.columns else FAILED_ROSTERS
+            log.error("%d failed: %s (staging's %s names them all)", failed.count(), ", ".join(first), table.name)
         return int(bool(first))
 
 
@@ -71,9 +81,12 @@ def load_dates(landing: Tables, staging: Store, dates: Sequence[date] | None = N
     return load_game_lists(landing, staging, wanted, skip_staged=False)
 
 
-def backfill(landing: Tables, staging: Store, seasons: Sequence[str]) -> Ingested:
-    """Load whole seasons. Games that have player lines are skipped, so a later run does only what is left."""
-    return load_game_lists(landing, staging, F.col("season").isin(list(seasons)), skip_staged=True)
+def backfill(landing: Tables, staging: Store, seasons: Sequence[str], commits: int = 1) -> Ingested:
+    """Load whole seasons. Games that have player lines are skipped, so a later run does only what is left.
+
+    The games are divided among ``commits``, and a stop loses the work of one of those at most.
+    """
+    return load_game_lists(landing, staging, F.col("season").isin(list(seasons)), skip_staged=True, commits=commits)
 
 
 def catch_up(landing: Tables, staging: Store, run_date: date | None = None) -> Ingested:
@@ -88,25 +101,31 @@ def catch_up(landing: Tables, staging: Store, run_date: date | None = None) -> I
 
 
 def load_game_lists(
-    landing: Tables, staging: Store, wanted: Column, skip_staged: bool, fetched_by: date | None = None
+    landing: Tables, staging: Store, wanted: Column, skip_staged: bool, fetched_by: date | None = None, commits: int = 1
 ) -> Ingested:
     """Load the game lists whose request is ``wanted``, and the box scores of the games in them.
 
-    Responses fetched after the UTC day ``fetched_by`` are left for a later run.
+    Responses fetched after the UTC day ``fetched_by`` are left for a later run. A list that an earlier run loaded
+    is not parsed again: staging remembers its verdict and its games.
     """
     seen = F.col("fetched_at") <= end_of(fetched_by) if fetched_by else F.lit(True)
-    lists = Responses.of(landed(landing, GAME_LISTS).where(wanted & seen), GAME_LISTS).saved()
-    listed = lists.records().select("game_id").distinct()
-    if skip_staged:
-        boxed = staging.read(STG_PLAYER_BOX).groupBy("game_id").count()
-        marked = listed.join(boxed, "game_id", "left").select("game_id", F.isnotnull("count").alias("skipped"))
-        work = materialise(marked, "listed-games")
-    else:
-        work = listed.withColumn("skipped", F.lit(False))
-
-    pending = work.where("NOT skipped").drop("skipped")
-    boxes = loads.responses_to(pending, landed(landing, BOX_SCORES).where(seen), BOX_SCORES)
-    return _commit(staging, work, lists, boxes)
+    loaded_lists, listed_before = (staging.read(table).where(wanted & seen) for table in (LOADED_LISTS, LISTED_GAMES))
+    unread = without(landed(landing, GAME_LISTS).where(wanted & seen), loaded_lists.select("fetch_id"))
+    lists = Responses.of(unread, GAME_LISTS).saved()
+    verdicts, listed = LOADED_LISTS.conform(lists.rows).distinct(), _newly_listed(lists, listed_before)
+    work = _marked(stack([listed_before, listed]).select("game_id").distinct(), staging, skip_staged)
+
+    pending, boxes = work.where("NOT skipped").drop("skipped"), landed(landing, BOX_SCORES).where(seen)
+    answered = []
+    for number in range(commits):
+        in_share = F.pmod(F.hash("game_id"), F.lit(commits)) == number
+        answered.append(loads.responses_to(pending.where(in_share), boxes, BOX_SCORES))
+        if number < commits - 1:
+            staging.commit(*loads.upserts(staging, answered[-1:]))
+    changes = [Append(LOADED_LISTS, verdicts), Append(LISTED_GAMES, listed)]
+    changes += loads.upserts(staging, [lists, answered[-1]])
+    outcomes = _outcomes(work, Responses(BOX_SCORES, stack(share.rows for share in answered)))
+    return _finish(staging, changes, stack([loaded_lists, verdicts]), outcomes, FAILED_GAMES)
 
 
 def load_standings_and_rosters(
@@ -117,18 +136,43 @@ def load_standings_and_rosters(
     standings = Responses.of(landed(landing, STANDINGS).where(wanted), STANDINGS).saved()
     teams = loads.listed_teams(standings)
     rosters = loads.responses_to(teams, landed(landing, ROSTERS), ROSTERS)
-    return _commit(staging, teams.withColumn("skipped", F.lit(False)), standings, rosters)
+    outcomes = _outcomes(teams.withColumn("skipped", F.lit(False)), rosters)
+    verdicts = standings.rows.select("fetch_id", "status", "out_of_scope").distinct()
+    return _finish(staging, loads.upserts(staging, [standings, rosters]), verdicts, outcomes, FAILED_ROSTERS)
+
+
+def _newly_listed(lists: Responses, before: DataFrame) -> DataFrame:
+    """The games that the lists name for a request for the first time, or earlier than was known."""
+    key = ["game_id", *GAME_LISTS.request]
+    games = lists.rows.withColumn("game_id", F.explode("records.game_id"))
+    first = games.groupBy(*key).agg(F.min("fetched_at").alias("fetched_at"))
+    known = [*(first[column].eqNullSafe(before[column]) for column in key), before.fetched_at <= first.fetched_at]
+    return first.join(before, known, "left_anti")
 
 
-def _commit(staging: Store, work: DataFrame, listings: Responses, answers: Responses) -> Ingested:
-    """``work`` holds the requests that the listings call for, each marked as ``skipped`` or not."""
-    once_each = listings.rows.select("fetch_id", "status", "out_of_scope").distinct()
+def _marked(games: DataFrame, staging: Store, skip_staged: bool) -> DataFrame:
+    """The games, each marked as ``skipped`` or not."""
+    if not skip_staged:
+        return games.withColumn("skipped", F.lit(False))
+    boxed = staging.around(STG_PLAYER_BOX, games).groupBy("game_id").count()
+    marked = games.join(boxed, "game_id", "left").select("game_id", F.isnotnull("count").alias("skipped"))
+    return materialise(marked, "listed-games")
+
+
+def _finish(
+    staging: Store, changes: list[Change], listings: DataFrame, outcomes: DataFrame, failures: Table
+) -> Ingested:
+    """Commit a job's changes together with its ``failures``, and count the verdicts on its ``listings``."""
+    known, has_failed = staging.read(failures), F.col("outcome") == "failed"
+    failed, settled = (outcomes.where(which).select(*failures.key) for which in (has_failed, ~has_failed))
+    noted = Merge(failures, without(failed, known), stale=matching(known, settled))
+
     is_accepted = F.expr(ACCEPTED)
     skipped = F.coalesce(F.sum(F.when(is_accepted, F.col("out_of_scope"))), F.lit(0))
-    tally = once_each.select(F.count_if(is_accepted), F.count_if(~is_accepted), skipped)
-    _, counts = concurrently(staging.spark, [lambda: loads.upsert(staging, [listings, answers]), tally.first])
-    log.info("%s: %d accepted, %d rejected, %d out-of-scope records skipped", listings.feed.name, *counts)
-    return Ingested(_outcomes(work, answers), *counts)
+    tally = listings.select(F.count_if(is_accepted), F.count_if(~is_accepted), skipped)
+    _, counts = concurrently(staging.spark, [lambda: staging.commit(*changes, noted), tally.first])
+    log.info("%d listings accepted, %d rejected, %d out-of-scope records skipped", *counts)
+    return Ingested(outcomes, *counts)
 
 
 def _outcomes(work: DataFrame, answers: Responses) -> DataFrame:

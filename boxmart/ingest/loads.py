@@ -7,18 +7,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.ingest.feeds import FEEDS, ROSTERS, STANDINGS, Feed
-from boxmart.ingest.responses import ACCEPTED, Responses, landed
-from boxmart.operators.joins import matching, stack
+from boxmart.ingest.responses import ACCEPTED, RECENCY, Responses, landed
+from boxmart.operators.joins import matching, stack, without
 from boxmart.schemas import QUARANTINE
 from boxmart.session import concurrently
 from boxmart.sources.folder import Tables
 from boxmart.sources.scratch import materialise
-from boxmart.sources.store import Merge, Store
+from boxmart.sources.store import Append, Change, Merge, Store
 
 
-def quarantine(verdicts: DataFrame) -> Merge:
+def quarantine(staging: Store, verdicts: DataFrame) -> Append:
     """The change that keeps each rejected response once, with its reason."""
-    return Merge(QUARANTINE, verdicts.where(f"NOT {ACCEPTED}").select(*QUARANTINE.columns).distinct())
+    rejected = verdicts.where(f"NOT {ACCEPTED}").select(*QUARANTINE.columns)
+    return Append(QUARANTINE, without(rejected, staging.read(QUARANTINE.only())).distinct())
+
+
+def winners(staging: Store, responses: Responses) -> DataFrame:
+    """Each key's newest record, unless the staged row comes from a response that is at least as new."""
+    stored, newest = responses.feed.stored, responses.newest_records()
+    if not staging.changed_in(stored):
+        return newest
+    loaded = staging.find(stored, responses.keys()).where("fetch_id IS NOT NULL")
+    held = loaded.select(*stored.key, F.struct(*RECENCY).alias("held"))
+    is_newer = F.isnull("held") | (F.struct(*RECENCY) > F.col("held"))
+    return newest.join(held, list(stored.key), "left").where(is_newer).drop("held")
 
 
 def staged(staging: Store, feed: Feed, rows: DataFrame) -> Merge:
@@ -26,14 +38,14 @@ def staged(staging: Store, feed: Feed, rows: DataFrame) -> Merge:
     return Merge(feed.stored, rows.withColumn("loaded_in", F.lit(staging.version + 1)))
 
 
-def upsert(staging: Store, batches: Sequence[Responses]) -> None:
-    """Load saved responses, one batch per feed, in one commit.
+def upserts(staging: Store, batches: Sequence[Responses]) -> list[Change]:
+    """The changes that load saved responses, one batch per feed.
 
-    A key's newest record replaces the staged row whole, nulls included. Nothing is deleted, so loading the
-    same responses again gives the same tables.
+    A key's newest record replaces the staged row whole, nulls included. Nothing is deleted, and loading the
+    same responses again writes nothing.
     """
-    merges = [staged(staging, batch.feed, batch.newest_records()) for batch in batches]
-    staging.commit(*merges, quarantine(stack(batch.verdicts() for batch in batches)))
+    merges = [staged(staging, batch.feed, winners(staging, batch)) for batch in batches]
+    return [*merges, quarantine(staging, stack(batch.verdicts() for batch in batches))]
 
 
 def listed_teams(standings: Responses) -> DataFrame:
@@ -55,7 +67,8 @@ def _loadable(landing: Tables, feed: Feed) -> Responses:
 
 def load(landing: Tables, staging: Store, feeds: Sequence[Feed] = FEEDS) -> None:
     """Load everything that has landed for the feeds. Rosters count only for teams in the landed standings."""
-    upsert(staging, concurrently(staging.spark, [partial(_loadable, landing, feed) for feed in feeds]))
+    batches = concurrently(staging.spark, [partial(_loadable, landing, feed) for feed in feeds])
+    staging.commit(*upserts(staging, batches))
 
 
 def verdicts(landing: Tables) -> DataFrame:
@@ -66,5 +79,5 @@ def verdicts(landing: Tables) -> DataFrame:
 def validate(landing: Tables, staging: Store) -> DataFrame:
     """Judge every landed response and quarantine the rejected ones, without loading any."""
     judged = materialise(verdicts(landing), "verdicts")
-    staging.commit(quarantine(judged))
+    staging.commit(quarantine(staging, judged))
     return judged.select("source", "fetch_id", "status", "missing", "kept_rows").distinct()

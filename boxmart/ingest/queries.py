@@ -77,7 +77,7 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantined_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after validation: each rejected response with its request, reason and body."""
     landing, staging = landing_and_staging(spark, data_dir)
-    staging.commit(loads.quarantine(loads.verdicts(landing)))
+    staging.commit(loads.quarantine(staging, loads.verdicts(landing)))
     return staging.read(QUARANTINE)
 
 

@@ -7,17 +7,20 @@ row groups of one bucket.
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.marts import players, teams
 from boxmart.marts.form import FORM_GAMES
-from boxmart.schemas import Table
+from boxmart.schemas import PLAYER_FACTS, TEAM_FACTS, Table
 from boxmart.sources.store import Replace, Store
 from boxmart.warehouse.star import Star
 
 SEASON_TYPES = ("regular", "playoffs", "playin")
 
+_BUCKET_ROWS = 50_000
+_MOST_BUCKETS = 1024
+
 
 @dataclass(frozen=True)
 class Page:
@@ -34,53 +37,51 @@ class Page:
     def key(self) -> list[str]:
         return [self.id_column, "season_type"]
 
-    def publish(self, listing: DataFrame, **by_season_type: DataFrame) -> Self:
-        """Replace all parts in one commit."""
-        buckets = self.site.spark.sparkContext.defaultParallelism
+    def publish(self, census: DataFrame, listing: DataFrame, **by_season_type: DataFrame) -> Self:
+        """Replace all parts in one commit. The ``census`` has a row per game of any log, and sizes the buckets."""
+        buckets = min(census.count() // _BUCKET_ROWS + 1, _MOST_BUCKETS)
+        bucket = _bucket(self.id_column, buckets)
 
         def replacement(part: str, rows: DataFrame) -> Replace:
-            rows = rows.withColumn("bucket", _bucket(F.col(self.id_column), buckets))
-            table = Table(f"{self.entity}_{part}", ", ".join(map(" ".join, rows.dtypes)), (self.id_column,))
+            ddl = ", ".join(map(" ".join, rows.dtypes))
+            table = Table(f"{self.entity}_{part}", ddl, (self.id_column,), partitioned_by=bucket)
             # Unlike a repartition, a rebalance lets Spark split the bucket of a hot id.
-            laid_out = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", self.id_column)
-            return Replace(table, laid_out, partition_by=("bucket",))
+            return Replace(table, rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket"))
 
         shown = F.col("season_type").isin(*SEASON_TYPES)
         changes = [replacement(part, rows.where(shown)) for part, rows in by_season_type.items()]
         self.site.commit(replacement("listing", listing), *changes, marks={f"{self.entity} buckets": buckets})
         return self
 
-    def read(self, part: str) -> DataFrame:
-        """A published part, for everyone."""
+    def read(self, part: str, entity_id: int | None = None) -> DataFrame:
+        """A published part, for everyone or for one id."""
         table = self.site.tables.get(f"{self.entity}_{part}")
         if table is None:
             raise LookupError(f"no {self.entity} page has been published in {self.site.root}")
-        return self.site.read(table)
+        if entity_id is None:
+            return self.site.read(table)
+        bucket = F.expr(_bucket(f"{entity_id:d}L", self.site.marks[f"{self.entity} buckets"]))
+        return self.site.read(table, parts=[bucket]).where(F.col(self.id_column) == entity_id)
 
     def serve(self, entity_id: int, season_type: str = SEASON_TYPES[0]) -> dict[str, DataFrame]:
         """The parts for one id and season type. Without such games, all but the listing are empty."""
-        wanted, of_type = F.lit(entity_id).cast("bigint"), F.col("season_type") == season_type
-
-        def own(part: str) -> DataFrame:
-            rows = self.read(part).where(F.col(self.id_column) == wanted)
-            bucket = _bucket(wanted, self.site.marks[f"{self.entity} buckets"])
-            return rows.where(F.col("bucket") == bucket).drop("bucket")
-
+        of_type = F.col("season_type") == season_type
         return {
-            "listing": own("listing"),
-            "summary": own("summary").where(of_type),
-            "log": own("log").where(of_type).orderBy("game_no"),
-            "splits": own("splits").where(of_type).orderBy(F.desc("venue")),
+            "listing": self.read("listing", entity_id),
+            "summary": self.read("summary", entity_id).where(of_type),
+            "log": self.read("log", entity_id).where(of_type).orderBy("game_no"),
+            "splits": self.read("splits", entity_id).where(of_type).orderBy(F.desc("venue")),
         }
 
 
-def _bucket(entity_id: Column, buckets: int) -> Column:
-    return F.pmod(F.hash(entity_id), F.lit(buckets))
+def _bucket(entity_id: str, buckets: int) -> str:
+    return f"string(pmod(hash({entity_id}), {buckets}))"
 
 
 def publish_teams(star: Star, site: Store, window: int = FORM_GAMES) -> Page:
     """Publish the team page for all teams."""
     return Page(site, "team").publish(
+        star.census(TEAM_FACTS, "team_id"),
         teams.listing(star),
         summary=teams.summary(star),
         log=teams.game_log(star, window).select("*", *teams.display_columns()),
@@ -93,6 +94,7 @@ def publish_players(
 ) -> Page:
     """Publish the player page. ``least_games`` decides who is listed, but anyone can be served by id."""
     return Page(site, "player").publish(
+        star.census(PLAYER_FACTS, "player_id"),
         players.listing(star, least_games),
         summary=players.summary(star),
         log=players.game_log(star, window).select("*", *players.display_columns()),

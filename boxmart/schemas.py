@@ -11,6 +11,8 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
+_SEASON_DIGITS = "if(substr(game_id, 4, 2) RLIKE '[0-9]{2}', substr(game_id, 4, 2), 'other')"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -18,7 +20,7 @@ class Table:
 
     ``key`` identifies a row for upserts, and ``grain`` is the part of it that already does so in sound data.
     ``required`` lists the other columns that must not be null, and ``foreign_keys`` maps a column to the
-    dimension whose key it holds.
+    dimension whose key it holds. ``partitioned_by`` is a SQL expression over the key with few values.
     """
 
     name: str
@@ -27,6 +29,17 @@ class Table:
     required: tuple[str, ...] = ()
     foreign_keys: Mapping[str, Table] = field(default_factory=dict)
     grain: tuple[str, ...] = ()
+    partitioned_by: str | None = None
+
+    @property
+    def partition(self) -> str:
+        """What a store partitions the table by. By default that is, for rows of games, the season in the game id."""
+        return self.partitioned_by or (_SEASON_DIGITS if "game_id" in self.key else "'all'")
+
+    @property
+    def sort_order(self) -> tuple[str, ...]:
+        """How stored rows are sorted, so that Parquet's statistics skip to a date or a key."""
+        return ("game_date", *self.key) if "game_id" in self.key and "game_date" in self.values else self.key
 
     @property
     def types(self) -> dict[str, str]:
@@ -139,6 +152,22 @@ QUARANTINE = Table(
     key=("source", "fetch_id"),
 )
 
+# The game lists that have been loaded, and since when each request has listed a game, so that none is parsed twice.
+LOADED_LISTS = Table(
+    "loaded_lists",
+    "fetch_id bigint, season string, game_date date, fetched_at timestamp, status string, out_of_scope int",
+    key=("fetch_id",),
+)
+LISTED_GAMES = Table(
+    "listed_games",
+    "game_id string, season string, game_date date, fetched_at timestamp",
+    key=("game_id", "season", "game_date", "fetched_at"),
+)
+
+# The games and teams that a job wanted and has no accepted response for yet.
+FAILED_GAMES = Table("failed_games", "game_id string", key=("game_id",))
+FAILED_ROSTERS = Table("failed_rosters", "season string, team_id bigint", key=("season", "team_id"))
+
 # Warehouse: three dimensions and two fact tables, derived from staging alone.
 
 DIM_TEAMS = Table(

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boxmart.schemas import Table
 from boxmart.sources import files
 
+BATCH_BYTES_SETTING = "spark.boxmart.batchBytes"
+DEFAULT_BATCH_BYTES = 16 << 30
+
 _LEAST_TASK_BYTES = 192 << 10
 
 
@@ -18,11 +21,18 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+class Streams(Protocol):
+    """Anything that tables can be followed in."""
+
+    def stream(self, table: Table) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder that holds each table as ``<name>.parquet``, one file or a folder of files.
 
-    ``files_per_batch`` limits how many files of a table a stream takes at a time.
+    ``files_per_batch`` limits how many files of a table a stream takes at a time. Without it, a batch holds about
+    ``spark.boxmart.batchBytes``. Either way the rest is left for the next batches.
     """
 
     spark: SparkSession
@@ -37,12 +47,19 @@ class Folder:
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files, present and future, as a stream."""
-        # By default the file source ignores a file that is a week older than the newest it has seen.
-        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # It refuses the path of a single file, but takes a pattern that matches one.
-        return reader.parquet(f"{self.path}/{{{table.name}.parquet}}")
+        if not files.exists(self.spark, self.location(table)):
+            raise FileNotFoundError(f"{self.location(table)} does not exist")
+        return file_stream(self.spark, self.path, f"{table.name}.parquet", table, self.files_per_batch)
+
+
+def file_stream(spark: SparkSession, folder: str, name: str, table: Table, files_per_batch: int | None) -> DataFrame:
+    """The Parquet file of this name in a folder, or all files that come to lie under that name, in bounded batches."""
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    # By default the file source ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(table.ddl).options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
+    # It refuses the path of a single file, but takes a pattern that matches one.
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def spread(scan: DataFrame) -> DataFrame:

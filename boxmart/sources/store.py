@@ -1,39 +1,41 @@
 """Parquet tables that change together or not at all.
 
-Plain Parquet has neither MERGE nor transactions. So jobs write to new folders only, and then publish one
-small manifest that names the paths each table consists of. A job that stops before that leaves every table
-as it was. Nothing is overwritten or deleted, so readers are never disturbed. A store takes one writer at a
-time; the commit of a second one fails.
+Plain Parquet has neither MERGE nor transactions. So jobs write to new folders only, one per table and partition, and
+then publish one small manifest that names the folders each table consists of. A job that stops before that leaves
+every table as it was. A merge rewrites nothing: it adds its rows and the keys that they supersede, readers leave
+those keys out, and ``compact`` folds both in. A store takes one writer at a time; the commit of a second one fails.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
-from posixpath import basename, dirname
+from itertools import chain
+from posixpath import basename
 from typing import Any
-from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from boxmart.operators.joins import matching, without
+from boxmart.operators.joins import matching, stack
 from boxmart.schemas import STAGING_TABLES, Table
 from boxmart.session import concurrently
 from boxmart.sources import files
-from boxmart.sources.folder import Folder
+from boxmart.sources.folder import Folder, file_stream
 from boxmart.sources.scratch import scratch_path
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the table's whole content. A table written with ``partition_by`` can only be replaced."""
+    """Make ``rows`` the table's whole content. With ``in_ranges`` each file gets its own range of the sort order."""
 
     table: Table
     rows: DataFrame
-    partition_by: tuple[str, ...] = ()
+    in_ranges: bool = False
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Merge:
     """Add ``rows`` in place of the stored rows that match a row of ``stale`` in all of its columns.
 
     By default ``stale`` is the keys of ``rows``, which makes this an upsert; another is evaluated twice, so it
-    should be cheap. Only files that hold a stale row are rewritten.
+    should be cheap. Only the partitions of the stale keys are searched.
     """
 
     table: Table
@@ -57,11 +59,26 @@ class Merge:
     stale: DataFrame | None = None
 
 
-Change = Replace | Append | Merge
+@dataclass(frozen=True)
+class _Fold:
+    """Rewrite some partitions, or all for None, into one folder each."""
+
+    table: Table
+    parts: Collection[str] | None
+
+
+Change = Replace | Append | Merge | _Fold
+
+_NO_FILES = {"paths": [], "stale": {}, "version": 0}
+
+
+def _shape(table: Table) -> dict:
+    return {"ddl": table.ddl, "key": list(table.key), "partition": table.partition}
 
 
-def _entry(table: Table, paths: list[str]) -> dict:
-    return {"ddl": table.ddl, "key": table.key, "paths": paths}
+def _part_of(path: str) -> str | None:
+    """The partition that a folder holds; None for a seed, which holds all."""
+    return basename(path).removeprefix("part=") if basename(path).startswith("part=") else None
 
 
 class Store:
@@ -80,10 +97,13 @@ class Store:
         self._entries: dict[str, dict] = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
-            self._entries, self.marks = manifest["tables"], manifest["marks"]
+            self._entries = {name: _NO_FILES | entry for name, entry in manifest["tables"].items()}
+            self.marks = manifest["marks"]
         elif seed:
             seed = Folder(spark, files.qualified(spark, seed.path))
-            self._entries = {table.name: _entry(table, [seed.location(table)]) for table in STAGING_TABLES}
+            self.marks["seed"] = seed.path
+            for table in STAGING_TABLES:
+                self._entries[table.name] = _NO_FILES | _shape(table) | {"paths": [seed.location(table)]}
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, seed: Folder | None = None) -> Store:
@@ -93,36 +113,63 @@ class Store:
     @property
     def tables(self) -> dict[str, Table]:
         """The tables that have been seeded or written, by name, with the columns of their last write."""
-        return {name: Table(name, entry["ddl"], tuple(entry["key"])) for name, entry in self._entries.items()}
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later commits do not show in the result."""
-        return self._scan(table, self._paths(table))
+        return {
+            name: Table(name, entry["ddl"], tuple(entry["key"]), partitioned_by=entry.get("partition"))
+            for name, entry in self._entries.items()
+        }
+
+    def changed_in(self, table: Table) -> int:
+        """The last version that changed the table's rows, or 0."""
+        return self._entry(table)["version"]
+
+    def read(self, table: Table, parts: Collection[str | Column] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it is now; later commits do not show in the result."""
+        entry = self._entry(table)
+        rows = self._scan(table, entry["paths"], parts)
+        for columns, paths in entry["stale"].items():
+            superseded = _superseded(table, columns.split(","))
+            keys = self._scan(superseded, paths, parts)
+            older = F.substring_index(rows["commit"], "-", 1) < F.substring_index(keys["commit"], "-", 1)
+            rows = rows.join(keys, [*(rows[column] == keys[column] for column in superseded.key), older], "left_anti")
+        return rows.drop("commit", "part")
+
+    def around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The partitions of the table that the ``keys`` belong to."""
+        if len({_part_of(path) for path in self._entry(table)["paths"]}) <= 1:
+            return self.read(table)
+        parts = keys.selectExpr(f"string({table.partition}) AS part").distinct().collect()
+        return self.read(table, [row.part for row in parts])
 
     def find(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that match one of a few ``keys``. Of files without any, only the key columns are read."""
-        touched, _ = self._split(table, keys)
-        return matching(self._scan(table, touched), keys)
+        """The rows that match one of the ``keys``, searched for in their partitions only."""
+        return matching(self.around(table, keys), keys)
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
-        """Write the changes, at most one per table, and publish them together."""
-        tables = {change.table.name: change.table for change in changes}
-        if len(tables) < len(changes):
+        """Write the changes, at most one per table, and publish them together, unless they come to nothing."""
+        names = [change.table.name for change in changes]
+        if len(set(names)) < len(changes):
             raise ValueError("a commit takes one change per table")
         written = concurrently(self.spark, [partial(self._apply, change) for change in changes])
-        entries = {name: _entry(table, paths) for (name, table), paths in zip(tables.items(), written)}
-        manifest = {"tables": self._entries | entries, "marks": self.marks | dict(marks or {})}
-        files.publish_text(self.spark, self._manifest(self.version + 1), json.dumps(manifest, indent=1))
-        self._entries, self.marks = manifest["tables"], manifest["marks"]
+        entries, marks = self._entries | dict(zip(names, written)), self.marks | dict(marks or {})
+        if self.version and (entries, marks) == (self._entries, self.marks):
+            return
+        manifest = json.dumps({"tables": entries, "marks": marks}, indent=1)
+        files.publish_text(self.spark, self._manifest(self.version + 1), manifest)
+        self._entries, self.marks = entries, marks
         self.version += 1
 
     def compact(self) -> None:
-        """Rewrite each table that has come apart into one folder, in key order so that merges touch few files."""
-        scattered = [table for table in self.tables.values() if len(self._paths(table)) > 1]
-        self.commit(*(Replace(table, self.read(table).orderBy(*table.key)) for table in scattered))
-
-    def _paths(self, table: Table) -> list[str]:
-        return self._entries[table.name]["paths"] if table.name in self._entries else []
+        """Rewrite each partition that has come apart, in order and without superseded rows. Partition a seed."""
+        folds = []
+        for table in self.tables.values():
+            entry = self._entry(table)
+            folders = Counter(map(_part_of, chain(entry["paths"], *entry["stale"].values())))
+            if scattered := {part for part, count in folders.items() if part is None or count > 1}:
+                folds.append(_Fold(table, None if None in scattered else scattered))
+        self.commit(*folds)
+
+    def _entry(self, table: Table) -> dict:
+        return self._entries.get(table.name, _NO_FILES)
 
     def _latest_version(self) -> int:
         names = files.names_in(self.spark, f"{self.root}/_commits")
@@ -131,41 +178,88 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        scan = self.spark.read.schema(table.ddl).parquet(*paths)
-        # Told that a table is empty, the optimiser drops the joins and unions with it.
-        return scan if paths else scan.where("false")
+    def _scan(self, table: Table, paths: list[str], parts: Collection[str | Column] | None = None) -> DataFrame:
+        """The rows of some folders, with the ``commit`` that wrote them and their ``part``."""
+        own, seeded = [path for path in paths if _part_of(path)], [path for path in paths if not _part_of(path)]
+        reader, scans = self.spark.read.schema(f"{table.ddl}, commit string, part string"), []
+        if not paths:
+            # Told that a table is empty, the optimiser drops the joins and unions with it.
+            return reader.parquet().where("false")
+        if own:
+            scans.append(reader.option("basePath", f"{self.root}/{table.name}").parquet(*own))
+        if seeded:
+            seed = self.spark.read.schema(table.ddl).parquet(*seeded)
+            scans.append(seed.selectExpr("*", "'' AS commit", f"string({table.partition}) AS part"))
+        return stack(scans) if parts is None else stack(scans).where(F.col("part").isin(*parts))
+
+    def _write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> list[str]:
+        """Write rows to a new folder per partition, and return those folders."""
+        folder = f"{self.root}/{table.name}/commit={self.version + 1:010d}-{uuid4().hex}"
+        rows = table.conform(rows).selectExpr("*", f"string({table.partition}) AS part")
+        sort = rows.orderBy if in_ranges else rows.sortWithinPartitions
+        sort("part", *table.sort_order).write.partitionBy("part").parquet(folder)
+        written = sorted(f"{folder}/{name}" for name in files.names_in(self.spark, folder) if _part_of(name))
+        if not written:
+            files.remove(self.spark, folder)
+        return written
+
+    def _apply(self, change: Change) -> dict:
+        """Write one change and return the table's entry after it."""
+        table, before = change.table, self._entry(change.table)
+        if isinstance(change, _Fold):
+            return before | self._folded(table, change.parts)
+        if isinstance(change, Replace):
+            after = before | {"paths": self._write(table, change.rows, change.in_ranges), "stale": {}}
+        else:
+            added = self._write(table, change.rows)
+            after = before | {"paths": before["paths"] + added}
+            if isinstance(change, Merge) and before["paths"]:
+                after["stale"] = self._with_superseded(table, added, change.stale)
+        return after | _shape(table) | ({} if after == before else {"version": self.version + 1})
+
+    def _with_superseded(self, table: Table, added: list[str], stale: DataFrame | None) -> dict[str, list[str]]:
+        """Write the stale keys that are stored, and return all folders of such keys by the keys' columns."""
+        if stale is None:
+            stale = self._scan(table, added).select(*table.key)
+            found = matching(self.read(table, list(map(_part_of, added))), stale)
+        else:
+            found = self.find(table, stale)
+        written = self._write(_superseded(table, stale.columns), found.select(*stale.columns).distinct())
+        earlier, columns = self._entry(table)["stale"], ",".join(stale.columns)
+        return earlier | {columns: earlier.get(columns, []) + written} if written else earlier
+
+    def _folded(self, table: Table, parts: Collection[str] | None) -> dict:
+        def others(paths: list[str]) -> list[str]:
+            return [path for path in paths if parts is not None and _part_of(path) not in parts]
+
+        entry = self._entry(table)
+        return {
+            "paths": others(entry["paths"]) + self._write(table, self.read(table, parts), in_ranges=True),
+            "stale": {columns: others(paths) for columns, paths in entry["stale"].items() if others(paths)},
+        }
+
+
+def _superseded(table: Table, columns: list[str]) -> Table:
+    """The table of the keys whose earlier rows in ``table`` no longer count."""
+    ddl = ", ".join(f"{column} {table.types[column]}" for column in columns)
+    return Table(f"{table.name}-superseded", ddl, tuple(columns), partitioned_by=table.partition)
 
-    def _write(self, table: Table, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
-        folder = f"{self.root}/{table.name}/{self.version + 1:010d}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return folder
 
-    def _apply(self, change: Change) -> list[str]:
-        """Write one change and return the table's paths after it."""
-        table, paths = change.table, self._paths(change.table)
-        rows = table.conform(change.rows)
-        if isinstance(change, Replace):
-            return [self._write(table, rows, change.partition_by)]
-        added = self._write(table, rows)
-        if isinstance(change, Merge) and paths:
-            stale = self._scan(table, [added]).select(*table.key) if change.stale is None else change.stale
-            touched, paths = self._split(table, stale)
-            if touched:
-                paths.append(self._write(table, without(self._scan(table, touched), stale)))
-        return [*paths, added]
-
-    def _split(self, table: Table, keys: DataFrame) -> tuple[list[str], list[str]]:
-        """The table's files that hold one of the keys, and paths for the rest. Reads key columns only."""
-        stored, paths = self.read(table), self._paths(table)
-        if stored.rdd.getNumPartitions() <= 1:
-            # What one task reads is sooner taken whole than searched.
-            return paths, []
-        hits = matching(stored.select(*keys.columns, "_metadata.file_path"), keys).select("file_path")
-        touched = {unquote(hit.file_path) for hit in hits.distinct().collect()}
-        opened = set(map(dirname, touched)).intersection(paths)
-        siblings = [f"{folder}/{name}" for folder in opened for name in files.names_in(self.spark, folder)]
-        rest = set(paths).union(path for path in siblings if basename(path)[0] not in "._")
-        if not touched <= rest:
-            raise ValueError(f"{table.name} is partitioned into folders, so it cannot be merged into")
-        return sorted(touched), sorted(rest - opened - touched)
+@dataclass(frozen=True)
+class Additions:
+    """The rows of a store's seed and all rows that are written to it, as streams.
+
+    A compaction delivers its rows again, as they were. ``files_per_batch`` is as for a ``Folder``.
+    """
+
+    store: Store
+    files_per_batch: int | None = None
+
+    def stream(self, table: Table) -> DataFrame:
+        spark, root = self.store.spark, self.store.root
+        if not self.store.version:
+            raise FileNotFoundError(f"{root} holds no store")
+        written = file_stream(spark, root, table.name, table, self.files_per_batch)
+        if seed := self.store.marks.get("seed"):
+            return written.union(Folder(spark, seed, self.files_per_batch).stream(table))
+        return written

@@ -1,8 +1,8 @@
 """Keeping the fact tables, and each team's form, current as staged rows arrive.
 
 A game's facts depend on that game's rows alone. So the rows are kept as they come, and each batch derives the
-games that it touches anew, by the same rules as a build. A row that comes again with a later ingested_at
-corrects the earlier one.
+games that it touches anew, by the same rules as a build. A row that comes again from a later load, or else with a
+later ingested_at, corrects the earlier one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +14,16 @@ from boxmart.marts.teams import FORM, GAME_ORDER, LOG
 from boxmart.operators.joins import matching, stack, without
 from boxmart.operators.ranks import first_rows, latest
 from boxmart.schemas import LINE_COUNTS, PLAYER_FACTS, STG_GAMES, STG_PLAYER_BOX, TEAM_FACTS, Table
-from boxmart.sources.folder import Folder
+from boxmart.sources.folder import Streams
 from boxmart.sources.store import Append, Change, Merge, Store
 from boxmart.streaming.runner import Keep, StreamJob
 from boxmart.warehouse import dimensions, facts
 
-_LINES = STG_PLAYER_BOX.only("team_id", "minutes", *LINE_COUNTS, "plus_minus", "ingested_at")
+_SIDES = STG_GAMES.plus("loaded_in bigint")
+_LINES = STG_PLAYER_BOX.only("team_id", "minutes", *LINE_COUNTS, "plus_minus", "ingested_at").plus("loaded_in bigint")
 
 # The rows as they came, repeats included.
-ARRIVED_SIDES = Table("arrived_sides", STG_GAMES.ddl, STG_GAMES.key)
+ARRIVED_SIDES = Table("arrived_sides", _SIDES.ddl, _SIDES.key)
 ARRIVED_LINES = Table("arrived_lines", _LINES.ddl, _LINES.key)
 RECENT_GAMES = Table(
     "recent_games", TEAM_FACTS.only("season_type", "game_date", *FORM.values()).ddl, TEAM_FACTS.key
@@ -37,10 +38,10 @@ TEAM_FORM = Table(
 
 def _current(store: Store, table: Table, arrived: DataFrame, games: DataFrame) -> DataFrame:
     """The valid rows of the games, from the batch or from before."""
-    return latest(arrived.unionByName(store.find(table, games)), table.key, ["ingested_at"])
+    return latest(arrived.unionByName(store.find(table, games)), table.key, ["loaded_in", "ingested_at"])
 
 
-def team_facts(staging: Folder, store: Store) -> StreamJob:
+def team_facts(staging: Streams, store: Store) -> StreamJob:
     """Keep the team facts current. A side gives no fact until its opponent has come."""
 
     def step(sides: DataFrame, _: Keep) -> list[Change]:
@@ -48,10 +49,10 @@ def team_facts(staging: Folder, store: Store) -> StreamJob:
         derived = facts.team_games(_current(store, ARRIVED_SIDES, sides, games))
         return [Append(ARRIVED_SIDES, sides), Merge(TEAM_FACTS, derived, games)]
 
-    return StreamJob("team_facts", staging.stream(STG_GAMES), store, step)
+    return StreamJob("team_facts", staging.stream(_SIDES), store, step)
 
 
-def player_facts(staging: Folder, store: Store) -> StreamJob:
+def player_facts(staging: Streams, store: Store) -> StreamJob:
     """Keep the player facts current, whether a game's lines or its sides come first."""
 
     def step(batch: DataFrame, keep: Keep) -> list[Change]:
@@ -62,10 +63,10 @@ def player_facts(staging: Folder, store: Store) -> StreamJob:
         derived = facts.player_games(_current(store, ARRIVED_LINES, lines, games), identified)
         return [Append(ARRIVED_SIDES, sides), Append(ARRIVED_LINES, lines), Merge(PLAYER_FACTS, derived, games)]
 
-    return StreamJob("player_facts", stack([staging.stream(STG_GAMES), staging.stream(_LINES)]), store, step)
+    return StreamJob("player_facts", stack([staging.stream(_SIDES), staging.stream(_LINES)]), store, step)
 
 
-def team_form(staging: Folder, store: Store, window: int = FORM_GAMES) -> StreamJob:
+def team_form(staging: Streams, store: Store, window: int = FORM_GAMES) -> StreamJob:
     """``team_facts`` that also keeps each team's record and its form over the last ``window`` games."""
 
     def step(sides: DataFrame, keep: Keep) -> list[Change]:
@@ -74,13 +75,13 @@ def team_form(staging: Folder, store: Store, window: int = FORM_GAMES) -> Stream
         form = _form_changes(store, derived, games, window, keep)
         return [Append(ARRIVED_SIDES, sides), Merge(TEAM_FACTS, derived, games), *form]
 
-    return StreamJob("team_form", staging.stream(STG_GAMES), store, step)
+    return StreamJob("team_form", staging.stream(_SIDES), store, step)
 
 
 def _form_changes(store: Store, derived: DataFrame, games: DataFrame, window: int, keep: Keep) -> list[Change]:
     """New games extend a log's stored record and last games. A log with a revised game is recounted."""
     stored = store.read(TEAM_FACTS)
-    revised = keep(matching(stored, games).select(*LOG).distinct())
+    revised = keep(store.find(TEAM_FACTS, games).select(*LOG).distinct())
     extended = without(derived.select(*LOG).distinct(), revised)
     counted = derived.unionByName(without(matching(stored, revised), games))
 

@@ -7,7 +7,7 @@ from boxmart.functions.games import in_scope
 from boxmart.functions.metrics import true_shooting
 from boxmart.ingest import loads
 from boxmart.ingest.feeds import BOX_SCORES, Feed
-from boxmart.ingest.responses import RECENCY, Responses
+from boxmart.ingest.responses import Responses
 from boxmart.operators.joins import matching, stack
 from boxmart.schemas import STG_PLAYER_BOX, Table
 from boxmart.sources.folder import Folder
@@ -24,30 +24,16 @@ _COUNTS = ("pts", "reb", "ast", "fga", "fta")
 
 
 def judged_stream(landing: Folder, feed: Feed) -> Responses:
-    """A feed's responses as they land. A batch is a few compressed files, so all cores get a share of it."""
-    cores = landing.spark.sparkContext.defaultParallelism
-    return Responses.of(landing.stream(feed.landing).repartition(cores), feed)
-
-
-def _winners(responses: Responses, staging: Store) -> DataFrame:
-    """Each key's newest record, unless the staged row comes from a response that is at least as new."""
-    key = list(responses.feed.target.key)
-    loaded = staging.read(responses.feed.stored).where("fetch_id IS NOT NULL")
-    held = matching(loaded, responses.keys()).select(*key, F.struct(*RECENCY).alias("held"))
-    is_newer = F.isnull("held") | (F.struct(*RECENCY) > F.col("held"))
-    return responses.newest_records().join(held, key, "left").where(is_newer).drop("held")
-
-
-def _load(responses: Responses, winners: DataFrame, staging: Store) -> list[Change]:
-    return [loads.staged(staging, responses.feed, winners), loads.quarantine(responses.verdicts())]
+    """A feed's responses as they land. Their files expand many times over, so a batch is dealt out before parsing."""
+    partitions = int(landing.spark.conf.get("spark.sql.shuffle.partitions"))
+    return Responses.of(landing.stream(feed.landing).repartition(partitions), feed)
 
 
 def staging_load(landing: Folder, staging: Store, feed: Feed) -> StreamJob:
     """Upsert a feed's responses as they land. An older response that lands late never undoes a newer one."""
 
     def step(batch: DataFrame, keep: Keep) -> list[Change]:
-        responses = Responses(feed, keep(batch))
-        return _load(responses, _winners(responses, staging), staging)
+        return loads.upserts(staging, [Responses(feed, keep(batch))])
 
     return StreamJob(f"{feed.name}_load", judged_stream(landing, feed).rows, staging, step)
 
@@ -64,22 +50,35 @@ def _added_up(*parts: DataFrame) -> DataFrame:
     return stack(parts).groupBy("player_id").agg(*sums).where("games > 0").withColumn("ts_pct", true_shooting())
 
 
+def _recount(staging: Store) -> None:
+    """Count all totals the first time, and later those of the players whose lines another job has loaded since."""
+    lines, counted_in = staging.read(BOX_SCORES.stored), staging.changed_in(PLAYER_TOTALS)
+    if PLAYER_TOTALS.name not in staging.tables:
+        staging.commit(Replace(PLAYER_TOTALS, _added_up(_contributions(lines, 1))))
+    elif staging.changed_in(STG_PLAYER_BOX) > counted_in:
+        players = lines.where(F.col("loaded_in") > counted_in).select("player_id").distinct()
+        staging.commit(Merge(PLAYER_TOTALS, _added_up(_contributions(matching(lines, players), 1)), players))
+
+
 def player_totals(landing: Folder, staging: Store) -> StreamJob:
     """``staging_load`` for box scores that also keeps each player's totals, in the same commits.
 
-    The totals are counted from the staged lines once. After that each batch adds its winning lines and takes
-    back the lines that they replace, so nothing else may load box scores into this store.
+    The totals are brought up to date with the staged lines when the job is made. After that each batch adds its
+    winning lines and takes back the lines that they replace.
     """
-    if PLAYER_TOTALS.name not in staging.tables:
-        staging.commit(Replace(PLAYER_TOTALS, _added_up(_contributions(staging.read(STG_PLAYER_BOX), 1))))
+    _recount(staging)
 
     def step(batch: DataFrame, keep: Keep) -> list[Change]:
         responses = Responses(BOX_SCORES, keep(batch))
-        winners = keep(_winners(responses, staging))
-        replaced = matching(staging.read(STG_PLAYER_BOX), winners.select(*STG_PLAYER_BOX.key))
+        winners = keep(loads.winners(staging, responses))
+        replaced = staging.find(STG_PLAYER_BOX, winners.select(*STG_PLAYER_BOX.key))
         players = winners.select("player_id").distinct()
         so_far = matching(staging.read(PLAYER_TOTALS), players)
         totals = _added_up(so_far, _contributions(winners, 1), _contributions(replaced, -1))
-        return [*_load(responses, winners, staging), Merge(PLAYER_TOTALS, totals, players)]
+        return [
+            loads.staged(staging, BOX_SCORES, winners),
+            loads.quarantine(staging, responses.verdicts()),
+            Merge(PLAYER_TOTALS, totals, players),
+        ]
 
     return StreamJob("player_totals", judged_stream(landing, BOX_SCORES).rows, staging, step)

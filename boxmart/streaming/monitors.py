@@ -10,7 +10,7 @@ from boxmart.functions.seasons import utc_hour
 from boxmart.ingest.feeds import BOX_SCORES
 from boxmart.operators.joins import stack, without
 from boxmart.schemas import STG_GAMES, STG_PLAYER_BOX, Table
-from boxmart.sources.folder import Folder, Tables
+from boxmart.sources.folder import Folder, Streams, Tables
 from boxmart.sources.store import Change, Merge, Replace, Store
 from boxmart.streaming.loads import judged_stream
 from boxmart.streaming.runner import Keep, StreamJob
@@ -54,7 +54,7 @@ def source_health(landing: Folder, store: Store) -> StreamJob:
     return StreamJob("source_health", hours, store, lambda changed, keep: [Merge(SOURCE_HEALTH, keep(changed))])
 
 
-def overdue_box_scores(staging: Folder, store: Store, grace: timedelta = GRACE) -> StreamJob:
+def overdue_box_scores(staging: Streams, store: Store, grace: timedelta = GRACE) -> StreamJob:
     """Watch for listed games whose box score is not loaded within the ``grace`` period.
 
     Time is read from the rows' ingested_at rather than from a wall clock, so a replay raises the same alerts.

@@ -13,6 +13,8 @@ from boxmart.sources.store import Change, Store
 # Computes rows once and holds them until the batch is committed.
 Keep = Callable[[DataFrame], DataFrame]
 
+_BATCHES_PER_COMPACTION = 200
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -49,8 +51,9 @@ class StreamJob:
             # Spark saves the state behind a batch only if the batch is read to its end.
             evaluate(batch)
             return
-        # A batch is small beside the tables that the number of shuffle partitions is chosen for.
-        cores = batch.sparkSession.sparkContext.defaultParallelism
         with ExitStack() as held:
-            changes = self.step(batch, lambda rows: held.enter_context(cached(rows.coalesce(cores))))
+            changes = self.step(batch, lambda rows: held.enter_context(cached(rows)))
             self.store.commit(*changes, marks={mark: number})
+        # No other writer can compact the store while the stream runs.
+        if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+            self.store.compact()

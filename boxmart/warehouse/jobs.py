@@ -6,13 +6,13 @@ also notes which version of staging each table reflects, so that the next refres
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.operators.changes import differences, upserted
-from boxmart.operators.joins import matching, stack
+from boxmart.operators.joins import matching, stack, without
 from boxmart.schemas import (
     DIM_GAMES,
     DIM_PLAYERS,
@@ -32,6 +32,9 @@ from boxmart.sources.store import Append, Change, Merge, Replace, Store
 from boxmart.warehouse import dimensions, facts
 from boxmart.warehouse.star import DerivedStar
 
+# The games that have had a row which staging no longer gave. Every refresh compares them again.
+RETAINED_GAMES = Table("retained_games", "game_id string", key=("game_id",))
+
 
 @dataclass(frozen=True)
 class Refreshed:
@@ -57,7 +60,8 @@ class Refreshed:
 def build(staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> None:
     """Replace the warehouse's tables with exactly what staging gives."""
     star = DerivedStar(staging)
-    warehouse.commit(*(Replace(table, star.read(table)) for table in tables), marks=_marks(staging, tables))
+    changes = [Replace(table, star.read(table), in_ranges="game_id" in table.key) for table in tables]
+    warehouse.commit(*changes, marks=_marks(staging, tables))
 
 
 def refresh(
@@ -67,7 +71,7 @@ def refresh(
 
     A game's rows depend on that game alone, so only games loaded since the last build or refresh are derived
     and compared, or all with ``full``. A row that staging no longer gives is retained: a game whose matchup
-    became unreadable stays in the game dimension and goes on receiving facts.
+    became unreadable stays in the game dimension and goes on receiving facts. The counts are the same either way.
     """
     backlog = _Backlog(staging, warehouse, since=None if full else _version_reflected(staging, warehouse, tables))
 
@@ -78,6 +82,9 @@ def refresh(
     both_facts = each(partial(backlog.of_facts, changed_games=games.fresh), PLAYER_FACTS, TEAM_FACTS)
     refreshed = [games, *other_dimensions, *both_facts]
     changes = [done.as_change() for done in refreshed if done.inserted or done.updated]
+    if retaining := [done.rows for done in refreshed if done.retained and "game_id" in done.table.key]:
+        retained = stack(rows.where("row_state = 'retained'").select("game_id") for rows in retaining).distinct()
+        changes.append(Append(RETAINED_GAMES, without(retained, warehouse.read(RETAINED_GAMES))))
     warehouse.commit(*changes, marks=_marks(staging, tables))
     return refreshed
 
@@ -91,32 +98,46 @@ class _Backlog:
     since: int | None
 
     def of_dimension(self, table: Table) -> Refreshed:
-        stored = self.warehouse.read(table)
         if table is DIM_GAMES:
-            return _compared(table, self._relisted(stored), dimensions.games(self._sides()))
-        return _compared(table, stored, DerivedStar(self.staging).read(table))
+            return _compared(table, self._relisted(self.warehouse, table), dimensions.games(self._sides))
+        return _compared(table, self.warehouse.read(table), DerivedStar(self.staging).read(table))
 
     def of_facts(self, table: Table, changed_games: DataFrame) -> Refreshed:
-        stored = self.warehouse.read(table)
         games = upserted(self.warehouse.read(DIM_GAMES), changed_games, DIM_GAMES.key)
         if table is TEAM_FACTS:
-            return _compared(table, self._relisted(stored), facts.team_games(self._sides(), games))
+            return _compared(table, self._relisted(self.warehouse, table), facts.team_games(self._sides, games))
+        stored, lines = self.warehouse.read(table), self.staging.read(STG_PLAYER_BOX)
         if self.since is not None:
             # A catch-up lists a whole season again, but player facts change only with their lines or their game.
-            restated = self._loaded_games(STG_PLAYER_BOX).union(changed_games.select("game_id"))
-            games = materialise(matching(games, restated), "restated-games")
-            stored = matching(stored, games.select("game_id"))
-        return _compared(table, stored, facts.player_games(self.staging.read(STG_PLAYER_BOX), games))
+            restated = self._games_to_compare(STG_PLAYER_BOX).union(changed_games.select("game_id"))
+            games, parts = _with_partitions(matching(games, restated))
+            stored = matching(self.warehouse.read(table, parts), games.select("game_id"))
+            lines = self.staging.read(STG_PLAYER_BOX, parts)
+        return _compared(table, stored, facts.player_games(lines, games))
 
+    @cached_property
     def _sides(self) -> DataFrame:
-        return self._relisted(self.staging.read(STG_GAMES))
+        return self._relisted(self.staging, STG_GAMES)
+
+    @cached_property
+    def _relisted_games(self) -> tuple[DataFrame, list[str]]:
+        return _with_partitions(self._games_to_compare(STG_GAMES))
 
-    def _relisted(self, rows: DataFrame) -> DataFrame:
-        return rows if self.since is None else matching(rows, self._loaded_games(STG_GAMES))
+    def _relisted(self, store: Store, table: Table) -> DataFrame:
+        if self.since is None:
+            return store.read(table)
+        games, parts = self._relisted_games
+        return matching(store.read(table, parts), games)
 
-    def _loaded_games(self, table: Table) -> DataFrame:
+    def _games_to_compare(self, table: Table) -> DataFrame:
         loaded = self.staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > self.since)
-        return loaded.select("game_id").distinct()
+        return loaded.select("game_id").union(self.warehouse.read(RETAINED_GAMES)).distinct()
+
+
+def _with_partitions(games: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The games as a table, and the partitions in which stores keep their rows."""
+    rows, seen = materialise_measured(games, "compared-games", parts=F.collect_set(F.expr(DIM_GAMES.partition)))
+    return rows, seen["parts"]
 
 
 def _compared(table: Table, old: DataFrame, new: DataFrame) -> Refreshed:

@@ -1,8 +1,6 @@
 """Writing small tables, and comparing results with each other or with their SQL."""
 
 import math
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 from uuid import uuid4
 
@@ -66,9 +64,12 @@ def stated(name: str, folder: Path | str) -> pa.Table:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, as adapted if the rows have been computed."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def data_files(root: str) -> set[Path]:
+    """The Parquet files under a local store, in use or not."""
+    return set(Path(root.removeprefix("file:")).rglob("*.parquet"))
 
 
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:

@@ -2,8 +2,17 @@ from datetime import date, timedelta
 
 from boxmart.functions.seasons import yesterday
 from boxmart.ingest import jobs, loads
+from boxmart.ingest.feeds import GAME_LISTS
 from boxmart.ingest.queries import quarantined_responses
-from boxmart.schemas import QUARANTINE, STAGING_TABLES, STG_GAMES, STG_PLAYER_BOX, STG_PLAYERS
+from boxmart.schemas import (
+    BOX_SCORE_PAYLOADS,
+    FAILED_GAMES,
+    GAME_LIST_PAYLOADS,
+    QUARANTINE,
+    STG_GAMES,
+    STG_PLAYER_BOX,
+    STG_PLAYERS,
+)
 from boxmart.sources.folder import Folder
 from boxmart.sources.store import Store
 from tests.builders import (
@@ -11,6 +20,7 @@ from tests.builders import (
     DAY,
     GAME,
     HOME,
+    SEASON,
     box_score,
     game_list,
     line,
@@ -19,7 +29,7 @@ from tests.builders import (
     sides,
     standings,
 )
-from tests.tables import assert_same_rows, by_key, rows_of, stated
+from tests.tables import add_file, by_key, data_files, rows_of, stated
 
 OTHER_GAME = "0022500002"
 
@@ -32,10 +42,51 @@ def test_loading_everything_again_changes_nothing(spark, dirty_dir, new_store):
     landing = Folder(spark, dirty_dir)
     staging = new_store(landing)
     loads.load(landing, staging)
+    written = data_files(staging.root)
     loads.load(landing, staging)
-    first = Store(spark, staging.root, version=1)
-    for table in (*STAGING_TABLES, QUARANTINE):
-        assert_same_rows(staging.read(table), first.read(table))
+    assert (staging.version, data_files(staging.root)) == (1, written)
+
+
+def test_a_catch_up_parses_each_list_once_and_a_late_older_list_undoes_nothing(folder_of, new_store):
+    lists = [game_list(2, sides(pts=2), hour=2)]
+    landing = folder_of(game_list_payloads=lists, box_score_payloads=[box_score(1, [line()])])
+    staging, run_date = new_store(), DAY + timedelta(days=1)
+    jobs.catch_up(landing, staging, run_date)
+    written = data_files(staging.root)
+
+    # The loaded list's body is corrupted on purpose here, which would show if it were parsed again.
+    landing = folder_of(game_list_payloads=[response(2, "<html>", hour=2, season=SEASON)])
+    again = jobs.catch_up(landing, staging, run_date)
+    assert (_outcomes(again), again.listings, again.rejected_listings) == ({GAME: ("skipped", 0)}, 1, 0)
+    assert (staging.version, data_files(staging.root)) == (1, written)
+
+    add_file(landing.path, GAME_LIST_PAYLOADS, [game_list(1, [*sides(pts=1), *sides(OTHER_GAME, pts=1)], hour=1)])
+    assert _outcomes(jobs.catch_up(landing, staging, run_date)) == {GAME: ("skipped", 0), OTHER_GAME: ("failed", 0)}
+    staged = staging.read(GAME_LISTS.stored).select("game_id", "pts", "loaded_in").distinct()
+    assert sorted(map(tuple, staged.collect())) == [(GAME, 2, 1), (OTHER_GAME, 1, 2)]
+
+
+def test_every_failed_game_is_named_in_staging_until_it_is_loaded(folder_of, new_store):
+    games = [f"00225{number:05d}" for number in range(150)]
+    landing = folder_of(game_list_payloads=[game_list(1, [side for game in games for side in sides(game)])])
+    staging = new_store()
+    assert jobs.backfill(landing, staging, [SEASON]).exit_code() == 1
+    add_file(landing.path, BOX_SCORE_PAYLOADS, [box_score(1, [line()], games[0])])
+    jobs.backfill(landing, staging, [SEASON])
+    assert sorted(row.game_id for row in staging.read(FAILED_GAMES).collect()) == games[1:]
+
+
+def test_a_backfill_stores_a_season_in_parts(spark, folder_of, new_store):
+    games = [f"00225{number:05d}" for number in range(8)]
+    landing = folder_of(
+        game_list_payloads=[game_list(1, [side for game in games for side in sides(game)])],
+        box_score_payloads=[box_score(number, [line(11), line(12)], game) for number, game in enumerate(games)],
+    )
+    staging = new_store()
+    assert _outcomes(jobs.backfill(landing, staging, [SEASON], commits=2)) == dict.fromkeys(games, ("loaded", 2))
+    halfway = Store(spark, staging.root, version=1).read(STG_PLAYER_BOX).groupBy("game_id").count().collect()
+    assert 0 < len(halfway) < 8 and {row["count"] for row in halfway} == {2}
+    assert staging.read(STG_PLAYER_BOX).count() == 16
 
 
 def test_the_quarantine_holds_exactly_the_rejected_responses(spark, dirty_dir):

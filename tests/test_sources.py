@@ -1,14 +1,17 @@
+import re
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from boxmart.schemas import ROSTER_PAYLOADS, STG_GAMES, Table
 from boxmart.sources.landing import response_files
 from boxmart.sources.scratch import materialise
 from boxmart.sources.store import Append, Merge, Replace, Store
 from tests.builders import HOME, sides
-from tests.tables import read_rows
+from tests.tables import data_files, read_rows
 
 NOTES = Table("notes", "id bigint, note string", key=("id",))
 OTHERS = Table("others", NOTES.ddl, NOTES.key)
@@ -26,7 +29,7 @@ def _content(store: Store, table: Table = NOTES) -> list[tuple]:
     return sorted(map(tuple, store.read(table).collect()))
 
 
-def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, notes):
+def test_a_merge_supersedes_rows_without_rewriting_a_file(spark, tmp_path, notes):
     store = Store(spark, str(tmp_path / "with space & 100%"))
     store.commit(Replace(NOTES, notes(0, 4, "if(id < 2, 'a', 'b')", files=2)))
     store.commit(Append(NOTES, notes(4, 5, "'c'")))
@@ -36,7 +39,34 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, notes)
         store.commit(Merge(NOTES, changed, changed.select("id")))
 
     assert _content(store) == [(0, "a"), (1, "a"), (2, "b"), (3, None), (4, "c"), (9, None)]
-    assert (len(before), len(before & set(store.read(NOTES).inputFiles()))) == (3, 2)
+    assert len(before) == 3 and before <= set(store.read(NOTES).inputFiles())
+
+
+def test_a_correction_searches_and_later_rewrites_only_its_season(spark, settings, new_store, written_plans):
+    settings("spark.sql.shuffle.partitions", 32)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    scores, store = Table("scores", "game_id string, pts int", key=("game_id",)), new_store()
+    games = spark.range(3200).selectExpr("format_string('002%d%05d', 23 + id % 3, id) AS game_id", "0 AS pts")
+    store.commit(Replace(scores, games, in_ranges=True))
+    built = set(store.read(scores).inputFiles())
+    ranges = sorted(store.read(scores).groupBy(F.input_file_name()).agg(F.min("game_id"), F.max("game_id")).collect())
+    assert len(built) >= 32 and all(earlier[2] < later[1] for earlier, later in pairwise(ranges))
+
+    store.commit(Merge(scores, games.where("game_id = '0022400001'").withColumn("pts", F.lit(7))))
+    assert re.search(r"PartitionFilters: \[.*part#\d+ = 24", written_plans[-1])
+    assert len(data_files(store.root)) == len(built) + 2
+
+    store.compact()
+    assert built & set(store.read(scores).inputFiles()) == {path for path in built if "part=24" not in path}
+    assert tuple(store.read(scores).agg(F.count("*"), F.sum("pts")).first()) == (3200, 7)
+
+
+def test_a_commit_that_comes_to_nothing_leaves_no_trace(new_store, notes):
+    store = new_store()
+    store.commit(Replace(NOTES, notes(0, 2, "'a'")))
+    before = data_files(store.root)
+    store.commit(Merge(NOTES, notes(0, 0, "'b'"), stale=notes(7, 9, "''").select("id")))
+    assert (store.version, data_files(store.root)) == (1, before)
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, new_store, notes):

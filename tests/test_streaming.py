@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS
+from boxmart.ingest.loads import load
 from boxmart.schemas import (
     BOX_SCORE_PAYLOADS,
     GAME_LIST_PAYLOADS,
@@ -17,7 +18,7 @@ from boxmart.schemas import (
     STG_PLAYER_BOX,
     TEAM_FACTS,
 )
-from boxmart.sources.folder import Folder
+from boxmart.sources.folder import BATCH_BYTES_SETTING, Folder
 from boxmart.sources.store import Store
 from boxmart.streaming import facts, loads, monitors
 from tests.builders import DAY, GAME, HOME, MORNING, box_score, line, response, sides
@@ -81,6 +82,26 @@ def test_a_late_older_box_score_does_not_undo_a_correction(spark, tmp_path, fold
     assert [(row.fetch_id, row.status) for row in staging.read(QUARANTINE).collect()] == [(2, "unreadable")]
 
 
+def test_totals_take_in_what_a_batch_load_staged_meanwhile(folder_of, new_store):
+    landing = folder_of(stg_player_box=[line(11, pts=1), line(12, pts=2), line(13, pts=3)])
+    staging = new_store(landing)
+    loads.player_totals(landing, staging).drain()
+    add_file(landing.path, BOX_SCORE_PAYLOADS, [box_score(1, [line(11, minutes=""), line(12, pts=7), line(14, pts=4)])])
+    load(landing, staging, [BOX_SCORES])
+    staging.compact()
+
+    totals = loads.player_totals(landing, staging).drain().read(loads.PLAYER_TOTALS)
+    assert {row.player_id: row.pts for row in totals.collect()} == {12: 7, 13: 3, 14: 4}
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, tmp_path, settings, new_store):
+    settings(BATCH_BYTES_SETTING, 1)
+    for game in (GAME, "0022500002"):
+        add_file(tmp_path, STG_GAMES, sides(game))
+    store = facts.team_facts(Folder(spark, str(tmp_path)), new_store()).drain()
+    assert (store.version, store.read(TEAM_FACTS).count()) == (2, 4)
+
+
 def test_form_falls_back_on_older_games_when_a_correction_removes_the_last(spark, tmp_path, new_store):
     store, ids = new_store(), [f"002250000{number}" for number in range(3)]
     played = [side for day, game in enumerate(ids) for side in sides(game, game_date=DAY + timedelta(days=day))]

@@ -42,6 +42,12 @@ def test_an_empty_staging_gives_empty_tables_of_the_declared_types(new_store):
     warehouse = new_store()
     jobs.build(new_store(), warehouse)
     assert [row.row_count for row in jobs.describe(warehouse).collect()] == [0] * 5
+    assert all(dict(warehouse.read(table).dtypes) == table.types for table in STAR_TABLES)
+
+
+def test_stored_files_have_the_declared_types(folder_of, new_store):
+    warehouse = new_store()
+    jobs.build(new_store(folder_of(stg_games=sides(), stg_player_box=[line()])), warehouse)
     for table in STAR_TABLES:
         assert dict(warehouse.spark.read.parquet(*warehouse.read(table).inputFiles()).dtypes) == table.types
 
@@ -75,7 +81,7 @@ class TestRefresh:
         assert points == {(GAME, 11): 5, (GAME, 12): 0, (GAME, 13): 0, (OTHER_GAME, 11): 0}
 
         files = sorted(warehouse.read(PLAYER_FACTS).inputFiles())
-        assert self._refresh(stores) == [(0, 0, 0), (0, 0, 0)]
+        assert self._refresh(stores) == [(0, 0, 1), (0, 0, 1)]
         assert self._refresh(stores, full=True) == [(0, 0, 1), (0, 0, 1)]
         assert sorted(warehouse.read(PLAYER_FACTS).inputFiles()) == files
 
