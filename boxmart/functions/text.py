@@ -40,7 +40,9 @@ def typed(text: Column, sql_type: str) -> Column:
     """
     if sql_type in ("int", "bigint"):
         unusual = through(stripped(text), _whole_number).try_cast(sql_type)
-        return F.coalesce(text.try_cast(sql_type), unusual)
+        # A cast also passes over control characters, so it is trusted only if it loses nothing.
+        plain = text.try_cast(sql_type)
+        return F.when(plain.cast("string") == text, plain).otherwise(unusual)
     return through(stripped(text), {"string": _unless_empty, "double": _finite, "date": _day}[sql_type])
 
 

@@ -20,21 +20,40 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _ANY_OBJECT = "map<string, string>"
+# The quote that opens a string whose first character is a bracket or brace, plain or escaped.
+_QUOTE_BEFORE_BRACKET = r'"(?<!\\")(?=[\[{]|\\u00[57][bB])'
 
 
-def _document(body: Column, schema: str) -> Column:
-    """The parsed body; null unless all of it is one JSON value that fits the schema.
+def is_nested(text: Column) -> Column:
+    """Whether one of the ``texts`` that a layout decodes was an object or an array."""
+    return text.startswith("{") | text.startswith("[")
 
-    from_json ignores text after the first value. Inside an envelope such text is a syntax error, or keeps the
-    parser from reaching the closing field.
+
+def _with_strings_told_apart(body: Column) -> Column:
+    """Objects and arrays are read as their source text. Strings that begin alike get a space, which cleaning drops."""
+    in_doubt = body.contains('"{') | body.contains('"[') | body.contains('"\\u00')
+    return F.when(in_doubt, F.regexp_replace(body, _QUOTE_BEFORE_BRACKET, '" ')).otherwise(body)
+
+
+def _document(body: Column, fields: str) -> Column:
+    """The parsed body; null unless all of it is one JSON object that fits the fields.
+
+    from_json ignores text after the first value. So the body is parsed as the middle of three values, between
+    two seals that it cannot forge, since they are its own hash.
     """
-    enveloped = F.concat(F.lit('{"documents": ['), body, F.lit('], "closed": true}'))
-    envelope = f"documents array<{schema}>, closed boolean, corrupt string"
-    sound = F.filter(
-        F.array(F.from_json(enveloped, envelope, _STRICT_JSON)),
-        lambda parsed: parsed.closed & parsed.corrupt.isNull() & (F.size(parsed.documents) == 1),
-    )
-    return F.get(sound, 0).documents[0]
+
+    def between_seals(seal: Column) -> Column:
+        sealed = F.concat(F.lit('{"seal": "'), seal, F.lit('"}'))
+        enveloped = F.concat(F.lit('{"parts": ['), sealed, F.lit(","), body, F.lit(","), sealed, F.lit("]}"))
+        envelope = f"parts array<struct<seal: string, {fields}>>, corrupt string"
+
+        def if_sound(parsed: Column) -> Column:
+            intact = (F.get(parsed.parts, 0).seal == seal) & (F.get(parsed.parts, 2).seal == seal)
+            return F.when(parsed.corrupt.isNull() & intact, F.get(parsed.parts, 1))
+
+        return through(F.from_json(enveloped, envelope, _STRICT_JSON), if_sound)
+
+    return through(F.xxhash64(body).cast("string"), between_seals)
 
 
 @dataclass(frozen=True)
@@ -52,7 +71,7 @@ class Tabular:
             texts = through(places, lambda at: F.transform(table.rowSet, lambda row: _pick(row, at)))
             return F.when(table.isNotNull(), record(missing=F.array_except(mapped, table.headers), texts=texts))
 
-        return through(self._first_result_set(body), by_header)
+        return through(_with_strings_told_apart(body), self._first_result_set, by_header)
 
     def field_names(self, body: Column) -> Column:
         """The names of all fields that a readable body has, mapped or not."""
@@ -65,7 +84,7 @@ class Tabular:
             return F.when(table.corrupt.isNull() & table.headers.isNotNull() & rectangular, table)
 
         # Later result sets may have any shape, so they stay text.
-        first = F.get(_document(body, "struct<resultSets: array<string>>").resultSets, 0)
+        first = F.get(_document(body, "resultSets: array<string>").resultSets, 0)
         schema = "headers array<string>, rowSet array<array<string>>, corrupt string"
         return through(F.from_json(first, schema, _STRICT_JSON), if_sound)
 
@@ -86,8 +105,10 @@ class BoxScore:
             missing = F.when(in_doubt, self._absent_fields(body)).otherwise(F.array())
             return F.when(F.forall(texts, F.isnotnull), record(missing=missing, texts=texts))
 
-        parsed = _document(body, _texts((), boxScoreTraditional=game)).boxScoreTraditional
-        return through(parsed, self._flattened, with_missing)
+        def parsed(text: Column) -> Column:
+            return _document(text, f"boxScoreTraditional: {game}").boxScoreTraditional
+
+        return through(_with_strings_told_apart(body), parsed, self._flattened, with_missing)
 
     def field_names(self, body: Column) -> Column:
         """The names of all fields that any player or player's statistics has, mapped or not."""

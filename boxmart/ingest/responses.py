@@ -15,7 +15,7 @@ from boxmart.functions.columns import record, through
 from boxmart.functions.games import in_scope
 from boxmart.functions.text import has_content, typed
 from boxmart.ingest.feeds import GAME_LISTS, Feed
-from boxmart.ingest.layouts import layout_of
+from boxmart.ingest.layouts import is_nested, layout_of
 from boxmart.operators.ranks import latest
 from boxmart.sources.folder import Tables, spread
 from boxmart.sources.scratch import materialise
@@ -44,7 +44,10 @@ def _entry(texts: Column, place: Column, feed: Feed) -> Column:
         misfit = F.coalesce(*(F.when(is_bad(row, column), field) for field, column in feed.fields.items()))
         return record(key=key, place=place, row=row, misfit=misfit)
 
-    return through(record(**{column: typed(text, types[column]) for column, text in raw.items()}), checked)
+    def value(text: Column, sql_type: str) -> Column:
+        return F.when(~is_nested(text), typed(text, sql_type)) if sql_type == "string" else typed(text, sql_type)
+
+    return through(record(**{column: value(text, types[column]) for column, text in raw.items()}), checked)
 
 
 def _last_of_each_key(ordered: Column) -> Column:

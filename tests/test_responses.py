@@ -60,6 +60,12 @@ def test_game_lists(check):
         "html": ("<html>Busy</html>", UNREADABLE),
         "cut off": (sound[:-1], UNREADABLE),
         "trailing text": (sound + " ok", UNREADABLE),
+        "trailing text that opens an array": (sound + '], "x": [1', UNREADABLE),
+        "text that closes more than it opens": (sound + ", {}]}", UNREADABLE),
+        "an object as text": (_listing(home_side(team_name={"x": 1})), BAD_VALUES),
+        "an array as optional text": (_listing(home_side(wl=["W"])), BAD_VALUES),
+        "text that looks like an object": (_listing(home_side(team_name='{"x":1}')), accepted(1)),
+        "a control character before a number": (_listing(home_side(pts="\x011")), BAD_VALUES),
         "two documents": (f"{sound},{sound}", UNREADABLE),
         "in an array": (f"[{sound}]", UNREADABLE),
         "single quotes": (sound.replace('"', "'"), UNREADABLE),
@@ -97,6 +103,11 @@ def test_box_scores(check):
         "null everywhere is not missing": (nested([line(plus_minus=None)]), accepted(1)),
         "optional and absent from one": (nested([without_margin, line()]), accepted(2)),
         "required and absent from one": (sound.replace("steals", "stl", 1), BAD_VALUES),
+        "trailing text that opens an array": (sound + '], "x": [1', UNREADABLE),
+        "an object as text": (nested([line(first_name={"x": 1})]), BAD_VALUES),
+        "an array as text": (nested([line(minutes=["26:41"])]), BAD_VALUES),
+        "text that looks like an array": (nested([line(comment="[rest]")]), accepted(1)),
+        "a control character after a number": (nested([line(pts="1\x01")]), BAD_VALUES),
         "a fraction": (nested([line(pts=2.5)]), BAD_VALUES),
         "too large": (nested([line(pts=2**31)]), BAD_VALUES),
     }
@@ -113,6 +124,11 @@ def test_values_are_found_by_header_and_cleaned(judged):
     assert kept == home_side()
 
 
+def test_text_in_brackets_stays_as_it_is(judged):
+    comment = '["{out}", "[rest]"]'
+    assert judged(BOX_SCORES, [nested([line(comment=comment)])]).records().first().comment == comment
+
+
 def test_the_last_record_of_a_key_wins_whole_and_home_comes_first(judged):
     lines = [line(11, team_id=AWAY, pts=99, first_name=None), line(11, pts=10)]
     (kept,) = judged(BOX_SCORES, [nested(lines)]).records().collect()
