@@ -96,4 +96,5 @@ def chart_series(star: Star, window: int = FORM_GAMES) -> DataFrame:
 
     team_series = long("team", teams.game_log(star, window), TEAM_SERIES)
     lines = star.read(PLAYER_FACTS).select(*players.LOG, *players.GAME_ORDER, *players.FORM.values())
-    return team_series.unionByName(long("player", players.form(star, lines, window), PLAYER_SERIES))
+    player_form = players.form(lines, star.census(PLAYER_FACTS, "player_id"), window)
+    return team_series.unionByName(long("player", player_form, PLAYER_SERIES))

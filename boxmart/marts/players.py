@@ -46,7 +46,10 @@ def named_games(star: Star) -> DataFrame:
 
 def _named_facts(star: Star) -> DataFrame:
     """Teams are named on the games, which spares the far more numerous facts a second join."""
-    games = materialise(named_games(star), "named-games")
+    return _with_opponent(star, materialise(named_games(star), "named-games"))
+
+
+def _with_opponent(star: Star, games: DataFrame) -> DataFrame:
     return star.player_games(games).withColumn("opponent", F.expr("if(is_home, away, home)"))
 
 
@@ -95,16 +98,22 @@ def venue_splits(star: Star) -> DataFrame:
     return splits.agg(_games(), *means(ppg="pts", rpg="reb", apg="ast", ts_pct="true_shooting_pct"))
 
 
-def form(star: Star, facts: DataFrame, window: int = FORM_GAMES) -> DataFrame:
-    """The star's player ``facts`` with their number in the player's log, and the rolling means up to them."""
-    logs = Logs.of(facts, LOG, GAME_ORDER, star.census(PLAYER_FACTS, "player_id"))
+def form(facts: DataFrame, census: DataFrame, window: int = FORM_GAMES) -> DataFrame:
+    """Player ``facts`` with their number in the player's log, and the rolling means up to them."""
+    logs = Logs.of(facts, LOG, GAME_ORDER, census)
     return with_form(logs, window, FORM).rows.select(*facts.columns, "game_no", *FORM)
 
 
-def game_log(star: Star, window: int = FORM_GAMES) -> DataFrame:
-    """Each player's games by season type, with the opponent and rolling production and true shooting."""
+def game_log(star: Star, window: int = FORM_GAMES, player_id: int | None = None) -> DataFrame:
+    """Each player's games by season type, or one player's, with the opponent and rolling production and shooting."""
     line = ["min", *PRODUCTION, *SHOT_COUNTS, "turnovers", "plus_minus", "true_shooting_pct", "efg_pct"]
-    return form(star, _named_facts(star).select(*_GAME, "is_home", *line), window)
+    census = star.census(PLAYER_FACTS, "player_id")
+    if player_id is None:
+        facts = _named_facts(star)
+    else:
+        wanted = F.col("player_id") == player_id
+        facts, census = _with_opponent(star, named_games(star)).where(wanted), census.where(wanted)
+    return form(facts.select(*_GAME, "is_home", *line), census, window)
 
 
 def display_columns() -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxmart.marts import distributions, league, pages, players, teams
 from boxmart.marts.form import FORM_GAMES
-from boxmart.schemas import STG_TEAMS
+from boxmart.schemas import DIM_TEAMS, PLAYER_FACTS, STG_TEAMS, TEAM_FACTS
 from boxmart.sources.folder import Folder
 from boxmart.sources.store import Store
 from boxmart.warehouse.star import star_of
@@ -22,9 +22,11 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return teams.summary(star_of(spark, data_dir))
 
 
-def team_game_log(spark: SparkSession, data_dir: str, window: int = FORM_GAMES) -> DataFrame:
-    """Every team's games in order, with rolling ratings and pace and a running win percentage."""
-    return teams.game_log(star_of(spark, data_dir), window)
+def team_game_log(
+    spark: SparkSession, data_dir: str, window: int = FORM_GAMES, team_id: int | None = None
+) -> DataFrame:
+    """Every team's games in order, or one team's, with rolling ratings and pace and a running win percentage."""
+    return teams.game_log(star_of(spark, data_dir), window, team_id)
 
 
 def team_home_away(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +74,11 @@ def player_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.summary(star_of(spark, data_dir))
 
 
-def player_game_log(spark: SparkSession, data_dir: str, window: int = FORM_GAMES) -> DataFrame:
-    """Every player's games in order, with the opponent and rolling averages."""
-    return players.game_log(star_of(spark, data_dir), window)
+def player_game_log(
+    spark: SparkSession, data_dir: str, window: int = FORM_GAMES, player_id: int | None = None
+) -> DataFrame:
+    """Every player's games in order, or one player's, with the opponent and rolling averages."""
+    return players.game_log(star_of(spark, data_dir), window, player_id)
 
 
 def player_home_away(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,11 +148,13 @@ def approx_line_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_trends_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the team page for all teams, and return each team's headline figures."""
-    page = pages.publish_teams(star_of(spark, data_dir), Store.scratch(spark, "site"))
+    star = star_of(spark, data_dir, reused=[DIM_TEAMS, TEAM_FACTS])
+    page = pages.publish_teams(star, Store.scratch(spark, "site"))
     return pages.team_headlines(page)
 
 
 def player_deep_dive_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the player page for all players, and return each listed player's headline figures."""
-    page = pages.publish_players(star_of(spark, data_dir), Store.scratch(spark, "site"))
+    star = star_of(spark, data_dir, reused=[DIM_TEAMS, PLAYER_FACTS])
+    page = pages.publish_players(star, Store.scratch(spark, "site"))
     return pages.player_headlines(page)

@@ -17,13 +17,22 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def has_hot_key(keys: DataFrame) -> bool:
-    """Whether one row of ``keys`` occurs more often than the limit, and than a shuffle gives a task anyway."""
+def hot_keys(keys: DataFrame) -> list[dict]:
+    """The rows of ``keys`` that occur more often than the limit, and than a shuffle gives a task anyway.
+
+    So there are fewer of them than shuffle partitions.
+    """
     spark = keys.sparkSession
-    largest = keys.groupBy(*keys.columns).count().orderBy(F.desc("count")).first()
-    if largest is None or largest["count"] <= group_limit(spark):
-        return False
-    return largest["count"] > keys.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = keys.groupBy(*keys.columns).count().where(F.col("count") > group_limit(spark))
+    large = counted.orderBy(F.desc("count")).take(partitions)
+    even_share = keys.count() / partitions if large else 0
+    return [{column: row[column] for column in keys.columns} for row in large if row["count"] > even_share]
+
+
+def has_hot_key(keys: DataFrame) -> bool:
+    """Whether ``hot_keys`` finds any."""
+    return bool(hot_keys(keys))
 
 
 def with_totals(rows: DataFrame, key: Sequence[str], hot: bool, **aggregates: Column) -> DataFrame:

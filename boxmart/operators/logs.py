@@ -1,7 +1,7 @@
 """Rolling and running aggregates over ordered logs, exact even when one log is too long for a task.
 
-A window puts each key's rows into one task, and one club can hold a third of all games. When a key is hot, the
-table is cut into ranges of (key, order) of about ``spark.boxmart.groupRows`` rows, and windows run per key and
+A window puts each key's rows into one task, and one club can hold a third of all games. The rows of hot keys
+alone are cut into ranges of (key, order) of about ``spark.boxmart.groupRows`` rows, and their windows run per key and
 slice instead:
 
 * a rolling aggregate borrows the last rows before its slice, and drops them afterwards;
@@ -15,11 +15,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boxmart.operators.groups import group_limit, has_hot_key
+from boxmart.operators.groups import group_limit, hot_keys
+from boxmart.operators.joins import stack
 from boxmart.operators.ranks import first_rows
 from boxmart.sources.scratch import materialise
 
@@ -52,35 +55,73 @@ class Logs:
     Each method adds columns. Called in the order in which they stand here, they share one shuffle.
     """
 
-    frame: DataFrame
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    sliced: bool
+    parts: tuple[_Part, ...]
 
     @classmethod
     def of(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], census: DataFrame | None = None
     ) -> Logs:
-        """Measure the logs, and cut them if one is too long.
+        """Measure the logs, and cut those that are too long.
 
-        ``census`` may stand in for the rows when measuring: a cheaper table in which a log's rows, or a few
-        more, are equal to each other.
+        ``census`` may stand in for the rows when measuring: a cheaper table of some key columns, in which a log's
+        rows, or a few more, are equal to each other.
         """
         census = rows.select(*key) if census is None else census
-        if not has_hot_key(census):
-            return cls(rows, tuple(key), tuple(order), sliced=False)
-        count = min(math.ceil(census.count() / group_limit(rows.sparkSession)), _MOST_SLICES)
-        ranges = rows.repartitionByRange(count, *key, *order)
+        part = partial(_Part, key=tuple(key), order=tuple(order))
+        hot = hot_keys(census)
+        if not hot:
+            return cls((part(rows, sliced=False),))
+        is_hot = reduce(and_, (F.col(name).isin([each[name] for each in hot]) for name in census.columns), F.lit(True))
+        count = min(math.ceil(census.where(is_hot).count() / group_limit(rows.sparkSession)), _MOST_SLICES)
+        ranges = rows.where(is_hot).repartitionByRange(count, *key, *order)
         slices = materialise(ranges.withColumn("_slice", F.spark_partition_id()), "log-slices")
-        return cls(slices, tuple(key), tuple(order), sliced=True)
+        return cls((part(rows.where(~is_hot), sliced=False), part(slices, sliced=True)))
+
+    @property
+    def sliced(self) -> bool:
+        return any(part.sliced for part in self.parts)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop("_slice") if self.sliced else self.frame
+        return stack(part.frame.drop("_slice") for part in self.parts)
 
     def rolling(self, **windows: Last) -> Logs:
         """Add one column per keyword, aggregated over the log's most recent rows."""
+        return Logs(tuple(part.rolling(windows) for part in self.parts))
+
+    def running_sums(self, **terms: Column) -> Logs:
+        """Add one column per keyword: the term's sum over the log so far. A term of 1 numbers the rows."""
+
+        def added(own: Column, carried: Column) -> Column:
+            return own + F.coalesce(carried, F.lit(0))
+
+        never_null = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
+        return Logs(tuple(part.running(F.sum, added, never_null) for part in self.parts))
+
+    def running_maxima(self, **terms: Column) -> Logs:
+        """Add one column per keyword: the term's greatest value in the log so far."""
+        return Logs(tuple(part.running(F.max, F.greatest, terms) for part in self.parts))
+
+    def mark_last(self, name: str) -> Logs:
+        """Add whether a row is the last of its log."""
+        return Logs(tuple(part.mark_last(name) for part in self.parts))
+
+    def with_columns(self, **columns: Column) -> Logs:
+        """Add or replace columns that depend on their own row only."""
+        return Logs(tuple(replace(part, frame=part.frame.withColumns(columns)) for part in self.parts))
+
+
+@dataclass(frozen=True)
+class _Part:
+    """Some of the logs: all whole, or all cut by the column ``_slice``."""
+
+    frame: DataFrame
+    key: tuple[str, ...]
+    order: tuple[str, ...]
+    sliced: bool
+
+    def rolling(self, windows: Mapping[str, Last]) -> _Part:
         log = self._window()
         columns = {
             name: last.aggregate.over(log.rowsBetween(-last.reach, -last.skip))
@@ -95,17 +136,7 @@ class Logs:
         )
         return replace(self, frame=padded.withColumns(columns).where("NOT _borrowed").drop("_borrowed"))
 
-    def running_sums(self, **terms: Column) -> Logs:
-        """Add one column per keyword: the term's sum over the log so far. A term of 1 numbers the rows."""
-        never_null = {name: F.coalesce(term, F.lit(0)) for name, term in terms.items()}
-        return self._running(F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)), never_null)
-
-    def running_maxima(self, **terms: Column) -> Logs:
-        """Add one column per keyword: the term's greatest value in the log so far."""
-        return self._running(F.max, F.greatest, terms)
-
-    def mark_last(self, name: str) -> Logs:
-        """Add whether a row is the last of its log."""
+    def mark_last(self, name: str) -> _Part:
         marked = self.frame.withColumn(name, F.lead(F.lit(1)).over(self._window()).isNull())
         if not self.sliced:
             return replace(self, frame=marked)
@@ -114,10 +145,6 @@ class Logs:
         marked = marked.join(F.broadcast(self._continued()), self._group, "left").withColumn(name, ends_log)
         return replace(self, frame=marked.select(*self.frame.columns, name))
 
-    def with_columns(self, **columns: Column) -> Logs:
-        """Add or replace columns that depend on their own row only."""
-        return replace(self, frame=self.frame.withColumns(columns))
-
     @property
     def _group(self) -> list[str]:
         return [*self.key, "_slice"] if self.sliced else list(self.key)
@@ -143,12 +170,12 @@ class Logs:
             .drop("place", "_last_slice")
         )
 
-    def _running(
+    def running(
         self,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
         terms: Mapping[str, Column],
-    ) -> Logs:
+    ) -> _Part:
         so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         within = self.frame.withColumns({name: aggregate(term).over(so_far) for name, term in terms.items()})
         if not self.sliced:

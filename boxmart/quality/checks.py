@@ -106,6 +106,13 @@ def is_stale(newest_game: Column, run_date: Column) -> Column:
     return F.coalesce(F.datediff(run_date, newest_game) > STALE_AFTER_DAYS, F.lit(False))
 
 
+def freshness_detail(newest_game: Column, run_date: Column) -> Column:
+    """The freshness rule, with the newest game's date and age."""
+    days = F.datediff(run_date, newest_game)
+    age = F.concat(F.lit("it is from "), newest_game, F.lit(", "), days, F.lit(" days ago"))
+    return F.concat(F.lit(f"{DETAILS[FRESHNESS]}; "), F.coalesce(age, F.lit("there is none")))
+
+
 def severity(check_name: Column, run_date: Column) -> Column:
     """'warning' for a thin roster, and for staleness outside the season; otherwise 'error'."""
     expected_gap = (check_name == FRESHNESS) & F.month(run_date).isin(*OFF_SEASON_MONTHS)

@@ -15,6 +15,11 @@ def _as_text(*key: str) -> Column:
     return F.concat_ws("|", *(F.col(part).cast("string") for part in key))
 
 
+def constrained(table: Table) -> Table:
+    """The table with only the columns that its constraints are about."""
+    return table.only(*(column for column in table.values if column in (*table.required, *table.foreign_keys)))
+
+
 def repeated_keys(source: Tables, tables: Sequence[Table]) -> DataFrame:
     """The primary keys that more than one row of a table holds."""
     return stack(

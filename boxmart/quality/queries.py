@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxmart.quality import checks, constraints, profiles
 from boxmart.quality.report import report
-from boxmart.schemas import STAGING_TABLES, STAR_TABLES
+from boxmart.schemas import DIM_GAMES, STAGING_TABLES, STAR_TABLES, TEAM_FACTS
 from boxmart.sources.folder import Folder
 from boxmart.warehouse.star import star_of
 
@@ -15,7 +15,8 @@ RUN_DATE = date(2026, 4, 10)
 
 def quality_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The thirteen checks with their counts, and the verdict."""
-    return report(star_of(spark, data_dir), Folder(spark, data_dir), run_date)
+    reused = [DIM_GAMES.only("game_date"), TEAM_FACTS.only("pace", "off_rating", "def_rating")]
+    return report(star_of(spark, data_dir, reused), Folder(spark, data_dir), run_date)
 
 
 def dq_player_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,7 @@ def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows break each key, each required column, and the rule that no team plays itself."""
-    return constraints.summary(star_of(spark, data_dir))
+    return constraints.summary(star_of(spark, data_dir, reused=list(map(constraints.constrained, STAR_TABLES))))
 
 
 def team_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

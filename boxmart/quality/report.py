@@ -21,9 +21,9 @@ def _counts(rules: Mapping[str, Column]) -> list[Column]:
 
 
 def _violations(warehouse: Tables, staging: Tables, run_date: date) -> DataFrame:
-    """One row with a count per check. The seven checks on player facts share one pass over them."""
+    """One row with a count per check, and the ``newest_game``. The seven checks on player facts share one pass."""
     line_rules = checks.line_rules()
-    stale = checks.is_stale(F.max("game_date"), F.lit(run_date))
+    stale = checks.is_stale(F.max("game_date"), F.lit(run_date)).cast("bigint")
     tallies = [
         checks.rosters(warehouse, *_counts(line_rules)).select(
             *(F.sum(name).alias(name) for name in line_rules), *_counts(checks.roster_rules(run_date))
@@ -31,9 +31,10 @@ def _violations(warehouse: Tables, staging: Tables, run_date: date) -> DataFrame
         warehouse.read(TEAM_FACTS).select(*_counts(checks.side_rules())),
         checks.game_census(warehouse, staging).select(*_counts(checks.game_rules())),
         checks.unmirrored_ratings(warehouse).select(F.count("*").alias(checks.MIRROR)),
-        warehouse.read(DIM_GAMES).select(stale.cast("bigint").alias(checks.FRESHNESS)),
+        warehouse.read(DIM_GAMES).select(stale.alias(checks.FRESHNESS), F.max("game_date").alias("newest_game")),
     ]
-    return stack(tallies).selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in checks.DETAILS))
+    totals = [f"coalesce(sum({name}), 0) AS {name}" for name in checks.DETAILS]
+    return stack(tallies).selectExpr(*totals, "max(newest_game) AS newest_game")
 
 
 def report(warehouse: Tables, staging: Tables, run_date: date) -> DataFrame:
@@ -45,10 +46,12 @@ def report(warehouse: Tables, staging: Tables, run_date: date) -> DataFrame:
     def judged(name: Column, violations: Column) -> Column:
         severity = checks.severity(name, F.lit(run_date))
         status = F.when(violations == 0, "PASS").when(severity == "error", "FAIL").otherwise("WARN")
-        detail = F.map_from_arrays(names, F.lit(list(checks.DETAILS.values())))[name]
+        detail = F.map_from_arrays(names, F.array(*details.values()))[name]
         return record(severity=severity, check_name=name, violations=violations, status=status, detail=detail)
 
     names = F.lit(list(checks.DETAILS))
+    details = {name: F.lit(text) for name, text in checks.DETAILS.items()}
+    details[checks.FRESHNESS] = checks.freshness_detail(F.col("newest_game"), F.lit(run_date))
     results = F.sort_array(F.zip_with(names, F.array(*checks.DETAILS), judged))
     verdict = {
         "exit_code": F.exists("results", lambda result: result.status == "FAIL").cast("int"),

@@ -1,7 +1,8 @@
 """One view of the star schema for all its readers, be it stored or derived from staging on the fly."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from boxmart.schemas import (
     DIM_PLAYERS,
     DIM_TEAMS,
     PLAYER_FACTS,
+    STAR_TABLES,
     STG_GAMES,
     STG_PLAYER_BOX,
     STG_PLAYERS,
@@ -18,9 +20,13 @@ from boxmart.schemas import (
     TEAM_FACTS,
     Table,
 )
+from boxmart.session import concurrently
 from boxmart.sources.folder import Folder, Tables
+from boxmart.sources.scratch import materialise
 from boxmart.warehouse import dimensions, facts
 
+_WHOLE = {table.name: table for table in STAR_TABLES}
+
 
 class Star(ABC):
     """The five warehouse tables, and the facts joined to their games."""
@@ -110,6 +116,23 @@ class DerivedStar(Star):
         return facts.team_games(self._sides)
 
 
-def star_of(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema of the staging tables in a folder."""
-    return DerivedStar(Folder(spark, data_dir))
+class _Saved:
+    """A star's tables, of which some are computed once, with the columns asked for."""
+
+    def __init__(self, spark: SparkSession, star: Star, tables: Sequence[Table]):
+        wanted = {table.name: star.read(_WHOLE[table.name]).select(table.columns) for table in tables}
+        written = concurrently(spark, [partial(materialise, rows, name) for name, rows in wanted.items()])
+        self._star, self._saved = star, dict(zip(wanted, written))
+
+    def read(self, table: Table) -> DataFrame:
+        return self._saved[table.name] if table.name in self._saved else self._star.read(table)
+
+
+def star_of(spark: SparkSession, data_dir: str, reused: Sequence[Table] = ()) -> Star:
+    """The star schema of the staging tables in a folder.
+
+    A job names as ``reused`` the tables that it reads several times, with ``only`` the columns that it needs.
+    Those are derived once.
+    """
+    star = DerivedStar(Folder(spark, data_dir))
+    return StoredStar(_Saved(spark, star, reused)) if reused else star

@@ -1,14 +1,16 @@
 """The command line, over three nights of a deployment that starts with nothing."""
 
 import json
+import re
+from datetime import datetime
 
 import pytest
 
 from boxmart.cli import REPORTS, main
-from boxmart.schemas import BOX_SCORE_PAYLOADS, GAME_LIST_PAYLOADS, PLAYER_FACTS, STG_GAMES, STG_PLAYER_BOX
+from boxmart.schemas import BOX_SCORE_PAYLOADS, GAME_LIST_PAYLOADS, PLAYER_FACTS, STG_GAMES, STG_PLAYER_BOX, TEAM_FACTS
 from boxmart.sources.store import Store
 from tests.builders import GAME, box_score, game_list, nested, response, sides, squads
-from tests.tables import add_file
+from tests.tables import add_file, assert_same_rows, data_files
 
 LATE_GAME = "0022500002"
 
@@ -44,11 +46,13 @@ def test_nights(boxmart, count, tmp_path, capsys, caplog):
     add_file(landing, BOX_SCORE_PAYLOADS, [box_score(3, squads(size=7), LATE_GAME, hour=24)])
     assert boxmart("nightly", "--run-date", "2026-01-17") == 0
     assert "WARN  team_game_thin_roster_recent" in capsys.readouterr().out
+    written = data_files(str(tmp_path))
     assert boxmart("nightly", "--run-date", "2026-01-17", "--strict") == 1
+    assert data_files(str(tmp_path)) == written
     assert (count("staging", STG_PLAYER_BOX), count("warehouse", PLAYER_FACTS)) == (30, 30)
 
     assert boxmart("check", "--run-date", "2026-01-19") == 1
-    assert "FAIL  warehouse_freshness" in capsys.readouterr().out
+    assert re.search("FAIL  warehouse_freshness.*from 2026-01-15, 4 days ago", capsys.readouterr().out)
 
 
 def test_a_failed_season_does_not_stop_the_backfill_of_the_next(boxmart, count, tmp_path):
@@ -56,7 +60,7 @@ def test_a_failed_season_does_not_stop_the_backfill_of_the_next(boxmart, count,
     add_file(tmp_path / "landing", GAME_LIST_PAYLOADS, lists)
     add_file(tmp_path / "landing", BOX_SCORE_PAYLOADS, [box_score(1, squads())])
 
-    assert boxmart("backfill", "2024-25", "2025-26") == 1
+    assert boxmart("backfill", "2024-25", "2025-26", "--commits", 2) == 1
     assert (count("staging", STG_GAMES), count("staging", STG_PLAYER_BOX)) == (4, 16)
 
 
@@ -86,6 +90,25 @@ def test_saved_responses_are_landed_and_streamed_into_staging(boxmart, count, tm
     assert "Number28" in capsys.readouterr().out
 
 
+def test_a_stream_follows_the_seed_and_the_loads_of_staging(boxmart, folder_of, spark, tmp_path):
+    assert boxmart("init", "--seed", folder_of(stg_games=sides(ingested_at=datetime(2999, 1, 1))).path) == 0
+    assert boxmart("stream", "team-facts") == 0
+    saved = tmp_path / "fetched" / "season=2025-26"
+    saved.mkdir(parents=True)
+    (saved / "list.json").write_text(game_list(1, [*sides(fga=90), *sides(LATE_GAME)])["body"])
+    for command in (["land", "game_list", saved.parent], ["load"], ["stream", "team-facts"], ["build"]):
+        assert boxmart(*command) == 0
+
+    streamed, built = (Store(spark, str(tmp_path / name)).read(TEAM_FACTS) for name in ("team-facts", "warehouse"))
+    assert built.count() == 4
+    assert_same_rows(streamed, built)
+
+
+def test_a_stream_without_its_source_fails(boxmart):
+    with pytest.raises(FileNotFoundError, match="stg_games"):
+        boxmart("stream", "team-facts")
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_runs_before_anything_is_loaded(empty_home, name):
     assert main([empty_home, "report", name]) == 0

@@ -7,6 +7,7 @@ import pytest
 from boxmart.functions.seasons import yesterday
 from boxmart.marts import league, pages, players, queries, teams
 from boxmart.marts.distributions import PERCENTILES
+from boxmart.operators.groups import GROUP_ROWS_SETTING
 from boxmart.sources.folder import Folder
 from boxmart.sources.store import Store
 from boxmart.warehouse import jobs
@@ -39,6 +40,17 @@ def test_asking_for_one_team_filters_the_scan(stored_star):
     assert "EqualTo(team_id,1)" in plan_of(teams.game_log(stored_star).where("team_id = 1"))
 
 
+@pytest.mark.parametrize(("entity", "reports", "wanted"), [("team", teams, HOME), ("player", players, 11)])
+def test_one_cold_log_writes_nothing(stored_star, dirty_dir, settings, written_plans, entity, reports, wanted):
+    own = [row for row in rows_of(stated(f"{entity}_game_log", dirty_dir)) if row[f"{entity}_id"] == wanted]
+    settings(GROUP_ROWS_SETTING, len(own))
+    settings("spark.sql.shuffle.partitions", 256)
+    log = reports.game_log(stored_star, **{f"{entity}_id": wanted})
+    assert not written_plans
+    assert f"EqualTo({entity}_id,{wanted})" in plan_of(log)
+    assert_same_rows(log, own)
+
+
 def test_window_and_least_games_are_parameters(folder_of):
     games = {f"002250000{number}": DAY + timedelta(days=number) for number in range(4)}
     shots = [{"pts": 2, "fga": 1}, {}, {}, {"pts": 3, "fga": 3}]
@@ -73,7 +85,7 @@ def test_a_page_is_served_from_what_was_published(spark, stored_star, dirty_dir,
     own = [row for row in rows_of(everyone) if (row[f"{entity}_id"], row["season_type"]) == (wanted, "playoffs")]
     assert_same_rows(served["log"].select(*everyone.column_names), own)
     assert served["summary"].first().games == len(own) == 12
-    assert "PartitionFilters: [isnotnull(bucket" in plan_of(served["log"])
+    assert "PartitionFilters: [isnotnull(part" in plan_of(served["log"])
     assert all(page.serve(wanted, "playin")[part].isEmpty() for part in ("summary", "log", "splits"))
 
 

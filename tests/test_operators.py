@@ -52,11 +52,12 @@ def test_logs_equal_brute_force_however_they_are_sliced(spark, settings, slice_r
     assert_same_rows(logs.rows, expected)
 
 
-def test_a_hot_log_is_spread_over_slices(spark, settings):
+def test_only_a_hot_log_is_written_and_spread_over_slices(spark, settings):
     settings(GROUP_ROWS_SETTING, 1000)
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "id")
-    sizes = Logs.of(rows, ["key"], ["id"]).frame.groupBy("key", "_slice").count()
-    assert sizes.agg(F.max("count")).first()[0] < 2000
+    written = spark.read.parquet(*Logs.of(rows, ["key"], ["id"]).rows.inputFiles())
+    sizes = written.groupBy("key", "_slice").count().collect()
+    assert {row.key for row in sizes} == {-1} and max(row["count"] for row in sizes) < 2000
 
 
 def test_a_key_is_hot_only_beyond_the_limit_and_its_share_of_a_shuffle(spark, settings):

@@ -10,7 +10,7 @@ import pytest
 
 from boxmart.marts import queries as marts
 from boxmart.operators import groups, logs
-from boxmart.quality.queries import quality_report
+from boxmart.quality.queries import constraint_report, quality_report
 from tests.tables import assert_same_rows, plan_of, stated
 
 PACKAGES = ("warehouse", "marts", "quality", "ingest", "plans", "streaming", "models")
@@ -27,12 +27,23 @@ def _stated_queries() -> list:
 
 
 @pytest.mark.parametrize("query", _stated_queries())
-def test_query_equals_its_sql(spark, dirty_dir, query):
+def test_query_equals_its_sql(spark, dirty_dir, written_plans, query):
     result, expected = query(spark, dirty_dir), stated(query.__name__, dirty_dir)
     assert expected.num_rows, "the tables must give every query something to find"
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join([*written_plans, plan_of(result)]))
+
+
+@pytest.mark.parametrize(
+    "query", [quality_report, constraint_report, marts.team_trends_page, marts.player_deep_dive_page]
+)
+def test_jobs_with_many_readers_scan_the_staged_lines_twice_at_most(spark, dirty_dir, settings, written_plans, query):
+    settings("spark.sql.maxMetadataStringLength", 1000)
+    last_plan = plan_of(query(spark, dirty_dir))
+    plans = "".join([*written_plans, last_plan])
+    assert "stg_games.parquet" in plans
+    assert plans.count("stg_player_box.parquet") <= 2
 
 
 def test_quality_report_equals_its_sql_but_for_the_wording(spark, dirty_dir):
