@@ -4,22 +4,22 @@ The ratings stay a table throughout, since there are as many as there are teams
 Spark job that joins them to the games and writes them to the shared checkpoint folder. Only a dozen sums come
 back from it. With them the last passes are mixed so that their steps cancel as far as possible (Anderson,
 "Iterative procedures for nonlinear integral equations", 1965), which takes about a quarter of the passes that
-plain iteration does.
+plain iteration does. A mix that makes things worse is dropped for a damped plain step, so the iteration cannot cycle.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.sources.scratch import materialise, materialise_measured
-
-MOST_PASSES = 300
+from boxmart.sources.scratch import discard, materialise, materialise_measured
 
 _MEMORY = 12
 _RIDGE = 1e-10
+_ROUNDING = 1e-12
 _FEW_UNKNOWNS = 30_000
 
 log = logging.getLogger(__name__)
@@ -32,13 +32,15 @@ def settle(
     step: Column,
     error_bound: Column,
     tolerance: float,
+    loss: Column | None = None,
 ) -> DataFrame:
     """Give each row of ``unknowns`` the ``value`` at which its ``step`` is zero.
 
     ``unknowns`` has a row per ``key``, with a positive ``weight`` that says how much a step there matters.
     ``gather`` takes the keys with their current values, at first zero, and returns a row of sums per key.
     ``step`` is what to add to a value, given all these columns. ``error_bound`` is an aggregate over them
-    that no value's error exceeds. The result has the sums at the final values.
+    that no value's error exceeds. Unless the step is linear in the values, ``loss`` must be a positive aggregate that
+    short enough steps reduce. The result has the sums at the final values.
     """
     state = unknowns.selectExpr("*", "0D AS value", "array() AS steps", "array() AS targets")
     remembered = {
@@ -47,24 +49,34 @@ def settle(
     }
     overlaps = F.array(*(F.expr(f"sum(weight * steps[0] * get(steps, {age}))") for age in range(_MEMORY)))
     measures = {"error": error_bound, "overlaps": overlaps, "unknowns": F.count("*")}
-    values, gram = state.select(*key, "value"), np.empty((0, 0))
+    measures["loss"] = F.sum(F.lit(0)) if loss is None else loss
+    values, gram, spent = state.select(*key, "value"), np.empty((0, 0)), []
+    best, least_loss, damping = None, math.inf, 1.0
 
-    for number in range(1, MOST_PASSES + 1):
+    while True:
         advanced = gather(values).join(state, list(key)).withColumns(remembered)
         written, measured = materialise_measured(advanced, "ratings", **measures)
-        log.debug("pass %d: error at most %s", number, measured["error"])
+        log.debug("error at most %s, loss %s", measured["error"], measured["loss"])
         if measured["error"] is None or measured["error"] <= tolerance:
+            discard(*spent, *filter(None, [best]))
             return written.drop(*remembered)
 
-        gram = np.pad(gram, (1, 0))[:_MEMORY, :_MEMORY]
-        gram[0, :] = gram[:, 0] = measured["overlaps"][: len(gram)]
-        mix = " + ".join(f"{share!r}D * targets[{age}]" for age, share in enumerate(_shares(gram).tolist()))
-        state = written.selectExpr(*unknowns.columns, f"{mix} AS value", *remembered)
-        values = state.select(*key, "value")
+        if measured["loss"] <= least_loss * (1 + _ROUNDING):
+            discard(*spent, *filter(None, [best]))
+            best, least_loss, damping = written, measured["loss"], 1.0
+            gram = np.pad(gram, (1, 0))[:_MEMORY, :_MEMORY]
+            gram[0, :] = gram[:, 0] = measured["overlaps"][: len(gram)]
+            mix = " + ".join(f"{share!r}D * targets[{age}]" for age, share in enumerate(_shares(gram).tolist()))
+        else:
+            discard(*spent, written)
+            gram, damping = np.empty((0, 0)), damping / 2
+            mix = f"value + {damping!r}D * steps[0]"
+        state = best.selectExpr(*unknowns.columns, f"{mix} AS value", *remembered)
+        values, spent = state.select(*key, "value"), []
         if measured["unknowns"] > _FEW_UNKNOWNS:
             # Spark sizes a table by its files, and would shuffle the games to meet values that could be broadcast.
             values = materialise(values, "rating-values")
-    raise ArithmeticError(f"the error is still up to {measured['error']} after {MOST_PASSES} passes")
+            spent.append(values)
 
 
 def _shares(gram: np.ndarray) -> np.ndarray:

@@ -22,17 +22,19 @@ from boxmart.schemas import PLAYER_FACTS, TEAM_FACTS
 from boxmart.sources.scratch import materialise
 from boxmart.warehouse.star import Star
 
-# Beyond these a value says more about garbage time or a recording error than about ability.
-_MARGINS = (-30, 30)
-_COUNTS = (0, 100)
+Bounds = tuple[float, float]
 
+# Beyond these a feature says more about garbage time or a recording error than about ability.
+MARGIN_BOUNDS = (-30, 30)
+COUNT_BOUNDS = (0, 100)
 
-def _clipped(value: Column | str, bounds: tuple[float, float]) -> Column:
+
+def _clipped(value: Column | str, bounds: Bounds) -> Column:
     """The value held within the bounds; the lower one for null."""
     return F.least(F.greatest(value, F.lit(bounds[0])), F.lit(bounds[1]))
 
 
-def _form_before_each_day(star: Star) -> DataFrame:
+def _form_before_each_day(star: Star, margin_bounds: Bounds) -> DataFrame:
     """Each team's tempered mean margin, over its history and its season, on the morning of each game day.
 
     Games are summed by day first, so the windows hold a row per day however many games a club plays.
@@ -43,7 +45,7 @@ def _form_before_each_day(star: Star) -> DataFrame:
         .groupBy("team_id", "game_date")
         .agg(
             F.count("margin").alias("games"),
-            F.sum(_clipped(F.coalesce("margin", F.lit(0)), _MARGINS)).alias("margin"),
+            F.sum(_clipped(F.coalesce("margin", F.lit(0)), margin_bounds)).alias("margin"),
         )
     )
 
@@ -55,9 +57,12 @@ def _form_before_each_day(star: Star) -> DataFrame:
     return days.select("team_id", "game_date", *forms)
 
 
-def home_wins(star: Star, cutoff: date) -> DataFrame:
-    """Each game from the cutoff on, with the chance that the home team wins it, from both teams' form."""
-    form = _form_before_each_day(star)
+def home_wins(star: Star, cutoff: date, margin_bounds: Bounds = MARGIN_BOUNDS) -> DataFrame:
+    """Each game from the cutoff on, with the chance that the home team wins it, from both teams' form.
+
+    A game's margin counts towards form only within ``margin_bounds``.
+    """
+    form = _form_before_each_day(star, margin_bounds)
     games = star.home_games().selectExpr("game_id", "game_date", "home_team_id", "away_team_id", "won AS home_won")
     rated = games
     for side in ("home", "away"):
@@ -73,17 +78,18 @@ def home_wins(star: Star, cutoff: date) -> DataFrame:
     return features.where(~is_past).select(*games.columns, (1 / (1 + F.exp(-log_odds))).alias("home_win_prob"))
 
 
-def player_points(star: Star, cutoff: date, window: int = FORM_GAMES) -> DataFrame:
+def player_points(star: Star, cutoff: date, window: int = FORM_GAMES, count_bounds: Bounds = COUNT_BOUNDS) -> DataFrame:
     """Each line from the cutoff on with ``window`` games before it, with their mean points and a forecast.
 
     The model learns how far to correct that mean, given career scoring, recent shots and minutes, and venue.
+    Points and shots enter these features within ``count_bounds``. The forecast itself is only kept from being negative.
     """
     lines = star.read(PLAYER_FACTS).select("game_id", "player_id", "game_date", "is_home", "pts", "fga", "min")
-    points = _clipped("pts", _COUNTS)
+    points = _clipped("pts", count_bounds)
     recent = {
         "baseline_pts": F.col("pts"),
         "recent_pts": points,
-        "recent_fga": _clipped("fga", _COUNTS),
+        "recent_fga": _clipped("fga", count_bounds),
         "recent_min": _clipped("min", RANGES["min"]),
     }
     careers = (
@@ -103,4 +109,5 @@ def player_points(star: Star, cutoff: date, window: int = FORM_GAMES) -> DataFra
     is_past = F.col("game_date") < cutoff
     inputs = ["recent_pts", "recent_fga", "recent_min", "career_pts", "at_home"]
     forecast = F.col("recent_pts") + regression(features.where(is_past), inputs, "surprise")
-    return features.where(~is_past).select(*shown, "baseline_pts", _clipped(forecast, _COUNTS).alias("predicted_pts"))
+    predicted = F.greatest(forecast, F.lit(0)).alias("predicted_pts")
+    return features.where(~is_past).select(*shown, "baseline_pts", predicted)

@@ -1,6 +1,6 @@
 """Season ratings that allow for whom a team or player met, and the free-throw weight behind possessions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
@@ -16,6 +16,10 @@ from boxmart.warehouse.star import Star
 # Everyone is credited this many even games against an average opponent, which tempers short records.
 PRIOR_GAMES = 10
 
+# A strength beyond about 1e5 or 1e-5 is held in place by the team's games rather than by the prior's curvature.
+_LEAST_CURVATURE = 1e-4
+_SEASON_GROUPS = 8
+
 _TEAM = ["season", "team_id"]
 _PLAYER = ["season", "player_id"]
 
@@ -71,7 +75,9 @@ def win_strengths(star: Star, tolerance: float = 0.008) -> DataFrame:
     facts = regular_season(star.team_games()).where("pts <> opp_pts")
     edge = F.expr("value - opponent_value")
     surprises = named(
-        upsets=F.sum(F.col("wins") * _chance(-edge)), slips=F.sum(F.expr("games - wins") * _chance(edge))
+        upsets=F.sum(F.col("wins") * _chance(-edge)),
+        slips=F.sum(F.expr("games - wins") * _chance(edge)),
+        surprisal=F.sum(F.col("wins") * _surprisal(edge)),
     )
     above, below = _chance(F.col("value")), _chance(-F.col("value"))
     upsets, slips = F.col("upsets") + PRIOR_GAMES / 2 * below, F.col("slips") + PRIOR_GAMES / 2 * above
@@ -84,9 +90,10 @@ def win_strengths(star: Star, tolerance: float = 0.008) -> DataFrame:
         _records(meetings, "wins"),
         _TEAM,
         gather,
-        step=F.ln(upsets / slips),
-        error_bound=F.max(F.abs(upsets - slips) / (PRIOR_GAMES * above * below)),
+        step=F.ln(upsets) - F.ln(slips),
+        error_bound=F.max(F.abs(upsets - slips) / F.greatest(PRIOR_GAMES * above * below, F.lit(_LEAST_CURVATURE))),
         tolerance=tolerance,
+        loss=F.sum(F.col("surprisal") + PRIOR_GAMES / 2 * (_surprisal(F.col("value")) + _surprisal(-F.col("value")))),
     )
     return solved.select(*_TEAM, "games", "wins", F.exp("value").alias("strength"))
 
@@ -95,15 +102,23 @@ def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
-def _lineups(star: Star, hot: bool, tasks: int) -> DataFrame:
-    """The lines of games with a net rating and players on both sides, with their signed ``share`` of court."""
+def _surprisal(log_odds: Column) -> Column:
+    """Minus the logarithm of the chance."""
+    return F.greatest(-log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds)))
+
+
+def _lineups(star: Star, hot: bool, blocks: int) -> DataFrame:
+    """The lines of games with a net rating and players on both sides, with their signed ``share`` of court.
+
+    They lie in blocks of neighbouring games, which tend to share their players. A ``slot`` numbers a block's players.
+    """
     games = regular_season(star.home_games()).where("net_rating IS NOT NULL")
     played = star.player_games(games.select("game_id", "season", "home_team_id", "away_team_id", "net_rating"))
     lines = played.where("min > 0 AND team_id IN (home_team_id, away_team_id)")
     minutes, at_home = to_units("min"), F.col("is_home")
+    ranges = lines.repartitionByRange(blocks, "game_id", *(["player_id"] if hot else []))
     totalled = with_totals(
-        # Neighbouring game ids tend to share their players, so ranges leave little to shuffle in a pass.
-        lines if hot else lines.repartitionByRange(tasks, "game_id"),
+        ranges.withColumn("block", F.spark_partition_id()),
         ["game_id"],
         hot,
         home_minutes=F.sum(F.when(at_home, minutes)),
@@ -113,7 +128,10 @@ def _lineups(star: Star, hot: bool, tasks: int) -> DataFrame:
     share = PLAYERS_ON_COURT * minutes / F.expr("if(is_home, home_minutes, -away_minutes)")
     marks = named(share=share, opens_game=F.expr("player_id = first_player_id"))
     two_sided = totalled.where("home_minutes IS NOT NULL AND away_minutes IS NOT NULL")
-    return two_sided.select(*_PLAYER, "game_id", "net_rating", "min", *marks)
+    # Written first, so that a recomputed partition finds the same blocks.
+    stored = materialise(two_sided.select("block", *_PLAYER, "game_id", "net_rating", "min", *marks), "lineups")
+    slot = F.dense_rank().over(Window.partitionBy("block").orderBy(*_PLAYER)) - 1
+    return stored.repartition(blocks, "block").withColumn("slot", slot).sortWithinPartitions("block", "game_id")
 
 
 def _player_records(lineups: DataFrame) -> DataFrame:
@@ -136,18 +154,27 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     """Each player's regular-season effect on net rating, allowing for teammates and opponents.
 
     This is a ridge regression of each game's net rating, less the season's home advantage, on the players'
-    shares of the court. No effect is further from the optimum than the gradient's length over the penalty.
+    shares of the court. No effect is further from the optimum than the length of its season's gradient over the
+    penalty. The lines stay where they are cached: a pass sends each block an array of its players' values. Only
+    when one game is too large for a task are lines joined to their games' sums.
     """
     census = star.census(PLAYER_FACTS, "game_id")
     hot = has_hot_key(census)
     # Every pass reuses the cached partitioning, which Spark does not adapt to the size of the data.
-    tasks = max(census.rdd.getNumPartitions(), census.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(census.rdd.getNumPartitions(), census.sparkSession.sparkContext.defaultParallelism)
     prediction = F.expr("sum(share * value)")
     gradient = F.expr("observed - explained") - PRIOR_GAMES * F.col("value")
-    with cached(_lineups(star, hot, tasks)) as lineups:
+    season_group = F.pmod(F.substring_index("season", "-", 1).try_cast("int"), F.lit(_SEASON_GROUPS))
+    squares = [F.sum(F.when(F.coalesce(season_group, F.lit(0)) == each, gradient**2)) for each in range(_SEASON_GROUPS)]
+    with cached(_lineups(star, hot, blocks)) as lineups:
+        slots = materialise(lineups.select("block", "slot", *_PLAYER).distinct(), "slots")
 
         def gather(values: DataFrame) -> DataFrame:
-            predicted = with_totals(lookup(lineups, values, _PLAYER), ["game_id"], hot, prediction=prediction)
+            sent = lookup(slots, values, _PLAYER).repartition(blocks, "block").groupBy("block")
+            arrays = sent.agg(F.expr("sort_array(collect_list(struct(slot, value))).value AS values"))
+            valued = lineups.join(arrays.hint("shuffle_hash"), "block").withColumn("value", F.expr("values[slot]"))
+            game = ["game_id"] if hot else ["block", "game_id"]
+            predicted = with_totals(valued.drop("values"), game, hot, prediction=prediction)
             return predicted.groupBy(*_PLAYER).agg(F.expr("sum(share * prediction) AS explained"))
 
         solved = settle(
@@ -155,7 +182,7 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
             _PLAYER,
             gather,
             step=gradient / F.col("weight"),
-            error_bound=F.sqrt(F.sum(gradient * gradient)) / PRIOR_GAMES,
+            error_bound=F.sqrt(F.greatest(*squares)) / PRIOR_GAMES,
             tolerance=tolerance,
         )
     return solved.select(*_PLAYER, "games", "minutes", F.col("value").alias("effect"))

@@ -82,6 +82,20 @@ def test_positions_are_mostly_right_for_held_out_players(spark, sample_dir):
     assert all((row["role"] == "unlabelled") == (row["known_position"] is None) for row in players)
 
 
+def test_styles_worked_out_by_hand_cover_players_with_twenty_played_lines(spark, folder_of):
+    counts = {"pts": 10, "reb": 4, "ast": 3, "stl": 1, "blk": 2, "fg3a": 5}
+    lines = [
+        *(line(11, game, minutes="18:00", **counts) for game in GAMES[:20]),
+        *(line(12, game, minutes="12:00" if number else "36", pts=6) for number, game in enumerate(GAMES[:22])),
+        *(line(13, game, minutes="18:00" if number < 19 else "0", **counts) for number, game in enumerate(GAMES)),
+    ]
+    folder = folder_of(stg_games=SCHEDULE, stg_player_box=lines).path
+    styles = by_key(queries.player_role_clusters(spark, folder), "player_id")
+    assert styles.keys() == by_key(queries.impute_player_position(spark, folder), "player_id").keys() == {11, 12}
+    assert [styles[11][f"{count}_36"] for count in counts] == [20, 8, 6, 2, 4, 10]
+    assert styles[12]["pts_36"] == 16.5
+
+
 def test_roles_are_tight_stable_and_reproducible(spark, sample_dir):
     players = queries.player_role_clusters(spark, sample_dir).orderBy("player_id").collect()
     styles, clusters = np.array([row[1:-1] for row in players]), np.array([row.cluster for row in players])

@@ -1,7 +1,9 @@
 """The ratings against dense solutions of their defining equations."""
 
 import random
+import re
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -86,6 +88,23 @@ def test_win_strengths(spark, league_dir):
     assert _column(found, teams, "strength") == pytest.approx(strengths, rel=0.01)
 
 
+def test_win_strengths_of_a_long_chain_of_sweeps(spark, tmp_path):
+    clubs, sweep = 40, 300
+    games = [(f"00225{club * sweep + number:05d}", club) for club in range(clubs - 1) for number in range(sweep)]
+    sides = [home_side(game, team_id=club) for game, club in games]
+    sides += [away_side(game, team_id=club + 1) for game, club in games]
+    wins, logs = np.diag(np.full(clubs - 1, sweep), 1), np.zeros(clubs)
+    for _ in range(200):
+        chances, against_average = 1 / (1 + np.exp(logs - logs[:, None])), 1 / (1 + np.exp(-logs))
+        surplus = (wins - (wins + wins.T) * chances).sum(axis=1) + 5 - 10 * against_average
+        links = (wins + wins.T) * chances * chances.T
+        curvature = np.diag(links.sum(axis=1) + 10 * against_average * (1 - against_average)) - links
+        logs += np.linalg.solve(curvature, surplus) / 4
+
+    found = by_key(queries.win_strength(spark, write_tables(tmp_path, stg_games=sides)), "team_id")
+    assert [found[club]["strength"] for club in range(clubs)] == pytest.approx(np.exp(logs), rel=0.01, abs=0)
+
+
 def _covered_games(folder: str) -> list[tuple[dict, list[dict], list[dict]]]:
     """The home team's fact, and the home and away lines, of each game that the regression covers."""
     squads = defaultdict(list)
@@ -102,7 +121,8 @@ def _covered_games(folder: str) -> list[tuple[dict, list[dict], list[dict]]]:
 
 
 @pytest.mark.parametrize("group_rows", [10_000, 100], ids=["by window", "hot game"])
-def test_adjusted_plus_minus(spark, league_dir, settings, group_rows):
+def test_adjusted_plus_minus(spark, league_dir, settings, written_plans, group_rows):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
     settings(GROUP_ROWS_SETTING, group_rows)
     games = _covered_games(league_dir)
     players = sorted({(fact["season"], row["player_id"]) for fact, home, away in games for row in home + away})
@@ -121,6 +141,9 @@ def test_adjusted_plus_minus(spark, league_dir, settings, group_rows):
     assert _column(found, players, "games") == (minutes > 0).sum(axis=0).tolist()
     assert _column(found, players, "minutes") == pytest.approx(minutes.sum(axis=0))
     assert _column(found, players, "effect") == pytest.approx(effects, abs=0.05)
+    if group_rows == 10_000:
+        from_lines_to_sums = re.search(r"partial_sum\(\(share.*?InMemoryTableScan", written_plans[-1], re.DOTALL)
+        assert "Exchange" not in from_lines_to_sums[0]
 
 
 def _settle_ring(spark, size: int):
@@ -141,7 +164,8 @@ def test_many_unknowns_settle(spark):
     assert near.count() == 40_000
 
 
-def test_values_that_have_not_settled_are_never_returned(spark, monkeypatch):
-    monkeypatch.setattr(fixed_point, "MOST_PASSES", 1)
-    with pytest.raises(ArithmeticError, match="after 1 passes"):
-        _settle_ring(spark, 4)
+def test_only_the_last_pass_is_left_in_the_checkpoint_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rating*"))
+    _settle_ring(spark, 4)
+    assert len(set(shared.glob("*/rating*")) - before) == 1
