@@ -51,7 +51,7 @@ class Merge:
     """Add ``rows`` in place of the stored rows that match a row of ``stale`` in all of its columns.
 
     By default ``stale`` is the keys of ``rows``, which makes this an upsert; another is evaluated twice, so it
-    should be cheap. Only the partitions of the stale keys are searched.
+    should be cheap. Its columns must fix the partition, since only the partitions of the stale keys are searched.
     """
 
     table: Table

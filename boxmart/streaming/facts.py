@@ -26,7 +26,10 @@ _LINES = STG_PLAYER_BOX.only("team_id", "minutes", *LINE_COUNTS, "plus_minus", "
 ARRIVED_SIDES = Table("arrived_sides", _SIDES.ddl, _SIDES.key)
 ARRIVED_LINES = Table("arrived_lines", _LINES.ddl, _LINES.key)
 RECENT_GAMES = Table(
-    "recent_games", TEAM_FACTS.only("season_type", "game_date", *FORM.values()).ddl, TEAM_FACTS.key
+    "recent_games",
+    TEAM_FACTS.only("season_type", "game_date", *FORM.values()).ddl,
+    key=(*LOG, "game_id", "opponent_id"),
+    partitioned_by="season_type",
 )
 TEAM_FORM = Table(
     "team_form",
