@@ -113,19 +113,29 @@ def _without_dots(path: Column) -> Column:
 
 
 def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
-    """``node``, ``rule`` and ``verdict`` of the addresses that a rule fits, by an equi-join on their domains."""
+    """``node``, ``rule`` and ``verdict`` of the addresses that a rule fits.
+
+    An address looks up each of its domains, cuts its path to the lengths that the rules there have, and looks those
+    up. So a host's pages never meet all of that host's rules.
+    """
     domain, prefix = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     known = rules.where(F.col("verdict").isin(ALLOW, BLOCK) & (domain != ""))
-    known = known.select("verdict", *named(domain=domain, prefix=prefix, rule=F.concat(domain, prefix)))
+    known = known.select(*named(domain=domain, prefix=prefix, allows=F.col("verdict") == ALLOW))
+    lengths = known.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    verdicts = known.groupBy(F.array("domain", "prefix").alias("parts")).agg(F.max("allows").alias("allows"))
     # No rule fits a domain of more labels than any rule has.
     depth = known.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = through(
-        _host(F.col("node")), lambda host: F.array(*(F.substring_index(host, ".", -n) for n in range(1, depth + 1)))
-    )
-    tried = addresses.select("node", F.explode(F.array_distinct(domains)).alias("domain"))
-    fitting = tried.join(known, "domain").where(_path(F.col("node")).startswith(F.col("prefix")))
-    ranked = F.struct(F.length("rule"), F.col("verdict") == ALLOW, "rule", "verdict")
-    return fitting.groupBy("node").agg(F.max(ranked).alias("best")).select("node", "best.rule", "best.verdict")
+
+    def domains(host: Column) -> Column:
+        return F.array_distinct(F.array(*(F.substring_index(host, ".", -labels) for labels in range(1, depth + 1))))
+
+    by_domain = addresses.select("node", F.explode(through(_host(F.col("node")), domains)).alias("domain"))
+    cut = lookup(by_domain, lengths, "domain", spread_by="node").withColumn("length", F.explode("lengths"))
+    tried = cut.select("node", F.array("domain", F.left(_path(F.col("node")), "length")).alias("parts"))
+    rule = F.concat_ws("", "parts")
+    best = F.max(F.struct(F.length(rule), "allows", rule.alias("rule")))
+    fitting = lookup(tried, verdicts, "parts", spread_by="node").groupBy("node")
+    return fitting.agg(*named(rule=best["rule"], verdict=F.when(best["allows"], ALLOW).otherwise(BLOCK)))
 
 
 def _blocked_aliases(edges: DataFrame, ruled: DataFrame) -> DataFrame:
