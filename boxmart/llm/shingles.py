@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from boxmart.llm.hashing import SparseKeys, mix, run_hashes, spaced_words
 from boxmart.llm.tasks import Batches, chunks, map_batches, text_bytes
-from boxmart.sources.scratch import materialise
 
-_MOST_COMMON_SHINGLES = 1 << 21
 _TALLY_BYTES = 16 << 20
 _VARIATE_BITS = 13
 _SHINGLES_AT_ONCE = 512
@@ -42,10 +40,10 @@ def fit_shingle_weights(docs: DataFrame, words: int, rare_share: float) -> Shing
     """Inverse document frequencies over all N documents: 1 + ln(N / max(documents with the shingle, floor)).
 
     The floor is ``rare_share`` of N, and 2 at least. Without it the few shingles in which two copies differ would
-    outweigh those that they share. It also means that only shingles above it need their exact count, and that these
-    are at most a mean document's shingles divided by ``rare_share``. So two scans do, and next to nothing is shuffled:
-    one names the shingles that may be above the floor, and one counts them. If more than 2**21 may be, as with
-    documents of book length, the floor is doubled until they are not.
+    outweigh those that they share. It also means that only shingles above it need their exact count. So two scans do,
+    and next to nothing is shuffled: one names the shingles that may be above the floor, and one counts them. Each of
+    those is in over half the floor's documents, so however large N is, no more are broadcast than 2 / ``rare_share``
+    average documents have.
     """
     texts, total = docs.select("text"), docs.count()
     floor, slack = max(2.0, rare_share * total), rare_share / 2
@@ -53,9 +51,7 @@ def fit_shingle_weights(docs: DataFrame, words: int, rare_share: float) -> Shing
     def summed(count) -> DataFrame:
         return map_batches(texts, count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
-    tallied = materialise(summed(partial(_tally, words, slack)).where(F.col("n") > floor - slack * total), "shingles")
-    while (candidates := tallied.where(F.col("n") > floor - slack * total)).count() > _MOST_COMMON_SHINGLES:
-        floor *= 2
+    candidates = summed(partial(_tally, words, slack)).where(F.col("n") > floor - slack * total)
     keys = SparseKeys(np.sort(candidates.toArrow()["shingle"].to_numpy().view(np.uint64)))
     counted = summed(partial(_count, words, docs.sparkSession.sparkContext.broadcast(keys)))
     common = counted.where(F.col("n") > floor).toArrow()
