@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from boxmart.functions.seasons import end_of, season_containing, today, yesterday
 from boxmart.ingest import loads
-from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS, ROSTERS, STANDINGS
+from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS, ROSTERS, STANDINGS, Feed
 from boxmart.ingest.responses import ACCEPTED, Responses, landed
 from boxmart.operators.joins import matching, stack, without
 from boxmart.schemas import (
@@ -22,6 +22,7 @@ from boxmart.schemas import (
     FAILED_ROSTERS,
     LISTED_GAMES,
     LOADED_LISTS,
+    QUARANTINE,
     STG_GAMES,
     STG_PLAYER_BOX,
     STG_PLAYERS,
@@ -36,6 +37,7 @@ from boxmart.sources.store import Append, Change, Merge, Store
 DEFAULT_SEASONS = ("2025-26",)
 
 _FAILURES_LOGGED = 100
+_DAY_SECONDS = 86_400
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +113,7 @@ def load_game_lists(
     seen = F.col("fetched_at") <= end_of(fetched_by) if fetched_by else F.lit(True)
     loaded_lists, listed_before = (staging.read(table).where(wanted & seen) for table in (LOADED_LISTS, LISTED_GAMES))
     unread = without(landed(landing, GAME_LISTS).where(wanted & seen), loaded_lists.select("fetch_id"))
-    lists = Responses.of(unread, GAME_LISTS).saved()
+    lists = _parsed(unread, GAME_LISTS, staging)
     verdicts, listed = LOADED_LISTS.conform(lists.rows).distinct(), _newly_listed(lists, listed_before)
     work = _marked(stack([listed_before, listed]).select("game_id").distinct(), staging, skip_staged)
 
@@ -119,7 +121,7 @@ def load_game_lists(
     answered = []
     for number in range(commits):
         in_share = F.pmod(F.hash("game_id"), F.lit(commits)) == number
-        answered.append(loads.responses_to(pending.where(in_share), boxes, BOX_SCORES))
+        answered.append(_parsed(matching(boxes, pending.where(in_share)), BOX_SCORES, staging))
         if number < commits - 1:
             staging.commit(*loads.upserts(staging, answered[-1:]))
     changes = [Append(LOADED_LISTS, verdicts), Append(LISTED_GAMES, listed)]
@@ -141,6 +143,30 @@ def load_standings_and_rosters(
     return _finish(staging, loads.upserts(staging, [standings, rosters]), verdicts, outcomes, FAILED_ROSTERS)
 
 
+def _parsed(rows: DataFrame, feed: Feed, staging: Store) -> Responses:
+    """The landed rows judged and saved, but for the box scores that are in the quarantine already.
+
+    After the first load, few of the landed rows are wanted. So their days are looked up first, without the bodies,
+    and the scan then skips the files of all other days.
+    """
+    if staging.changed_in(LOADED_LISTS):
+        if feed is BOX_SCORES:
+            rows = without(rows, staging.read(QUARANTINE).where(F.col("source") == feed.name).select("fetch_id"))
+        day = F.floor(F.unix_seconds("fetched_at") / _DAY_SECONDS)
+        rows = rows.where(_fetched_on([day for (day,) in rows.select(day).distinct().collect()]))
+    return Responses.of(rows, feed).saved()
+
+
+def _fetched_on(days: list[int]) -> Column:
+    """Whether a row was fetched on one of the days since 1970, as a balanced tree of ranges."""
+    if len(days) > 1:
+        return _fetched_on(days[::2]) | _fetched_on(days[1::2])
+    if not days:
+        return F.lit(False)
+    start, end = (F.timestamp_seconds(F.lit(day * _DAY_SECONDS)) for day in (days[0], days[0] + 1))
+    return (F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
+
+
 def _newly_listed(lists: Responses, before: DataFrame) -> DataFrame:
     """The games that the lists name for a request for the first time, or earlier than was known."""
     key = ["game_id", *GAME_LISTS.request]

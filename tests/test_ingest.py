@@ -1,3 +1,4 @@
+import re
 from datetime import date, timedelta
 
 from boxmart.functions.seasons import yesterday
@@ -47,7 +48,7 @@ def test_loading_everything_again_changes_nothing(spark, dirty_dir, new_store):
     assert (staging.version, data_files(staging.root)) == (1, written)
 
 
-def test_a_catch_up_parses_each_list_once_and_a_late_older_list_undoes_nothing(folder_of, new_store):
+def test_a_catch_up_parses_each_list_once_and_a_late_older_list_undoes_nothing(folder_of, new_store, written_plans):
     lists = [game_list(2, sides(pts=2), hour=2)]
     landing = folder_of(game_list_payloads=lists, box_score_payloads=[box_score(1, [line()])])
     staging, run_date = new_store(), DAY + timedelta(days=1)
@@ -64,6 +65,7 @@ def test_a_catch_up_parses_each_list_once_and_a_late_older_list_undoes_nothing(f
     assert _outcomes(jobs.catch_up(landing, staging, run_date)) == {GAME: ("skipped", 0), OTHER_GAME: ("failed", 0)}
     staged = staging.read(GAME_LISTS.stored).select("game_id", "pts", "loaded_in").distinct()
     assert sorted(map(tuple, staged.collect())) == [(GAME, 2, 1), (OTHER_GAME, 1, 2)]
+    assert any(re.search(r"fetched_at#\d+ >= 2026-01-16 00:00", plan) for plan in written_plans)
 
 
 def test_every_failed_game_is_named_in_staging_until_it_is_loaded(folder_of, new_store):
