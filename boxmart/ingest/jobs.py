@@ -191,7 +191,7 @@ def _finish(
     """Commit a job's changes together with its ``failures``, and count the verdicts on its ``listings``."""
     known, has_failed = staging.read(failures), F.col("outcome") == "failed"
     failed, settled = (outcomes.where(which).select(*failures.key) for which in (has_failed, ~has_failed))
-    noted = Merge(failures, without(failed, known), stale=matching(known, settled))
+    noted = Merge(failures, without(failed, known), stale=matching(known, settled), search=False)
 
     is_accepted = F.expr(ACCEPTED)
     skipped = F.coalesce(F.sum(F.when(is_accepted, F.col("out_of_scope"))), F.lit(0))

@@ -44,7 +44,8 @@ def upserts(staging: Store, batches: Sequence[Responses]) -> list[Change]:
     A key's newest record replaces the staged row whole, nulls included. Nothing is deleted, and loading the
     same responses again writes nothing.
     """
-    merges = [staged(staging, batch.feed, winners(staging, batch)) for batch in batches]
+    newer = concurrently(staging.spark, [partial(winners, staging, batch) for batch in batches])
+    merges = [staged(staging, batch.feed, rows) for batch, rows in zip(batches, newer)]
     return [*merges, quarantine(staging, stack(batch.verdicts() for batch in batches))]
 
 

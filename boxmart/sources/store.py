@@ -31,11 +31,10 @@ from boxmart.sources.scratch import scratch_path
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the table's whole content. With ``in_ranges`` each file gets its own range of the sort order."""
+    """Make ``rows`` the table's whole content."""
 
     table: Table
     rows: DataFrame
-    in_ranges: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,11 +51,13 @@ class Merge:
 
     By default ``stale`` is the keys of ``rows``, which makes this an upsert; another is evaluated twice, so it
     should be cheap. Its columns must fix the partition, since only the partitions of the stale keys are searched.
+    A caller who knows all of them to be stored can do without that ``search``.
     """
 
     table: Table
     rows: DataFrame
     stale: DataFrame | None = None
+    search: bool = True
 
 
 @dataclass(frozen=True)
@@ -95,6 +96,8 @@ class Store:
         self.version = self._latest_version() if version is None else version
         self.marks: dict[str, Any] = {}
         self._entries: dict[str, dict] = {}
+        # Whole tables as of this version, so that their files are listed once.
+        self._reads: dict[tuple[str, str], DataFrame] = {}
         if self.version:
             manifest = json.loads(files.read_text(spark, self._manifest(self.version)))
             self._entries = {name: _NO_FILES | entry for name, entry in manifest["tables"].items()}
@@ -124,14 +127,11 @@ class Store:
 
     def read(self, table: Table, parts: Collection[str | Column] | None = None) -> DataFrame:
         """The table, or some of its partitions, as it is now; later commits do not show in the result."""
-        entry = self._entry(table)
-        rows = self._scan(table, entry["paths"], parts)
-        for columns, paths in entry["stale"].items():
-            superseded = _superseded(table, columns.split(","))
-            keys = self._scan(superseded, paths, parts)
-            older = F.substring_index(rows["commit"], "-", 1) < F.substring_index(keys["commit"], "-", 1)
-            rows = rows.join(keys, [*(rows[column] == keys[column] for column in superseded.key), older], "left_anti")
-        return rows.drop("commit", "part")
+        if parts is None:
+            if (table.name, table.ddl) not in self._reads:
+                self._reads[table.name, table.ddl] = self._current(table, None)
+            return self._reads[table.name, table.ddl]
+        return self._current(table, parts)
 
     def around(self, table: Table, keys: DataFrame) -> DataFrame:
         """The partitions of the table that the ``keys`` belong to."""
@@ -155,7 +155,7 @@ class Store:
             return
         manifest = json.dumps({"tables": entries, "marks": marks}, indent=1)
         files.publish_text(self.spark, self._manifest(self.version + 1), manifest)
-        self._entries, self.marks = entries, marks
+        self._entries, self.marks, self._reads = entries, marks, {}
         self.version += 1
 
     def compact(self) -> None:
@@ -178,6 +178,17 @@ class Store:
     def _manifest(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
 
+    def _current(self, table: Table, parts: Collection[str | Column] | None) -> DataFrame:
+        """The rows that no later commit has superseded."""
+        entry = self._entry(table)
+        rows = self._scan(table, entry["paths"], parts)
+        for columns, paths in entry["stale"].items():
+            superseded = _superseded(table, columns.split(","))
+            keys = self._scan(superseded, paths, parts)
+            older = F.substring_index(rows["commit"], "-", 1) < F.substring_index(keys["commit"], "-", 1)
+            rows = rows.join(keys, [*(rows[column] == keys[column] for column in superseded.key), older], "left_anti")
+        return rows.drop("commit", "part")
+
     def _scan(self, table: Table, paths: list[str], parts: Collection[str | Column] | None = None) -> DataFrame:
         """The rows of some folders, with the ``commit`` that wrote them and their ``part``."""
         own, seeded = [path for path in paths if _part_of(path)], [path for path in paths if not _part_of(path)]
@@ -193,7 +204,10 @@ class Store:
         return stack(scans) if parts is None else stack(scans).where(F.col("part").isin(*parts))
 
     def _write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> list[str]:
-        """Write rows to a new folder per partition, and return those folders."""
+        """Write sorted files to a new folder per partition, and return those folders.
+
+        With ``in_ranges`` no two files overlap in the sort order.
+        """
         folder = f"{self.root}/{table.name}/commit={self.version + 1:010d}-{uuid4().hex}"
         rows = table.conform(rows).selectExpr("*", f"string({table.partition}) AS part")
         sort = rows.orderBy if in_ranges else rows.sortWithinPartitions
@@ -209,21 +223,22 @@ class Store:
         if isinstance(change, _Fold):
             return before | self._folded(table, change.parts)
         if isinstance(change, Replace):
-            after = before | {"paths": self._write(table, change.rows, change.in_ranges), "stale": {}}
+            after = before | {"paths": self._write(table, change.rows), "stale": {}}
         else:
             added = self._write(table, change.rows)
             after = before | {"paths": before["paths"] + added}
             if isinstance(change, Merge) and before["paths"]:
-                after["stale"] = self._with_superseded(table, added, change.stale)
+                after["stale"] = self._with_superseded(change, added)
         return after | _shape(table) | ({} if after == before else {"version": self.version + 1})
 
-    def _with_superseded(self, table: Table, added: list[str], stale: DataFrame | None) -> dict[str, list[str]]:
+    def _with_superseded(self, merge: Merge, added: list[str]) -> dict[str, list[str]]:
         """Write the stale keys that are stored, and return all folders of such keys by the keys' columns."""
+        table, stale = merge.table, merge.stale
         if stale is None:
             stale = self._scan(table, added).select(*table.key)
             found = matching(self.read(table, list(map(_part_of, added))), stale)
         else:
-            found = self.find(table, stale)
+            found = self.find(table, stale) if merge.search else stale
         written = self._write(_superseded(table, stale.columns), found.select(*stale.columns).distinct())
         earlier, columns = self._entry(table)["stale"], ",".join(stale.columns)
         return earlier | {columns: earlier.get(columns, []) + written} if written else earlier

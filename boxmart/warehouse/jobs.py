@@ -54,14 +54,22 @@ class Refreshed:
     def as_change(self) -> Change:
         if not self.updated:
             return Append(self.table, self.fresh)
-        return Merge(self.table, self.fresh, self.rows.where("row_state = 'updated'").select(*self.table.key))
+        updated = self.rows.where("row_state = 'updated'").select(*self.table.key)
+        return Merge(self.table, self.fresh, updated, search=False)
 
 
 def build(staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> None:
     """Replace the warehouse's tables with exactly what staging gives."""
     star = DerivedStar(staging)
-    changes = [Replace(table, star.read(table), in_ranges="game_id" in table.key) for table in tables]
-    warehouse.commit(*changes, marks=_marks(staging, tables))
+    warehouse.commit(*(Replace(table, _by_day(star.read(table))) for table in tables), marks=_marks(staging, tables))
+
+
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Bring each day's rows together, so that reading a date skips most files.
+
+    Ranges would do the same, but to find their bounds Spark would derive the rows twice.
+    """
+    return rows.hint("rebalance", "game_date") if "game_date" in rows.columns else rows
 
 
 def refresh(

@@ -47,10 +47,9 @@ def test_a_correction_searches_and_later_rewrites_only_its_season(spark, setting
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     scores, store = Table("scores", "game_id string, pts int", key=("game_id",)), new_store()
     games = spark.range(3200).selectExpr("format_string('002%d%05d', 23 + id % 3, id) AS game_id", "0 AS pts")
-    store.commit(Replace(scores, games, in_ranges=True))
+    store.commit(Replace(scores, games.repartition(11)))
     built = set(store.read(scores).inputFiles())
-    ranges = sorted(store.read(scores).groupBy(F.input_file_name()).agg(F.min("game_id"), F.max("game_id")).collect())
-    assert len(built) >= 32 and all(earlier[2] < later[1] for earlier, later in pairwise(ranges))
+    assert len(built) >= 32
 
     store.commit(Merge(scores, games.where("game_id = '0022400001'").withColumn("pts", F.lit(7))))
     assert re.search(r"PartitionFilters: \[.*part#\d+ = 24", written_plans[-1])
@@ -59,6 +58,8 @@ def test_a_correction_searches_and_later_rewrites_only_its_season(spark, setting
     store.compact()
     assert built & set(store.read(scores).inputFiles()) == {path for path in built if "part=24" not in path}
     assert tuple(store.read(scores).agg(F.count("*"), F.sum("pts")).first()) == (3200, 7)
+    by_file = store.read(scores, ["24"]).groupBy(F.input_file_name()).agg(F.min("game_id"), F.max("game_id"))
+    assert all(earlier[2] < later[1] for earlier, later in pairwise(sorted(by_file.collect())))
 
 
 def test_a_commit_that_comes_to_nothing_leaves_no_trace(new_store, notes):
