@@ -15,13 +15,23 @@ from boxmart.operators.joins import lookup
 from boxmart.operators.ranks import latest
 from boxmart.schemas import DIM_GAMES
 
+GAME_ORDER = ("game_date", "game_id")
+
 
 def teams(sides: DataFrame, standings: DataFrame) -> DataFrame:
     """Every team that has played, named as in its latest game and placed as in its latest standings."""
-    names = sides.selectExpr(
+    return placed_teams(latest(team_sightings(sides), ["team_id"], GAME_ORDER), standings)
+
+
+def team_sightings(sides: DataFrame) -> DataFrame:
+    """What each team was called in each of its games."""
+    return sides.selectExpr(
         "team_id", "game_date", "game_id", "team_name AS full_name", "team_abbreviation AS abbreviation"
     )
-    current = latest(names, key=["team_id"], order=["game_date", "game_id"])
+
+
+def placed_teams(current: DataFrame, standings: DataFrame) -> DataFrame:
+    """The team dimension, from each team's latest sighting."""
     placed = latest(standings.drop("ingested_at"), key=["team_id"], order=["season"])
     return current.join(placed, "team_id", "left").selectExpr(
         "team_id",
@@ -101,8 +111,16 @@ def players(lines: DataFrame, sides: DataFrame, rosters: DataFrame) -> DataFrame
 
     The position comes from the latest roster; a box score has one for that night's starters only.
     """
-    seen = appearances(lines.select("game_id", "player_id", "team_id", "first_name", "family_name"), sides)
-    current = latest(seen, key=["player_id"], order=["game_date", "game_id"])
+    return positioned_players(latest(player_sightings(lines, sides), ["player_id"], GAME_ORDER), rosters)
+
+
+def player_sightings(lines: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each player's name and team in each appearance."""
+    return appearances(lines.select("game_id", "player_id", "team_id", "first_name", "family_name"), sides)
+
+
+def positioned_players(current: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The player dimension, from each player's latest sighting."""
     listings = rosters.selectExpr("player_id", "season", "~team_id AS least_team_last", "position")
     positions = latest(listings, key=["player_id"], order=["season", "least_team_last"])
     return current.join(positions, "player_id", "left").selectExpr(

@@ -5,7 +5,7 @@ also notes which version of staging each table reflects, so that the next refres
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ from boxmart.sources.folder import Tables
 from boxmart.sources.scratch import materialise_measured
 from boxmart.sources.store import Append, Change, Merge, Replace, Store
 from boxmart.warehouse import dimensions, facts
+from boxmart.warehouse.sightings import SIGHTINGS, Sightings
 from boxmart.warehouse.star import DerivedStar
 
 # The games that have had a row which staging no longer gave. Every refresh compares them again.
@@ -38,13 +39,17 @@ RETAINED_GAMES = Table("retained_games", "game_id string", key=("game_id",))
 
 @dataclass(frozen=True)
 class Refreshed:
-    """How one table differed from staging: the rows of ``changes.differences``, and their counts."""
+    """How one table differed from staging: the rows of ``changes.differences``, and their counts.
+
+    A team or player dimension also has its latest ``sightings``, if the stored ones are out of date.
+    """
 
     table: Table
     rows: DataFrame
     inserted: int
     updated: int
     retained: int
+    sightings: DataFrame | None = None
 
     @property
     def fresh(self) -> DataFrame:
@@ -78,8 +83,9 @@ def refresh(
     """Upsert what staging gives into the ``tables``, the game dimension among them, writing only what differs.
 
     A game's rows depend on that game alone, so only games loaded since the last build or refresh are derived
-    and compared, or all with ``full``. A row that staging no longer gives is retained: a game whose matchup
-    became unreadable stays in the game dimension and goes on receiving facts. The counts are the same either way.
+    and compared, or all with ``full``. Teams and players go on from their latest sightings, which the first refresh
+    finds in all history. A row that staging no longer gives is retained: a game whose matchup became unreadable
+    stays in the game dimension and goes on receiving facts. The counts are the same either way.
     """
     backlog = _Backlog(staging, warehouse, since=None if full else _version_reflected(staging, warehouse, tables))
 
@@ -93,7 +99,9 @@ def refresh(
     if retaining := [done.rows for done in refreshed if done.retained and "game_id" in done.table.key]:
         retained = stack(rows.where("row_state = 'retained'").select("game_id") for rows in retaining).distinct()
         changes.append(Append(RETAINED_GAMES, without(retained, warehouse.read(RETAINED_GAMES))))
-    warehouse.commit(*changes, marks=_marks(staging, tables))
+    sighted = {SIGHTINGS[done.table].table: done.sightings for done in refreshed if done.sightings is not None}
+    changes += [Replace(table, rows) for table, rows in sighted.items()]
+    warehouse.commit(*changes, marks=_marks(staging, [*tables, *sighted]))
     return refreshed
 
 
@@ -108,7 +116,11 @@ class _Backlog:
     def of_dimension(self, table: Table) -> Refreshed:
         if table is DIM_GAMES:
             return _compared(table, self._relisted(self.warehouse, table), dimensions.games(self._sides))
-        return _compared(table, self.warehouse.read(table), DerivedStar(self.staging).read(table))
+        sightings = SIGHTINGS[table]
+        newer = self._newer(sightings)
+        current = self.warehouse.read(sightings.table) if newer is None else newer
+        derived = sightings.dimension(current, self.staging.read(sightings.details))
+        return replace(_compared(table, self.warehouse.read(table), derived), sightings=newer)
 
     def of_facts(self, table: Table, changed_games: DataFrame) -> Refreshed:
         games = upserted(self.warehouse.read(DIM_GAMES), changed_games, DIM_GAMES.key)
@@ -123,6 +135,17 @@ class _Backlog:
             lines = self.staging.read(STG_PLAYER_BOX, parts)
         return _compared(table, stored, facts.player_games(lines, games))
 
+    def _newer(self, sightings: Sightings) -> DataFrame | None:
+        """The latest sightings, or None if nothing that they come from has been loaded since they were stored."""
+        since = _version_reflected(self.staging, self.warehouse, [sightings.table])
+        if since is None or self.since is None:
+            return sightings.searched(self.staging)
+        changed = [source for source in sightings.sources if self.staging.changed_in(source) > since]
+        if not changed:
+            return None
+        games, parts = _with_partitions(stack(self._loaded_games(source, since) for source in changed).distinct())
+        return sightings.advanced(self.warehouse.read(sightings.table), self.staging, games, parts)
+
     @cached_property
     def _sides(self) -> DataFrame:
         return self._relisted(self.staging, STG_GAMES)
@@ -138,8 +161,10 @@ class _Backlog:
         return matching(store.read(table, parts), games)
 
     def _games_to_compare(self, table: Table) -> DataFrame:
-        loaded = self.staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > self.since)
-        return loaded.select("game_id").union(self.warehouse.read(RETAINED_GAMES)).distinct()
+        return self._loaded_games(table, self.since).union(self.warehouse.read(RETAINED_GAMES)).distinct()
+
+    def _loaded_games(self, table: Table, since: int) -> DataFrame:
+        return self.staging.read(table.plus(PROVENANCE)).where(F.col("loaded_in") > since).select("game_id")
 
 
 def _with_partitions(games: DataFrame) -> tuple[DataFrame, list[str]]:

@@ -1,11 +1,14 @@
+from datetime import timedelta
+
 import pytest
 
 from boxmart.ingest import loads
 from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS
-from boxmart.schemas import DIM_GAMES, PLAYER_FACTS, STAR_TABLES, TEAM_FACTS
+from boxmart.schemas import DIM_GAMES, DIM_PLAYERS, DIM_TEAMS, PLAYER_FACTS, STAR_TABLES, TEAM_FACTS
 from boxmart.warehouse import jobs
+from boxmart.warehouse.sightings import Sightings
 from boxmart.warehouse.star import DerivedStar
-from tests.builders import AWAY, GAME, HOME, box_score, game_list, line, sides
+from tests.builders import AWAY, DAY, GAME, HOME, box_score, game_list, line, sides
 from tests.tables import by_key
 
 OTHER_GAME = "0022500002"
@@ -87,3 +90,36 @@ class TestRefresh:
 
         jobs.build(*stores, self.TABLES)
         assert [row.game_id for row in warehouse.read(PLAYER_FACTS).collect()] == [OTHER_GAME]
+
+
+def test_teams_and_players_follow_loads_and_search_history_only_after_a_backdated_game(
+    folder_of, new_store, monkeypatch
+):
+    tables, searches, history = (DIM_GAMES, DIM_TEAMS, DIM_PLAYERS), [], Sightings._history
+    monkeypatch.setattr(Sightings, "_history", lambda *given: searches.append(given) or history(*given))
+    staging = new_store(folder_of(stg_games=sides(), stg_player_box=[line(11), line(12)]))
+    warehouse = new_store()
+    jobs.refresh(staging, warehouse, tables)
+
+    def after_loading(feeds, **landed) -> tuple:
+        searches.clear()
+        loads.load(folder_of(**landed), staging, feeds)
+        jobs.refresh(staging, warehouse, tables)
+        teams = {row.player_id: row.team_id for row in warehouse.read(DIM_PLAYERS).collect()}
+        return teams, by_key(warehouse.read(DIM_TEAMS), "team_id")[HOME]["full_name"], len(searches)
+
+    def listed(fetch_id: int, days: int) -> list[dict]:
+        renamed = sides(OTHER_GAME, game_date=DAY + timedelta(days), team_name="Renamed")
+        return [game_list(fetch_id, renamed, hour=fetch_id)]
+
+    traded = [box_score(1, [line(11, team_id=AWAY), line(13)], OTHER_GAME)]
+    later = after_loading([GAME_LISTS, BOX_SCORES], game_list_payloads=listed(1, days=1), box_score_payloads=traded)
+    assert later == ({11: AWAY, 12: HOME, 13: HOME}, "Renamed", 0)
+
+    backdated = after_loading([GAME_LISTS], game_list_payloads=listed(2, days=-1))
+    assert backdated == ({11: HOME, 12: HOME, 13: HOME}, "Hometon Herons", 2)
+
+    version = warehouse.version
+    jobs.refresh(staging, warehouse, tables)
+    assert warehouse.version == version
+    assert not any(done.inserted or done.updated for done in jobs.refresh(staging, warehouse, tables, full=True))
