@@ -31,19 +31,23 @@ def find_leaks(
     Words are runs of letters and digits, compared without case. An item is found if some stretch of the document is
     within ``error_percent`` of the item's words, rounded down, in word edits; ``distance`` is the least such number.
     An item of under ``min_words`` words occurs in clean text by chance, so it is found only in documents that consist
-    of nothing else. Items are broadcast ``block_chars`` at a time, with one scan of the documents for each block.
+    of nothing else. Items are broadcast ``block_chars`` at a time, with one scan of the documents for each block,
+    and a block is released before the next is built. Items that share an id count as wordings of one item.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
     texts = docs.select(*named(row_key=row_key(), text=whole_text()))
     key_type, id_type = texts.schema["row_key"].dataType, items.schema["item_id"].dataType
     schema = f"row_key {key_type.simpleString()}, item_id {id_type.simpleString()}, distance int"
-    context = docs.sparkSession.sparkContext
-    scans = [
-        map_batches(texts, partial(_scan, context.broadcast(_PieceIndex(block, error_percent, min_words))), schema)
-        for block in _blocks(items, block_chars)
-    ]
-    return materialise(reduce(DataFrame.union, scans).distinct(), "leaks")
+
+    def leaks_of(block: list[tuple]) -> DataFrame:
+        index = docs.sparkSession.sparkContext.broadcast(_PieceIndex(block, error_percent, min_words))
+        leaks = materialise(map_batches(texts, partial(_scan, index), schema), "leaks")
+        index.destroy()
+        return leaks
+
+    found = reduce(DataFrame.union, map(leaks_of, _blocks(items, block_chars)))
+    return found.groupBy("row_key", "item_id").agg(F.min("distance").alias("distance"))
 
 
 def report_contamination(docs: DataFrame, items: DataFrame, **options) -> DataFrame:

@@ -2,7 +2,7 @@ from random import Random
 
 from boxmart.llm.decontamination import drop_contaminated, report_contamination
 from boxmart.llm.stretches import closest_stretch, substring_distance
-from tests.llm.texts import frame, in_order, prose, with_clashes, words
+from tests.llm.texts import edited, frame, in_order, prose, with_clashes, words
 
 ITEMS = "item_id long, text string"
 
@@ -68,6 +68,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and in_order(row[:2] for row in kept.collect()) == in_order(clean)
 
 
+def test_an_item_in_two_wordings_is_listed_once_with_the_closer_one(spark):
+    question = prose(1, 20)
+    items = frame(spark, [(7, edited(question, 3, 9)), (7, edited(question, 5))], ITEMS)
+    report = report_contamination(frame(spark, [(1, f"{prose(2)} {question}")]), items, block_chars=1)
+    assert list(map(tuple, report.first().leaks)) == [(7, 1)]
+
+
 def test_empty_tables(spark):
     assert report_contamination(frame(spark, []), frame(spark, [(1, prose(1))], ITEMS)).collect() == []
     assert not report_contamination(frame(spark, [(1, prose(1))]), frame(spark, [], ITEMS)).first().contaminated
