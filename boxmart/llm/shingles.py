@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from boxmart.llm.hashing import SparseKeys, mix, run_hashes, spaced_words
 from boxmart.llm.tasks import Batches, chunks, map_batches, text_bytes
 
+# What a shingle that is in every document weighs, against a rare one.
+_LEAST_WEIGHT = 0.5
+
 _TALLY_BYTES = 16 << 20
 _VARIATE_BITS = 13
 _SHINGLES_AT_ONCE = 512
@@ -28,22 +31,27 @@ class ShingleWeights:
     rarity: np.ndarray
 
     def vectors(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each text's distinct shingles, and their count in it times their inverse document frequency."""
+        """Each text's distinct shingles, and their term frequency times their inverse document frequency.
+
+        The term frequency is 1 + ln(count), so that one line said over and over does not make two texts alike.
+        """
         for shingles, counts in _shingle_counts(texts, self.words):
-            weights = counts.astype(np.float64)
+            weights = 1 + np.log(counts)
             which, places = self.common.find(shingles)
             weights[which] *= self.rarity[places]
             yield shingles, weights
 
 
 def fit_shingle_weights(docs: DataFrame, words: int, rare_share: float) -> ShingleWeights:
-    """Inverse document frequencies over all N documents: 1 + ln(N / max(documents with the shingle, floor)).
+    """Inverse document frequencies over all N documents: ln(N / max(documents with the shingle, floor)), smoothed.
+
+    The floor is ``rare_share`` of N, and 2 at least, and the smoothing adds ln(N / floor) to every shingle. Without
+    them the few shingles in which two copies differ would outweigh those that they share, the more so the larger
+    their family. With them, texts that are 0.89 alike by term frequency alone stay over 0.8 in a family of any size.
 
-    The floor is ``rare_share`` of N, and 2 at least. Without it the few shingles in which two copies differ would
-    outweigh those that they share. It also means that only shingles above it need their exact count. So two scans do,
-    and next to nothing is shuffled: one names the shingles that may be above the floor, and one counts them. Each of
-    those is in over half the floor's documents, so however large N is, no more are broadcast than 2 / ``rare_share``
-    average documents have.
+    Only shingles above the floor need their exact count. So two scans do, and next to nothing is shuffled: one names
+    the shingles that may be above the floor, and one counts them. Each of those is in over half the floor's documents,
+    so however large N is, no more are broadcast than 2 / ``rare_share`` average documents have.
     """
     texts, total = docs.select("text"), docs.count()
     floor, slack = max(2.0, rare_share * total), rare_share / 2
@@ -58,7 +66,8 @@ def fit_shingle_weights(docs: DataFrame, words: int, rare_share: float) -> Shing
 
     shingles = common["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    rarity = (1 + np.log(total / common["n"].to_numpy())) / (1 + np.log(max(total / floor, 1)))
+    unsmoothed = np.log(total / common["n"].to_numpy()) / np.log(max(total / floor, 1))
+    rarity = _LEAST_WEIGHT + (1 - _LEAST_WEIGHT) * unsmoothed
     return ShingleWeights(words, SparseKeys(shingles[order]), rarity[order])
 
 

@@ -17,8 +17,9 @@ def tf_idf(texts, rare_share):
     split = [(text or "").lower().split() for text in texts]
     counts = [Counter(tuple(each[at : at + 5]) for at in range(max(len(each) - 4, bool(each)))) for each in split]
     holders, floor = Counter(shingle for each in counts for shingle in each), max(2, rare_share * len(texts))
-    idf = {shingle: 1 + math.log(len(texts) / max(n, floor)) for shingle, n in holders.items()}
-    return [Counter({shingle: n * idf[shingle] for shingle, n in each.items()}) for each in counts]
+    smoothing = math.log(len(texts) / floor)
+    idf = {shingle: smoothing + math.log(len(texts) / max(n, floor)) for shingle, n in holders.items()}
+    return [Counter({shingle: (1 + math.log(n)) * idf[shingle] for shingle, n in each.items()}) for each in counts]
 
 
 def brute_force_classes(texts, similarity):
@@ -51,6 +52,18 @@ def test_classes_equal_brute_force_however_groups_are_tiled(spark, tile_shingles
     assert in_order(near_duplicate_classes(frame(spark, enumerate(texts)), similarity).collect()) == in_order(expected)
 
 
+def test_a_near_copy_is_found_also_if_its_original_is_most_of_the_corpus(spark):
+    original = prose(1, 200)
+    texts = [edited(original, 50, 150), *[original] * 300, *map(prose, range(2, 101))]
+    classes = near_duplicate_classes(frame(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.class_id for row in classes] == [0] * 301 + list(range(301, 400))
+
+
+def test_a_line_that_two_texts_repeat_does_not_make_them_copies(spark):
+    texts = [prose(seed, 60) + f"\n{prose(0, 10)}" * 100 for seed in (1, 2)]
+    assert all(row.kept for row in near_duplicate_classes(frame(spark, enumerate(texts))).collect())
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     book = prose(3, 60_000)
     stay = [(1, None), (3, " "), (4, "two words"), (6, prose(1)), (7, prose(2)), (7, book), (None, prose(4))]
@@ -66,7 +79,7 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
 def test_weights_use_exact_document_frequencies(spark):
     texts = corpus()
     weights = fit_shingle_weights(frame(spark, enumerate(texts)).repartition(5), 5, rare_share=0.05)
-    scale = 1 + math.log(1 / 0.05)
+    scale = 2 * math.log(1 / 0.05)
     for (_, found), expected in zip(weights.vectors(pa.array(texts)), tf_idf(texts, 0.05)):
         assert np.allclose(np.sort(found) * scale, sorted(expected.values()))
 
