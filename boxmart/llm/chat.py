@@ -8,6 +8,7 @@ shows that the template rewrites history.
 import hashlib
 import re
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -17,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxmart.functions.columns import named
+from boxmart.functions.columns import named, record
 from boxmart.llm.rows import whole_text
 from boxmart.llm.tasks import map_rows
 
@@ -30,6 +31,7 @@ class Turn(NamedTuple):
 Template = Callable[[Sequence[Turn]], str]
 
 _SPAN = "struct<role: string, start: int, end: int, text_start: int, text_end: int, loss: boolean>"
+_SUMMED = ("n_turns", "loss_chars", "formatted_chars")
 
 
 class ChatML:
@@ -59,7 +61,7 @@ class ChatML:
 def format_chats(
     turns: DataFrame, template: Template, loss_roles: Collection[str] = ("assistant",), max_turns: int = 512
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, ``formatted``, ``spans`` and ``rewrites_history``.
+    """One row per conversation: ``conv_id``, ``part``, ``whole``, ``formatted``, ``spans`` and ``rewrites_history``.
 
     ``turns`` has ``conv_id``, ``turn`` (counting from 0), ``role`` and ``text``. Each span gives a turn's role, its
     place with markup (``start``, ``end``), the place of its text (``text_start``, ``text_end``) in code points, and
@@ -67,23 +69,26 @@ def format_chats(
     and end are null, and the texts are located in the final output, null for those that it drops.
 
     So that no conversation outgrows a task, each ``max_turns`` of its turn numbers are formatted as a chat of their
-    own, in a row of their own. Sorting by ``part`` puts those in order.
+    own, in a row of their own. Sorting by ``part`` puts those in order; ``whole`` marks a conversation's only row.
 
     Null texts and roles count as empty, and texts of any length stay whole. Null turns come first, as a part of
     their own. Tied turns are ordered by role and text, and a repeated row is a repeated turn. Rows without a
     ``conv_id`` are one conversation. Other columns are ignored; no rows give no rows.
     """
-    role, stretch = F.coalesce("role", F.lit("")), F.floor(F.col("turn") / max_turns)
-    placed = turns.select("conv_id", "turn", *named(role=role, text=whole_text(), stretch=stretch))
+    # Within a record, a null id or stretch is a key like any other.
+    stretch = record(conv_id=F.col("conv_id"), number=F.floor(F.col("turn") / max_turns))
+    placed = turns.select("turn", *named(role=F.coalesce("role", F.lit("")), text=whole_text(), stretch=stretch))
     # Tied turns can overfill a stretch of turn numbers.
-    number = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "role", "text"))
+    number = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
+    part, whole = F.array("stretch.number", "overflow"), F.isnotnull("whole")
     parts = (
         placed.withColumn("overflow", F.floor((number - 1) / max_turns))
-        .groupBy("conv_id", "stretch", "overflow")
+        .groupBy("stretch", "overflow")
         .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-        .select("conv_id", F.array("stretch", "overflow").alias("part"), "turns")
+        .join(_whole_stretches(placed, max_turns), "stretch", "left")
+        .select("stretch.conv_id", *named(part=part, whole=whole), "turns")
     )
-    schema = f"{_id_field(turns)}, part array<long>, formatted string, spans array<{_SPAN}>, rewrites_history boolean"
+    schema = f"{_part_fields(turns)}, formatted string, spans array<{_SPAN}>, rewrites_history boolean"
     return map_rows(parts, partial(_format_parts, template, frozenset(loss_roles)), schema)
 
 
@@ -91,15 +96,16 @@ def read_back(chats: DataFrame, template: ChatML) -> DataFrame:
     """Digests of what formatted chats really hold, one row per conversation, to compare with their source.
 
     ``n_turns`` and ``turns_sha256`` (of role, line feed, text and line feed per turn) come from parsing the output;
-    ``loss_chars`` and ``loss_sha256`` from the unescaped text under the loss mask. A digest is sequential, so a
-    conversation's parts stream through one task, one at a time.
+    ``loss_chars`` and ``loss_sha256`` from the unescaped text under the loss mask. A whole conversation is digested
+    where it lies. A digest is sequential, so the parts of a longer one stream through one task, one at a time.
     """
-    in_order = chats.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    schema = (
-        f"{_id_field(chats)}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long, rewrites_history boolean"
+    fields = (
+        "n_turns long, turns_sha256 {0}, loss_chars long, loss_sha256 {0}, formatted_chars long, "
+        "rewrites_history boolean"
     )
-    return map_rows(in_order, partial(_digests, template), schema)
+    read = map_rows(chats, partial(_read_parts, template), f"{_part_fields(chats)}, {fields.format('binary')}")
+    in_order = read.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(in_order, _digests, f"{_id_field(chats)}, {fields.format('string')}")
 
 
 def trace_template(template: Template, turns: list[Turn]) -> tuple[str, list[dict], bool]:
@@ -136,6 +142,19 @@ def _id_field(rows: DataFrame) -> str:
     return f"conv_id {rows.schema['conv_id'].dataType.simpleString()}"
 
 
+def _part_fields(rows: DataFrame) -> str:
+    return f"{_id_field(rows)}, part array<long>, whole boolean"
+
+
+def _whole_stretches(placed: DataFrame, max_turns: int) -> DataFrame:
+    """The stretches that hold all of their conversation in one part, found without reading a text."""
+    extents = placed.groupBy("stretch.conv_id").agg(
+        *named(stretch=F.min("stretch"), last=F.max("stretch"), turns=F.count("*"))
+    )
+    single = extents.where((F.col("stretch") == F.col("last")) & (F.col("turns") <= max_turns))
+    return single.select("stretch", F.lit(True).alias("whole"))
+
+
 def _format_parts(template: Template, loss_roles: frozenset[str], parts: Iterator[dict]) -> Iterator[dict]:
     for part in parts:
         turns = [Turn(turn["role"], turn["text"]) for turn in part.pop("turns")]
@@ -144,19 +163,27 @@ def _format_parts(template: Template, loss_roles: frozenset[str], parts: Iterato
         yield {**part, "formatted": formatted, "spans": masked, "rewrites_history": rewrites}
 
 
-def _digests(template: ChatML, chats: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, parts in groupby(chats, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+def _read_parts(template: ChatML, chats: Iterator[dict]) -> Iterator[dict]:
+    """Each part's counts, with the digests of a whole conversation or else the bytes that go into them."""
+    for chat in chats:
+        formatted, spans = chat.pop("formatted"), chat.pop("spans")
+        turns = template.parse(formatted)
+        masked = (formatted[span["text_start"] : span["text_end"]] for span in spans if span["loss"])
+        learned = "".join(map(template.unescape, masked))
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        for name, content in (("turns_sha256", listed.encode()), ("loss_sha256", learned.encode())):
+            chat[name] = hashlib.sha256(content).digest() if chat["whole"] else content
+        yield {**chat, "n_turns": len(turns), "loss_chars": len(learned), "formatted_chars": len(formatted)}
+
+
+def _digests(read: Iterator[dict]) -> Iterator[dict]:
+    for conv_id, parts in groupby(read, itemgetter("conv_id")):
+        running = {"turns_sha256": hashlib.sha256(), "loss_sha256": hashlib.sha256()}
+        totals, rewrites = Counter(), False
         for part in parts:
-            formatted = part["formatted"]
-            turns = template.parse(formatted)
-            masked = (formatted[span["text_start"] : span["text_end"]] for span in part["spans"] if span["loss"])
-            learned = "".join(map(template.unescape, masked))
-            of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
-            of_loss.update(learned.encode())
-            totals["n_turns"] += len(turns)
-            totals["loss_chars"] += len(learned)
-            totals["formatted_chars"] += len(formatted)
-            totals["rewrites_history"] |= part["rewrites_history"]
-        yield {"conv_id": conv_id, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest(), **totals}
+            for name, digest in running.items():
+                digest.update(part[name])
+            totals.update({name: part[name] for name in _SUMMED})
+            rewrites |= part["rewrites_history"]
+        digests = {name: (part[name] if part["whole"] else digest.digest()).hex() for name, digest in running.items()}
+        yield {"conv_id": conv_id, "rewrites_history": rewrites, **totals, **digests}

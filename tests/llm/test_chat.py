@@ -52,12 +52,15 @@ def test_what_is_read_back_equals_the_source_also_for_odd_and_oversized_conversa
         2: [(None, "user", "first"), (0, None, "x"), (0, "assistant", "y"), (0, "assistant", "y"), (1, "user", "")],
         3: [(turn, ("user", "assistant")[turn % 2], f"é{turn}") for turn in range(300)],
         4: [(0, "assistant", "tie")] * 40,
+        5: [(None, "user", "no"), (None, "user", "numbers")],
+        6: [(turn, "user", "just fits") for turn in range(32, 48)],
         None: [(0, "assistant", "long " * 200_000)],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]
     Random(0).shuffle(rows)
     chats = format_chats(with_clashes(frame(spark, rows, SCHEMA)), ChatML(), max_turns=16)
     assert max(len(row.spans) for row in chats.select("spans").collect()) == 16
+    assert in_order(chats.where("whole").select("conv_id").collect()) == in_order([(1,), (5,), (6,), (None,)])
 
     expected = []
     for conv_id, given in conversations.items():
