@@ -51,7 +51,11 @@ def run_night(landing: Tables, staging: Store, warehouse: Store, run_date: date
     is: yesterday's complete data is better than today's partial data.
     """
     run_date = run_date or today()
-    ingested = catch_up(landing, staging, run_date)
+    return finish_night(catch_up(landing, staging, run_date), staging, warehouse, run_date)
+
+
+def finish_night(ingested: Ingested, staging: Store, warehouse: Store, run_date: date) -> Night:
+    """The steps after the catch-up, which are the only ones that need the warehouse."""
     games = Counter(dict(ingested.outcomes.groupBy("outcome").count().collect()))
     if games["failed"] or not ingested.listings:
         log.error("%s: not rebuilt; %d game lists, %d failed games", run_date, ingested.listings, games["failed"])

@@ -3,18 +3,20 @@
 The folder is never changed: each job works on new stores, with staging starting as the folder's tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from copy import copy
 from datetime import date
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxmart.ingest import loads
 from boxmart.ingest.feeds import BOX_SCORES, FEEDS, GAME_LISTS, Feed
+from boxmart.ingest.jobs import catch_up
 from boxmart.ingest.queries import landing_and_staging
 from boxmart.operators.joins import stack
-from boxmart.plans.nightly import night_report, run_night
+from boxmart.plans.nightly import finish_night, night_report, run_night
 from boxmart.plans.rebuild import build_and_audit
 from boxmart.schemas import DIM_GAMES, PLAYER_FACTS, STAGING_TABLES, STAR_TABLES, Table
 from boxmart.session import concurrently
@@ -22,17 +24,24 @@ from boxmart.sources.folder import Folder
 from boxmart.sources.store import Store
 from boxmart.warehouse import jobs
 
+T = TypeVar("T")
+
 RUN_DATES = (date(2026, 4, 9), date(2026, 4, 10))
 
 
+def _built_beside(load: Callable[[], T], staging: Store, tables: Sequence[Table] = STAR_TABLES) -> tuple[Store, T]:
+    """A new warehouse built from staging as it is now, and the result of a load into staging that ran meanwhile."""
+    warehouse = Store.scratch(staging.spark, "warehouse")
+    # A copy of a store stays at its version, so the build does not see the load.
+    _, loaded = concurrently(staging.spark, [partial(jobs.build, copy(staging), warehouse, tables), load])
+    return warehouse, loaded
+
+
 def _build_load_refresh(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], tables: Sequence[Table]
 ) -> tuple[Store, list[jobs.Refreshed]]:
     landing, staging = landing_and_staging(spark, data_dir)
-    warehouse = Store.scratch(spark, "warehouse")
-    # A copy of a store stays at its version, so the build does not see the load that runs beside it.
-    build = partial(jobs.build, copy(staging), warehouse, tables)
-    concurrently(spark, [build, partial(loads.load, landing, staging, feeds)])
+    warehouse, _ = _built_beside(partial(loads.load, landing, staging, feeds), staging, tables)
     return warehouse, jobs.refresh(staging, warehouse, tables)
 
 
@@ -65,6 +74,8 @@ def upsert_player_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_run(spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
     """Build the warehouse, run the nights in turn, and report on each."""
     landing, staging = landing_and_staging(spark, data_dir)
-    warehouse = Store.scratch(spark, "warehouse")
-    jobs.build(staging, warehouse)
-    return stack(night_report(run_night(landing, staging, warehouse, day), warehouse) for day in run_dates)
+    first, *later = run_dates
+    warehouse, ingested = _built_beside(partial(catch_up, landing, staging, first), staging)
+    reports = [night_report(finish_night(ingested, staging, warehouse, first), warehouse)]
+    reports += [night_report(run_night(landing, staging, warehouse, day), warehouse) for day in later]
+    return stack(reports)

@@ -92,8 +92,12 @@ def refresh(
     def each(compare: Callable[[Table], Refreshed], *candidates: Table) -> list[Refreshed]:
         return concurrently(warehouse.spark, [partial(compare, table) for table in candidates if table in tables])
 
-    games, *other_dimensions = each(backlog.of_dimension, DIM_GAMES, DIM_TEAMS, DIM_PLAYERS)
-    both_facts = each(partial(backlog.of_facts, changed_games=games.fresh), PLAYER_FACTS, TEAM_FACTS)
+    def games_then_facts() -> list[Refreshed]:
+        games = backlog.of_games()
+        return [games, *each(partial(backlog.of_facts, changed_games=games.fresh), PLAYER_FACTS, TEAM_FACTS)]
+
+    teams_and_players = partial(each, backlog.of_dimension, DIM_TEAMS, DIM_PLAYERS)
+    (games, *both_facts), other_dimensions = concurrently(warehouse.spark, [games_then_facts, teams_and_players])
     refreshed = [games, *other_dimensions, *both_facts]
     changes = [done.as_change() for done in refreshed if done.inserted or done.updated]
     if retaining := [done.rows for done in refreshed if done.retained and "game_id" in done.table.key]:
@@ -113,9 +117,10 @@ class _Backlog:
     warehouse: Store
     since: int | None
 
+    def of_games(self) -> Refreshed:
+        return _compared(DIM_GAMES, self._relisted(self.warehouse, DIM_GAMES), dimensions.games(self._sides))
+
     def of_dimension(self, table: Table) -> Refreshed:
-        if table is DIM_GAMES:
-            return _compared(table, self._relisted(self.warehouse, table), dimensions.games(self._sides))
         sightings = SIGHTINGS[table]
         newer = self._newer(sightings)
         current = self.warehouse.read(sightings.table) if newer is None else newer
