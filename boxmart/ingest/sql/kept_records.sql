@@ -3,8 +3,10 @@ WITH records AS (
     SELECT source, fetch_id, record_no, map(list(field), list(text)) AS v,
            bool_and(CASE
                WHEN text IS NULL THEN NOT required
+               WHEN nested THEN false
                WHEN kind = 'text' THEN true
                WHEN kind = 'date' THEN try_cast(text AS DATE)::VARCHAR = text
+               WHEN NOT regexp_full_match(text, '[-+.0-9eE]+') THEN false
                WHEN kind = 'double' THEN isfinite(try_cast(text AS DOUBLE))
                WHEN kind = 'int' THEN try_cast(text AS INT) = try_cast(text AS DOUBLE)
                ELSE try_cast(text AS BIGINT) = try_cast(text AS DOUBLE)

@@ -93,6 +93,10 @@ def _game_lists() -> list[dict]:
         game_list(-5, sides("0022500022", pts="n/a"), game_date=date(2026, 2, 3)),
         game_list(-6, [], game_date=date(2026, 2, 4)),
         response(-7, renamed, season=None),
+        game_list(-8, sides("0022500023", team_name={"x": 1}), game_date=date(2026, 2, 5)),
+        game_list(-9, sides("0022500023", pts="\x011"), game_date=date(2026, 2, 5)),
+        response(-10, twice["body"] + '], "x": [1', game_date=date(2026, 2, 5)),
+        game_list(-11, sides("0022500024", team_name="[text]"), game_date=date(2026, 2, 6)),
     ]
 
 
@@ -104,6 +108,7 @@ def _box_scores() -> list[dict]:
         box_score(-4, [line(11, pts="many"), line(11, pts=3)], "0022500003"),
         box_score(-5, [line(11, pts=2.5)], "0022500002"),
         response(-6, nested([line(16)], "0022500011"), game_id="0022500020"),
+        box_score(-8, [line(11, comment=["Rest"])], "0022500002"),
     ]
 
 
