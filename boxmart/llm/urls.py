@@ -23,6 +23,8 @@ _ALIAS_TAG = (
     r"""|(link(?=[^<>]*\srel\s*=\s*["']?canonical\b)[^<>]*|meta(?=[^<>]*\shttp-equiv\s*=\s*["']?refresh\b)[^<>]*))"""
 )
 _TAG_TARGET = r"""(?i)[\s;,](?:href|url)\s*=\s*["']?\s*([^"'\s]*)"""
+# Query parameters that say where a visitor came from, and not which page is meant.
+_TRACKING = r"(?i)^(?:utm_\w+|gclid|fbclid|msclkid)="
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -38,7 +40,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     The longest fitting rule decides; in a tie, allow wins. A page that no rule fits is blocked if a chain of aliases
     joins it to a blocked address, crawled or not, and ``blocked_alias`` names the least such address. An explicitly
     allowed address neither takes a block nor passes one on. Aliases are the canonical links and refresh tags in
-    ``html``, and the ``redirects`` (``url``, ``target``) that a crawler met; scheme and fragment do not count.
+    ``html``, and the ``redirects`` (``url``, ``target``) that a crawler met; scheme and fragment do not count. Every
+    address is also an alias of its canonical spelling, so a default port or a ``..`` does not get around a block.
 
     A url that is null or lacks ``://`` has an empty host and path, no aliases, and is allowed. Null or empty html has
     no links, and html of any length is searched whole. Null ids and repeated rows pass through. A rule without a
@@ -50,11 +53,11 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     links = located.select("node", F.explode("targets").alias("target"))
     if redirects is not None:
         links = links.union(redirects.select(_address(F.col("url")), "target"))
-    edges = links.select(*named(a=F.col("node"), b=_resolved(F.col("target"), F.col("node"))))
-    edges = edges.where((_host(F.col("a")) != "") & (_host(F.col("b")) != ""))
+    stated = _edges(links, _resolved(F.col("target"), F.col("node")))
+    implied = _edges(_addresses(located, stated), _canonical_spelling(F.col("node")))
+    edges = materialise(stated.union(implied).distinct(), "aliases")
 
-    addresses = located.select("node").union(edges.select(F.explode(F.array("a", "b")))).distinct()
-    ruled = materialise(_longest_rules(addresses, rules), "ruled")
+    ruled = materialise(_longest_rules(_addresses(located, edges).distinct(), rules), "ruled")
     findings = ruled.join(_blocked_aliases(edges, ruled), "node", "full")
     alias = F.when(F.col("rule").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("verdict", F.when(alias.isNotNull(), BLOCK).otherwise(ALLOW))
@@ -66,6 +69,17 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     )
 
 
+def _edges(nodes: DataFrame, alias: Column) -> DataFrame:
+    """From each ``node`` to its alias, where these are two addresses with a host."""
+    # Behind a generator the alias is computed once; in a projection each condition would get a copy of it.
+    edges = nodes.select(F.col("node").alias("a"), F.explode(F.array(alias)).alias("b"))
+    return edges.where((F.col("a") != F.col("b")) & (_host(F.col("a")) != "") & (_host(F.col("b")) != ""))
+
+
+def _addresses(pages: DataFrame, edges: DataFrame) -> DataFrame:
+    return pages.select("node").union(edges.select(F.explode(F.array("a", "b"))))
+
+
 def _alias_links(html: Column) -> Column:
     tags = F.array_remove(F.regexp_extract_all(html, F.lit(_ALIAS_TAG)), "")
     return F.transform(tags, lambda tag: F.regexp_replace(F.regexp_extract(tag, _TAG_TARGET, 1), "&amp;", "&"))
@@ -89,6 +103,15 @@ def _path(address: Column) -> Column:
     return F.regexp_extract(address, r"^[^/?]*([^?]*)", 1)
 
 
+def _canonical_spelling(address: Column) -> Column:
+    """An address without user, default port, the host's last dot, dot segments and tracking, and with a path."""
+    host, path = F.regexp_replace(_host(address), r"(?s)^.*@|\.?(?::(?:80|443)?)?\z", ""), _path(address)
+    full_path = F.when(path == "", "/").when(path.contains("/."), _without_dots(path)).otherwise(path)
+    parameters = F.split(F.regexp_extract(address, r"(?s)\?(.*)", 1), "&")
+    query = F.concat_ws("&", F.filter(parameters, lambda parameter: ~parameter.rlike(_TRACKING)))
+    return F.concat(host, full_path, F.regexp_replace(query, r"(?s)^(?=.)", "?"))
+
+
 def _resolved(target: Column, base: Column) -> Column:
     """The address that a link leads to from the address ``base``; null if it leads to no other page."""
     path, query = (F.regexp_extract(target, r"^([^?#]*)([^#]*)", group) for group in (1, 2))
@@ -141,7 +164,6 @@ def _longest_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _blocked_aliases(edges: DataFrame, ruled: DataFrame) -> DataFrame:
     """Every ``node`` whose component holds a blocked address, with the least of them as ``blocked_alias``."""
     allowed = ruled.where(F.col("verdict") == ALLOW).select("node")
-    edges = materialise(edges.distinct(), "aliases")
     for end, other_end in ("ab", "ba"):
         edges = lookup(edges, allowed.toDF(end), end, spread_by=other_end, how="left_anti")
     roots = connected_components(edges)

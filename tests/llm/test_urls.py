@@ -20,8 +20,9 @@ def test_the_longest_rule_that_fits_decides(spark):
         "http://a.b.EXAMPLE.net/en/1?q=/de/#x": ("a.b.example.net", "/en/1", "example.net/en/", ALLOW),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", BLOCK),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", BLOCK),
-        "http://example.net": ("example.net", "", None, ALLOW),
-        "http://example.net#/": ("example.net", "", None, ALLOW),
+        "http://example.net": ("example.net", "", None, BLOCK),
+        "http://example.net#/": ("example.net", "", None, BLOCK),
+        "http://example.com#/de/": ("example.com", "", None, ALLOW),
         "http://É.example.com/de/a\nb": ("É.example.com", "/de/a\nb", "example.com/de/", BLOCK),
         "x://planet/?to=http://a.net/": ("planet", "/", None, ALLOW),
         "http://tie.org/fr/": ("tie.org", "/fr/", "org/fr/", ALLOW),
@@ -59,6 +60,23 @@ def test_blocks_spread_to_aliases_but_not_to_or_through_allowed_addresses(spark)
     assert [row.blocked_alias for row in judged] == ["uncrawled.net/?a=1&b=2"] * 5 + [None] * 5
 
 
+def test_another_spelling_of_an_address_shares_its_block(spark):
+    aliases = {
+        "https://spam.net:443/a": "spam.net/a",
+        "http://spam.net./b?x=1": "spam.net/b?x=1",
+        "http://someone@example.com/de/1": "example.com/de/1",
+        "http://example.com/en/../de/2": "example.com/de/2",
+        "http://short.example/?utm_source=feed&id=7&gclid=1": "spam.net/c",
+        "http://short.example/?id=8": None,
+        "http://spam.net:8080/a": None,
+        "https://example.net:443/en/": None,
+    }
+    pages = frame(spark, [(n, url, None) for n, url in enumerate(aliases)], PAGES)
+    redirects = frame(spark, [("http://short.example?id=7", "http://spam.net:80/c")], "url string, target string")
+    judged = sorted(filter_urls(pages, rule_table(spark, URL_RULES), redirects).collect())
+    assert [row[3:] for row in judged] == [(None, BLOCK if alias else ALLOW, alias) for alias in aliases.values()]
+
+
 def test_no_pages_and_no_rules(spark):
     assert filter_urls(frame(spark, [], PAGES), rule_table(spark, [])).collect() == []
 
