@@ -31,5 +31,11 @@ def create(landing: Folder, table: Table) -> None:
 
 
 def land(landing: Folder, table: Table, path: str) -> None:
-    """Append response files to a landing table. A file that lands twice is a copy, which loads ignore."""
-    response_files(landing.spark, path, table).write.mode("append").parquet(landing.location(table))
+    """Append response files to a landing table. A file that lands twice is a copy, which loads ignore.
+
+    Each day's responses are brought together and in order, so a load that wants a few days skips the bodies of all
+    others, and many small response files do not become as many small files of the table.
+    """
+    rows = response_files(landing.spark, path, table).withColumn("day", F.to_date("fetched_at"))
+    by_day = rows.hint("rebalance", "day").drop("day").sortWithinPartitions("fetched_at")
+    by_day.write.mode("append").parquet(landing.location(table))

@@ -1,3 +1,4 @@
+import os
 import re
 from itertools import pairwise
 from pathlib import Path
@@ -7,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from boxmart.schemas import ROSTER_PAYLOADS, STG_GAMES, Table
-from boxmart.sources.landing import response_files
+from boxmart.sources.folder import Folder
+from boxmart.sources.landing import land, response_files
 from boxmart.sources.scratch import materialise
 from boxmart.sources.store import Append, Merge, Replace, Store
 from tests.builders import HOME, sides
@@ -138,3 +140,18 @@ def test_response_files_land_with_their_request(spark, tmp_path: Path):
     assert [(row.team_id, row.season, row.body[:2]) for row in rows] == [(7, "2025-26", "<h"), (7, "2025-26", "{\n")]
     assert rows[0].fetch_id != rows[1].fetch_id
     assert rows == response_files(spark, str(tmp_path), ROSTER_PAYLOADS).orderBy("body").collect()
+
+
+def test_each_day_of_responses_lands_in_one_file_and_in_order(spark, tmp_path: Path, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    fetched, landing = tmp_path / "fetched", Folder(spark, str(tmp_path / "landing"))
+    fetched.mkdir()
+    for number in range(24):
+        (fetched / f"{number}.json").write_text("{}")
+        os.utime(fetched / f"{number}.json", (0, 86_400 * (number % 3 + 1) - number - 1))
+    land(landing, ROSTER_PAYLOADS, str(fetched))
+
+    landed = landing.read(ROSTER_PAYLOADS).selectExpr("_metadata.file_name AS file", "unix_seconds(fetched_at) AS at")
+    rows = landed.collect()
+    assert len(rows) == 24 and len({(row.file, row.at // 86_400) for row in rows}) == 3
+    assert sorted(rows, key=lambda row: row.file) == sorted(rows)
