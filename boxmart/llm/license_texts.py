@@ -47,7 +47,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES: tuple[tuple[str, str], ...] = (
+_WORDINGS = (
     ("MIT", _MIT),
     ("MIT", "under the MIT License"),
     ("ISC", _ISC),
@@ -78,3 +78,7 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
         for notice in (f"under CC {terms} {version}", f"Creative Commons {name} {version}")
     ),
 )
+
+_TAGS = tuple((name, f"SPDX-License-Identifier: {name}") for name in dict(_WORDINGS))
+
+TEMPLATES: tuple[tuple[str, str], ...] = _WORDINGS + _TAGS

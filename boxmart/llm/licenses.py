@@ -25,6 +25,8 @@ _CUES = (
     r"|creative\W+commons|cc\W+by|cc0"
 )
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
+# What makes another name of the one before it, as in MIT-0.
+_NAME_SUFFIX = re.compile(r"-\w")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version", "noderivs": "noderivatives"}
 # Words that make another license of a text when they come or go.
 _DECISIVE = frozenset(
@@ -42,7 +44,8 @@ class LicenseScan:
 
     A block reaches ``margin`` characters around each match of ``cues``. Its ``finalists`` best templates are
     compared, if they save ``min_saving`` of their own size. A template is found if at most ``max_difference`` of its
-    words differ, and confirmed if no version number or decisive word (such as "not") is among them.
+    words differ, and confirmed if none of them is a version number, part of the license's name or a decisive word
+    (such as "not").
     """
 
     templates: tuple[tuple[str, str], ...] = TEMPLATES
@@ -82,6 +85,7 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
 class _Template:
     def __init__(self, name: str, text: str):
         self.name = name
+        self.name_words = {_normal(word) for word in _WORD.findall(name)}
         self.words = [_normal(word) for word in _WORD.findall(text)]
         self.content = _spelled_out(self.words)
         self.compressor = _compressor(self.content)
@@ -121,9 +125,11 @@ class _Scanner:
             distance, first, end = closest_stretch(template.words, words)
             if distance > self.scan.max_difference * len(template.words):
                 continue
-            differences, confirmed = _compare(template.words, words[first:end])
+            differences, confirmed = _compare(template, words[first:end])
+            last = block[end - 1]
+            confirmed &= not _NAME_SUFFIX.match(last.string, last.end())
             if (merit := (len(template.words) - 2 * distance, confirmed)) > best_merit:
-                place = block[first].start(), block[end - 1].end()
+                place = block[first].start(), last.end()
                 best, best_merit = (Finding(template.name, *place, saving, differences, confirmed), first, end), merit
         if best:
             finding, first, end = best
@@ -167,12 +173,13 @@ def _place(finding: Finding) -> tuple[int, int]:
     return finding.start, -finding.end
 
 
-def _compare(expected: list[str], found: list[str]) -> tuple[list[str], bool]:
+def _compare(template: _Template, found: list[str]) -> tuple[list[str], bool]:
     """The differences in wording, and whether all of them are harmless."""
-    differences, harmless = [], True
+    expected, differences, harmless = template.words, [], True
     for kind, first, end, found_first, found_end in SequenceMatcher(None, expected, found, False).get_opcodes():
         if kind != "equal":
             missing, added = expected[first:end], found[found_first:found_end]
             differences += [sign + " ".join(words) for sign, words in (("-", missing), ("+", added)) if words]
-            harmless &= _DECISIVE.isdisjoint(missing + added) and not any(word[0].isdigit() for word in missing)
+            renamed = any(word[0].isdigit() or word in template.name_words for word in missing)
+            harmless &= _DECISIVE.isdisjoint(missing + added) and not renamed
     return differences, harmless

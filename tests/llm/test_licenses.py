@@ -34,6 +34,12 @@ def test_differences_in_wording_are_listed_and_decisive_ones_deny_confirmation(s
     assert other_version.licenses == [] and len(other_version.findings) == 1
 
 
+def test_an_unknown_license_is_not_confirmed_as_a_known_one_with_a_like_notice(spark):
+    tags = [f"// SPDX-License-Identifier: {name}" for name in ("EPL-2.0", "MIT-0", "BSD-3-Clause-Clear")]
+    rows = scanned(spark, "Released under the Artistic License, Version 2.0.", *tags)
+    assert [(row.licenses, len(row.findings)) for row in rows] == [([], 1)] * 4
+
+
 def test_all_notices_of_a_long_text_are_found_at_their_places(spark):
     notices = "All rights reserved. Licensed under CC BY-NC 4.0. " * 100
     text = f"😀 {notices}{prose(1, 100_000)} Released under the MIT Licence."
