@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
-from boxmart.llm.hashing import SparseKeys, Words, plain_words, run_hashes
+from boxmart.llm.hashing import SparseKeys, Words, places_in, plain_words, run_hashes
 from boxmart.llm.rows import row_key, spare_name, whole_text
 from boxmart.llm.stretches import merged, substring_distance
 from boxmart.llm.tasks import Batches, chunks, map_batches
@@ -90,9 +90,10 @@ class _PieceIndex:
         self.ids = [item_id for item_id, _ in items]
         self.patterns = [plain_words([text]).hashes for _, text in items]
         self.min_words = min_words
-        self.budgets = [len(words) * error_percent // 100 * (len(words) >= min_words) for words in self.patterns]
+        budgets = [len(words) * error_percent // 100 * (len(words) >= min_words) for words in self.patterns]
+        self.budgets = np.array(budgets)
         by_length = defaultdict(list)
-        for item, (words, budget) in enumerate(zip(self.patterns, self.budgets)):
+        for item, (words, budget) in enumerate(zip(self.patterns, budgets)):
             if length := len(words) // (budget + 1):
                 offsets = np.arange(budget + 1, dtype=np.uint64) * length
                 pieces = [run_hashes(words, length)[offsets], np.full_like(offsets, item), offsets]
@@ -122,12 +123,25 @@ class _PieceIndex:
             positions, firsts = hashes.find(run_hashes(texts.hashes, length))
             ends = np.searchsorted(hashes.keys, hashes.keys[firsts], side="right")
             owners = np.searchsorted(texts.bounds, positions, side="right") - 1
-            positions = positions - texts.bounds[owners]
             for text, position, first, end in zip(owners.tolist(), positions.tolist(), firsts, ends):
-                for item, offset in origins[first:end].tolist():
-                    starts[text, item].add(position - offset)
+                for item, offset in self._plausible(origins[first:end], texts.hashes, position).tolist():
+                    starts[text, item].add(position - int(texts.bounds[text]) - offset)
         return starts
 
+    def _plausible(self, origins: np.ndarray, words: np.ndarray, position: int) -> np.ndarray:
+        """Of the items that share a piece, those that are worth verifying at a position where it was found.
+
+        Thousands may share a stock phrase. Each word of an item that is nowhere near costs an edit, and that rules
+        most of them out in one step.
+        """
+        if len(origins) == 1:
+            return origins
+        patterns = [self.patterns[item] for item in origins[:, 0].tolist()]
+        sizes, budgets = np.array(list(map(len, patterns))), self.budgets[origins[:, 0]]
+        reach = int((sizes + budgets).max())
+        near, _ = places_in(np.unique(words[max(0, position - reach) : position + reach]), np.concatenate(patterns))
+        return origins[np.add.reduceat(~near, np.cumsum(sizes) - sizes) <= budgets]
+
 
 def _scan(index: Broadcast, batches: Batches) -> Iterator[dict]:
     for chunk in chunks(batches):

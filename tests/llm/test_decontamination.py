@@ -1,5 +1,7 @@
 from random import Random
 
+import pytest
+
 from boxmart.llm.decontamination import drop_contaminated, report_contamination
 from boxmart.llm.stretches import closest_stretch, substring_distance
 from tests.llm.texts import edited, frame, in_order, prose, with_clashes, words
@@ -25,9 +27,10 @@ def test_bit_parallel_distance_equals_the_edit_table():
         assert distance == by_table(pattern, text[start:end])
 
 
-def test_leaks_equal_brute_force_also_with_the_items_in_several_blocks(spark):
-    random, vocabulary = Random(1), words(0, 12)
-    items = [random.choices(vocabulary, k=random.randint(8, 40)) for _ in range(12)]
+@pytest.mark.parametrize(("distinct_words", "opening"), [(12, []), (5000, words(1, 10))])
+def test_leaks_equal_brute_force_also_with_the_items_in_several_blocks(spark, distinct_words, opening):
+    random, vocabulary = Random(1), words(0, distinct_words)
+    items = [opening + random.choices(vocabulary, k=random.randint(8, 40)) for _ in range(12)]
     docs = []
     for _ in range(120):
         quoted = list(random.choice(items))
