@@ -1,71 +1,136 @@
-"""Texts as token numbers, and the compressed blocks in which their keys travel to and from the shards.
+"""Texts as tokens, the shards that own their words and pairs, and the compressed blocks in which those travel.
 
-A key names a pair of successive tokens, or one rare word. A row per token would shuffle several times the corpus;
-in a block a key takes two or three bytes, and however hot it is, a chunk of text sends it once.
+A row per token would shuffle many times the corpus. In a block, a chunk of text sends a pair once, however hot it is.
 """
 
+from collections.abc import Iterator
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
 from boxmart.llm.hashing import mix, spaced_words
 from boxmart.llm.tasks import chunks, text_bytes
 
 CHUNK_BYTES = 8 << 20
+MOST_SHARD_TOKENS = 1 << 22
 
-# The end of a text, which is also what its first word follows, and the token that all rare words share.
-END, RARE = 0, 1
+# The end of a text, which is also what its first word follows. It sorts before every word, so its number is 0 too.
+END = 0
 
-_WORD_BIT = np.int64(-(1 << 63))
+
+class Grid(NamedTuple):
+    """Which shard owns what. The first ``size`` shards hold ranges of word hashes, and as many again hold pairs.
+
+    The shards of pairs form a square, with a row for a range of contexts and a column for a range of words. So the
+    pairs of a hot word are spread, and yet no word has to be known to more than one row and one column.
+    """
+
+    side: int
+
+    @classmethod
+    def for_tokens(cls, tokens: int) -> "Grid":
+        return cls(isqrt(max(isqrt(tokens) // 32, tokens // MOST_SHARD_TOKENS, 1)))
+
+    @property
+    def size(self) -> int:
+        return self.side**2
+
+    def of_words(self, words: np.ndarray) -> np.ndarray:
+        return (words >> 31) * self.size >> 32
+
+    def of_pairs(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return self.size + self.of_words(contexts) // self.side * self.side + self.of_words(words) // self.side
 
 
 class Tokens(NamedTuple):
-    """The tokens of some texts, each text closed by ``END``, and the word behind each ``RARE``."""
+    """The distinct ``words`` of some texts in order, and the texts as places among those, each closed by ``END``."""
 
+    words: np.ndarray
     numbers: np.ndarray
-    rare_words: np.ndarray
 
     @classmethod
-    def of(cls, chunk: pa.RecordBatch, vocabulary: np.ndarray) -> "Tokens":
-        words = words_of(chunk)
-        numbers = pc.index_in(words, pa.array(vocabulary)).fill_null(RARE).to_numpy().astype(np.int64)
-        return cls(numbers, words[numbers == RARE])
+    def of(cls, chunk: pa.RecordBatch) -> "Tokens":
+        encoded = pa.array(words_of(chunk)).dictionary_encode()
+        words, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        return cls(words, places[encoded.indices.to_numpy()])
+
+    def pairs(self) -> np.ndarray:
+        """Each token's number with that of its context, as ``pair_of`` reads them."""
+        return np.roll(self.numbers, 1) << 32 | self.numbers
 
-    def contexts(self) -> np.ndarray:
-        return np.roll(self.numbers, 1)
 
-    def keys(self) -> np.ndarray:
-        """The key of each token, and then of each rare word."""
-        return np.concatenate([self.contexts() << 32 | self.numbers, self.rare_words])
+class PairCounts(NamedTuple):
+    """Distinct ``pairs``, as places among the sorted hashes of ``contexts`` and ``words``, and their ``customers``."""
+
+    contexts: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    customers: np.ndarray
+
+    @classmethod
+    def of(cls, contexts: np.ndarray, words: np.ndarray, customers: np.ndarray) -> "PairCounts":
+        (contexts, rows), (words, columns) = (np.unique(each, return_inverse=True) for each in (contexts, words))
+        pairs, places = np.unique(rows << 32 | columns, return_inverse=True)
+        return cls(contexts, words, pairs, sums(places, customers))
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the word of each pair."""
+        rows, columns = pair_of(self.pairs)
+        return self.contexts[rows], self.words[columns]
 
 
 def words_of(chunk: pa.RecordBatch) -> np.ndarray:
-    """A negative hash for each word, with A to Z in lower case, and ``END`` after each text."""
+    """A positive hash for each word, with A to Z in lower case, and ``END`` after each text."""
     parts = [spaced_words(text.lower() for text in text_bytes(part["text"])) for part in chunks([chunk])]
-    return np.concatenate([np.insert(hashes.view(np.int64) | _WORD_BIT, bounds[1:], END) for hashes, bounds in parts])
+    closed = [np.insert(np.maximum(hashes >> 1, 1), bounds[1:], END) for hashes, bounds in parts]
+    return np.concatenate(closed).view(np.int64)
+
+
+def pair_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs' contexts, and those of their words."""
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
 
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What pairs are looked up by within their shard: a hash of the hashes of both words."""
+    return mix(contexts).view(np.int64) ^ words
 
-def pair_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts and tokens of keys that name pairs, which are those from 0 up."""
-    return keys >> 32, keys & 0xFFFFFFFF
 
+def sums(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(places, counts).astype(np.int64)
 
-def by_shard(keys: np.ndarray, shards: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """Per shard, in order: its number, its distinct keys in order, and how often each occurs."""
-    keys, counts = np.unique(keys, return_counts=True)
-    owners = (mix(keys) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    present, starts = np.unique(owners[order], return_index=True)
-    return list(zip(present.tolist(), np.split(keys[order], starts[1:]), np.split(counts[order], starts[1:])))
+
+def by_shard(owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard among the owners, with the places at which it stands, both in order."""
+    order = np.argsort(owners.astype(np.min_scalar_type(owners.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(owners[order], prepend=-1))
+    return zip(owners[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Integers, compressed byte position by byte position."""
-    return zstandard.compress(values.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Integers, compressed byte position by byte position, after a byte that tells which positions are in use."""
+    values = np.ascontiguousarray(values, "<i8").ravel()
+    bits, planes = int(np.bitwise_or.reduce(values)) | 1, values.view(np.uint8)
+    used = [position for position in range(8) if bits >> 8 * position & 0xFF]
+    content = np.concatenate([planes[position::8] for position in used])
+    return bytes([sum(1 << position for position in used)]) + zstandard.compress(content, 1)
 
 
 def unpack(block: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1).T.flatten().view("<i8")
+    used = [position for position in range(8) if block[0] >> position & 1]
+    planes = np.frombuffer(zstandard.decompress(block[1:]), np.uint8).reshape(len(used), -1)
+    values = np.zeros(8 * planes.shape[1], np.uint8)
+    for position, plane in zip(used, planes):
+        values[position::8] = plane
+    return values.view("<i8")
+
+
+def pack_fields(arrays: Tokens | PairCounts) -> dict[str, bytes]:
+    return {name: pack(values) for name, values in arrays._asdict().items()}
+
+
+def unpack_fields(kind: type[Tokens | PairCounts], row: dict) -> Tokens | PairCounts:
+    return kind(*(unpack(row[name]) for name in kind._fields))

@@ -2,25 +2,36 @@
 
 from collections.abc import Iterator
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.llm.hashing import places_in
-from boxmart.llm.language_model.blocks import CHUNK_BYTES, END, RARE, Tokens, by_shard, pack, unpack
-from boxmart.llm.language_model.seating import Prior
-from boxmart.llm.language_model.training import MOST_SHARD_TOKENS, LanguageModel, Vocabulary
+from boxmart.llm.language_model.blocks import (
+    CHUNK_BYTES,
+    END,
+    MOST_SHARD_TOKENS,
+    Grid,
+    Tokens,
+    by_shard,
+    pack,
+    pair_keys,
+    pair_of,
+    unpack,
+    unpack_fields,
+)
+from boxmart.llm.language_model.seating import Parent, Prior
+from boxmart.llm.language_model.training import LanguageModel
 from boxmart.llm.rows import prompt_shuffle_cleanup, whole_text
 from boxmart.llm.tasks import Batches, chunks, map_batches, map_cogroups, map_rows
+from boxmart.operators.joins import stack
 from boxmart.sources.scratch import materialise, materialise_measured
 
 # What the word-frequency baseline adds to every count.
 _SMOOTHING = 0.1
+# The rows of the grid are asked in so many passes, so that only a part of the questions is on disk at a time.
+_PASSES = 3
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -36,96 +47,108 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     encoded = map_batches(
         docs.select("doc_id", whole_text().alias("text")),
-        partial(_encode, model.vocabulary),
-        f"doc_ids array<{id_type}>, size long, numbers binary, rare_words binary",
+        _encode,
+        f"doc_ids array<{id_type}>, size long, words binary, numbers binary",
     )
     with prompt_shuffle_cleanup(docs.sparkSession):
         numbered = encoded.withColumn("chunk", F.monotonically_increasing_id())
         stored, seen = materialise_measured(numbered, "tokens", tokens=F.sum("size"))
-        answers = materialise(_answers(stored, seen["tokens"] or 0, model), "answers")
+        tokens, side = seen["tokens"] or 0, model.grid.side
+        passes = [range(first, side, _PASSES) for first in range(min(side, _PASSES))]
+        answers = stack([materialise(_answers(stored, tokens, model, rows), "answers") for rows in passes])
     schema = f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double"
-    score = partial(_score, model.shards, model.prior, model.vocabulary, model.seatings)
+    smoothed_total = model.tokens + _SMOOTHING * (model.distinct + 1)
+    score = partial(_score, model.grid, model.prior, model.parents, smoothed_total)
     scores = map_cogroups(stored, answers, ["chunk"], score, schema)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _answers(stored: DataFrame, tokens: int, model: LanguageModel) -> DataFrame:
-    """The counts that each chunk needs. For more text than was learned from, copies of a shard share the questions."""
-    copies = max(1, tokens // (model.shards * MOST_SHARD_TOKENS))
-    questions = map_rows(stored, partial(_ask, model.shards), "chunk long, shard long, keys binary")
+def _answers(stored: DataFrame, tokens: int, model: LanguageModel, rows: range) -> DataFrame:
+    """The counts that each chunk needs of the words in some rows of the grid, and of the pairs that they begin.
+
+    For more text than was learned from, copies of a shard share the questions.
+    """
+    held = model.counts.where(F.floor(F.col("shard") % model.grid.size / model.grid.side).isin(*rows))
+    copies = max(1, tokens // (model.grid.size * MOST_SHARD_TOKENS))
+    questions = map_rows(stored, partial(_ask, model.grid, rows), "chunk long, shard long, keys binary")
     return map_cogroups(
-        model.counts.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
+        held.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))),
         questions.withColumn("copy", F.pmod(F.hash("chunk"), F.lit(copies))),
         ["shard", "copy"],
         _answer,
-        "chunk long, shard long, customers binary, tables binary",
+        "chunk long, shard long, values binary",
     )
 
 
-def _encode(vocabulary: Broadcast, batches: Batches) -> Iterator[dict]:
+def _encode(batches: Batches) -> Iterator[dict]:
     for chunk in chunks(batches, CHUNK_BYTES):
-        numbers, rare_words = Tokens.of(chunk, vocabulary.value.words)
+        words, numbers = Tokens.of(chunk)
         yield {
             "doc_ids": [chunk["doc_id"].to_pylist()],
             "size": [len(numbers)],
+            "words": [pack(words)],
             "numbers": [pack(numbers)],
-            "rare_words": [pack(rare_words)],
         }
 
 
-def _tokens(chunk: dict) -> Tokens:
-    return Tokens(unpack(chunk["numbers"]), unpack(chunk["rare_words"]))
-
-
-def _ask(shards: int, stored: Iterator[dict]) -> Iterator[dict]:
+def _ask(grid: Grid, rows: range, stored: Iterator[dict]) -> Iterator[dict]:
     for chunk in stored:
-        for shard, keys, _ in by_shard(_tokens(chunk).keys(), shards):
-            yield {"chunk": chunk["chunk"], "shard": shard, "keys": pack(keys)}
+        tokens = unpack_fields(Tokens, chunk)
+        wanted = np.isin(grid.of_words(tokens.words) // grid.side, rows)
+        pairs, _ = np.unique(tokens.pairs()[np.roll(wanted[tokens.numbers], 1)], return_counts=True)
+        words, hashes = tokens.words[wanted], [tokens.words[places] for places in pair_of(pairs)]
+        for keys, owners in (words, grid.of_words(words)), (pair_keys(*hashes), grid.of_pairs(*hashes)):
+            for shard, own in by_shard(owners):
+                yield {"chunk": chunk["chunk"], "shard": shard, "keys": pack(keys[own])}
 
 
 def _answer(held: list[dict], questions: list[dict]) -> dict:
-    block = held[0] if held else dict.fromkeys(("keys", "customers", "tables"), pack(np.empty(0)))
-    keys, columns = unpack(block["keys"]), {name: unpack(block[name]) for name in ("customers", "tables")}
-    answers = {name: [question[name] for question in questions] for name in ("chunk", "shard")}
-    answers |= {name: [] for name in columns}
-    for question in questions:
-        found, places = places_in(keys, unpack(question["keys"]))
-        for name, column in columns.items():
-            values = np.zeros(len(found), np.int64)
-            values[found] = column[places]
-            answers[name].append(pack(values))
+    """The values of the keys asked for, with 0 for unknown ones. A shard that holds nothing does not answer."""
+    answers = {"chunk": [], "shard": [], "values": []}
+    for block in held:
+        keys = unpack(block["keys"])
+        known = unpack(block["values"]).reshape(-1, len(keys))
+        for question in questions:
+            found, places = places_in(keys, unpack(question["keys"]))
+            values = np.zeros((len(known), len(found)), np.int64)
+            values[:, found] = known[:, places]
+            for column, value in zip(answers.values(), (question["chunk"], block["shard"], pack(values))):
+                column.append(value)
     return answers
 
 
+def _answered(answers: list[dict], owners: np.ndarray, rows: int) -> np.ndarray:
+    """The values of the keys that have these owners, with a column for each key."""
+    blocks, values = {each["shard"]: each["values"] for each in answers}, np.zeros((rows, len(owners)), np.int64)
+    for shard, own in by_shard(owners):
+        if shard in blocks:
+            values[:, own] = unpack(blocks[shard]).reshape(rows, -1)
+    return values
+
+
 def _score(
-    shards: int, prior: Prior, words: Broadcast, seatings: Broadcast, stored: list[dict], answers: list[dict]
+    grid: Grid, prior: Prior, parents: tuple[Parent, ...], smoothed_total: float, held: list[dict], answers: list[dict]
 ) -> dict:
-    vocabulary, tokens = words.value, _tokens(stored[0])
-    keys, numbers, contexts = tokens.keys(), tokens.numbers, tokens.contexts()
-    asked = np.concatenate([of_shard for _, of_shard, _ in by_shard(keys, shards)])
-    of_pairs, of_rare_words = np.split(pc.index_in(keys, pa.array(asked)).to_numpy(), [len(numbers)])
-    answers.sort(key=itemgetter("shard"))
-    customers, tables = (np.concatenate([unpack(each[name]) for each in answers]) for name in ("customers", "tables"))
-
-    from_parent = sum(prior.opening_weight(opened)[contexts] * parent[numbers] for opened, parent in seatings.value)
-    weights = customers[of_pairs] + (from_parent - prior.discount * tables[of_pairs]) / len(seatings.value)
-    chances = weights / (prior.strength + vocabulary.counts[contexts])
-    counts, rare = vocabulary.counts[numbers], numbers == RARE
-    counts[rare] = customers[of_rare_words]
-    chances[rare] *= _share_among_rare_words(counts[rare], prior, vocabulary)
-    baseline = (counts + _SMOOTHING) / (vocabulary.tokens + _SMOOTHING * (vocabulary.distinct + 1))
-
-    starts = np.flatnonzero(contexts == END)
+    tokens = unpack_fields(Tokens, held[0])
+    pairs, places = np.unique(tokens.pairs(), return_inverse=True)
+    contexts, words = pair_of(pairs)
+    customers, tables = _answered(answers, grid.of_pairs(tokens.words[contexts], tokens.words[words]), 2)
+    of_words = _answered(answers, grid.of_words(tokens.words), 1 + 3 * len(parents))
+    counts, seatings = of_words[0], np.split(of_words[1:], len(parents))
+
+    from_parent = sum(
+        prior.opening_weight(opened)[contexts] * parent.probabilities(served - prior.discount * root_tables)[words]
+        for parent, (opened, served, root_tables) in zip(parents, seatings)
+    )
+    weights = customers + (from_parent - prior.discount * tables) / len(parents)
+    chances = weights / (prior.strength + counts[contexts])
+    baseline = (counts + _SMOOTHING) / smoothed_total
+
+    starts = np.flatnonzero(np.roll(tokens.numbers, 1) == END)
     return {
-        "doc_id": stored[0]["doc_ids"],
-        "n_tokens": np.diff(starts, append=len(numbers)),
-        "n_known": np.add.reduceat(np.sign(counts), starts),
-        "base_score": np.add.reduceat(np.log10(baseline), starts),
-        "score": np.add.reduceat(np.log10(chances), starts),
+        "doc_id": held[0]["doc_ids"],
+        "n_tokens": np.diff(starts, append=len(tokens.numbers)),
+        "n_known": np.add.reduceat(np.sign(counts)[tokens.numbers], starts),
+        "base_score": np.add.reduceat(np.log10(baseline)[tokens.numbers], starts),
+        "score": np.add.reduceat(np.log10(chances)[places], starts),
     }
-
-
-def _share_among_rare_words(counts: np.ndarray, prior: Prior, vocabulary: Vocabulary) -> np.ndarray:
-    """Rare words have a restaurant with one table each, in which a new table stands for an unseen word."""
-    weights = np.where(counts > 0, counts - prior.discount, prior.opening_weight(vocabulary.rare_words))
-    return weights / (prior.strength + vocabulary.counts[RARE])

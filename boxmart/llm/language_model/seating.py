@@ -15,6 +15,19 @@ _PARTY = 256
 _ODDS_AT_ONCE = 1 << 17
 
 
+@dataclass(frozen=True)
+class Parent:
+    """The shared parent's total weight of ``seated`` words, that of ``opening`` a table, and its ``outcomes``."""
+
+    seated: float
+    opening: float
+    outcomes: int
+
+    def probabilities(self, weights: np.ndarray) -> np.ndarray:
+        """What it predicts for words of these weights. A new table serves any outcome alike."""
+        return (weights + self.opening / self.outcomes) / (self.seated + self.opening)
+
+
 @dataclass(frozen=True)
 class Prior:
     """The parameters of every restaurant."""
@@ -45,12 +58,9 @@ class Prior:
         log_pulls = np.log(np.maximum(pulls / parties, np.finfo(float).tiny))
         return self._seat(size, parties - larger, log_pulls, random) + self._seat(size + 1, larger, log_pulls, random)
 
-    def root_probabilities(self, customers: np.ndarray, tables: np.ndarray, random=None) -> np.ndarray:
-        """What the shared parent predicts, or with ``random`` a draw around that from its posterior."""
-        weights = np.append(customers - self.discount * tables, self.opening_weight(tables.sum()))
-        if random:
-            weights = random.standard_gamma(weights)
-        return (weights[:-1] + weights[-1] / len(customers)) / weights.sum()
+    def parent(self, customers: int, tables: int, outcomes: int) -> Parent:
+        """The shared parent with so many customers and tables in all."""
+        return Parent(customers - self.discount * tables, self.opening_weight(tables), outcomes)
 
     def _seat(self, size: np.ndarray, parties: np.ndarray, log_pulls: np.ndarray, random) -> np.ndarray:
         tables, log_stirling = parties * (size > 0), _log_stirling(self.discount)

@@ -1,182 +1,258 @@
 """Counting the corpus and sampling its seating.
 
-The counts of all pairs and of all rare words stay in a table, sharded by a hash of the key. Only totals per token go
-to and from the application's own process, and the share that makes a word a token bounds their number.
+All that is known about a word or a pair stays in sharded tables; only a few grand totals reach the application's own
+process. In a sweep the shards of words send their pulls and the parent's probabilities to the shards of pairs, which
+draw their tables and send back how many each word has. Both go along links: a link is a shard of pairs and one side
+of its pairs, and since both ends know its words in order, only the values travel.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
-from math import isqrt
 from operator import itemgetter
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.llm.language_model.blocks import CHUNK_BYTES, END, RARE, Tokens, by_shard, pack, pair_of, unpack, words_of
-from boxmart.llm.language_model.seating import Prior
+from boxmart.llm.language_model.blocks import (
+    CHUNK_BYTES,
+    Grid,
+    PairCounts,
+    Tokens,
+    by_shard,
+    pack,
+    pack_fields,
+    pair_keys,
+    pair_of,
+    sums,
+    unpack,
+    unpack_fields,
+)
+from boxmart.llm.language_model.seating import Parent, Prior
 from boxmart.llm.rows import prompt_shuffle_cleanup, whole_text
-from boxmart.llm.tasks import Batches, chunks, map_batches, map_rows
+from boxmart.llm.tasks import Batches, chunks, map_batches, map_cogroups, map_rows
+from boxmart.operators.joins import stack
 from boxmart.sources.scratch import discard, materialise, materialise_measured
 
-MOST_SHARD_TOKENS = 1 << 22
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The ``words`` that are tokens, by token number, with their ``counts``; and how many rare words there are."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    rare_words: int
-
-    @property
-    def tokens(self) -> int:
-        return int(self.counts.sum())
-
-    @property
-    def distinct(self) -> int:
-        return int(np.count_nonzero(np.delete(self.counts, RARE))) + self.rare_words
+_CONTEXT, _WORD = 0, 1
+_PAIRS = "shard long, contexts binary, words binary, pairs binary, customers binary"
+_WORDS = (
+    "shard long, keys binary, values binary, links array<struct<shard: long, side: long, places: binary>>, "
+    "pulls binary, weights binary, served long, root_tables long, weight double"
+)
+_MESSAGES = "shard long, sender long, side long, values binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model.
+    """A model of so many ``tokens``, of which so many are ``distinct``, with one of ``parents`` per kept sample.
 
-    ``seatings`` holds, per kept sample, the tables in each token's restaurant and what the parent predicts.
-    ``counts`` has a row per shard: its ``keys``, their ``customers``, and their ``tables`` summed over the samples.
+    ``counts`` has a row per shard: its sorted ``keys``, and ``values`` with a column for each key. A pair has its
+    customers and its tables summed over the samples. A word has its count and then, per sample, the tables in its
+    restaurant, its customers in the parent and its tables there.
     """
 
     prior: Prior
-    vocabulary: Broadcast
-    seatings: Broadcast
+    tokens: int
+    distinct: int
+    parents: tuple[Parent, ...]
     counts: DataFrame
-    shards: int
+    grid: Grid
 
 
 @dataclass(frozen=True)
 class _Sweep:
-    """What a sweep is conditioned on. It draws the same tables each time, so a retried task changes nothing."""
+    """A shard draws the same in a sweep each time, so a retried task changes nothing."""
 
     prior: Prior
-    seed: tuple[int, int]
-    pulls: np.ndarray
-    parent: np.ndarray
+    seed: int
+    number: int
+    kept: bool = False
 
-    def tables(self, shard: int, keys: np.ndarray, customers: np.ndarray) -> np.ndarray:
-        contexts, tokens = pair_of(keys)
-        random = np.random.default_rng([*self.seed, shard])
-        return self.prior.draw_tables(customers, self.pulls[contexts] * self.parent[tokens], random)
+    def random(self, shard: int) -> np.random.Generator:
+        return np.random.default_rng([self.seed, self.number, shard + 1])
 
 
 def train_language_model(
-    docs: DataFrame, prior: Prior = Prior(), min_share: float = 1e-6, burn_in: int = 6, samples: int = 4, seed: int = 0
+    docs: DataFrame, prior: Prior = Prior(), burn_in: int = 6, samples: int = 4, seed: int = 0
 ) -> LanguageModel:
     """Learn from the whole ``text`` of every row; null counts as empty, and a repeated row counts again.
 
-    A word is a token of its own if it occurs twice and makes up ``min_share`` of the corpus. The other words share
-    one token, within which each has the probability that its own exact count gives it. Of the Gibbs sweeps, the first
+    Every word has its own restaurant and every pair is counted, however rare. Of the Gibbs sweeps, the first
     ``burn_in`` are dropped and the next ``samples`` kept. The result does not depend on the partitioning.
     """
-    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
-    with prompt_shuffle_cleanup(spark):
-        vocabulary = spark.sparkContext.broadcast(_vocabulary(texts, min_share))
-        tokens = vocabulary.value.tokens
-        shards = max(isqrt(tokens) // 32, tokens // MOST_SHARD_TOKENS, 1)
-        schema = "shard long, keys binary, customers binary"
-        blocks = map_batches(texts, partial(_count_keys, vocabulary, shards), schema)
-        dealt = blocks.repartition("shard").sortWithinPartitions("shard")
-        counts = materialise(map_rows(dealt, _add_up, schema), "pairs")
-        sweeps, seatings = zip(*_gibbs(counts, vocabulary.value, prior, burn_in, samples, seed))
-        seated = materialise(map_rows(counts, partial(_with_tables, sweeps), f"{schema}, tables binary"), "seated")
-    discard(counts)
-    return LanguageModel(prior, vocabulary, spark.sparkContext.broadcast(seatings), seated, shards)
-
-
-def _vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
-    counted = map_batches(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    is_word = F.col("word") != END
-    totals = {"tokens": F.sum("n"), "ends": F.sum(F.when(~is_word, F.col("n"))), "words": F.count_if(is_word)}
-    table, seen = materialise_measured(counted, "words", **totals)
-    tokens, ends = seen["tokens"] or 0, seen["ends"] or 0
-    frequent = table.where(is_word & (F.col("n") >= max(2, min_share * tokens))).toArrow()
-    discard(table)
-    words, counts = map(np.asarray, frequent.sort_by([("n", "descending"), ("word", "ascending")]).columns)
-    return Vocabulary(
-        words=np.concatenate([[END, RARE], words]),
-        counts=np.concatenate([[ends, tokens - ends - counts.sum()], counts]),
-        rare_words=seen["words"] - len(words),
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        pairs, grid, tokens = _pair_table(docs)
+        uses = map_rows(pairs, partial(_name_words, grid), f"{_MESSAGES}, keys binary")
+        words, seen = _word_table(map_rows(_dealt(uses), partial(_gather_words, _Sweep(prior, seed, 0)), _WORDS))
+        # Every word starts at one table of the parent. The end and an unseen word are outcomes even without any text.
+        distinct, random = seen["root_tables"], np.random.default_rng(seed)
+        outcomes = max(distinct, 1) + 1
+        parent, parents, kept = prior.parent(tokens, distinct, outcomes), [], []
+        for number in range(1, burn_in + samples + 1):
+            sweep, before = _Sweep(prior, seed, number, kept=number > burn_in), words
+            drawn = _drawn_tables(pairs, words, parent, sweep)
+            reseat = partial(_reseat_words, sweep, prior.draw_pulls(seen["root_tables"], random) / outcomes)
+            totals = drawn.where(F.col("shard") < grid.size)
+            words, seen = _word_table(map_cogroups(words.drop("pulls", "weights"), totals, ["shard"], reseat, _WORDS))
+            discard(before)
+            parent = Parent(float(seen["weight"]), random.gamma(prior.opening_weight(seen["root_tables"])), outcomes)
+            if sweep.kept:
+                kept.append(drawn)
+                parents.append(prior.parent(seen["served"], seen["root_tables"], outcomes))
+        tables = stack(kept).where(F.col("shard") >= grid.size)
+        seated = map_cogroups(pairs, tables, ["shard"], _with_tables, "shard long, keys binary, values binary")
+        counts = materialise(seated.union(words.select(*seated.columns)), "seated")
+    discard(pairs, words, *kept)
+    return LanguageModel(prior, tokens, distinct, tuple(parents), counts, grid)
+
+
+def _pair_table(docs: DataFrame) -> tuple[DataFrame, Grid, int]:
+    """The counts of all pairs, the grid that they are sharded by, and the number of tokens."""
+    encoded = map_batches(docs.select(whole_text().alias("text")), _encode, "size long, words binary, numbers binary")
+    stored, seen = materialise_measured(encoded, "tokens", tokens=F.sum("size"))
+    grid = Grid.for_tokens(tokens := seen["tokens"] or 0)
+    blocks = map_rows(stored, partial(_count_pairs, grid), _PAIRS)
+    pairs = materialise(map_rows(_dealt(blocks), _add_up, _PAIRS), "pairs")
+    discard(stored)
+    return pairs, grid, tokens
+
+
+def _word_table(shards: DataFrame) -> tuple[DataFrame, dict]:
+    """The shards of words with the parent's totals. Unlike doubles, decimals have the same sum in any order."""
+    weight = F.sum(F.col("weight").cast("decimal(38, 18)"))
+    table, seen = materialise_measured(
+        shards, "words", served=F.sum("served"), root_tables=F.sum("root_tables"), weight=weight
     )
+    return table, {name: total or 0 for name, total in seen.items()}
 
 
-def _gibbs(
-    counts: DataFrame, vocabulary: Vocabulary, prior: Prior, burn_in: int, samples: int, seed: int
-) -> Iterator[tuple[Broadcast, tuple[np.ndarray, np.ndarray]]]:
-    """Each kept sweep, with the tables per restaurant and the parent's predictions that it led to."""
-    random, size = np.random.default_rng(seed), len(vocabulary.words)
-    opened, root_tables = vocabulary.counts**prior.discount, np.sign(vocabulary.counts)
-    parent = prior.root_probabilities(vocabulary.counts, root_tables)
-    for number in range(1, burn_in + samples + 1):
-        given = _Sweep(prior, (seed, number), prior.draw_pulls(opened, random), parent)
-        sweep = counts.sparkSession.sparkContext.broadcast(given)
-        per_task = map_batches(counts, partial(_count_tables, sweep), "token long, opened long, served long")
-        totals = per_task.groupBy("token").sum("opened", "served").toArrow()
-        tokens, *sums = (column.to_numpy() for column in totals.columns)
-        opened, served = np.zeros((2, size), np.int64)
-        opened[tokens], served[tokens] = sums
-
-        root_pulls = np.full(size, prior.draw_pulls(root_tables.sum(), random) / size)
-        root_tables = prior.draw_tables(served, root_pulls, random)
-        parent = prior.root_probabilities(served, root_tables, random)
-        if number > burn_in:
-            yield sweep, (opened, prior.root_probabilities(served, root_tables))
-        else:
-            sweep.destroy()
-
-
-def _count_words(batches: Batches) -> Iterator[dict]:
-    for chunk in chunks(batches, CHUNK_BYTES):
-        words, counts = np.unique(words_of(chunk), return_counts=True)
-        yield {"word": words, "n": counts}
+def _drawn_tables(pairs: DataFrame, words: DataFrame, parent: Parent, sweep: _Sweep) -> DataFrame:
+    given = map_rows(words.select("shard", "links", "pulls", "weights"), partial(_send_odds, parent), _MESSAGES)
+    drawn = map_cogroups(pairs.drop("contexts", "words"), given, ["shard"], partial(_reseat_pairs, sweep), _MESSAGES)
+    return materialise(drawn, "tables") if sweep.kept else drawn
 
 
-def _count_keys(vocabulary: Broadcast, shards: int, batches: Batches) -> Iterator[dict]:
-    for chunk in chunks(batches, CHUNK_BYTES):
-        owners, keys, counts = zip(*by_shard(Tokens.of(chunk, vocabulary.value.words).keys(), shards))
-        yield {"shard": owners, "keys": list(map(pack, keys)), "customers": list(map(pack, counts))}
+def _dealt(blocks: DataFrame) -> DataFrame:
+    return blocks.repartition("shard").sortWithinPartitions("shard")
 
 
-def _add_up(rows: Iterator[dict]) -> Iterator[dict]:
-    for shard, blocks in groupby(rows, itemgetter("shard")):
-        keys, counts = map(np.concatenate, zip(*((unpack(each["keys"]), unpack(each["customers"])) for each in blocks)))
-        distinct, places = np.unique(keys, return_inverse=True)
-        yield {"shard": shard, "keys": pack(distinct), "customers": pack(np.bincount(places, counts))}
+def _encode(batches: Batches) -> Iterator[dict]:
+    for chunk in chunks(batches, CHUNK_BYTES):
+        words, numbers = Tokens.of(chunk)
+        yield {"size": [len(numbers)], "words": [pack(words)], "numbers": [pack(numbers)]}
 
 
-def _pairs(block: dict) -> tuple[int, np.ndarray, np.ndarray]:
-    """How many rare words a shard's keys begin with, and the keys and customers of the pairs after them."""
-    keys = unpack(block["keys"])
-    rare_words = int(np.searchsorted(keys, 0))
-    return rare_words, keys[rare_words:], unpack(block["customers"])[rare_words:]
+def _count_pairs(grid: Grid, stored: Iterator[dict]) -> Iterator[dict]:
+    for chunk in stored:
+        tokens = unpack_fields(Tokens, chunk)
+        pairs, counts = np.unique(tokens.pairs(), return_counts=True)
+        contexts, words = (tokens.words[places] for places in pair_of(pairs))
+        for shard, own in by_shard(grid.of_pairs(contexts, words)):
+            yield {"shard": shard, **pack_fields(PairCounts.of(contexts[own], words[own], counts[own]))}
 
 
-def _count_tables(sweep: Broadcast, batches: Batches) -> Iterator[dict]:
-    """Per token, the tables ``opened`` in its restaurant and those at which it is ``served``."""
-    opened, served = np.zeros((2, len(sweep.value.parent)), np.int64)
-    for block in (row for batch in batches for row in batch.to_pylist()):
-        _, keys, customers = _pairs(block)
-        tables = sweep.value.tables(block["shard"], keys, customers)
-        for totals, tokens in zip((opened, served), pair_of(keys)):
-            np.add.at(totals, tokens, tables)
-    seen = np.flatnonzero(opened + served)
-    yield {"token": seen, "opened": opened[seen], "served": served[seen]}
+def _add_up(rows: Iterator[dict]) -> Iterator[dict]:
+    for shard, blocks in groupby(rows, itemgetter("shard")):
+        parts = (unpack_fields(PairCounts, block) for block in blocks)
+        columns = map(np.concatenate, zip(*((*part.hashes(), part.customers) for part in parts)))
+        yield {"shard": shard, **pack_fields(PairCounts.of(*columns))}
 
 
-def _with_tables(sweeps: tuple[Broadcast, ...], blocks: Iterator[dict]) -> Iterator[dict]:
+def _name_words(grid: Grid, blocks: Iterator[dict]) -> Iterator[dict]:
+    """Tell the shards of words which of them stand on either side of a shard's pairs, and how often."""
+    for block in blocks:
+        held = unpack_fields(PairCounts, block)
+        for side, words, places in zip((_CONTEXT, _WORD), (held.contexts, held.words), pair_of(held.pairs)):
+            link, counts = {"sender": block["shard"], "side": side}, sums(places, held.customers)
+            for shard, own in by_shard(grid.of_words(words)):
+                yield {"shard": shard, **link, "values": pack(counts[own]), "keys": pack(words[own])}
+
+
+def _gather_words(sweep: _Sweep, rows: Iterator[dict]) -> Iterator[dict]:
+    for shard, group in groupby(rows, itemgetter("shard")):
+        uses = list(group)
+        named = [unpack(use["keys"]) for use in uses]
+        keys, places = np.unique(np.concatenate(named), return_inverse=True)
+        links = [
+            {"shard": use["sender"], "side": use["side"], "places": pack(np.diff(own, prepend=0))}
+            for use, own in zip(uses, np.split(places, np.cumsum([len(each) for each in named])))
+        ]
+        _, counts = _totals(links, uses, len(keys))
+        state = _word_state(sweep.prior, counts**sweep.prior.discount, counts, np.sign(counts), sweep.random(shard))
+        yield {"shard": shard, "keys": pack(keys), "values": pack(counts), "links": links, **state}
+
+
+def _word_state(
+    prior: Prior, opened: np.ndarray, served: np.ndarray, root_tables: np.ndarray, random: np.random.Generator
+) -> dict:
+    """What the next sweep is conditioned on: each restaurant's pull, and a draw of each word's weight in the parent."""
+    weights = random.standard_gamma(served - prior.discount * root_tables).astype("<f4")
+    return {
+        "pulls": prior.draw_pulls(opened, random).astype("<f4").tobytes(),
+        "weights": weights.tobytes(),
+        "served": int(served.sum()),
+        "root_tables": int(root_tables.sum()),
+        "weight": float(weights.sum(dtype=float)),
+    }
+
+
+def _places(link: dict) -> np.ndarray:
+    """Where a link's words stand in their shard. They are stored as steps, which compress better."""
+    return unpack(link["places"]).cumsum()
+
+
+def _totals(links: list[dict], messages: list[dict], size: int) -> np.ndarray:
+    """Per side and word, the sum of what was sent along the links."""
+    sent = {(message["sender"], message["side"]): message["values"] for message in messages}
+    totals = np.zeros((2, size), np.int64)
+    for link in links:
+        totals[link["side"], _places(link)] += unpack(sent[link["shard"], link["side"]])
+    return totals
+
+
+def _send_odds(parent: Parent, blocks: Iterator[dict]) -> Iterator[dict]:
     for block in blocks:
-        rare_words, keys, customers = _pairs(block)
-        tables = sum(sweep.value.tables(block["shard"], keys, customers) for sweep in sweeps)
-        yield {**block, "tables": pack(np.pad(tables, (rare_words, 0)))}
+        pulls, weights = (np.frombuffer(block[name], "<f4") for name in ("pulls", "weights"))
+        odds = {_CONTEXT: pulls, _WORD: parent.probabilities(weights).astype("<f4")}
+        for link in block["links"]:
+            values = odds[link["side"]][_places(link)].tobytes()
+            yield {"shard": link["shard"], "sender": block["shard"], "side": link["side"], "values": values}
+
+
+def _reseat_pairs(sweep: _Sweep, held: list[dict], messages: list[dict]) -> dict:
+    """Draw a shard's tables, and answer each message with their sums per word. Kept tables go to the shard itself."""
+    (block,), messages = held, sorted(messages, key=itemgetter("sender"))
+    sides = [[message for message in messages if message["side"] == side] for side in (_CONTEXT, _WORD)]
+    odds = [[np.frombuffer(message["values"], "<f4") for message in side] for side in sides]
+    places = pair_of(unpack(block["pairs"]))
+    pulls, parent = (np.concatenate(values, dtype=float)[own] for values, own in zip(odds, places))
+    tables = sweep.prior.draw_tables(unpack(block["customers"]), pulls * parent, sweep.random(block["shard"]))
+
+    answers = [(block["shard"], None, pack(tables))] if sweep.kept else []
+    for side, values, own in zip(sides, odds, places):
+        totals = np.split(sums(own, tables), np.cumsum([len(each) for each in values]))
+        answers += [(message["sender"], message["side"], pack(each)) for message, each in zip(side, totals)]
+    return dict(zip(("shard", "side", "values"), zip(*answers)), sender=[block["shard"]] * len(answers))
+
+
+def _reseat_words(sweep: _Sweep, root_pull: float, held: list[dict], messages: list[dict]) -> dict:
+    """Add up the tables ``opened`` in each word's restaurant and those at which it is ``served``; seat the latter."""
+    (block,) = held
+    size, random = len(unpack(block["keys"])), sweep.random(block["shard"])
+    opened, served = _totals(block["links"], messages, size)
+    root_tables = sweep.prior.draw_tables(served, np.full(size, root_pull), random)
+    block |= _word_state(sweep.prior, opened, served, root_tables, random)
+    if sweep.kept:
+        block["values"] = pack(np.concatenate([unpack(block["values"]), opened, served, root_tables]))
+    return {name: [value] for name, value in block.items()}
+
+
+def _with_tables(held: list[dict], samples: list[dict]) -> dict:
+    (block,) = held
+    counts = unpack_fields(PairCounts, block)
+    keys = pair_keys(*counts.hashes())
+    order, values = np.argsort(keys), np.stack([counts.customers, sum(unpack(each["values"]) for each in samples)])
+    return {"shard": [block["shard"]], "keys": [pack(keys[order])], "values": [pack(values[:, order])]}

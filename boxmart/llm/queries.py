@@ -18,6 +18,7 @@ from boxmart.llm.quality import assess_quality
 from boxmart.llm.repeats import remove_repeats
 from boxmart.llm.urls import ALLOW, BLOCK, filter_urls, rule_table
 from boxmart.sources.folder import spread
+from boxmart.sources.scratch import discard
 
 URL_RULES = (
     (BLOCK, "net", "/"),
@@ -107,8 +108,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score under a model of nine tenths of them. One without an id is scored but not learned."""
     docs, held_out = _documents(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     model = train_language_model(docs.where(~held_out))
-    train_tokens = F.lit(model.vocabulary.value.tokens).cast("long")
+    train_tokens = F.lit(model.tokens).cast("long")
     scores = score_documents(docs, model).withColumns({"held_out": held_out, "train_tokens": train_tokens})
+    discard(model.counts)
     counts = ["n_tokens", "n_known", "train_tokens"]
     return scores.select("doc_id", "held_out", *counts, "base_score", "score", "perplexity")
 

@@ -90,6 +90,25 @@ def test_the_outcomes_after_a_word_have_probabilities_that_sum_to_one(spark):
     assert first_word.sum() + chance[""] == pytest.approx(1)
 
 
+def test_words_seen_once_have_their_own_restaurants_and_pairs(spark):
+    # Every pair of words has one customer and so one table, which fixes its probability but for the parent's share.
+    prior, corpus = Prior(), frame(spark, [(n, f"a{n} b{n} c{n}") for n in range(5000)])
+    model = train_language_model(corpus, prior, burn_in=1, samples=1)
+    texts = [text for n in range(100) for text in (f"a{n} b{n}", f"a{n} b{n + 1}")]
+    scores = np.array([row.score for row in sorted(score_documents(frame(spark, enumerate(texts)), model).collect())])
+    expected = 1 + (1 - prior.discount) / (prior.opening_weight(1) / 20_000)
+    assert 10 ** (scores[::2] - scores[1::2]) == pytest.approx(expected, rel=0.01)
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark):
+    docs = frame(spark, [(n, f"{chain(n)} {prose(n)}") for n in range(200)])
+
+    def scores(rows):
+        return sorted(score_documents(rows, train_language_model(rows, burn_in=1, samples=1)).collect())
+
+    assert scores(docs.coalesce(1)) == scores(docs.repartition(5))
+
+
 def test_empty_tables(spark):
     model = train_language_model(frame(spark, []), burn_in=0, samples=1)
     assert score_documents(frame(spark, []), model).collect() == []
