@@ -6,10 +6,13 @@ within its own row; nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterator
+from array import array
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import cache
+from itertools import islice
 from typing import NamedTuple
 
 import zstandard
@@ -42,15 +45,14 @@ _FINDINGS = (
 class LicenseScan:
     """The ``templates`` (license and wording) to look for, and how.
 
-    A block reaches ``margin`` characters around each match of ``cues``. Its ``finalists`` best templates are
-    compared, if they save ``min_saving`` of their own size. A template is found if at most ``max_difference`` of its
-    words differ, and confirmed if none of them is a version number, part of the license's name or a decisive word
-    (such as "not").
+    Around each match of ``cues``, as many words are searched as the longest template can have with its differences.
+    A block's ``finalists`` best templates are compared, if they save ``min_saving`` of their own size. A template is
+    found if at most ``max_difference`` of its words differ, and confirmed if none of them is a version number, part of
+    the license's name or a decisive word (such as "not").
     """
 
     templates: tuple[tuple[str, str], ...] = TEMPLATES
     cues: str = _CUES
-    margin: int = 160
     finalists: int = 8
     min_saving: float = 0.25
     max_difference: float = 0.2
@@ -83,10 +85,11 @@ def scan_licenses(docs: DataFrame, scan: LicenseScan = LicenseScan()) -> DataFra
 
 
 class _Template:
-    def __init__(self, name: str, text: str):
+    def __init__(self, name: str, text: str, max_difference: float):
         self.name = name
         self.name_words = {_normal(word) for word in _WORD.findall(name)}
         self.words = [_normal(word) for word in _WORD.findall(text)]
+        self.reach = len(self.words) + int(max_difference * len(self.words))
         self.content = _spelled_out(self.words)
         self.compressor = _compressor(self.content)
 
@@ -95,8 +98,8 @@ class _Scanner:
     def __init__(self, scan: LicenseScan):
         self.scan = scan
         self.cues = re.compile(scan.cues, re.IGNORECASE)
-        self.templates = [_Template(name, text) for name, text in sorted(scan.templates)]
-        self.longest = max((len(template.words) for template in self.templates), default=1)
+        self.templates = [_Template(name, text, scan.max_difference) for name, text in sorted(scan.templates)]
+        self.reach = max((template.reach for template in self.templates), default=1)
         self.unaided = _compressor(bytes(8))
 
     def findings(self, text: str) -> list[Finding]:
@@ -110,18 +113,25 @@ class _Scanner:
 
     def _blocks(self, text: str) -> Iterator[list[re.Match]]:
         """The words near cues, in blocks that overlap enough for every template to lie whole in one."""
-        margin, stride = self.scan.margin, 2 * self.longest
-        near_cues = ((max(0, cue.start() - margin), cue.end() + margin) for cue in self.cues.finditer(text))
-        for start, end in merged(near_cues):
-            words = list(_WORD.finditer(text, start, end))
-            for first in range(0, max(len(words) - stride, 1), stride):
-                yield words[first : first + 2 * stride]
-
-    def _search(self, block: list[re.Match]) -> Iterator[Finding]:
+        reach, stride = self.reach, 2 * self.reach
+        starts = array("q", map(re.Match.start, _WORD.finditer(text)))
+        cues = self._cue_words(text, starts, 0, len(text))
+        for first, end in merged((max(0, first - reach), min(end + reach, len(starts))) for first, end in cues):
+            for at in range(first, min(max(end - stride, first + 1), end), stride):
+                yield list(islice(_WORD.finditer(text, starts[at]), min(2 * stride, end - at)))
+
+    def _cue_words(self, text: str, starts: Sequence[int], start: int, end: int) -> Iterator[tuple[int, int]]:
+        """The cues in a part of the text, as stretches of the words that begin at ``starts``."""
+        for cue in self.cues.finditer(text, start, end):
+            yield bisect_left(starts, cue.start()), bisect_left(starts, cue.end())
+
+    def _search(self, block: list[re.Match], rank: Callable | None = None) -> Iterator[Finding]:
         """The finding that explains most of a block's words, and then those on either side of it."""
-        words = [_normal(word[0]) for word in block]
+        if not block:
+            return
+        words, rank = [_normal(word[0]) for word in block], rank or cache(self._ranked)
         best, best_merit = None, (0, False)
-        for saving, template in self._finalists(words):
+        for saving, template in self._finalists(block, words, rank):
             distance, first, end = closest_stretch(template.words, words)
             if distance > self.scan.max_difference * len(template.words):
                 continue
@@ -133,14 +143,27 @@ class _Scanner:
                 best, best_merit = (Finding(template.name, *place, saving, differences, confirmed), first, end), merit
         if best:
             finding, first, end = best
-            yield from (finding, *self._search(block[:first]), *self._search(block[end:]))
-
-    def _finalists(self, words: list[str]) -> list[tuple[float, _Template]]:
-        content = _spelled_out(words)
-        unaided = len(self.unaided.compress(content))
+            yield from (finding, *self._search(block[:first], rank), *self._search(block[end:], rank))
+
+    def _finalists(self, block: list[re.Match], words: list[str], rank: Callable) -> list[tuple[float, _Template]]:
+        """The best templates for the block and for each cue, since a short notice saves too little of a long block."""
+        starts, entries = [word.start() for word in block], [*rank(tuple(words), 0, len(words))]
+        for first, end in self._cue_words(block[0].string, starts, starts[0], block[-1].end()):
+            skipped = max(0, first - self.reach)
+            entries += rank(tuple(words[skipped : end + self.reach]), first - skipped, end - skipped)
+        best = {}
+        for saving, template in sorted(entries, key=lambda entry: (-entry[0], entry[1].name)):
+            best.setdefault(template, (saving, template))
+        return list(best.values())
+
+    def _ranked(self, words: Sequence[str], first: int, end: int) -> list[tuple[float, _Template]]:
+        """The templates that save the most on a stretch of the words and what lies within their own reach of it."""
+        reaches = {template.reach for template in self.templates}
+        contents = {reach: _spelled_out(words[max(0, first - reach) : end + reach]) for reach in reaches}
+        unaided = {reach: len(self.unaided.compress(content)) for reach, content in contents.items()}
         savings = [
-            ((unaided - len(template.compressor.compress(content))) / len(template.content), template)
-            for template in self.templates
+            ((unaided[each.reach] - len(each.compressor.compress(contents[each.reach]))) / len(each.content), each)
+            for each in self.templates
         ]
         ranked = sorted((entry for entry in savings if entry[0] >= self.scan.min_saving), key=lambda entry: -entry[0])
         return ranked[: self.scan.finalists]
@@ -165,7 +188,7 @@ def _normal(word: str) -> str:
     return _SPELLINGS.get(word, word)
 
 
-def _spelled_out(words: list[str]) -> bytes:
+def _spelled_out(words: Sequence[str]) -> bytes:
     return f" {' '.join(words)} ".encode()
 
 

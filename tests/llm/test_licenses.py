@@ -1,7 +1,9 @@
 import textwrap
 
+import pytest
+
 from boxmart.llm.license_texts import TEMPLATES
-from boxmart.llm.licenses import scan_licenses
+from boxmart.llm.licenses import LicenseScan, scan_licenses
 from tests.llm.texts import frame, in_order, prose, with_clashes
 
 MIT = TEMPLATES[0][1]
@@ -21,6 +23,22 @@ def test_every_template_is_found_among_prose_however_it_is_laid_out(spark):
         assert [(found.license, found.differences, found.confirmed) for found in row.findings] == [(name, [], True)]
 
 
+@pytest.mark.parametrize("width, indent", [(80, 16), (72, 12), (440, 400)])
+def test_every_template_is_found_however_deeply_it_is_indented(spark, width, indent):
+    wrapper = textwrap.TextWrapper(width, initial_indent=" " * indent, subsequent_indent=" " * indent)
+    texts = [f"{prose(n, 300)}\n{wrapper.fill(text)}\n{prose(n + 500, 300)}" for n, (_, text) in enumerate(TEMPLATES)]
+    for row, (name, _) in zip(scanned(spark, *texts), TEMPLATES, strict=True):
+        assert [(found.license, found.differences, found.confirmed) for found in row.findings] == [(name, [], True)]
+
+
+def test_one_cue_at_either_end_reaches_a_whole_template_with_added_words(spark):
+    # The license is made up for the test.
+    for wording in (f"Permission {prose(1, 50)} | {prose(2, 49)}", f"{prose(1, 50)} | {prose(2, 49)} permission"):
+        docs = frame(spark, [(1, f"{prose(3, 300)} {wording.replace('|', 'added ' * 20)} {prose(4, 300)}")])
+        (row,) = scan_licenses(docs, LicenseScan(templates=(("Made-Up", wording),))).collect()
+        assert [found.differences for found in row.findings] == [["+" + " ".join(["added"] * 20)]]
+
+
 def test_differences_in_wording_are_listed_and_decisive_ones_deny_confirmation(spark):
     # The licenses are altered on purpose.
     harmless, negated, other_version = scanned(
