@@ -3,6 +3,8 @@
 A template is a black box: a function from turns to text. Ever longer prefixes of a conversation are rendered. What
 one output adds to the one before is the span of the new turn, and an output that does not begin with the one before
 shows that the template rewrites history.
+
+A template whose output is always that of its single turns, joined, can say so with a true ``concatenates`` attribute.
 """
 
 import hashlib
@@ -15,7 +17,7 @@ from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named, record
@@ -37,6 +39,8 @@ _SUMMED = ("n_turns", "loss_chars", "formatted_chars")
 class ChatML:
     """The ChatML template. Backslashes escape control strings, so that no text can open or close a turn."""
 
+    concatenates = True
+
     _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 
     def __call__(self, turns: Sequence[Turn]) -> str:
@@ -63,31 +67,23 @@ def format_chats(
 ) -> DataFrame:
     """One row per conversation: ``conv_id``, ``part``, ``whole``, ``formatted``, ``spans`` and ``rewrites_history``.
 
-    ``turns`` has ``conv_id``, ``turn`` (counting from 0), ``role`` and ``text``. Each span gives a turn's role, its
+    ``turns`` has ``conv_id``, ``turn`` (to order them by), ``role`` and ``text``. Each span gives a turn's role, its
     place with markup (``start``, ``end``), the place of its text (``text_start``, ``text_end``) in code points, and
     whether the ``loss`` covers that text. If the template rewrites history, turns have no place of their own: start
     and end are null, and the texts are located in the final output, null for those that it drops.
 
-    So that no conversation outgrows a task, each ``max_turns`` of its turn numbers are formatted as a chat of their
-    own, in a row of their own. Sorting by ``part`` puts those in order; ``whole`` marks a conversation's only row.
+    If the template ``concatenates``, a conversation of over ``max_turns`` turns is spread over tasks, with a row for
+    each ``max_turns`` of them. Joined in order of ``part``, those are the whole output; ``whole`` marks a
+    conversation's only row. Any other template may look at all earlier turns, so it gets each conversation uncut.
 
-    Null texts and roles count as empty, and texts of any length stay whole. Null turns come first, as a part of
-    their own. Tied turns are ordered by role and text, and a repeated row is a repeated turn. Rows without a
-    ``conv_id`` are one conversation. Other columns are ignored; no rows give no rows.
+    Null texts and roles count as empty, and texts of any length stay whole. Null turns come first. Tied turns are
+    ordered by role and text, and a repeated row is a repeated turn. Rows without a ``conv_id`` are one conversation.
+    Other columns are ignored; no rows give no rows.
     """
     # Within a record, a null id or stretch is a key like any other.
-    stretch = record(conv_id=F.col("conv_id"), number=F.floor(F.col("turn") / max_turns))
-    placed = turns.select("turn", *named(role=F.coalesce("role", F.lit("")), text=whole_text(), stretch=stretch))
-    # Tied turns can overfill a stretch of turn numbers.
-    number = F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text"))
-    part, whole = F.array("stretch.number", "overflow"), F.isnotnull("whole")
-    parts = (
-        placed.withColumn("overflow", F.floor((number - 1) / max_turns))
-        .groupBy("stretch", "overflow")
-        .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-        .join(_whole_stretches(placed, max_turns), "stretch", "left")
-        .select("stretch.conv_id", *named(part=part, whole=whole), "turns")
-    )
+    chat = record(conv_id=F.col("conv_id"))
+    placed = turns.select("turn", *named(role=F.coalesce("role", F.lit("")), text=whole_text(), chat=chat))
+    parts = _cut_chats(placed, max_turns) if getattr(template, "concatenates", False) else _whole_chats(placed)
     schema = f"{_part_fields(turns)}, formatted string, spans array<{_SPAN}>, rewrites_history boolean"
     return map_rows(parts, partial(_format_parts, template, frozenset(loss_roles)), schema)
 
@@ -143,16 +139,39 @@ def _id_field(rows: DataFrame) -> str:
 
 
 def _part_fields(rows: DataFrame) -> str:
-    return f"{_id_field(rows)}, part array<long>, whole boolean"
+    return f"{_id_field(rows)}, part long, whole boolean"
+
+
+def _turns_in_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
 
 
-def _whole_stretches(placed: DataFrame, max_turns: int) -> DataFrame:
-    """The stretches that hold all of their conversation in one part, found without reading a text."""
-    extents = placed.groupBy("stretch.conv_id").agg(
-        *named(stretch=F.min("stretch"), last=F.max("stretch"), turns=F.count("*"))
+def _whole_chats(placed: DataFrame) -> DataFrame:
+    chats = placed.groupBy("chat").agg(_turns_in_order())
+    return chats.select("chat.conv_id", *named(part=F.lit(0).cast("long"), whole=F.lit(True)), "turns")
+
+
+def _cut_chats(placed: DataFrame, max_turns: int) -> DataFrame:
+    """The conversations in parts of ``max_turns`` turns.
+
+    So that no task sorts a whole long conversation, turns are ranked within stretches of their numbers, and the sizes
+    of the stretches before are added.
+    """
+    long = placed.groupBy("chat").count().where(F.col("count") > max_turns)
+    stretch = record(chat=F.col("chat"), number=F.floor(F.col("turn") / max_turns))
+    sizes = placed.select("chat", "turn").join(long, "chat", "left_semi").groupBy(stretch.alias("stretch")).count()
+    before = F.sum("count").over(Window.partitionBy("stretch.chat").orderBy("stretch.number")) - F.col("count")
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("stretch").orderBy("turn", "role", "text")) - 1
+    parts = (
+        placed.join(long, "chat", "left_semi")
+        .withColumn("stretch", stretch)
+        .join(sizes.withColumn("before", before), "stretch")
+        .withColumn("part", F.floor(rank / max_turns))
+        .groupBy("chat", "part")
+        .agg(_turns_in_order())
+        .select("chat.conv_id", "part", F.lit(False).alias("whole"), "turns")
     )
-    single = extents.where((F.col("stretch") == F.col("last")) & (F.col("turns") <= max_turns))
-    return single.select("stretch", F.lit(True).alias("whole"))
+    return _whole_chats(placed.join(long, "chat", "left_anti")).union(parts)
 
 
 def _format_parts(template: Template, loss_roles: frozenset[str], parts: Iterator[dict]) -> Iterator[dict]:

@@ -60,7 +60,7 @@ def test_what_is_read_back_equals_the_source_also_for_odd_and_oversized_conversa
     Random(0).shuffle(rows)
     chats = format_chats(with_clashes(frame(spark, rows, SCHEMA)), ChatML(), max_turns=16)
     assert max(len(row.spans) for row in chats.select("spans").collect()) == 16
-    assert in_order(chats.where("whole").select("conv_id").collect()) == in_order([(1,), (5,), (6,), (None,)])
+    assert in_order(chats.where("whole").select("conv_id").collect()) == in_order([(1,), (2,), (5,), (6,), (None,)])
 
     expected = []
     for conv_id, given in conversations.items():
@@ -72,5 +72,30 @@ def test_what_is_read_back_equals_the_source_also_for_odd_and_oversized_conversa
     assert in_order(read_back(chats, ChatML()).collect()) == in_order(expected)
 
 
+def test_conversations_are_cut_by_the_count_of_turns_and_not_by_their_numbers(spark):
+    numbers = {1: [0, 1000, 2000], 2: [None, -7, 0, 1, 1, 2, 1000, 2000]}
+    rows = [(conv_id, turn, "user", str(turn)) for conv_id, turns in numbers.items() for turn in turns]
+    chats = sorted(format_chats(frame(spark, rows[::-1], SCHEMA), ChatML(), max_turns=3).collect())
+    assert [(*row[:3], [turn.text for turn in ChatML().parse(row.formatted)]) for row in chats] == [
+        (1, 0, True, ["0", "1000", "2000"]),
+        (2, 0, False, ["None", "-7", "0"]),
+        (2, 1, False, ["1", "1", "2"]),
+        (2, 2, False, ["1000", "2000"]),
+    ]
+
+
+def test_a_template_that_looks_back_sees_all_of_a_long_conversation(spark):
+    def numbered(turns):
+        return "<s>" + "".join(f"{number}. {text}\n" for number, (_, text) in enumerate(turns))
+
+    def last_nine(turns):
+        return "".join(f"[{text}]" for _, text in turns[-9:])
+
+    turns = frame(spark, [(1, number, *turn) for number, turn in enumerate(TALK * 3)], SCHEMA)
+    for template, rewrites in ((numbered, False), (last_nine, True)):
+        chats = format_chats(turns, template, max_turns=4).collect()
+        assert [(row.formatted, row.rewrites_history) for row in chats] == [(template(TALK * 3), rewrites)]
+
+
 def test_no_turns_give_no_rows(spark):
     assert read_back(format_chats(frame(spark, [], SCHEMA), ChatML()), ChatML()).collect() == []
