@@ -16,7 +16,7 @@ from boxmart.functions.seasons import end_of, season_containing, today, yesterda
 from boxmart.ingest import loads
 from boxmart.ingest.feeds import BOX_SCORES, GAME_LISTS, ROSTERS, STANDINGS, Feed
 from boxmart.ingest.responses import ACCEPTED, Responses, landed
-from boxmart.operators.joins import matching, stack, without
+from boxmart.operators.joins import matching, stack, unbroadcast, without
 from boxmart.schemas import (
     FAILED_GAMES,
     FAILED_ROSTERS,
@@ -173,14 +173,14 @@ def _newly_listed(lists: Responses, before: DataFrame) -> DataFrame:
     games = lists.rows.withColumn("game_id", F.explode("records.game_id"))
     first = games.groupBy(*key).agg(F.min("fetched_at").alias("fetched_at"))
     known = [*(first[column].eqNullSafe(before[column]) for column in key), before.fetched_at <= first.fetched_at]
-    return first.join(before, known, "left_anti")
+    return first.join(unbroadcast(before), known, "left_anti")
 
 
 def _marked(games: DataFrame, staging: Store, skip_staged: bool) -> DataFrame:
     """The games, each marked as ``skipped`` or not."""
     if not skip_staged:
         return games.withColumn("skipped", F.lit(False))
-    boxed = staging.around(STG_PLAYER_BOX, games).groupBy("game_id").count()
+    boxed = unbroadcast(staging.around(STG_PLAYER_BOX, games).groupBy("game_id").count())
     marked = games.join(boxed, "game_id", "left").select("game_id", F.isnotnull("count").alias("skipped"))
     return materialise(marked, "listed-games")
 
@@ -191,7 +191,7 @@ def _finish(
     """Commit a job's changes together with its ``failures``, and count the verdicts on its ``listings``."""
     known, has_failed = staging.read(failures), F.col("outcome") == "failed"
     failed, settled = (outcomes.where(which).select(*failures.key) for which in (has_failed, ~has_failed))
-    noted = Merge(failures, without(failed, known), stale=matching(known, settled), search=False)
+    noted = Merge(failures, without(failed, known), stale=matching(known, unbroadcast(settled)), search=False)
 
     is_accepted = F.expr(ACCEPTED)
     skipped = F.coalesce(F.sum(F.when(is_accepted, F.col("out_of_scope"))), F.lit(0))
@@ -210,7 +210,7 @@ def _outcomes(work: DataFrame, answers: Responses) -> DataFrame:
         .groupBy(*request)
         .agg(F.count_distinct("key").alias("written"))
     )
-    return work.join(written, request, "left").selectExpr(
+    return work.join(unbroadcast(written), request, "left").selectExpr(
         *request,
         "CASE WHEN skipped THEN 'skipped' WHEN written IS NULL THEN 'failed' ELSE 'loaded' END AS outcome",
         "coalesce(written, 0) AS rows_written",

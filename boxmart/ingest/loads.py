@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxmart.ingest.feeds import FEEDS, ROSTERS, STANDINGS, Feed
 from boxmart.ingest.responses import ACCEPTED, RECENCY, Responses, landed
-from boxmart.operators.joins import matching, stack, without
+from boxmart.operators.joins import matching, stack, unbroadcast, without
 from boxmart.schemas import QUARANTINE
 from boxmart.session import concurrently
 from boxmart.sources.folder import Tables
@@ -30,7 +30,7 @@ def winners(staging: Store, responses: Responses) -> DataFrame:
     loaded = staging.find(stored, responses.keys()).where("fetch_id IS NOT NULL")
     held = loaded.select(*stored.key, F.struct(*RECENCY).alias("held"))
     is_newer = F.isnull("held") | (F.struct(*RECENCY) > F.col("held"))
-    return newest.join(held, list(stored.key), "left").where(is_newer).drop("held")
+    return newest.join(unbroadcast(held), list(stored.key), "left").where(is_newer).drop("held")
 
 
 def staged(staging: Store, feed: Feed, rows: DataFrame) -> Merge:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxmart.operators.joins import unbroadcast
 from boxmart.schemas import Table
 
 
 def upserted(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """``old`` with each of ``new``'s rows put in place of the row with its key."""
-    return new.unionByName(old.join(new, list(key), "left_anti"))
+    return new.unionByName(old.join(unbroadcast(new), list(key), "left_anti"))
 
 
 def differing(old: DataFrame, new: DataFrame, table: Table, how: str) -> DataFrame:

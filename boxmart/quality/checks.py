@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from boxmart.functions.columns import names_where
 from boxmart.functions.games import in_scope
 from boxmart.functions.metrics import PLAYERS_ON_COURT, to_units
-from boxmart.operators.joins import stack
+from boxmart.operators.joins import stack, unbroadcast
 from boxmart.schemas import DIM_GAMES, PLAYER_FACTS, SHOT_COUNTS, STG_GAMES, TEAM_FACTS
 from boxmart.sources.folder import Tables
 
@@ -164,7 +164,7 @@ def unmirrored_ratings(warehouse: Tables) -> DataFrame:
     )
     return (
         facts.select(*TEAM_FACTS.key, "def_rating")
-        .join(others, ["game_id", "opponent_id"])
+        .join(unbroadcast(others), ["game_id", "opponent_id"])
         .where(F.abs(to_units("def_rating") - to_units("off_rating")) > 1)
         .select(
             F.lit(MIRROR).alias("check_name"),

@@ -14,14 +14,14 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxmart.operators.joins import matching, stack
+from boxmart.operators.joins import matching_many, sieve, stack, unbroadcast
 from boxmart.schemas import STAGING_TABLES, Table
 from boxmart.session import concurrently
 from boxmart.sources import files
@@ -82,6 +82,11 @@ def _part_of(path: str) -> str | None:
     return basename(path).removeprefix("part=") if basename(path).startswith("part=") else None
 
 
+def _version_of(path: str) -> str:
+    """The version that wrote a partition's folder, padded so that versions sort as text."""
+    return basename(dirname(path)).removeprefix("commit=").partition("-")[0]
+
+
 class Store:
     """The tables under ``root``, as of its latest commit or an earlier ``version``.
 
@@ -142,7 +147,7 @@ class Store:
 
     def find(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that match one of the ``keys``, searched for in their partitions only."""
-        return matching(self.around(table, keys), keys)
+        return matching_many(self.around(table, keys), keys)
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
         """Write the changes, at most one per table, and publish them together, unless they come to nothing."""
@@ -179,15 +184,22 @@ class Store:
         return f"{self.root}/_commits/{version:010d}.json"
 
     def _current(self, table: Table, parts: Collection[str | Column] | None) -> DataFrame:
-        """The rows that no later commit has superseded."""
+        """The rows that no later commit has superseded. Only those in doubt are shuffled to meet the keys."""
         entry = self._entry(table)
-        rows = self._scan(table, entry["paths"], parts)
+        if not entry["stale"]:
+            return self._scan(table, entry["paths"], parts).drop("commit", "part")
+        last_merge = max(map(_version_of, chain(*entry["stale"].values())))
+        newest = [path for path in entry["paths"] if _part_of(path) and _version_of(path) >= last_merge]
+        rows = self._scan(table, [path for path in entry["paths"] if path not in newest], parts)
         for columns, paths in entry["stale"].items():
             superseded = _superseded(table, columns.split(","))
             keys = self._scan(superseded, paths, parts)
-            older = F.substring_index(rows["commit"], "-", 1) < F.substring_index(keys["commit"], "-", 1)
-            rows = rows.join(keys, [*(rows[column] == keys[column] for column in superseded.key), older], "left_anti")
-        return rows.drop("commit", "part")
+            older = F.substring_index("held.commit", "-", 1) < F.substring_index("stale.commit", "-", 1)
+            same_key = [F.col(f"held.{column}") == F.col(f"stale.{column}") for column in superseded.key]
+            in_doubt, untouched = sieve(rows, keys.select(superseded.key[0]))
+            standing = in_doubt.alias("held").join(unbroadcast(keys).alias("stale"), [*same_key, older], "left_anti")
+            rows = untouched.union(standing)
+        return rows.unionByName(self._scan(table, newest, parts)).drop("commit", "part")
 
     def _scan(self, table: Table, paths: list[str], parts: Collection[str | Column] | None = None) -> DataFrame:
         """The rows of some folders, with the ``commit`` that wrote them and their ``part``."""
@@ -236,7 +248,7 @@ class Store:
         table, stale = merge.table, merge.stale
         if stale is None:
             stale = self._scan(table, added).select(*table.key)
-            found = matching(self.read(table, list(map(_part_of, added))), stale)
+            found = matching_many(self.read(table, list(map(_part_of, added))), stale)
         else:
             found = self.find(table, stale) if merge.search else stale
         written = self._write(_superseded(table, stale.columns), found.select(*stale.columns).distinct())

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.operators.changes import differences, upserted
-from boxmart.operators.joins import matching, stack, without
+from boxmart.operators.joins import matching, matching_many, sieve, stack, unbroadcast, without
 from boxmart.schemas import (
     DIM_GAMES,
     DIM_PLAYERS,
@@ -135,9 +135,9 @@ class _Backlog:
         if self.since is not None:
             # A catch-up lists a whole season again, but player facts change only with their lines or their game.
             restated = self._games_to_compare(STG_PLAYER_BOX).union(changed_games.select("game_id"))
-            games, parts = _with_partitions(matching(games, restated))
-            stored = matching(self.warehouse.read(table, parts), games.select("game_id"))
-            lines = self.staging.read(STG_PLAYER_BOX, parts)
+            games, parts = _with_partitions(matching(games, unbroadcast(restated)))
+            stored = matching_many(self.warehouse.read(table, parts), games.select("game_id"))
+            lines, _ = sieve(self.staging.read(STG_PLAYER_BOX, parts), games.select("game_id"))
         return _compared(table, stored, facts.player_games(lines, games))
 
     def _newer(self, sightings: Sightings) -> DataFrame | None:
@@ -163,7 +163,7 @@ class _Backlog:
         if self.since is None:
             return store.read(table)
         games, parts = self._relisted_games
-        return matching(store.read(table, parts), games)
+        return matching_many(store.read(table, parts), games)
 
     def _games_to_compare(self, table: Table) -> DataFrame:
         return self._loaded_games(table, self.since).union(self.warehouse.read(RETAINED_GAMES)).distinct()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.operators.joins import lookup, matching
+from boxmart.operators.joins import lookup, matching, matching_many, unbroadcast
 from boxmart.operators.ranks import latest
 from boxmart.schemas import DIM_PLAYERS, DIM_TEAMS, STG_GAMES, STG_PLAYER_BOX, STG_PLAYERS, STG_TEAMS, Table
 from boxmart.sources.scratch import materialise, materialise_measured
@@ -41,8 +41,9 @@ class Sightings:
         Only those games are read, unless a correction withdrew or backdated someone's latest sighting and no loaded
         game makes up for it. Then history is searched for just those keys.
         """
-        recent = self.among(*(matching(staging.read(source, parts), games) for source in self.sources))
-        restated = lookup(known, games.withColumn("stands", F.lit(False)), "game_id").fillna(True, ["stands"])
+        recent = self.among(*(matching_many(staging.read(source, parts), games) for source in self.sources))
+        loaded = unbroadcast(games.withColumn("stands", F.lit(False)))
+        restated = lookup(known, loaded, "game_id").fillna(True, ["stands"])
         candidates = restated.unionByName(recent.withColumn("stands", F.lit(True)))
         newest, seen = materialise_measured(
             self._latest(candidates, "stands"), self.table.name, withdrawn=F.count_if(~F.col("stands"))

@@ -7,13 +7,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from boxmart.operators import joins
 from boxmart.schemas import ROSTER_PAYLOADS, STG_GAMES, Table
 from boxmart.sources.folder import Folder
 from boxmart.sources.landing import land, response_files
 from boxmart.sources.scratch import materialise
 from boxmart.sources.store import Append, Merge, Replace, Store
 from tests.builders import HOME, sides
-from tests.tables import data_files, read_rows
+from tests.tables import data_files, plan_of, read_rows
 
 NOTES = Table("notes", "id bigint, note string", key=("id",))
 OTHERS = Table("others", NOTES.ddl, NOTES.key)
@@ -44,6 +45,24 @@ def test_a_merge_supersedes_rows_without_rewriting_a_file(spark, tmp_path, notes
     assert len(before) == 3 and before <= set(store.read(NOTES).inputFiles())
 
 
+def test_superseded_and_wanted_keys_are_broadcast_only_as_a_filter_of_fixed_size(new_store, notes):
+    store = new_store()
+    store.commit(Replace(NOTES, notes(0, 9, "'old'")))
+    store.commit(Merge(NOTES, notes(0, 3, "'new'")))
+    plan = plan_of(store.find(NOTES, notes(2, 5, "''").select("id")))
+    broadcast_joins = re.findall("BroadcastHashJoin.*", plan)
+    assert broadcast_joins and all("_word" in join for join in broadcast_joins)
+
+
+def test_a_full_filter_changes_no_row(monkeypatch, new_store, notes):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    store = new_store()
+    store.commit(Replace(NOTES, notes(0, 400, "'old'")))
+    store.commit(Merge(NOTES, notes(0, 200, "'new'")))
+    found = store.find(NOTES, notes(100, 300, "''").selectExpr("int(id) AS id")).collect()
+    assert sorted(map(tuple, found)) == [(key, "new" if key < 200 else "old") for key in range(100, 300)]
+
+
 def test_a_correction_searches_and_later_rewrites_only_its_season(spark, settings, new_store, written_plans):
     settings("spark.sql.shuffle.partitions", 32)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
