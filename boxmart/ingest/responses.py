@@ -40,9 +40,10 @@ def _entry(texts: Column, place: Column, feed: Feed) -> Column:
         return is_null if column in feed.target.never_null else is_null & has_content(raw[column])
 
     def checked(row: Column) -> Column:
-        key = record(**{column: row[column] for column in feed.record_key})
+        key = {column: row[column] for column in feed.record_key}
         misfit = F.coalesce(*(F.when(is_bad(row, column), field) for field, column in feed.fields.items()))
-        return record(key=key, place=place, row=row, misfit=misfit)
+        # The key's columns lead on their own, because nested structs are slow to sort by.
+        return record(**key, place=place, key=record(**key), row=row, misfit=misfit)
 
     def value(text: Column, sql_type: str) -> Column:
         return F.when(~is_nested(text), typed(text, sql_type)) if sql_type == "string" else typed(text, sql_type)

@@ -23,10 +23,13 @@ PLAYER_TOTALS = Table(
 _COUNTS = ("pts", "reb", "ast", "fga", "fta")
 
 
-def judged_stream(landing: Folder, feed: Feed) -> Responses:
-    """A feed's responses as they land. Their files expand many times over, so a batch is dealt out before parsing."""
-    partitions = int(landing.spark.conf.get("spark.sql.shuffle.partitions"))
-    return Responses.of(landing.stream(feed.landing).repartition(partitions), feed)
+def judged_stream(landing: Folder, feed: Feed, once: bool = False) -> Responses:
+    """A feed's responses as they land. Their files expand many times over, so a batch is dealt out before parsing.
+
+    With ``once``, the same shuffle drops every later copy of a fetch_id, which is then not parsed either.
+    """
+    rows, partitions = landing.stream(feed.landing), int(landing.spark.conf.get("spark.sql.shuffle.partitions"))
+    return Responses.of(rows.dropDuplicates(["fetch_id"]) if once else rows.repartition(partitions), feed)
 
 
 def staging_load(landing: Folder, staging: Store, feed: Feed) -> StreamJob:

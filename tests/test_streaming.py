@@ -71,6 +71,16 @@ def test_order_batches_and_stops_change_no_result(spark, dirty_dir, tmp_path, na
     assert job(source, Store(spark, root)).drain().version == store.version
 
 
+def test_source_health_drops_copies_before_parsing_in_the_shuffle_that_deals_them_out(folder_of, new_store):
+    landed = [box_score(1, [line(11), line(12), line(11)])] * 3
+    job = monitors.source_health(folder_of(box_score_payloads=landed), new_store())
+    query = job.start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "RoundRobin" not in plan and plan.index("Generate") < plan.index("StreamingDeduplicate")
+    assert [(hour.responses, hour.lines) for hour in job.store.read(monitors.SOURCE_HEALTH).collect()] == [(1, 2)]
+
+
 def test_a_late_older_box_score_does_not_undo_a_correction(spark, tmp_path, folder_of, new_store):
     landing, staging = Folder(spark, str(tmp_path)), new_store(folder_of(stg_player_box=[line(11, pts=1)]))
     correction = box_score(1, [line(11, minutes=""), line(12, pts=7)], hour=5)
