@@ -66,7 +66,15 @@ class Refreshed:
 def build(staging: Store, warehouse: Store, tables: Sequence[Table] = STAR_TABLES) -> None:
     """Replace the warehouse's tables with exactly what staging gives."""
     star = DerivedStar(staging)
-    warehouse.commit(*(Replace(table, _by_day(star.read(table))) for table in tables), marks=_marks(staging, tables))
+
+    def derived(table: Table) -> DataFrame:
+        if table is DIM_PLAYERS:
+            players = SIGHTINGS[table]
+            return players.dimension(players.searched(staging), staging.read(players.details))
+        # Player facts are too many for a second shuffle. Each file is sorted by date, so a reader skips pages instead.
+        return star.read(table) if table is PLAYER_FACTS else _by_day(star.read(table))
+
+    warehouse.commit(*(Replace(table, derived(table)) for table in tables), marks=_marks(staging, tables))
 
 
 def _by_day(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxmart.operators.joins import lookup, matching, matching_many, unbroadcast
+from boxmart.operators.joins import lookup, matching, matching_many, sieve, unbroadcast
 from boxmart.operators.ranks import latest
 from boxmart.schemas import DIM_PLAYERS, DIM_TEAMS, STG_GAMES, STG_PLAYER_BOX, STG_PLAYERS, STG_TEAMS, Table
 from boxmart.sources.scratch import materialise, materialise_measured
@@ -21,7 +21,7 @@ from boxmart.warehouse import dimensions
 class Sightings:
     """How a dimension comes about.
 
-    ``among`` finds all sightings in the rows of the ``sources``, and ``table`` holds the latest of each key.
+    ``among`` finds sightings in the rows of the ``sources``, at least the latest of each key, which ``table`` holds.
     ``dimension`` completes those from the staging table ``details``.
     """
 
@@ -61,6 +61,14 @@ class Sightings:
         return latest(sightings, self.table.key, [*dimensions.GAME_ORDER, *tie_breaks])
 
 
+def _last_appearances(lines: DataFrame, sides: DataFrame) -> DataFrame:
+    """Each player's latest sighting and a few others. The game is found by ids alone, so few names are shuffled."""
+    seen = dimensions.appearances(lines.select("game_id", "player_id", "team_id"), sides).drop("team_id")
+    last_games = latest(seen, ["player_id"], dimensions.GAME_ORDER).select("game_id", "player_id")
+    last_lines, _ = sieve(lines, materialise(last_games, "last-games"))
+    return dimensions.player_sightings(last_lines, sides)
+
+
 SIGHTINGS = {
     DIM_TEAMS: Sightings(
         Table(
@@ -80,7 +88,7 @@ SIGHTINGS = {
             key=("player_id",),
         ),
         sources=(STG_PLAYER_BOX, STG_GAMES),
-        among=dimensions.player_sightings,
+        among=_last_appearances,
         details=STG_PLAYERS,
         dimension=dimensions.positioned_players,
     ),

@@ -55,6 +55,18 @@ def test_stored_files_have_the_declared_types(folder_of, new_store):
         assert dict(warehouse.spark.read.parquet(*warehouse.read(table).inputFiles()).dtypes) == table.types
 
 
+def test_a_build_shuffles_player_facts_once_and_finds_last_games_without_names(folder_of, new_store, written_plans):
+    staged = [*sides(), *sides(OTHER_GAME, game_date=DAY - timedelta(1))]
+    lines = [line(11), line(11, OTHER_GAME, team_id=AWAY, first_name="Former"), line(11, "0022500003", team_id=AWAY)]
+    warehouse = new_store()
+    jobs.build(new_store(folder_of(stg_games=staged, stg_player_box=lines)), warehouse, [DIM_PLAYERS, PLAYER_FACTS])
+
+    (facts,) = (plan for plan in written_plans if "efg_pct" in plan or "minutes" in plan)
+    assert "REBALANCE" not in facts
+    assert "player_id" in written_plans[0] and "family_name" not in written_plans[0]
+    assert list(map(tuple, warehouse.read(DIM_PLAYERS).collect())) == [(11, "Sam Number11", None, HOME)]
+
+
 class TestRefresh:
     """A load spoils one game's matchup and corrects three of its lines. Another game is left alone."""
 
