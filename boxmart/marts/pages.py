@@ -4,10 +4,11 @@ The tables are partitioned by a hash bucket of the id and sorted by the id, so t
 row groups of one bucket.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.marts import players, teams
@@ -37,20 +38,27 @@ class Page:
     def key(self) -> list[str]:
         return [self.id_column, "season_type"]
 
-    def publish(self, census: DataFrame, listing: DataFrame, **by_season_type: DataFrame) -> Self:
-        """Replace all parts in one commit. The ``census`` has a row per game of any log, and sizes the buckets."""
+    def publish(
+        self, census: DataFrame, listing: DataFrame, log: Callable[[Column], DataFrame], **by_season_type: DataFrame
+    ) -> Self:
+        """Replace all parts in one commit. The ``census`` has a row per game of any log, and sizes the buckets.
+
+        ``log`` is given the bucket and returns its rows already brought together by it, so they are not shuffled again.
+        """
         buckets = min(census.count() // _BUCKET_ROWS + 1, _MOST_BUCKETS)
         bucket = _bucket(self.id_column, buckets)
 
         def replacement(part: str, rows: DataFrame) -> Replace:
             ddl = ", ".join(map(" ".join, rows.dtypes))
-            table = Table(f"{self.entity}_{part}", ddl, (self.id_column,), partitioned_by=bucket)
-            # Unlike a repartition, a rebalance lets Spark split the bucket of a hot id.
-            return Replace(table, rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket"))
+            return Replace(Table(f"{self.entity}_{part}", ddl, (self.id_column,), partitioned_by=bucket), rows)
+
+        def bucketed(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("bucket", F.expr(bucket)).hint("rebalance", "bucket").drop("bucket")
 
         shown = F.col("season_type").isin(*SEASON_TYPES)
-        changes = [replacement(part, rows.where(shown)) for part, rows in by_season_type.items()]
-        self.site.commit(replacement("listing", listing), *changes, marks={f"{self.entity} buckets": buckets})
+        changes = [replacement("listing", bucketed(listing)), replacement("log", log(F.expr(bucket)).where(shown))]
+        changes += [replacement(part, bucketed(rows.where(shown))) for part, rows in by_season_type.items()]
+        self.site.commit(*changes, marks={f"{self.entity} buckets": buckets})
         return self
 
     def read(self, part: str, entity_id: int | None = None) -> DataFrame:
@@ -84,7 +92,7 @@ def publish_teams(star: Star, site: Store, window: int = FORM_GAMES) -> Page:
         star.census(TEAM_FACTS, "team_id"),
         teams.listing(star),
         summary=teams.summary(star),
-        log=teams.game_log(star, window).select("*", *teams.display_columns()),
+        log=lambda bucket: teams.game_log(star, window, bucket=bucket).select("*", *teams.display_columns()),
         splits=teams.venue_splits(star),
     )
 
@@ -97,7 +105,7 @@ def publish_players(
         star.census(PLAYER_FACTS, "player_id"),
         players.listing(star, least_games),
         summary=players.summary(star),
-        log=players.game_log(star, window).select("*", *players.display_columns()),
+        log=lambda bucket: players.game_log(star, window, bucket=bucket).select("*", *players.display_columns()),
         splits=players.venue_splits(star).withColumn("ts_display", 100 * F.col("ts_pct")),
     )
 

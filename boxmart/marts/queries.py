@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxmart.marts import distributions, league, pages, players, teams
 from boxmart.marts.form import FORM_GAMES
-from boxmart.schemas import DIM_TEAMS, PLAYER_FACTS, STG_TEAMS, TEAM_FACTS
+from boxmart.schemas import DIM_TEAMS, STG_TEAMS, TEAM_FACTS
 from boxmart.sources.folder import Folder
 from boxmart.sources.store import Store
 from boxmart.warehouse.star import star_of
@@ -155,6 +155,6 @@ def team_trends_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_deep_dive_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the player page for all players, and return each listed player's headline figures."""
-    star = star_of(spark, data_dir, reused=[DIM_TEAMS, PLAYER_FACTS])
+    star = players.with_named_facts(star_of(spark, data_dir))
     page = pages.publish_players(star, Store.scratch(spark, "site"))
     return pages.player_headlines(page)

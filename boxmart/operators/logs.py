@@ -84,7 +84,11 @@ class Logs:
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return stack(part.frame.drop("_slice") for part in self.parts)
+        return stack(part.frame.drop("_slice", "_bucket") for part in self.parts)
+
+    def in_buckets(self, bucket: Column | None) -> Logs:
+        """Bring the whole logs of each ``bucket``, a function of the key, into one task, at no further shuffle."""
+        return self if bucket is None else Logs(tuple(part.in_buckets(bucket) for part in self.parts))
 
     def rolling(self, **windows: Last) -> Logs:
         """Add one column per keyword, aggregated over the log's most recent rows."""
@@ -121,6 +125,12 @@ class _Part:
     order: tuple[str, ...]
     sliced: bool
 
+    def in_buckets(self, bucket: Column) -> _Part:
+        if self.sliced:
+            return self
+        dealt = self.frame.withColumn("_bucket", bucket).repartition("_bucket")
+        return replace(self, frame=dealt, key=(*self.key, "_bucket"))
+
     def rolling(self, windows: Mapping[str, Last]) -> _Part:
         log = self._window()
         columns = {

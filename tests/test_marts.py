@@ -89,6 +89,24 @@ def test_a_page_is_served_from_what_was_published(spark, stored_star, dirty_dir,
     assert all(page.serve(wanted, "playin")[part].isEmpty() for part in ("summary", "log", "splits"))
 
 
+def test_the_player_log_is_published_with_one_shuffle_and_no_join(spark, folder_of, written_plans):
+    queries.player_deep_dive_page(spark, folder_of(stg_games=sides(), stg_player_box=[line()]).path)
+    (log,) = (plan for plan in written_plans if "game_no" in plan)
+    assert log.count("Exchange") == 1 and "Join" not in log
+
+
+def test_a_hot_log_is_published_in_slices_beside_the_whole_ones(folder_of, new_store, settings):
+    games = {f"00225000{number:02d}": DAY + timedelta(days=number) for number in range(12)}
+    folder = folder_of(
+        stg_games=[side for game, day in games.items() for side in sides(game, game_date=day)],
+        stg_player_box=[line(12), *(line(11, game, pts=number) for number, game in enumerate(games))],
+    )
+    settings(GROUP_ROWS_SETTING, 5)
+    log = pages.publish_players(players.with_named_facts(DerivedStar(folder)), new_store()).read("log")
+    expected = stated("player_game_log", folder.path)
+    assert_same_rows(log.select(*expected.column_names), expected)
+
+
 def test_an_unpublished_page_says_so(new_store):
     with pytest.raises(LookupError, match="no team page"):
         pages.Page(new_store(), "team").serve(HOME)
