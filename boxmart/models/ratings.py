@@ -7,7 +7,7 @@ from boxmart.functions.columns import named
 from boxmart.functions.metrics import FREE_THROW_WEIGHT, PLAYERS_ON_COURT, to_units, total
 from boxmart.marts.teams import regular_season
 from boxmart.models.fixed_point import settle
-from boxmart.operators.groups import has_hot_key, with_totals
+from boxmart.operators.groups import group_limit, has_hot_key, with_totals
 from boxmart.operators.joins import lookup
 from boxmart.schemas import PLAYER_FACTS
 from boxmart.sources.scratch import cached, materialise
@@ -19,6 +19,8 @@ PRIOR_GAMES = 10
 # A strength beyond about 1e5 or 1e-5 is held in place by the team's games rather than by the prior's curvature.
 _LEAST_CURVATURE = 1e-4
 _SEASON_GROUPS = 8
+# A block of lines, which one task sorts, has room for this many of the largest games that are not hot.
+_GROUPS_PER_BLOCK = 4
 
 _TEAM = ["season", "team_id"]
 _PLAYER = ["season", "player_id"]
@@ -131,7 +133,7 @@ def _lineups(star: Star, hot: bool, blocks: int) -> DataFrame:
     # Written first, so that a recomputed partition finds the same blocks.
     stored = materialise(two_sided.select("block", *_PLAYER, "game_id", "net_rating", "min", *marks), "lineups")
     slot = F.dense_rank().over(Window.partitionBy("block").orderBy(*_PLAYER)) - 1
-    return stored.repartition(blocks, "block").withColumn("slot", slot).sortWithinPartitions("block", "game_id")
+    return stored.repartitionById(blocks, "block").withColumn("slot", slot).sortWithinPartitions("block", "game_id")
 
 
 def _player_records(lineups: DataFrame) -> DataFrame:
@@ -159,9 +161,9 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
     when one game is too large for a task are lines joined to their games' sums.
     """
     census = star.census(PLAYER_FACTS, "game_id")
-    hot = has_hot_key(census)
+    spark, hot = census.sparkSession, has_hot_key(census)
     # Every pass reuses the cached partitioning, which Spark does not adapt to the size of the data.
-    blocks = max(census.rdd.getNumPartitions(), census.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(census.count() // (_GROUPS_PER_BLOCK * group_limit(spark)) + 1, spark.sparkContext.defaultParallelism)
     prediction = F.expr("sum(share * value)")
     gradient = F.expr("observed - explained") - PRIOR_GAMES * F.col("value")
     season_group = F.pmod(F.substring_index("season", "-", 1).try_cast("int"), F.lit(_SEASON_GROUPS))
@@ -170,7 +172,7 @@ def adjusted_plus_minus(star: Star, tolerance: float = 0.045) -> DataFrame:
         slots = materialise(lineups.select("block", "slot", *_PLAYER).distinct(), "slots")
 
         def gather(values: DataFrame) -> DataFrame:
-            sent = lookup(slots, values, _PLAYER).repartition(blocks, "block").groupBy("block")
+            sent = lookup(slots, values, _PLAYER).repartitionById(blocks, "block").groupBy("block")
             arrays = sent.agg(F.expr("sort_array(collect_list(struct(slot, value))).value AS values"))
             valued = lineups.join(arrays.hint("shuffle_hash"), "block").withColumn("value", F.expr("values[slot]"))
             game = ["game_id"] if hot else ["block", "game_id"]

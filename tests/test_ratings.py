@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from boxmart.models import fixed_point, queries
+from boxmart.models import fixed_point, queries, ratings
 from boxmart.operators.groups import GROUP_ROWS_SETTING
 from tests.builders import away_side, home_side, line
 from tests.tables import by_key, rows_of, stated, write_tables
@@ -146,6 +146,25 @@ def test_adjusted_plus_minus(spark, league_dir, settings, written_plans, group_r
         assert "Exchange" not in from_lines_to_sums[0]
 
 
+def test_more_lines_make_more_blocks_and_a_task_holds_one(spark, tmp_path, settings, monkeypatch):
+    settings(GROUP_ROWS_SETTING, 10)
+    games = [f"00225{number:05d}" for number in range(8 * spark.sparkContext.defaultParallelism)]
+    folder = write_tables(
+        tmp_path,
+        stg_games=[side(game) for game in games for side in (home_side, away_side)],
+        stg_player_box=[line(player, game, team_id=1 + player % 2) for game in games for player in range(10)],
+    )
+    tasks, records = [], ratings._player_records
+
+    def measured(lineups):
+        tasks.extend(lineups.groupBy(F.spark_partition_id()).agg(F.count_distinct("block"), F.count("*")).collect())
+        return records(lineups)
+
+    monkeypatch.setattr(ratings, "_player_records", measured)
+    assert [row.games for row in queries.adjusted_plus_minus(spark, folder).collect()] == [len(games)] * 10
+    assert tasks and all(blocks == 1 and lines <= 60 for _, blocks, lines in tasks)
+
+
 def _settle_ring(spark, size: int):
     """Each value is its id's parity plus half the value before it: 4/3 for odd ids and 2/3 for even ones."""
     step = F.expr("id % 2 + before / 2 - value")
