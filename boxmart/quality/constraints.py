@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from boxmart.functions.columns import named, names_where, record
 from boxmart.operators.joins import stack
 from boxmart.schemas import DIM_GAMES, STAR_TABLES, Table
-from boxmart.sources.folder import Tables
+from boxmart.sources.folder import Tables, input_bytes
+
+# So much Parquet holds a few hundred thousand rows.
+_BYTES_PER_COUNT = 4 << 20
 
 
 def _as_text(*key: str) -> Column:
@@ -20,12 +23,20 @@ def constrained(table: Table) -> Table:
     return table.only(*(column for column in table.values if column in (*table.required, *table.foreign_keys)))
 
 
+def _key_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """How many rows hold each key, counted in tasks whose number grows with the table.
+
+    Nearly all keys are unique, so a task needs a counter per row. Counting before the shuffle would save nothing,
+    and keys compress so well that the partitions which Spark sizes by itself hold millions of them.
+    """
+    tasks = input_bytes(rows) // _BYTES_PER_COUNT + rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select(*key).repartition(tasks, *key).groupBy(*key).agg(F.count("*").alias("row_count"))
+
+
 def repeated_keys(source: Tables, tables: Sequence[Table]) -> DataFrame:
     """The primary keys that more than one row of a table holds."""
     return stack(
-        source.read(table)
-        .groupBy(*table.primary_key)
-        .agg(F.count("*").alias("row_count"))
+        _key_counts(source.read(table), table.primary_key)
         .where("row_count > 1")
         .select(
             F.lit(table.name).alias("table_name"),

@@ -1,3 +1,4 @@
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -7,7 +8,7 @@ from boxmart.quality.report import Verdict
 from boxmart.schemas import STAR_TABLES, STG_GAMES
 from boxmart.sources.folder import Folder
 from tests.builders import AWAY, DAY, GAME, HOME, sides, squads
-from tests.tables import add_file, stated, write_tables
+from tests.tables import add_file, plan_of, stated, write_tables
 
 GAMES = [GAME, "0022500002", "0022500003"]
 
@@ -109,3 +110,18 @@ def test_broken_constraints_of_a_stored_warehouse(tables, stored):
         ("foreign_key", "fact_team_game_stats", "team_id", 3),
         ("foreign_key", "fact_team_game_stats", "opponent_id", 3),
     }
+
+
+def test_keys_are_counted_after_the_shuffle_in_more_tasks_as_the_table_grows(folder_of, monkeypatch):
+    monkeypatch.setattr(constraints, "_BYTES_PER_COUNT", 8 << 10, raising=False)
+
+    def tasks(games: int) -> int:
+        staged = [side for number in range(games) for side in sides(f"00224{number:05d}")]
+        folder = folder_of(stg_games=[*staged, *sides(team_id=HOME), *sides(team_id=None)])
+        repeated = constraints.repeated_keys(folder, [STG_GAMES])
+        before_counting = plan_of(repeated).rpartition("HashAggregate")[2]
+        assert sorted(row[1:] for row in repeated.collect()) == [(GAME, 2), (f"{GAME}|{HOME}", 2)]
+        (count,) = re.findall(r"hashpartitioning\(.*?, (\d+)\)", before_counting)
+        return int(count)
+
+    assert tasks(4000) > tasks(1)
