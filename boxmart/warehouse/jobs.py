@@ -220,8 +220,9 @@ def refresh_counts(warehouse: Tables, refreshed: Sequence[Refreshed]) -> DataFra
 def with_row_state(warehouse: Tables, refreshed: Refreshed) -> DataFrame:
     """A refreshed table with each row marked 'inserted', 'updated', 'unchanged' or 'retained'."""
     key = list(refreshed.table.key)
-    marked = warehouse.read(refreshed.table).join(refreshed.rows.select(*key, "row_state"), key, "left")
-    return marked.fillna("unchanged", ["row_state"])
+    in_doubt, untouched = sieve(warehouse.read(refreshed.table), refreshed.rows.select(key[0]))
+    marked = in_doubt.join(unbroadcast(refreshed.rows.select(*key, "row_state")), key, "left")
+    return stack([marked, untouched]).fillna("unchanged", ["row_state"])
 
 
 def describe(source: Tables, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:

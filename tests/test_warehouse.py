@@ -1,3 +1,4 @@
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from boxmart.warehouse import jobs
 from boxmart.warehouse.sightings import Sightings
 from boxmart.warehouse.star import DerivedStar
 from tests.builders import AWAY, DAY, GAME, HOME, box_score, game_list, line, sides
-from tests.tables import by_key
+from tests.tables import by_key, plan_of
 
 OTHER_GAME = "0022500002"
 
@@ -103,6 +104,19 @@ class TestRefresh:
         jobs.build(*stores, self.TABLES)
         assert [row.game_id for row in warehouse.read(PLAYER_FACTS).collect()] == [OTHER_GAME]
 
+    def test_rows_of_untouched_games_are_marked_without_meeting_the_changes(self, stores):
+        _, warehouse = stores
+        _, refreshed = jobs.refresh(*stores, self.TABLES)
+        warehouse.compact()
+        marked = jobs.with_row_state(warehouse, refreshed)
+        assert re.search("BroadcastHashJoin.*_word.*LeftAnti", plan_of(marked))
+        assert sorted((row.game_id, row.player_id, row.row_state) for row in marked.collect()) == [
+            (GAME, 11, "updated"),
+            (GAME, 12, "retained"),
+            (GAME, 13, "inserted"),
+            (OTHER_GAME, 11, "unchanged"),
+        ]
+
 
 def test_teams_and_players_follow_loads_and_search_history_only_after_a_backdated_game(
     folder_of, new_store, monkeypatch
