@@ -78,6 +78,15 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return RunningHash(values).runs(length)
 
 
+def least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
+    """For each start, the first place of the least hash among the next ``reach``."""
+    keyed, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        keyed, covered = np.minimum(keyed[:-step], keyed[step:]), covered + step
+    return (keyed & 0xFFFFFFFF).view(np.int64)
+
+
 def places_in(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur in a sorted table, and for those where they first do."""
     places = np.searchsorted(table, keys)

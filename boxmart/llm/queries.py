@@ -116,15 +116,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, how much of it lies in 400-byte strings that occur twice, and a digest of the rest."""
-    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
-    return remove_repeats(_documents(spark, folder)).select(
+    """Per document, how much of it lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_shared_words`` counts its words in passages of over 50 words that another document has too, removed or not.
+    """
+
+    def covered(runs: str) -> Column:
+        return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run.end - run.start)
+
+    return remove_repeats(_documents(spark, folder), min_shared_words=51).select(
         "doc_id",
         *named(
             n_bytes=F.col("n_bytes").cast("long"),
-            n_removed=n_removed,
+            n_removed=covered("removed"),
             n_spans=F.size("removed").cast("long"),
             kept_sha256=F.sha2("kept", 256),
+            n_shared_words=covered("shared"),
         ),
     )
 

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named, record, through
-from boxmart.llm.hashing import RunningHash
-from boxmart.llm.rows import lookup, lookup_counted, prompt_shuffle_cleanup, text_digest, whole_text
+from boxmart.llm.hashing import RunningHash, least_places
+from boxmart.llm.rows import WORD, lookup, lookup_counted, prompt_shuffle_cleanup, text_digest, whole_text
+from boxmart.llm.shared_passages import shared_covers
 from boxmart.llm.tasks import Batches, chunks, map_batches, text_bytes
 from boxmart.sources.scratch import discard, materialise, materialise_measured
 
@@ -55,22 +56,28 @@ class _Parse:
         return (self.core - self.reach) // (1 << _DOUBLINGS) + 1
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_shared_words: int | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, the ``removed`` runs (start, end) and the ``kept`` bytes.
 
     Texts are taken as UTF-8. A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     this document or another; all occurrences go, and overlapping ones count. A cut may fall inside a character, so
     what is kept is binary. Phrases and window ends are compared by hashes of 64 bits or more.
 
+    A copied passage can be too short to remove. With ``min_shared_words``, a further column ``shared`` lists the runs
+    of words (start, end) in passages of at least that many that another document has too, whatever the ASCII white
+    space between the words. They are judged on the input, and do not change what is removed.
+
     Null texts count as empty, texts under ``min_bytes`` stay whole, and long ones are searched whole. Null ids pass
     through. A repeated row is a second occurrence of its text, so both lose everything. Other columns are ignored;
     no rows give no rows.
     """
     if min_bytes < 10:
         raise ValueError("min_bytes must be at least 10")
+    if min_shared_words is not None and min_shared_words < 1:
+        raise ValueError("min_shared_words must be at least 1")
     docs = docs.select("doc_id", whole_text().alias("text"))
     with prompt_shuffle_cleanup(docs.sparkSession):
-        runs = _repeated_runs(docs, _Parse(min_bytes))
+        runs = _repeated_runs(docs, _Parse(min_bytes), min_shared_words)
     joined = lookup(docs.withColumn("digest", text_digest()), runs, "digest", spread_by="doc_id", how="left")
     cut = joined.withColumns({"removed": F.coalesce("removed", F.array()), "n_bytes": F.octet_length("text")})
     starts = F.concat(F.array(F.lit(0)), F.col("removed.end"))
@@ -80,28 +87,43 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         pieces = F.zip_with(starts, ends, lambda start, end: _bytes_between(content, start, end).cast("string"))
         return F.concat_ws("", pieces).cast("binary")
 
-    return cut.select("doc_id", "n_bytes", "removed", through(F.col("text").cast("binary"), kept).alias("kept"))
+    rest = through(F.col("text").cast("binary"), kept).alias("kept")
+    shared = named(shared=F.coalesce("shared", F.array())) if min_shared_words else []
+    return cut.select("doc_id", "n_bytes", "removed", rest, *shared)
 
 
 def _bytes_between(content: Column, start: Column, end: Column) -> Column:
     return F.substring(content, start + 1, end - start)
 
 
-def _repeated_runs(docs: DataFrame, parse: _Parse) -> DataFrame:
-    """The ``removed`` runs of each text that has some, by its ``digest``. Exact copies are ranked only once."""
-    distinct = docs.where(F.octet_length("text") >= parse.window).groupBy("text").count()
-    whole = F.when(F.col("count") > 1, F.array(record(start=F.lit(0), end=F.octet_length("text"))))
-    numbered = distinct.select("text", *named(doc=F.monotonically_increasing_id(), digest=text_digest(), whole=whole))
+def _repeated_runs(docs: DataFrame, parse: _Parse, min_words: int | None) -> DataFrame:
+    """The ``removed`` runs of each text that has runs, by its ``digest``, and with ``min_words`` its ``shared`` ones.
+
+    Exact copies are searched only once, and are a single run if they are long enough.
+    """
+
+    def whole(length: Column, least: int) -> Column:
+        return F.when((F.col("count") > 1) & (length >= least), F.array(record(start=F.lit(0), end=length)))
+
+    n_bytes = F.octet_length("text")
+    kinds, shortest = {"removed": whole(n_bytes, parse.window)}, parse.window
+    if min_words:
+        kinds["shared"] = whole(F.regexp_count("text", F.lit(WORD)), min_words)
+        shortest = min(shortest, 2 * min_words - 1)
+    distinct = docs.where(n_bytes >= shortest).groupBy("text").count()
+    numbered = distinct.select("text", *named(doc=F.monotonically_increasing_id(), digest=text_digest(), **kinds))
     texts = materialise(numbered, "texts")
     names = materialise(texts.drop("text"), "names")
 
-    cores = _repeated_cores(texts, parse)
+    shared = {"shared": shared_covers(texts, min_words)} if min_words else {}
+    cores = _repeated_cores(texts.where(n_bytes >= parse.window), parse)
     flanked = materialise(_with_flanks(cores, texts, parse), "flanks")
     discard(texts, cores)
-    runs = _runs(flanked, _unique_windows(flanked), parse)
-    removed = names.join(runs, "doc", "left").select("digest", F.coalesce("whole", "removed").alias("removed"))
-    result = materialise(removed.where(F.isnotnull("removed")), "runs")
-    discard(names, flanked)
+    runs = names
+    for kind, covers in {"removed": _covers(flanked, _unique_windows(flanked), parse), **shared}.items():
+        runs = runs.join(_runs(covers), "doc", "left").withColumn(kind, F.coalesce(kind, "runs")).drop("runs")
+    result = materialise(runs.where(F.isnotnull(F.coalesce(*kinds))).drop("doc"), "runs")
+    discard(names, flanked, *shared.values())
     return result
 
 
@@ -177,30 +199,34 @@ def _unique_windows(flanked: DataFrame) -> DataFrame:
     return result
 
 
-def _runs(flanked: DataFrame, unique: DataFrame, parse: _Parse) -> DataFrame:
-    """Per ``doc``, the maximal runs of bytes that repeated windows cover."""
+def _covers(flanked: DataFrame, unique: DataFrame, parse: _Parse) -> DataFrame:
+    """Per anchor, the bytes from ``start`` to ``end`` of its ``doc`` that its repeated windows cover."""
     last = F.col("windows") - 1
     repeated = F.when(F.isnull("unique"), F.array(F.lit(0), last)).otherwise(
         F.array_except(F.sequence(F.lit(0), last), "unique")
     )
-    cover = record(
+    cover = named(
         start=F.col("first") + F.array_min("repeated"), end=F.col("first") + F.array_max("repeated") + parse.window
     )
-    covers = (
+    return (
         flanked.join(unique, ["doc", "first"], "left")
         .withColumn("repeated", repeated)
         .where(F.size("repeated") > 0)
-        .groupBy("doc")
-        .agg(F.sort_array(F.collect_list(cover)).alias("covers"))
+        .select("doc", *cover)
     )
 
+
+def _runs(covers: DataFrame) -> DataFrame:
+    """Per ``doc``, the maximal ``runs`` that its covers form."""
+    covers = covers.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covers"))
+
     def apart(earlier: Column, later: Column) -> Column:
         return F.coalesce(earlier["end"] < later["start"], F.lit(True))
 
     starts = F.filter("covers", lambda each, index: apart(F.get("covers", index - 1), each))["start"]
     ends = F.filter("covers", lambda each, index: apart(each, F.get("covers", index + 1)))["end"]
     runs = F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
-    return covers.select("doc", runs.alias("removed"))
+    return covers.select("doc", runs.alias("runs"))
 
 
 def _anchors(parse: _Parse, batches: Batches) -> Iterator[dict]:
@@ -212,7 +238,7 @@ def _anchors(parse: _Parse, batches: Batches) -> Iterator[dict]:
         texts = text_bytes(chunk["text"])
         bounds = np.cumsum([0, *map(len, texts)])
         content = RunningHash(np.frombuffer(b"".join(texts), np.uint8) + np.uint16(1))
-        chosen = _least_places(content.runs(parse.gram), parse.reach)
+        chosen = least_places(content.runs(parse.gram), parse.reach)
 
         firsts = np.flatnonzero(np.diff(chosen, prepend=-1))
         anchors, each = chosen[firsts], np.arange(len(firsts))
@@ -241,12 +267,3 @@ def _anchors(parse: _Parse, batches: Batches) -> Iterator[dict]:
             **{f"offset_{doubling}": cuts[step, each] - anchors for doubling, step in enumerate(steps)},
         }
         yield {name: column[phrases > 0] for name, column in columns.items()}
-
-
-def _least_places(hashes: np.ndarray, reach: int) -> np.ndarray:
-    """For each start, the first place of the least hash among the next ``reach``."""
-    keyed, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < reach:
-        step = min(covered, reach - covered)
-        keyed, covered = np.minimum(keyed[:-step], keyed[step:]), covered + step
-    return (keyed & 0xFFFFFFFF).view(np.int64)

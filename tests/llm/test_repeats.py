@@ -4,8 +4,9 @@ from random import Random
 
 import pytest
 
+from boxmart.llm.queries import repeated_passages
 from boxmart.llm.repeats import remove_repeats
-from tests.llm.texts import edited, frame, in_order, prose, with_clashes
+from tests.llm.texts import edited, frame, in_order, prose, with_clashes, words
 
 
 def brute_force(rows, size):
@@ -53,3 +54,65 @@ def test_equals_brute_force_where_nearly_everything_repeats(spark, size):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(frame(spark, [])).collect() == []
+
+
+def shared_by_brute_force(rows, size):
+    texts = [(text or "").encode().split() for _, text in rows]
+    windows = [[tuple(text[at : at + size]) for at in range(len(text) - size + 1)] for text in texts]
+    holders = Counter(window for own in windows for window in set(own))
+    for text, own in zip(texts, windows):
+        shared = {at + word for at, window in enumerate(own) if holders[window] > 1 for word in range(size)}
+        runs = [list(places) for inside, places in groupby(range(len(text)), shared.__contains__) if inside]
+        yield [(run[0], run[-1] + 1) for run in runs]
+
+
+def assert_exact_with_shared(spark, rows, min_bytes, min_words):
+    result = remove_repeats(with_clashes(frame(spark, rows)), min_bytes, min_shared_words=min_words).collect()
+    found = [
+        (row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept), list(map(tuple, row.shared)))
+        for row in result
+    ]
+    both = zip(brute_force(rows, min_bytes), shared_by_brute_force(rows, min_words))
+    assert in_order(found) == in_order((*cut, shared) for cut, shared in both)
+
+
+def test_a_shared_passage_too_short_to_remove_is_counted_from_51_words(spark, tmp_path):
+    passages = {size: " ".join(f"{size}w{word}" for word in range(size)) for size in (50, 51, 59)}
+    rows = [
+        (doc_id, f"{prose(doc_id)} {passage} {prose(doc_id + 1000)}")
+        for size, passage in passages.items()
+        for doc_id in (size, size + 100)
+    ]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = repeated_passages(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_shared_words"]
+    found = {row.doc_id: (row.n_removed, row.n_shared_words) for row in result.collect()}
+    assert found == {50: (0, 0), 150: (0, 0), 51: (0, 51), 151: (0, 51), 59: (0, 59), 159: (0, 59)}
+
+
+def test_shared_passages_equal_brute_force_on_prose_and_odd_rows(spark):
+    random, passage, family, tiny = Random(2), prose(1, 51), prose(2, 300), " ".join("x" * 51)
+    texts = [
+        *(f"{prose(seed, seed % 40)} {passage} {prose(seed + 1000, 9)}" for seed in range(100, 400)),
+        *(edited(family, *random.sample(range(300), 5)) for _ in range(6)),
+        *(space.join(words(3, 55)) for space in (" ", "\n\t ", "\u00a0")),
+        # Two halves of a passage, in neighbouring documents.
+        *(" ".join(part) for part in (words(4, 90)[:45], words(4, 90)[45:], words(4, 90))),
+        f"{prose(8)} {prose(8)}",
+        *(f"{prose(9, 30_000)} {prose(10, 60)}", prose(10, 60)),
+        *(tiny, tiny, "y " * 200, "z " * 60, "z " * 70, prose(11, 50), prose(11, 50), " " * 500, None, ""),
+    ]
+    rows = [*enumerate(texts), (None, prose(5)), (None, prose(5, 70)), (900, prose(6)), (900, prose(6))]
+    assert_exact_with_shared(spark, rows, 400, 51)
+
+
+@pytest.mark.parametrize("size", [1, 12])
+def test_shared_passages_equal_brute_force_where_words_are_few(spark, size):
+    random = Random(size)
+    known = words(0, 5000) if size == 1 else ["a", "b"]
+    rows = [(n, " ".join(random.choices(known, k=random.randrange(60)))) for n in range(40)]
+    assert_exact_with_shared(spark, rows, 40, size)
+
+
+def test_texts_without_enough_words_share_nothing(spark):
+    assert_exact_with_shared(spark, [(1, " " * 200), (2, "a" * 200), (3, None)], 400, 51)
