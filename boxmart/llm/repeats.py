@@ -16,15 +16,25 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named, record, through
-from boxmart.llm.hashing import RunningHash, least_places
-from boxmart.llm.rows import WORD, lookup, lookup_counted, prompt_shuffle_cleanup, text_digest, whole_text
+from boxmart.llm.hashing import RunningHash, least_places, mix
+from boxmart.llm.repeated_windows import numbered_windows, repeated_ends
+from boxmart.llm.rows import (
+    WORD,
+    hashed_small_joins,
+    lookup,
+    lookup_counted,
+    prompt_shuffle_cleanup,
+    text_digest,
+    whole_text,
+)
 from boxmart.llm.shared_passages import shared_covers
 from boxmart.llm.tasks import Batches, chunks, map_batches, text_bytes
-from boxmart.sources.scratch import discard, materialise, materialise_measured
+from boxmart.sources.scratch import NUMBERS, discard, materialise, materialise_measured
 
 _DOUBLINGS = 3
 
@@ -61,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_shared_words: int
 
     Texts are taken as UTF-8. A byte goes if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     this document or another; all occurrences go, and overlapping ones count. A cut may fall inside a character, so
-    what is kept is binary. Phrases and window ends are compared by hashes of 64 bits or more.
+    what is kept is binary. Phrases and window ends are compared by hashes of 64 bits.
 
     A copied passage can be too short to remove. With ``min_shared_words``, a further column ``shared`` lists the runs
     of words (start, end) in passages of at least that many that another document has too, whatever the ASCII white
@@ -76,7 +86,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, min_shared_words: int
     if min_shared_words is not None and min_shared_words < 1:
         raise ValueError("min_shared_words must be at least 1")
     docs = docs.select("doc_id", whole_text().alias("text"))
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with prompt_shuffle_cleanup(docs.sparkSession), hashed_small_joins(docs.sparkSession):
         runs = _repeated_runs(docs, _Parse(min_bytes), min_shared_words)
     joined = lookup(docs.withColumn("digest", text_digest()), runs, "digest", spread_by="doc_id", how="left")
     cut = joined.withColumns({"removed": F.coalesce("removed", F.array()), "n_bytes": F.octet_length("text")})
@@ -120,7 +130,7 @@ def _repeated_runs(docs: DataFrame, parse: _Parse, min_words: int | None) -> Dat
     flanked = materialise(_with_flanks(cores, texts, parse), "flanks")
     discard(texts, cores)
     runs = names
-    for kind, covers in {"removed": _covers(flanked, _unique_windows(flanked), parse), **shared}.items():
+    for kind, covers in {"removed": _covers(flanked, _ends_of_unique(flanked), parse), **shared}.items():
         runs = runs.join(_runs(covers), "doc", "left").withColumn(kind, F.coalesce(kind, "runs")).drop("runs")
     result = materialise(runs.where(F.isnotnull(F.coalesce(*kinds))).drop("doc"), "runs")
     discard(names, flanked, *shared.values())
@@ -128,7 +138,7 @@ def _repeated_runs(docs: DataFrame, parse: _Parse, min_words: int | None) -> Dat
 
 
 def _repeated_cores(texts: DataFrame, parse: _Parse) -> DataFrame:
-    """The anchors whose core occurs at another anchor too, with the ``rank`` that equal cores share.
+    """The anchors whose core may occur at another anchor too, with the ``rank`` that equal cores share.
 
     An anchor lies ``at`` a byte of its ``doc``. It stands for a number of ``windows``, of which the first starts
     ``lead`` bytes before it, and its core has ``length`` bytes.
@@ -138,21 +148,30 @@ def _repeated_cores(texts: DataFrame, parse: _Parse) -> DataFrame:
     suffixes = _ranked(map_batches(texts.select("doc", "text"), partial(_anchors, parse), schema), ["phrase"])
     for offset in offsets:
         later = suffixes.select("doc", *named(later_at=F.col("at"), later_rank=F.col("rank")))
+        finished, growing = suffixes.where(F.col(offset) == 0).drop(offset), suffixes.where(F.col(offset) > 0)
         # If the later suffix has left as unique, so does this one.
-        pairs = suffixes.withColumn("later_at", F.col("at") + F.col(offset)).join(later, ["doc", "later_at"])
-        previous, suffixes = suffixes, _ranked(pairs.drop("later_at"), ["rank", "later_rank", offset])
+        pairs = growing.withColumn("later_at", F.col("at") + F.col(offset)).join(later, ["doc", "later_at"])
+        previous, suffixes = suffixes, _ranked(pairs.drop("later_at"), ["rank", "later_rank", offset], finished)
         discard(previous)
     return suffixes
 
 
-def _ranked(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """The suffixes that share their keys with another, with a ``rank`` in the order of the keys in their place."""
-    suffixes, seen = materialise_measured(suffixes, "suffixes", total=F.count("*"))
-    in_order = suffixes.groupBy(*keys).count().where("count > 1").orderBy(*keys)
-    ranks = materialise(in_order.withColumn("new_rank", F.monotonically_increasing_id()), "ranks")
+def _ranked(suffixes: DataFrame, keys: list[str], finished: DataFrame | None = None) -> DataFrame:
+    """The suffixes that share their keys with another, with a ``rank`` in the order of the keys in their place.
+
+    These ranks are even. The ``finished`` suffixes, whose rank stands for their whole core, are added with odd ones.
+    """
+    suffixes, seen = materialise_measured(suffixes, "suffixes", NUMBERS, total=F.count("*"))
+    # A sort reads its input twice, and would count twice.
+    repeated = materialise(suffixes.groupBy(*keys).count().where("count > 1"), "repeated", NUMBERS)
+    in_order = repeated.orderBy(*keys)
+    ranks = materialise(in_order.withColumn("new_rank", F.monotonically_increasing_id() * 2), "ranks", NUMBERS)
     ranked = lookup_counted(suffixes, ranks, keys, seen["total"]).drop("count", *keys)
-    result = materialise(ranked.withColumnRenamed("new_rank", "rank"), "ranked")
-    discard(suffixes, ranks)
+    ranked = ranked.withColumnRenamed("new_rank", "rank")
+    if finished is not None:
+        ranked = ranked.unionByName(finished.withColumn("rank", F.col("rank") * 2 + 1))
+    result = materialise(ranked, "ranked", NUMBERS)
+    discard(suffixes, repeated, ranks)
     return result
 
 
@@ -174,57 +193,53 @@ def _with_flanks(cores: DataFrame, texts: DataFrame, parse: _Parse) -> DataFrame
     return joined.select("doc", F.inline(rows))
 
 
-def _unique_windows(flanked: DataFrame) -> DataFrame:
-    """Per anchor, the numbers of its windows that occur nowhere else although their core does.
+def _ends_of_unique(flanked: DataFrame) -> DataFrame:
+    """Per anchor whose flanks are unique, as at the ends of a repeat, its repeated windows from ``low`` to ``high``.
 
-    Only ranks with an anchor whose flanks are unique, as at the ends of a repeat, are looked at window by window.
-    The least document and place of a group say where it is only if it has one row, and only then are they used.
+    Only the ranks with such an anchor are looked at window by window. The least document and place of a group say
+    where it is only if it has one row, and only then are they used.
     """
     place = [F.min(name).alias(name) for name in ("doc", "first")]
     distinct = flanked.groupBy("rank", "lead", "windows", "flanks").agg(F.count("*").alias("copies"), *place)
-    contexts, seen = materialise_measured(distinct, "contexts", total=F.count("*"))
-    ranks = contexts.groupBy("rank").agg(*named(count=F.count("*"), fewest=F.min("copies")))
-    undecided = materialise(ranks.where("fewest = 1").drop("fewest"), "undecided")
-    windows = lookup_counted(contexts, undecided, ["rank"], seen["total"]).withColumn(
-        "window", F.explode(F.sequence(F.lit(0), F.col("windows") - 1))
-    )
-    own_flanks = F.substring("flanks", F.col("window") + 1, F.length("flanks") - F.col("windows") + 1)
-    content = ["rank", F.col("lead") - F.col("window"), own_flanks]
-    counted = windows.groupBy(F.xxhash64(*content), F.hash(*content)).agg(
-        *named(copies=F.sum("copies"), window=F.min("window")), *place
-    )
-    unique = counted.where("copies = 1").groupBy("doc", "first").agg(F.collect_list("window").alias("unique"))
-    result = materialise(unique, "unique")
+    numbered = distinct.withColumn("owner", F.monotonically_increasing_id() * 2)
+    contexts, seen = materialise_measured(numbered, "contexts", total=F.sum("copies"))
+    ranks = contexts.groupBy("rank").agg(*named(count=F.sum("copies"), fewest=F.min("copies")))
+    undecided = materialise(ranks.where("fewest = 1").drop("fewest"), "undecided", NUMBERS)
+    stretches = lookup_counted(contexts, undecided, ["rank"], seen["total"] or 0).withColumnRenamed("rank", "anchor")
+    owned = stretches.withColumn("last_owner", F.col("owner") + (F.col("copies") > 1).cast("long"))
+    ends = repeated_ends(owned, ["doc", "first", "copies"], _window_hashes)
     discard(contexts, undecided)
-    return result
+    return ends.where("copies = 1")
 
 
-def _covers(flanked: DataFrame, unique: DataFrame, parse: _Parse) -> DataFrame:
+def _window_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    """For all windows of some anchors, a hash of the core's rank, its place in the window and the bytes around it."""
+    flanks, counts = batch["flanks"].to_pylist(), batch["windows"].to_numpy()
+    bounds = np.cumsum([0, *map(len, flanks)])
+    each, windows = numbered_windows(counts)
+    # The last byte is where empty flanks at the end start.
+    content = RunningHash(np.frombuffer(b"".join([*flanks, b" "]), np.uint8) + np.uint16(1))
+    around = content.between(bounds[each] + windows, (bounds[1:] - counts + 1)[each] + windows)
+    places = (batch["lead"].to_numpy()[each] - windows).astype(np.uint64)
+    return mix(mix(batch["anchor"].to_numpy())[each] + places) + around
+
+
+def _covers(flanked: DataFrame, ends: DataFrame, parse: _Parse) -> DataFrame:
     """Per anchor, the bytes from ``start`` to ``end`` of its ``doc`` that its repeated windows cover."""
-    last = F.col("windows") - 1
-    repeated = F.when(F.isnull("unique"), F.array(F.lit(0), last)).otherwise(
-        F.array_except(F.sequence(F.lit(0), last), "unique")
-    )
-    cover = named(
-        start=F.col("first") + F.array_min("repeated"), end=F.col("first") + F.array_max("repeated") + parse.window
-    )
-    return (
-        flanked.join(unique, ["doc", "first"], "left")
-        .withColumn("repeated", repeated)
-        .where(F.size("repeated") > 0)
-        .select("doc", *cover)
-    )
+    low, high = F.coalesce("low", F.lit(0)), F.coalesce("high", F.col("windows") - 1)
+    cover = named(start=F.col("first") + low, end=F.col("first") + high + parse.window)
+    return flanked.join(ends, ["doc", "first"], "left").where(low <= high).select("doc", *cover)
 
 
 def _runs(covers: DataFrame) -> DataFrame:
     """Per ``doc``, the maximal ``runs`` that its covers form."""
-    covers = covers.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covers"))
+    covers = covers.groupBy("doc").agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("start", "end")))
 
-    def apart(earlier: Column, later: Column) -> Column:
-        return F.coalesce(earlier["end"] < later["start"], F.lit(True))
+    def apart(end: Column, next_start: Column) -> Column:
+        return F.coalesce(end < next_start, F.lit(True))
 
-    starts = F.filter("covers", lambda each, index: apart(F.get("covers", index - 1), each))["start"]
-    ends = F.filter("covers", lambda each, index: apart(each, F.get("covers", index + 1)))["end"]
+    starts = F.filter("start", lambda start, index: apart(F.get("end", index - 1), start))
+    ends = F.filter("end", lambda end, index: apart(end, F.get("start", index + 1)))
     runs = F.zip_with(starts, ends, lambda start, end: record(start=start, end=end))
     return covers.select("doc", runs.alias("runs"))
 

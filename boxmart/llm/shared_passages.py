@@ -9,14 +9,18 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxmart.functions.columns import named
 from boxmart.llm.hashing import RunningHash, least_places, spaced_words
+from boxmart.llm.repeated_windows import numbered_windows, repeated_ends
 from boxmart.llm.rows import lookup_counted
 from boxmart.llm.tasks import Batches, chunks, map_batches, text_bytes
-from boxmart.sources.scratch import discard, materialise, materialise_measured
+from boxmart.sources.scratch import NUMBERS, discard, materialise, materialise_measured
+
+_CARRIED = ("stretch", "anchor", "count", "copies", "last_owner")
 
 
 def shared_covers(texts: DataFrame, size: int) -> DataFrame:
@@ -24,37 +28,34 @@ def shared_covers(texts: DataFrame, size: int) -> DataFrame:
 
     Each ``text`` has its own number, ``doc``. Spans may overlap, and one that starts later also ends later.
     """
-    schema = "doc long, anchor long, stretch long, first int, windows int"
-    stretches = map_batches(texts.select("doc", "text"), partial(_stretches, size), schema)
-    candidates, total = _in_several_texts(stretches, "anchor", last_doc="doc")
-    distinct = candidates.groupBy("stretch", "windows").agg(
-        *named(copies=F.count("*"), place=F.min(F.struct("doc", "first")), last_doc=F.max("doc"))
-    )
-    asked = distinct.groupBy(F.col("place.doc").alias("doc")).agg(
-        F.collect_list(F.struct("stretch", "copies", "last_doc", "place.first", "windows")).alias("stretches")
+    candidates, total = _candidates(texts, size)
+    distinct = candidates.groupBy("stretch", "anchor", "count", "windows").agg(
+        *named(copies=F.count("*"), doc=F.min("doc"), first=F.min_by("first", "doc"), last_owner=F.max("doc"))
     )
-    schema = "doc long, last_doc long, stretch long, copies long, window int, content long"
-    windows = map_batches(texts.select("doc", "text").join(asked, "doc"), partial(_windows, size), schema)
-    shared, _ = _in_several_texts(windows, "content", last_doc="last_doc")
+    asked = distinct.groupBy("doc").agg(F.collect_list(F.struct(*_CARRIED, "first", "windows")).alias("stretches"))
+    schema = f"{' long, '.join(_CARRIED)} long, owner long, windows int, contents array<long>"
+    hashed = map_batches(texts.select("doc", "text").join(asked, "doc"), partial(_with_contents, size), schema)
+    ends = repeated_ends(hashed, ["stretch", "copies"], lambda batch: batch["contents"].flatten().to_numpy())
     # All windows of a stretch overlap, so the first and last shared ones say what is covered.
-    ends = shared.groupBy("stretch").agg(*named(count=F.max("copies"), low=F.min("window"), high=F.max("window")))
-    ends = materialise(ends, "ends")
-    covers = lookup_counted(candidates, ends, ["stretch"], total).select(
+    shared = ends.where("low <= high").withColumnRenamed("copies", "count")
+    covers = lookup_counted(candidates, shared, ["stretch"], total).select(
         "doc", *named(start=F.col("first") + F.col("low"), end=F.col("first") + F.col("high") + size)
     )
-    result = materialise(covers, "covers")
-    discard(candidates, shared, ends)
+    result = materialise(covers, "covers", NUMBERS)
+    discard(candidates, ends)
     return result
 
 
-def _in_several_texts(rows: DataFrame, key: str, last_doc: str) -> tuple[DataFrame, int]:
-    """The rows whose key is in more than one text, and their number. A row is in ``doc`` and in ``last_doc``."""
-    rows, seen = materialise_measured(rows, "keyed", total=F.count("*"))
-    counted = rows.groupBy(key).agg(*named(count=F.count("*"), several=F.min("doc") < F.max(last_doc)))
-    keys = materialise(counted.where("several").drop("several"), "keys")
-    found = lookup_counted(rows, keys, [key], seen["total"]).drop("count")
-    result, left = materialise_measured(found, "several", total=F.count("*"))
-    discard(rows, keys)
+def _candidates(texts: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """The stretches whose anchor is in more than one text, with the ``count`` of its stretches; and their number."""
+    schema = "doc long, anchor long, stretch long, first int, windows int"
+    stretches = map_batches(texts.select("doc", "text"), partial(_stretches, size), schema)
+    stretches, seen = materialise_measured(stretches, "stretches", NUMBERS, total=F.count("*"))
+    counted = stretches.groupBy("anchor").agg(*named(count=F.count("*"), several=F.min("doc") < F.max("doc")))
+    anchors = materialise(counted.where("several").drop("several"), "anchors", NUMBERS)
+    found = lookup_counted(stretches, anchors, ["anchor"], seen["total"])
+    result, left = materialise_measured(found, "candidates", NUMBERS, total=F.count("*"))
+    discard(stretches, anchors)
     return result, left["total"]
 
 
@@ -78,19 +79,19 @@ def _stretches(size: int, batches: Batches) -> Iterator[dict]:
         }
 
 
-def _windows(size: int, batches: Batches) -> Iterator[dict]:
-    """Every window of each text's ``stretches``, with its number in the stretch and the hash of its words."""
+def _with_contents(size: int, batches: Batches) -> Iterator[dict]:
+    """Each text's ``stretches``, with the hashes of their windows as ``contents`` and the text as their ``owner``."""
     for chunk in chunks(batches):
         hashes, bounds = spaced_words(text_bytes(chunk["text"]))
         stretches = chunk["stretches"].flatten()
         counts = stretches.field("windows").to_numpy()
-        each = np.repeat(np.arange(len(counts)), counts)
-        windows = np.arange(len(each)) - (np.cumsum(counts) - counts)[each]
-        owners = np.repeat(np.arange(chunk.num_rows), chunk["stretches"].value_lengths().to_numpy())[each]
-        starts = bounds[owners] + stretches.field("first").to_numpy()[each] + windows
+        each, windows = numbered_windows(counts)
+        owners = np.repeat(np.arange(chunk.num_rows), chunk["stretches"].value_lengths().to_numpy())
+        starts = (bounds[owners] + stretches.field("first").to_numpy())[each] + windows
+        contents = RunningHash(hashes).between(starts, starts + size).view(np.int64)
         yield {
-            "doc": chunk["doc"].to_numpy()[owners],
-            **{name: stretches.field(name).to_numpy()[each] for name in ("last_doc", "stretch", "copies")},
-            "window": windows,
-            "content": RunningHash(hashes).between(starts, starts + size).view(np.int64),
+            **{name: stretches.field(name) for name in _CARRIED},
+            "owner": chunk["doc"].to_numpy()[owners],
+            "windows": counts,
+            "contents": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), contents),
         }

@@ -116,3 +116,23 @@ def test_shared_passages_equal_brute_force_where_words_are_few(spark, size):
 
 def test_texts_without_enough_words_share_nothing(spark):
     assert_exact_with_shared(spark, [(1, " " * 200), (2, "a" * 200), (3, None)], 400, 51)
+
+
+def test_a_passage_in_thousands_of_texts_is_exact_where_only_two_of_them_share_its_surroundings(spark):
+    passage = prose(1, 14)
+    rows = [(n, f"{prose(n // 2 + 10, 3)} {passage} {prose((n + 1) // 2 + 5000, 3)}") for n in range(3000)]
+    assert_exact_with_shared(spark, rows, 60, 12)
+
+
+def test_results_do_not_depend_on_where_batches_end(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    random, family = Random(3), prose(2, 300)
+    rows = [(n, edited(family, *random.sample(range(300), 6))) for n in range(8)]
+    assert_exact_with_shared(spark, [*rows, (8, f"{prose(8)} {prose(8)}")], 400, 51)
+
+
+def test_the_settings_of_the_session_are_restored(spark, settings):
+    threshold = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    settings(threshold, "1k")
+    assert remove_repeats(frame(spark, []), min_shared_words=51).collect() == []
+    assert spark.conf.get(threshold) == "1k"
